@@ -1,0 +1,19 @@
+"""Standing settings, used wherever a call does not pass its own value."""
+
+from datetime import date
+from decimal import Decimal
+
+# The day that counts as "today". It is a setting rather than the clock, so that a report gives
+# the same figures whenever it is run again.
+REPORT_DATE = date(2025, 2, 16)
+
+# Negotiated discount off list price, as a fraction.
+DISCOUNT = 0.15
+
+# What the cloud provider charges for one machine of a non-serverless warehouse, USD per hour.
+NODE_HOUR_RATE = Decimal("0.50")
+
+# The saved drill-down: one tenant's statements on the main shared warehouse.
+DRILLDOWN_WORKSPACES = ("7300415829106644",)
+DRILLDOWN_WAREHOUSE_NAMES = ("Shared Portal (id:5d0c7a41e9b3f268)",)
+DRILLDOWN_TENANTS = ("quorvane",)

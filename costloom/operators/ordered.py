@@ -1,0 +1,109 @@
+"""Operators that depend on row order, for groups too large for one task.
+
+A window puts each of its groups into a single task. These operators cut the sorted rows into
+slices of even size instead, whatever the groups are, and pass on one summary row per slice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from costloom.params import TopN
+from costloom.sources.shared_folder import materialize
+
+Order = Sequence[Column | str]
+
+# Up to this many top rows are picked with a heap in each task; more take a distributed sort.
+HEAP_LIMIT = 10_000
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group by ``order``. Every task reduces its rows before the shuffle."""
+    others = [name for name in rows.columns if name not in keys]
+    newest = F.max_by(F.struct(*others), F.struct(*order))
+    return rows.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
+
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    column: str,
+    aggregate: Callable[[str], Column],
+) -> DataFrame:
+    """Replace ``column`` by its aggregate over the group's rows up to and including each row.
+
+    ``aggregate`` must also combine its own partial results, as ``F.sum``, ``F.min`` and ``F.max``
+    do. Rows that tie in ``order`` stay in one slice, so it should leave few ties.
+    """
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(sliced)
+
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(aggregate(column).alias(column))
+        .withColumns({column: aggregate(column).over(earlier), "_carried": F.lit(True)})
+        .where(F.col(column).isNotNull())
+    )
+    # What a group brings along from earlier slices enters each slice as an extra first row.
+    so_far = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(F.desc_nulls_last("_carried"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn(column, aggregate(column).over(so_far))
+        .where("_carried IS NULL")
+        .drop("_slice", "_carried")
+    )
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, at the price of one distributed sort."""
+    position = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = materialize(rows.orderBy(*order).withColumns(position))
+
+    # Ids are consecutive within a slice, so one shift per slice turns them into row numbers.
+    summary = sliced.groupBy("_slice").agg(F.count("*"), F.min("_id")).collect()
+    found = {index: (size, first_id) for index, size, first_id in summary}
+    slices = [found.get(index, (0, 0)) for index in range(max(found, default=0) + 1)]
+    first_numbers = accumulate((size for size, _ in slices), initial=1)
+    shifts = [number - first_id for number, (_, first_id) in zip(first_numbers, slices)]
+    number = F.col("_id") + F.lit(shifts)[F.col("_slice")]
+    return sliced.withColumn(name, number).drop(*position)
+
+
+def top(rows: DataFrame, count: TopN, order: Order, name: str) -> DataFrame:
+    """The first ``count`` rows in ``order``, or "all" of them, numbered from 1 in ``name``."""
+    if str(count).lower() == "all":
+        return number_rows(rows, order, name)
+    count = int(count)
+    if count < 0:
+        raise ValueError(f"cannot keep the top {count} rows")
+    if count > HEAP_LIMIT:
+        return number_rows(rows, order, name).where(F.col(name) <= count)
+    number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(count).withColumn(name, number)
+
+
+def as_of_join(
+    facts: DataFrame, changes: DataFrame, keys: Sequence[str], fact_time: str, change_time: str
+) -> DataFrame:
+    """Give each fact the columns of its key's latest change at or before it, else nulls.
+
+    Facts and changes are sorted into one timeline, so the work is their sum and not their product.
+    """
+    values = [name for name in changes.columns if name not in (*keys, change_time)]
+    states = changes.distinct().select(
+        *keys, F.col(change_time).alias(fact_time), F.struct(change_time, *values).alias("_state")
+    )
+    timeline = facts.withColumn("_is_fact", F.lit(True))
+    timeline = timeline.unionByName(states, allowMissingColumns=True)
+    filled = running(timeline, keys, [fact_time, F.asc_nulls_first("_is_fact")], "_state", F.max)
+    return filled.where("_is_fact").select(*facts.columns, "_state.*")
