@@ -1,11 +1,17 @@
 """Standing settings, used wherever a call does not pass its own value."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
+from costloom.params import DateRange
+
 # The day that counts as "today". It is a setting rather than the clock, so that a report gives
 # the same figures whenever it is run again.
 REPORT_DATE = date(2025, 2, 16)
+LAST_30_DAYS = DateRange.trailing(REPORT_DATE)
+
+# Closed months are loaded first and learnt from; the open month is refreshed and predicted.
+LAST_CLOSED_DAY = REPORT_DATE.replace(day=1) - timedelta(days=1)
 
 # Negotiated discount off list price, as a fraction.
 DISCOUNT = 0.15
@@ -13,6 +19,9 @@ DISCOUNT = 0.15
 # What the cloud provider charges for one machine of a non-serverless warehouse, USD per hour.
 NODE_HOUR_RATE = Decimal("0.50")
 
+# How long a warehouse waits for another statement before it stops.
+AUTO_STOP_MINUTES = 10
+
 # The saved drill-down: one tenant's statements on the main shared warehouse.
 DRILLDOWN_WORKSPACES = ("7300415829106644",)
 DRILLDOWN_WAREHOUSE_NAMES = ("Shared Portal (id:5d0c7a41e9b3f268)",)

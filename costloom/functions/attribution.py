@@ -7,6 +7,7 @@ mapping takes part. Text is taken exactly as it is, so an empty tag is still a t
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,9 +46,9 @@ def tagging_status() -> Column:
     return _first_set({"TAG": "tag_tenant", "IDENTITY_FALLBACK": "principal"}, "UNATTRIBUTABLE")
 
 
-def owner(mapped: str = "mapped_tenant_id") -> Column:
+def owner() -> Column:
     """Who pays: the tag, else the mapped tenant, else the principal, else "Unattributable"."""
-    return F.coalesce("tag_tenant", mapped, "principal", F.lit(UNATTRIBUTABLE))
+    return F.coalesce("tag_tenant", "mapped_tenant_id", "principal", F.lit(UNATTRIBUTABLE))
 
 
 def owner_method() -> Column:
@@ -71,6 +72,11 @@ def principal_unless_tagged() -> Column:
     return F.expr("CASE WHEN tag_tenant IS NULL THEN principal END").alias("principal")
 
 
+def plain_spelling(text: Column | str) -> Column:
+    """Text without surrounding spaces and with A to Z in lower case, to spot misspelt tags."""
+    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+
+
 def _statement_tiers(mapped: bool) -> dict[str, str]:
     return {"QUERY_TAG": "tag_tenant"} | ({"MAPPING": "mapped_tenant_id"} if mapped else {})
 

@@ -17,9 +17,10 @@ _MARKUP = (
 NO_BAR = "--"
 
 
-def data_bar(value: str, low: str, high: str, colour: str) -> Column:
-    """A bar whose length places ``value`` between ``low`` and ``high``; "--" if they are equal."""
-    fraction = F.try_divide(F.col(value) - F.col(low), F.col(high) - F.col(low))
+def data_bar(value: str, colour: str) -> Column:
+    """A bar that places ``value`` between ``min_<value>`` and ``max_<value>``, if they differ."""
+    low, high = F.col(f"min_{value}"), F.col(f"max_{value}")
+    fraction = F.try_divide(F.col(value) - low, high - low)
     width = F.round(fraction * 100, 2).cast("string")
     label = F.replace(F.format_number(value, 2), F.lit("-0.00"), F.lit("0.00"))
     head, after_width, after_colour, tail = (F.lit(text) for text in _MARKUP.split("{}"))

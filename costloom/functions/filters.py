@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from costloom.params import DateRange, Selection
 
 
-def within(day: Column | str, dates: DateRange) -> Column:
-    """Whether a date lies in the range, both ends included."""
-    day = F.col(day) if isinstance(day, str) else day
+def within(day: str, dates: DateRange) -> Column:
+    """Whether a date column lies in the range, both ends included."""
     inside = F.lit(True)
     if dates.first:
-        inside &= day >= dates.first
+        inside &= F.col(day) >= dates.first
     if dates.last:
-        inside &= day <= dates.last
+        inside &= F.col(day) <= dates.last
     return inside
 
 
+def picked(values: Selection) -> list[str] | None:
+    """The values of a multi-select filter, or None if it holds "all"."""
+    values = [values] if isinstance(values, str) else list(values)
+    return None if "all" in values else values
+
+
 def selected(column: str, values: Selection) -> Column:
     """A multi-select filter. A selection that holds "all" keeps every row, nulls included."""
-    values = [values] if isinstance(values, str) else list(values)
-    return F.lit(True) if "all" in values else F.col(column).isin(values)
+    wanted = picked(values)
+    return F.lit(True) if wanted is None else F.col(column).isin(wanted)
 
 
 def is_warehouse_usage() -> Column:

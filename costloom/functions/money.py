@@ -10,6 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 USD = "decimal(38,14)"
+QUANTITY = "decimal(38,6)"
+
+
+def cost_at(price: Column | str) -> Column:
+    """A usage row's quantity times ``price``, 0 if the price is null."""
+    return (F.col("usage_quantity") * F.zeroifnull(price).cast("decimal(19,8)")).cast(USD)
+
+
+def total_quantity(quantity: Column | str = "usage_quantity") -> Column:
+    """An aggregate sum of usage quantities."""
+    return F.sum(quantity).cast(QUANTITY)
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -22,9 +33,9 @@ def sum_where(condition: Column, value: str) -> Column:
     return sum_or_zero(F.when(condition, F.col(value)))
 
 
-def difference(amount: Column, less: Column) -> Column:
-    """``amount - less`` with all 14 decimals."""
-    return amount.cast("decimal(37,14)") - less.cast("decimal(37,14)")
+def addable(amount: str) -> Column:
+    """A dollar column with a digit to spare, so that one ``+`` or ``-`` keeps all 14 decimals."""
+    return F.col(amount).cast("decimal(37,14)")
 
 
 def two_places(amount: Column) -> Column:
@@ -35,12 +46,13 @@ def two_places(amount: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` to two places, halves away from zero. Null if ``whole`` is 0.
 
-    Decimal division would itself adjust the last digit, which can tip a value just under a half
-    over it. Integer division cuts the quotient off after its third place instead.
+    Decimal division adjusts its last digit, which can tip a value just under a half over it. So
+    the remainder beyond the third place is taken off first, and the division comes out even.
     """
-    scaled = part.cast("decimal(31,14)") * 100_000
-    thousandths = F.when(whole != 0, F.call_function("div", scaled, whole.cast(USD)))
-    return two_places(thousandths.cast("decimal(20,0)") / 1000)
+    scaled = part.cast("decimal(30,14)") * 100_000
+    divisor = F.when(whole != 0, whole.cast("decimal(30,14)"))
+    thousandths = (scaled - scaled % divisor) / divisor
+    return two_places(thousandths / 1000)
 
 
 def discounted(amount: str, discount: float) -> Column:

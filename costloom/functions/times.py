@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from costloom.params import Grain, TimeLevel
 
 MICROSECOND = timedelta(microseconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
 
@@ -23,10 +24,20 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")
 
 
+def floor_time(time: str, step: timedelta) -> Column:
+    """A timestamp column cut down to a multiple of ``step``.
+
+    A tumbling window is integer arithmetic and several times faster than ``date_trunc``. Spark
+    allows one per ``select``, and would drop the rows whose time is null if it saw them.
+    """
+    known = F.expr(f"coalesce({time}, TIMESTAMP_NTZ '1970-01-01')")
+    start = F.window(known, f"{step // MICROSECOND} microseconds")["start"]
+    return F.when(F.isnotnull(time), start)
+
+
 def hour_of(time: str) -> Column:
     """The start of the clock hour that holds a timestamp column's value."""
-    midnight = f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
-    return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))")
+    return floor_time(time, HOUR)
 
 
 def whole_units(start: Column, end: Column, unit: timedelta) -> Column:
@@ -34,26 +45,30 @@ def whole_units(start: Column, end: Column, unit: timedelta) -> Column:
     return F.call_function("div", end - start, interval(unit))
 
 
-def period_of(day: Column | str, grain: Grain) -> Column:
-    """The first day of the period that holds ``day``.
+def period_of(time: str, grain: Grain) -> Column:
+    """The first day of the period that holds a date or timestamp column's value.
 
     Weeks start on Monday. An unknown grain counts as "Day".
     """
-    if grain in ("Week", "Month", "Quarter", "Year"):
-        return F.trunc(day, grain)
-    return F.to_date(day)
+    day = F.col(time).cast("date")
+    return F.trunc(day, grain) if grain in ("Week", "Month", "Quarter", "Year") else day
+
+
+def month_of(time: str) -> Column:
+    """The first day of the month, as a column called ``month``."""
+    return period_of(time, "Month").alias("month")
 
 
-def periods_of(day: str, grains: Iterable[Grain]) -> Column:
+def periods_of(time: str, grains: Iterable[Grain]) -> Column:
     """Generates a ``(grain, time_key)`` row for each grain."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), period_of(day, grain).alias("time_key"))
+        F.struct(F.lit(grain).alias("grain"), period_of(time, grain).alias("time_key"))
         for grain in grains
     ]
     return F.inline(F.array(*periods))
 
 
-def time_label(time: str, level: TimeLevel) -> Column:
-    """A timestamp's hour (``yyyy-MM-dd HH:00:00``) or day (``yyyy-MM-dd``) as text."""
-    start = hour_of(time) if level == "HOUR" else F.col(time).cast("date")
+def time_label(hour: str, level: TimeLevel) -> Column:
+    """The start of an hour as text: ``yyyy-MM-dd HH:00:00`` for "HOUR", else ``yyyy-MM-dd``."""
+    start = F.col(hour) if level == "HOUR" else period_of(hour, "Day")
     return start.cast("string")

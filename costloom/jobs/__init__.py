@@ -1 +1,27 @@
-"""Batch jobs that maintain stored tables. Each can be stopped at any point and run again."""
+"""Batch jobs that maintain stored tables. Each can be stopped at any point and run again.
+
+A job takes ``(spark, source)`` and keeps its tables in the folder ``target``. Without a target it
+makes a trial run in a new part of the shared folder.
+"""
+
+from costloom.jobs.chargeback import monthly_tenant_chargeback
+from costloom.jobs.dashboard import dashboard_refresh
+from costloom.jobs.mapping import (
+    tenant_mapping_apply_changes,
+    tenant_mapping_load,
+    tenant_setup_run,
+)
+from costloom.jobs.statement_tables import cost_per_query_refresh, cost_per_query_table
+from costloom.jobs.usage import priced_usage_ledger, usage_ingest
+
+__all__ = [
+    "cost_per_query_refresh",
+    "cost_per_query_table",
+    "dashboard_refresh",
+    "monthly_tenant_chargeback",
+    "priced_usage_ledger",
+    "tenant_mapping_apply_changes",
+    "tenant_mapping_load",
+    "tenant_setup_run",
+    "usage_ingest",
+]

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from costloom.functions.filters import is_finished
 from costloom.operators.joins import lookup_join
 from costloom.operators.pricing import cost_by
+from costloom.sources.shared_folder import compute_once
 
-WAREHOUSE_HOUR = ("warehouse_id", "hour_start")
+WAREHOUSE_HOUR = ["warehouse_id", "hour_start"]
 
 
 def hourly_cost(warehouse_usage: DataFrame, prices: DataFrame) -> DataFrame:
@@ -24,15 +25,28 @@ def hourly_cost(warehouse_usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 def billed_hours(warehouse_usage: DataFrame) -> DataFrame:
     """The warehouse-hours that have any usage, whatever its quantity or price."""
-    return warehouse_usage.select(*WAREHOUSE_HOUR).distinct()
+    return warehouse_usage.select(WAREHOUSE_HOUR).distinct()
 
 
-def with_hour_totals(hours: DataFrame, statements: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``total_compute_ms_in_hour``. With "left", hours without statements stay, with null."""
-    total = F.sum("compute_ms").alias("total_compute_ms_in_hour")
-    totals = statements.groupBy(*WAREHOUSE_HOUR).agg(total)
+def hourly_groups(statements: DataFrame, *keys: Column | str, **measures: Column) -> DataFrame:
+    """Add up ``statements``, ``compute_ms`` and further ``measures`` per hour and group.
+
+    A group's share is the sum of its statements' shares, so a report that needs no single
+    statement allocates to these rows. The statements are then read once and never shuffled.
+    """
+    measures = {"statements": F.count("*"), "compute_ms": F.sum("compute_ms")} | measures
+    return compute_once(_per_hour(statements, *keys, **measures))
+
+
+def hour_totals(rows: DataFrame) -> DataFrame:
+    """The ``total_compute_ms_in_hour`` of statements or groups of them."""
+    return _per_hour(rows, total_compute_ms_in_hour=F.sum("compute_ms"))
+
+
+def with_hour_totals(hours: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the :func:`hour_totals` of ``rows``. With "left", hours without any rows stay."""
     # Both sides come out of their aggregation partitioned by the hour; merging moves nothing.
-    return hours.join(totals.hint("merge"), list(WAREHOUSE_HOUR), how)
+    return compute_once(hours.join(hour_totals(rows).hint("merge"), WAREHOUSE_HOUR, how))
 
 
 def is_active_hour() -> Column:
@@ -40,20 +54,17 @@ def is_active_hour() -> Column:
     return F.expr("coalesce(total_compute_ms_in_hour > 0, false)")
 
 
-def with_shares(
-    rows: DataFrame, hours: DataFrame, how: str = "inner", sample_from: DataFrame | None = None
-) -> DataFrame:
+def with_shares(rows: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
     """Give rows with a ``compute_ms`` their part of their hour as ``cost_usd`` and ``dbus``.
 
-    ``hours`` comes from :func:`with_hour_totals`. The part is 0 unless the hour is active.
+    ``hours`` comes from :func:`with_hour_totals`. The part is 0 unless the hour is active. Rows
+    of other hours drop out, or with "left" stay at 0.
     """
     amounts = {
         "cost_usd": F.col("hour_cost_usd").cast("double"),
         "dbus": F.col("hour_dbus").cast("double"),
     }
-    joined = lookup_join(
-        rows, hours.withColumns(amounts), WAREHOUSE_HOUR, how, sample_from=sample_from
-    )
+    joined = lookup_join(rows, hours.withColumns(amounts), WAREHOUSE_HOUR, how)
     active = is_active_hour()
     share = F.expr("compute_ms / total_compute_ms_in_hour")
     # Adding 0.0 turns the -0.0 of a weightless row in a refunded hour into 0.0.
@@ -62,23 +73,9 @@ def with_shares(
     )
 
 
-def allocate_to_statements(statements: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
-    """Each statement with its share of :func:`hourly_cost`.
-
-    Statements of unbilled hours drop out, or with "left" stay at cost 0.
-    """
-    return with_shares(statements, with_hour_totals(hours, statements), how)
-
-
-def allocate_to_groups(statements: DataFrame, hours: DataFrame, *keys: Column | str) -> DataFrame:
-    """One row per active hour and group of statements, with its ``statements`` and its share.
-
-    ``hours`` comes from :func:`with_hour_totals`. Statements are added up before they are joined.
-    """
-    groups = statements.groupBy(*WAREHOUSE_HOUR, *keys).agg(
-        F.count("*").alias("statements"), F.sum("compute_ms").alias("compute_ms")
-    )
-    return with_shares(groups, hours.where(is_active_hour()), sample_from=statements)
+def allocate(rows: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
+    """Share :func:`hourly_cost` out among statements or :func:`hourly_groups` of them."""
+    return with_shares(rows, with_hour_totals(hours, rows), how)
 
 
 def hour_ledger(hours: DataFrame, statements: DataFrame) -> DataFrame:
@@ -90,13 +87,16 @@ def hour_ledger(hours: DataFrame, statements: DataFrame) -> DataFrame:
         "spilled": F.count_if(F.col("spilled_local_bytes") > 0),
         "compute_ms": F.sum("compute_ms"),
     }
-    activity = statements.groupBy(*WAREHOUSE_HOUR).agg(
-        *(count.alias(name) for name, count in counts.items())
-    )
-    ledger = hours.withColumn("is_billed", F.lit(True)).join(activity, list(WAREHOUSE_HOUR), "full")
+    billed = hours.withColumn("is_billed", F.lit(True))
+    ledger = billed.join(_per_hour(statements, **counts), WAREHOUSE_HOUR, "full")
     return ledger.fillna({"is_billed": False} | dict.fromkeys(counts, 0))
 
 
-def orphans(statements: DataFrame, hours: DataFrame) -> DataFrame:
-    """The statements whose warehouse-hour is not among ``hours`` and that therefore get no cost."""
-    return lookup_join(statements, hours.select(*WAREHOUSE_HOUR), WAREHOUSE_HOUR, "left_anti")
+def orphans(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """The rows whose warehouse-hour is not among ``hours`` and that therefore get no cost."""
+    return lookup_join(rows, hours.select(WAREHOUSE_HOUR), WAREHOUSE_HOUR, "left_anti")
+
+
+def _per_hour(rows: DataFrame, /, *keys: Column | str, **measures: Column) -> DataFrame:
+    named = (measure.alias(name) for name, measure in measures.items())
+    return rows.groupBy(*WAREHOUSE_HOUR, *keys).agg(*named)

@@ -6,13 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from costloom.sources.files import broadcast_threshold, input_bytes
-from costloom.sources.shared_folder import materialize
-
-# Inputs up to this size, such as a price list, are broadcast whatever the session's threshold.
-ALWAYS_BROADCAST_BYTES = 32 * 1024
+from costloom.sources.shared_folder import is_small
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
@@ -30,53 +25,50 @@ def lookup_join(
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further condition, without a hot task.
 
-    ``how`` is "left", "inner", "left_semi" or "left_anti". A lookup that passes the size check is
-    broadcast. Otherwise both sides are shuffled: the facts of each hot key are spread over several
-    tasks by a salt, and that key's lookup rows are copied to each of them.
+    ``how`` is "left", "inner", "left_semi" or "left_anti". A lookup only filters and aggregates
+    its files, so it is broadcast if those pass the size check. Otherwise both sides are shuffled:
+    the facts of each hot key are spread over several tasks by a salt, and that key's lookup rows
+    are copied to each of them.
 
     Hot keys are found in a sample of the facts. Where the facts are costly to compute, pass the
     rows that they derive from as ``sample_from``. The sample affects balance, never the result.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of lookup rows")
-    if fits_broadcast(lookup):
+    if is_small(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
 
-    hot = hot_keys(facts if sample_from is None else sample_from, keys)
-    if hot.isEmpty():
+    hot = _hot_keys(facts if sample_from is None else sample_from, keys)
+    if hot is None:
         return _join(facts, lookup, keys, how, where)
 
-    # The salt depends only on a row's values, so a retried task sends the row to the same place.
-    values = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
+    # Salting by input partition reads no further column and also separates exact copies. It does
+    # not depend on the order of rows, so a task that is run again sends them to the same places.
     pieces = F.coalesce("_pieces", F.lit(1))
-    facts = _salted(facts, hot, keys, F.when(pieces > 1, F.pmod(F.hash(*values), pieces)).otherwise(0))
+    facts = _salted(facts, hot, keys, F.spark_partition_id() % pieces)
     lookup = _salted(lookup, hot, keys, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(facts, lookup, [*keys, "_salt"], how, where).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all the input behind ``rows`` is within the session's broadcast threshold.
-
-    Lookups filter and aggregate their input, so its size bounds theirs.
-    """
-    limit = max(broadcast_threshold(rows.sparkSession), ALWAYS_BROADCAST_BYTES)
-    return input_bytes(rows) <= limit
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of keys too frequent for one task, and how many ``_pieces`` each needs.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of keys too frequent for one task and how many ``_pieces`` each needs, if any.
 
     A key is hot if it outweighs one of ``PIECES_PER_PARTITION`` equal pieces of a shuffle
-    partition, so there are fewer hot keys than pieces however large the data is.
+    partition. There are thus fewer hot keys than pieces however large the data is, which makes the
+    list safe to fetch and to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    all_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    pieces = F.ceil(share * partitions * PIECES_PER_PARTITION).cast("int")
-    hot = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-    # Stored, because both sides of a join must see the very same list.
-    return materialize(hot.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1"))
+    hot = (
+        counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
+        .select("_key_hash", F.ceil(share * all_pieces).cast("int").alias("_pieces"))
+        .where("_pieces > 1")
+        .toArrow()
+    )
+    return spark.createDataFrame(hot) if hot.num_rows else None
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:

@@ -10,39 +10,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.money import USD
+from costloom.functions.money import cost_at, total_quantity
 from costloom.functions.times import MICROSECOND, interval
 from costloom.operators.joins import lookup_join
 from costloom.operators.periods import flatten_periods, join_timeline
 
 PRICE_KEY = ("sku_name", "usage_unit")
+PRICING_COLUMNS = (*PRICE_KEY, "usage_end_time", "usage_quantity")
 
 
 def charges(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per usage row and price that applies to it, or one if none does, with ``cost_usd``."""
+    """A ``cost_usd`` row per usage row and price that applies to it, or one if none does."""
     applies = F.expr(
         "usage_end_time >= price_start_time"
         " AND (price_end_time IS NULL OR usage_end_time <= price_end_time)"
     )
     priced = lookup_join(usage, prices, PRICE_KEY, where=applies)
-    return priced.withColumn("cost_usd", _cost_at("unit_price"))
+    return priced.withColumn("cost_usd", cost_at("unit_price"))
 
 
 def cost_by(usage: DataFrame, prices: DataFrame, *keys: Column | str) -> DataFrame:
     """The exact ``cost_usd`` and charged quantity (``dbus``) of each group of usage."""
-    totals = F.sum("cost_usd").alias("cost_usd"), F.sum("usage_quantity").alias("dbus")
+    totals = F.sum("cost_usd").alias("cost_usd"), total_quantity().alias("dbus")
     return charges(usage, prices).groupBy(*keys).agg(*totals)
 
 
-def with_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each usage row once, with the sum of its :func:`charges` as ``cost_usd``.
+def with_price(rows: DataFrame, prices: DataFrame, time: str) -> DataFrame:
+    """Each row once, with a summary of the prices that apply to its SKU and unit at ``time``.
 
-    ``price_count`` tells how many prices applied (null if none), ``total_price`` is their sum and
+    ``price_count`` tells how many there are (null if none), ``total_price`` is their sum and
     ``unit_price`` is the latest-starting one.
     """
     timeline = _price_timeline(prices, F.col("price_end_time") + interval(MICROSECOND))
-    priced = join_timeline(usage, timeline, PRICE_KEY, "usage_end_time")
-    return priced.withColumn("cost_usd", _cost_at("total_price"))
+    return join_timeline(rows, timeline, PRICE_KEY, time)
+
+
+def with_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each usage row once, with the sum of its :func:`charges` as ``cost_usd``."""
+    priced = with_price(usage, prices, "usage_end_time")
+    return priced.withColumn("cost_usd", cost_at("total_price"))
 
 
 def with_single_price(usage: DataFrame, prices: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def with_single_price(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """
     timeline = _price_timeline(prices, F.col("price_end_time")).drop("price_count", "total_price")
     priced = join_timeline(usage, timeline, PRICE_KEY, "usage_end_time")
-    return priced.withColumn("cost_usd", _cost_at("unit_price"))
+    return priced.withColumn("cost_usd", cost_at("unit_price"))
 
 
 def current_prices(prices: DataFrame) -> DataFrame:
@@ -72,7 +78,3 @@ def _price_timeline(prices: DataFrame, valid_to: Column) -> DataFrame:
         F.max("price_start_time").alias("price_start_time"),
         F.max_by("unit_price", "price_start_time").alias("unit_price"),
     )
-
-
-def _cost_at(price: str) -> Column:
-    return F.expr(f"CAST(usage_quantity * coalesce({price}, 0) AS {USD})")

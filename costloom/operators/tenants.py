@@ -65,6 +65,26 @@ def with_every_active_tenant(rows: DataFrame, mapping: DataFrame, report_date: d
     return lookup_join(rows, active, ["principal"])
 
 
+def resolve_principals(
+    rows: DataFrame, mapping: DataFrame, report_date: date, *measures: Column
+) -> DataFrame:
+    """The ``row_count`` and ``measures`` of each principal and ``resolution_method``.
+
+    Rows are counted before they meet the mapping, so a principal brings at most two to the join.
+    """
+    counted = rows.groupBy("principal", F.isnotnull("tag_tenant").alias("is_tagged")).agg(
+        F.count("*").alias("row_count"), *measures
+    )
+    method = (
+        F.when(F.col("is_tagged"), "TAG")
+        .when(F.col("active_rows") > 0, "MAPPING")
+        .when(F.isnotnull("principal"), "FALLBACK_IDENTITY")
+        .otherwise("UNATTRIBUTABLE")
+    )
+    joined = counted.join(active_row_counts(mapping, report_date), "principal", "left")
+    return joined.withColumn("resolution_method", method)
+
+
 def _winner(start: str) -> Column:
     precedence = F.struct(-F.unix_date(start), "tenant_id")
     return F.min_by("tenant_id", precedence).alias("mapped_tenant_id")

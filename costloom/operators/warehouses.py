@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costloom.operators.changes import latest
 from costloom.operators.joins import lookup_join
-from costloom.operators.ordered import latest
+from costloom.sources.shared_folder import compute_once
 
 WAREHOUSE_KEY = ("workspace_id", "warehouse_id")
 UNKNOWN = "Unknown"
@@ -46,9 +48,14 @@ def states(warehouses: DataFrame) -> DataFrame:
     )
 
 
+def ids_in_display_names(names: Iterable[str]) -> set[str]:
+    """Every warehouse id that one of these display names could belong to."""
+    return {found for name in names for found in re.findall(r"(?s) \(id:(?=(.*)\)\Z)", name)}
+
+
 def latest_states(warehouses: DataFrame, keys: Sequence[str] = WAREHOUSE_KEY) -> DataFrame:
     """One state per key. By id alone, the greatest workspace wins among simultaneous changes."""
-    return latest(states(warehouses), keys, ["change_time", "workspace_id"])
+    return compute_once(latest(states(warehouses), keys, ["change_time", "workspace_id"]))
 
 
 def with_latest_state(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -13,6 +12,10 @@ GRAINS: tuple[Grain, ...] = get_args(Grain)
 
 TimeLevel = Literal["HOUR", "DAY"]
 TopN = int | Literal["all"]
+RankDimension = Literal["Statement Id", "Executed By", "Tenant", "Source Type", "Object Id"]
+GroupKey = Literal[
+    "Warehouse Name", "User", "Tenant", "Source Type", "Object Id", "Client", "Workspace Id"
+]
 
 # The values picked in a multi-select filter. One that holds "all" keeps every row.
 Selection = Sequence[str]
@@ -35,11 +38,8 @@ class DateRange:
         """The report date and the ``days`` days before it."""
         return cls(report_date - timedelta(days=days), report_date)
 
-    @classmethod
-    def month_of(cls, day: date) -> DateRange:
-        """The calendar month that holds ``day``."""
-        _, length = calendar.monthrange(day.year, day.month)
-        return cls(day.replace(day=1), day.replace(day=length))
+    def __contains__(self, day: date) -> bool:
+        return (self.first or date.min) <= day <= (self.last or date.max)
 
 
 ALL_DATES = DateRange()

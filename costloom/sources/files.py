@@ -26,6 +26,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.isFile(self._locate(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -45,6 +48,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self._path}/{name} was created by another writer")
 
+    def create_scratch(self) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._locate(name))
+        self._files.deleteOnExit(self._locate(name))
+        return f"{self._path}/{name}"
+
     def _locate(self, name: str):
         return self._as_path(f"{self._path}/{name}")
 

@@ -68,10 +68,14 @@ class Metering:
         """An input table as it is stored."""
         return read_table(self.spark, self.source, name)
 
+    def narrow(self, rows: DataFrame, day: str) -> DataFrame:
+        """The rows of this run's warehouses whose ``day`` is among its dates."""
+        return rows.where(within(day, self.dates) & selected("warehouse_id", self.warehouse_ids))
+
     @cached_property
     def usage(self) -> DataFrame:
         """Usage of all products."""
-        return self._narrow(flatten_usage(self.table("billing_usage")), "usage_date")
+        return self.narrow(flatten_usage(self.table("billing_usage")), "usage_date")
 
     @cached_property
     def warehouse_usage(self) -> DataFrame:
@@ -81,7 +85,7 @@ class Metering:
     @cached_property
     def statements(self) -> DataFrame:
         """Statements, wherever they ran."""
-        return self._narrow(flatten_statements(self.table("query_history")), "query_date")
+        return self.narrow(flatten_statements(self.table("query_history")), "query_date")
 
     @cached_property
     def warehouse_statements(self) -> DataFrame:
@@ -115,6 +119,3 @@ class Metering:
     def mapping(self) -> DataFrame:
         """The periods in which a principal belongs to a tenant."""
         return self.table("tenant_key_mapping")
-
-    def _narrow(self, rows: DataFrame, day: str) -> DataFrame:
-        return rows.where(within(day, self.dates) & selected("warehouse_id", self.warehouse_ids))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from costloom.sources.files import Folder
 from costloom.sources.schemas import SCHEMAS
 
 # Where the input tables are: a folder with one ``<table>.parquet`` file or directory for each,
@@ -44,8 +45,10 @@ def read_stream(
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a directory. Written as a pattern it may also be a single file.
-    return reader.parquet(f"{folder}/{{{table}.parquet}}")
+    name = f"{table}.parquet"
+    # A stream's path has to be a directory or a pattern, so a single file is written as a pattern.
+    pattern = f"{{{name}}}" if Folder(spark, folder).is_file(name) else name
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def _require_columns(rows: DataFrame, table: str) -> None:

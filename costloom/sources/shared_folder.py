@@ -1,32 +1,60 @@
-"""The folder that all executors can reach, named by ``spark.checkpoint.dir``."""
+"""Intermediate results in the folder that all executors can reach, ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.sources.files import Folder, broadcast_threshold, input_bytes
+
+logger = logging.getLogger(__name__)
+
+# Inputs up to this size, such as a price list, count as small whatever the session's threshold.
+ALWAYS_SMALL_BYTES = 16 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may go without naming one."""
+    """The library's part of the shared folder. Only a one-machine session need not name one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="costloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="costloom-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/costloom"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder, for a job that was given no target of its own."""
-    return f"{shared_folder(spark).rstrip('/')}/costloom/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    logger.info("no target was given; tables go to %s", folder)
+    return folder
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` together are within the broadcast threshold."""
+    return input_bytes(rows) <= max(broadcast_threshold(rows.sparkSession), ALWAYS_SMALL_BYTES)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now into the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, Parquet can be read a column at a time and has a known size. The files
+    last until the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{Folder(spark, shared_folder(spark)).create_scratch()}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def compute_once(rows: DataFrame) -> DataFrame:
+    """Store a result that is read several times, or whose own size matters to a join.
+
+    Where the input is small, working it out again costs less than storing it.
+    """
+    return rows if is_small(rows) else materialize(rows)

@@ -10,82 +10,105 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Container
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costloom.sources.files import Folder
-
-Partitions = Collection[date | int | str]
+from costloom.sources.shared_folder import new_folder
 
 
 class VersionedTable:
-    """A table at ``path``, optionally divided by a date or integer column that is never null.
+    """A table at ``path``, optionally divided by a date column that is never null.
 
     The object stays on the version that it found or last wrote. If another writer has published
     a version in the meantime, writing raises ``FileExistsError`` instead of undoing that change.
+
+    Every way of writing takes ``notes``: small JSON values, such as how far the input has been
+    read, that take effect together with the rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        versions = self._folder.names("versions")
-        if versions:
-            self._state = json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
-        else:
-            self._state = {"version": 0, "partition_by": partition_by, "folders": []}
+        self._state = {"version": 0, "partition_by": partition_by, "folders": [], "notes": {}}
+        if versions := self._folder.names("versions"):
+            self._state = self._load(int(versions[-1].removesuffix(".json")))
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{path} is divided by {self.partition_by}, not by {partition_by}")
 
+    @property
+    def version(self) -> int:
+        return self._state["version"]
+
     @property
     def exists(self) -> bool:
-        return self._state["version"] > 0
+        return self.version > 0
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self._state["notes"]
 
     @property
     def partition_by(self) -> str | None:
         return self._state["partition_by"]
 
     @property
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._state["folders"]})
+    def days(self) -> set[date]:
+        """The values of the partition column that have rows."""
+        return {_day_of(folder) for folder in self._state["folders"]}
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this micro-batch of the stream that feeds the table has been applied."""
-        return batch_id <= self._state.get("batch_id", -1)
-
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of this version, or of some of its partitions."""
+    def read(self, days: Container[date] | None = None, version: int | None = None) -> DataFrame:
+        """The table's rows, or those of some ``days``, now or in an earlier ``version``."""
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(self._state["schema"])
-        folders = self._state["folders"] if partitions is None else self._folders_of(partitions)
+        state = self._state if version is None else self._load(version)
+        schema = StructType.fromJson(state["schema"])
+        folders = [name for name in state["folders"] if days is None or _day_of(name) in days]
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(schema.names)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, kept=[], batch_id=None)
+        self._publish(rows, [], notes)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if it is absent."""
-        self._publish(rows, self._state["folders"], batch_id)
-
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Partitions, batch_id: int | None = None
+        self._publish(rows, self._state["folders"], notes)
+
+    def replace_days(self, rows: DataFrame, days: Container[date], **notes: Any) -> None:
+        """Drop ``days`` and add ``rows``. The files of other days are not touched."""
+        kept = [folder for folder in self._state["folders"] if _day_of(folder) not in days]
+        self._publish(rows, kept, notes)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        days: Container[date] | None = None,
+        **notes: Any,
     ) -> None:
-        """Drop ``partitions`` and add ``rows``. The files of other partitions are not touched."""
-        dropped = set(self._folders_of(partitions))
-        kept = [folder for folder in self._state["folders"] if folder not in dropped]
-        self._publish(rows, kept, batch_id)
+        """Upsert: replace the stored rows by what ``combine`` makes of them and ``rows`` together.
+
+        Only the days that ``rows`` fall on are read and rewritten, or else ``days``, which must
+        include those.
+        """
+        if not self.exists:
+            self.replace(combine(rows), **notes)
+        elif not self.partition_by:
+            self.replace(combine(self.read().unionByName(rows)), **notes)
+        else:
+            days = days_in(rows, self.partition_by) if days is None else days
+            stored = self.read(days).select(rows.columns)
+            self.replace_days(combine(stored.unionByName(rows)), days, **notes)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes, for the storage's retention rules to expire."""
@@ -97,31 +120,45 @@ class VersionedTable:
             if folder not in used
         ]
 
-    def _publish(self, rows: DataFrame, kept: list[str], batch_id: int | None) -> None:
+    def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         write = f"data/write=w{uuid.uuid4().hex}"
         columns = [self.partition_by] if self.partition_by else []
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         laid_out = rows.hint("rebalance", *columns) if columns else rows
         laid_out.write.partitionBy(*columns).parquet(f"{self.path}/{write}")
         state = self._state | {
-            "version": self._state["version"] + 1,
+            "version": self.version + 1,
             "schema": rows.schema.jsonValue(),
             "folders": kept + self._folders_in(write),
+            "notes": self.notes | notes,
         }
-        if batch_id is not None:
-            state["batch_id"] = batch_id
-        self._folder.create_text(f"versions/{state['version']:012d}.json", json.dumps(state))
+        self._folder.create_text(_version_file(state["version"]), json.dumps(state))
         self._state = state
 
+    def _load(self, version: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_version_file(version)))
+
     def _folders_in(self, write: str) -> list[str]:
         if not self.partition_by:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(write)]
 
-    def _folders_of(self, partitions: Partitions) -> list[str]:
-        wanted = {str(value) for value in partitions}
-        return [folder for folder in self._state["folders"] if _partition_of(folder) in wanted]
+
+def open_table(
+    spark: SparkSession, target: str | None, name: str, partition_by: str | None = None
+) -> VersionedTable:
+    """The table ``name`` in the folder ``target``, or else in a new part of the shared folder."""
+    return VersionedTable(spark, f"{target or new_folder(spark)}/{name}", partition_by)
+
+
+def days_in(rows: DataFrame, day: str) -> set[date]:
+    """The distinct values of a date column: at most one per calendar day, however many rows."""
+    return {row[day] for row in rows.select(day).distinct().collect()}
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:012d}.json"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])

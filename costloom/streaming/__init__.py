@@ -1 +1,26 @@
-"""Structured Streaming jobs that keep stored tables current, however late their input is."""
+"""Structured Streaming jobs that keep stored tables current, however late their input is.
+
+Billing corrections arrive weeks late and must still count, so no watermark can ever release the
+state of a streaming aggregation. These streams are therefore stateless, and their state is the
+result table: each micro-batch is merged into the days that it touches.
+
+A job takes ``(spark, source)``, keeps its table in the folder ``target``, and resumes from there.
+"""
+
+from costloom.streaming.statements import stream_cost_per_query, stream_orphaned_queries
+from costloom.streaming.usage import (
+    stream_tenant_daily_cost,
+    stream_usage_dedup,
+    stream_warehouse_hour_cost,
+)
+from costloom.streaming.warehouses import stream_warehouse_sessions, stream_warehouse_snapshot
+
+__all__ = [
+    "stream_cost_per_query",
+    "stream_orphaned_queries",
+    "stream_tenant_daily_cost",
+    "stream_usage_dedup",
+    "stream_warehouse_hour_cost",
+    "stream_warehouse_sessions",
+    "stream_warehouse_snapshot",
+]
