@@ -40,9 +40,9 @@ def hour_of(time: str) -> Column:
     return floor_time(time, HOUR)
 
 
-def whole_units(start: Column, end: Column, unit: timedelta) -> Column:
-    """How many whole ``unit``s fit between two timestamps."""
-    return F.call_function("div", end - start, interval(unit))
+def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
+    """The time between two timestamps, as a fractional number of ``unit``s."""
+    return F.call_function("div", end - start, interval(MICROSECOND)) / (unit // MICROSECOND)
 
 
 def period_of(time: str, grain: Grain) -> Column:

@@ -67,17 +67,17 @@ def bill_lines(tables: Metering) -> DataFrame:
     payer = ["tag_tenant", principal_unless_tagged()]
     groups = hourly_groups(tables.finished_statements, *payer)
     hours = with_hour_totals(hourly_cost(tables.warehouse_usage, tables.prices), groups)
-    active = hours.where(is_active_hour())
+    shares = with_shares(groups, hours).where(is_active_hour())
 
     hourly = cost_by(tables.warehouse_usage, tables.prices, *WAREHOUSE_HOUR, "usage_date", *payer)
-    idle = orphans(compute_once(hourly), active)
+    idle = orphans(compute_once(hourly), hours.where(is_active_hour()))
     other_products = charges(tables.usage.where(~is_warehouse_usage()), tables.prices)
 
     def amounts(rows: DataFrame, day: Column, basis: str) -> DataFrame:
         return rows.select(day.alias("day"), *payer, F.lit(basis).alias("basis"), "cost_usd")
 
     daily = (
-        amounts(with_shares(groups, active), period_of("hour_start", "Day"), "QUERY_SHARE")
+        amounts(shares, period_of("hour_start", "Day"), "QUERY_SHARE")
         .unionByName(amounts(idle, F.col("usage_date"), "DIRECT"))
         .unionByName(amounts(other_products, F.col("usage_date"), "DIRECT"))
         .groupBy("day", "tag_tenant", "principal", "basis")

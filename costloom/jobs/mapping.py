@@ -47,7 +47,8 @@ def tenant_mapping_load(
         .agg(F.expr("count_if(NOT is_stored) AS copies"), F.bool_or("is_stored").alias("is_stored"))
         .withColumn("fault", _fault().when(F.expr("effective_to <= effective_from"), "BAD_PERIOD"))
     )
-    overlaps = _overlapping_starts(rows.where("fault IS NULL")).withColumn("clash", F.lit("OVERLAP"))
+    sound = rows.where("fault IS NULL")
+    overlaps = _overlapping_starts(sound).withColumn("clash", F.lit("OVERLAP"))
     refusal = F.when(~F.col("is_stored"), F.coalesce("fault", "clash"))
     judged = materialize(
         lookup_join(rows.where("copies > 0"), overlaps, _PERIOD_START).withColumn(
@@ -119,9 +120,9 @@ def tenant_setup_run(
     """
     target = target or new_folder(spark)
     tables = Metering(spark, source, DateRange.trailing(report_date))
-    incomplete = tables.mapping.where(_lacks_required())
-    open_table(spark, target, "mapping_incomplete").replace(incomplete)
-    mapping = _insert_new(open_table(spark, target, MAPPING), tables.mapping.where(~_lacks_required()))
+    given = read_table(spark, source, MAPPING, verify=True)
+    open_table(spark, target, "mapping_incomplete").replace(given.where(_lacks_required()))
+    mapping = _insert_new(open_table(spark, target, MAPPING), given.where(~_lacks_required()))
     publish_resolver(tables.usage, mapping, report_date, view)
 
     usage, statements = (

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.money import total_quantity
-from costloom.operators.pricing import PRICE_KEY, with_single_price
+from costloom.operators.pricing import PRICING_COLUMNS, with_single_price
 from costloom.params import ALL_DATES, DateRange
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source, read_table
-from costloom.sources.shared_folder import compute_once, new_folder
+from costloom.sources.shared_folder import new_folder
 from costloom.sources.versioned import open_table
 
 
@@ -26,14 +26,9 @@ def usage_ingest(spark: SparkSession, source: Source, *, target: str | None = No
     quarantine = open_table(spark, target, "usage_quarantine")
 
     delivered = read_table(spark, source, "billing_usage", verify=True)
-    records = compute_once(_one_per_record(delivered, F.count("*")).withColumn("status", _status()))
-    is_accepted = F.col("status") == "ACCEPTED"
-    for table, belongs in ((accepted, is_accepted), (quarantine, ~is_accepted)):
-        if table.exists:
-            # The larger count and not the sum, so that loading the same input again is harmless.
-            table.merge(records.where(belongs), lambda r: _one_per_record(r, F.max("deliveries")))
-        else:
-            table.replace(records.where(belongs))
+    judged = delivered.withColumn("status", _status())
+    _merge_records(accepted, judged.where("status = 'ACCEPTED'"))
+    _merge_records(quarantine, judged.where("status != 'ACCEPTED'"))
 
     return (
         accepted.read()
@@ -57,19 +52,21 @@ def priced_usage_ledger(
     """
     tables = Metering(spark, source, dates)
     copied = ["usage_record_id", "usage_date", "sku_name", "usage_quantity"]
-    needed = dict.fromkeys([*copied, *PRICE_KEY, "usage_end_time"])
-    records = with_single_price(tables.usage.select(*needed).distinct(), tables.prices)
+    records = tables.usage.select("usage_record_id", "usage_date", *PRICING_COLUMNS).distinct()
+    priced = with_single_price(records, tables.prices)
 
     ledger = open_table(spark, target, "usage_ledger", "usage_date")
-    ledger.replace_days(records.select(*copied, "price_start_time", "unit_price", "cost_usd"), dates)
+    ledger.replace_days(priced.select(*copied, "price_start_time", "unit_price", "cost_usd"), dates)
     return ledger.read()
 
 
-def _one_per_record(rows: DataFrame, deliveries: Column) -> DataFrame:
-    """Rows with one id are exact copies, so any of them stands for the record."""
-    fields = [name for name in rows.columns if name not in ("usage_record_id", "deliveries")]
-    return rows.groupBy("usage_record_id").agg(
-        *(F.any_value(name).alias(name) for name in fields), deliveries.alias("deliveries")
+def _merge_records(table: VersionedTable, delivered: DataFrame) -> None:
+    """Store each record once, with its number of ``deliveries``. Redeliveries are exact copies."""
+    # The larger of the new and the stored count, so that loading the same input again is harmless.
+    deliveries = F.expr("greatest(count_if(deliveries IS NULL), max(deliveries)) AS deliveries")
+    table.merge(
+        delivered.withColumn("deliveries", F.lit(None).cast("bigint")),
+        lambda rows: rows.groupBy(delivered.columns).agg(deliveries),
     )
 
 

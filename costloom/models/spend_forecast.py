@@ -52,7 +52,8 @@ def spend_forecast_model(
     price = F.zeroifnull("total_price").cast("double")
     forecast = F.sum(F.col("expected") * price)
     margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.sum(F.col("variance") * price**2))
-    return priced.groupBy("billing_origin_product", F.col("day").alias("forecast_date"), "phase").agg(
+    product_day = ["billing_origin_product", F.col("day").alias("forecast_date"), "phase"]
+    return priced.groupBy(product_day).agg(
         F.when(F.col("phase") == "TEST", sum_or_zero("actual_usd")).alias("actual_usd"),
         forecast.alias("forecast_usd"),
         F.greatest(forecast - margin, F.least(forecast, F.lit(0.0))).alias("lower_usd"),

@@ -54,10 +54,11 @@ def task_time_estimate(
 
     Later statements that do have a task time show it as ``actual_task_ms``, to measure the error.
     """
+    measured = F.log1p("total_task_duration_ms") - F.log1p("execution_duration_ms")
     statements = (
         Metering(spark, source)
         .statements.where("execution_duration_ms >= 0 AND coalesce(total_task_duration_ms, 0) >= 0")
-        .selectExpr("*", "log1p(total_task_duration_ms) - log1p(execution_duration_ms) AS log_ratio")
+        .withColumn("log_ratio", measured)
     )
     is_training = F.isnotnull("total_task_duration_ms") & (F.col("query_date") <= train_through)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costloom.functions.filters import is_finished
 from costloom.operators.joins import lookup_join
 from costloom.operators.pricing import cost_by
-from costloom.sources.shared_folder import compute_once
+from costloom.sources.shared_folder import compute_once, is_small
 
 WAREHOUSE_HOUR = ["warehouse_id", "hour_start"]
 
@@ -38,39 +38,60 @@ def hourly_groups(statements: DataFrame, *keys: Column | str, **measures: Column
     return compute_once(_per_hour(statements, *keys, **measures))
 
 
-def hour_totals(rows: DataFrame) -> DataFrame:
-    """The ``total_compute_ms_in_hour`` of statements or groups of them."""
-    return _per_hour(rows, total_compute_ms_in_hour=F.sum("compute_ms"))
+def hour_totals(rows: DataFrame, **measures: Column) -> DataFrame:
+    """Each hour's ``total_compute_ms_in_hour``, ``rows_in_hour`` and further ``measures``."""
+    totals = {"total_compute_ms_in_hour": F.sum("compute_ms"), "rows_in_hour": F.count("*")}
+    return _per_hour(rows, **totals, **measures)
 
 
-def with_hour_totals(hours: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the :func:`hour_totals` of ``rows``. With "left", hours without any rows stay."""
-    # Both sides come out of their aggregation partitioned by the hour; merging moves nothing.
-    return compute_once(hours.join(hour_totals(rows).hint("merge"), WAREHOUSE_HOUR, how))
+def with_hour_totals(hours: DataFrame, rows: DataFrame, **measures: Column) -> DataFrame:
+    """:func:`hourly_cost` beside :func:`hour_totals`, with nulls where an hour lacks either."""
+    # Both sides come out of their aggregation partitioned by the hour, so the join moves nothing.
+    return compute_once(hours.join(hour_totals(rows, **measures), WAREHOUSE_HOUR, "full"))
 
 
 def is_active_hour() -> Column:
-    """Whether an hour has compute time to share its cost by."""
-    return F.expr("coalesce(total_compute_ms_in_hour > 0, false)")
+    """Whether an hour is billed and has compute time to share its cost by."""
+    return F.expr("hour_cost_usd IS NOT NULL AND coalesce(total_compute_ms_in_hour > 0, false)")
 
 
-def with_shares(rows: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
+def with_shares(
+    rows: DataFrame, hours: DataFrame, how: str = "inner", only: DataFrame | None = None
+) -> DataFrame:
     """Give rows with a ``compute_ms`` their part of their hour as ``cost_usd`` and ``dbus``.
 
     ``hours`` comes from :func:`with_hour_totals`. The part is 0 unless the hour is active. Rows
-    of other hours drop out, or with "left" stay at 0.
+    of unbilled hours drop out, or with "left" stay at 0. The same goes for hours that are not in
+    ``only``, a subset of ``hours``.
     """
-    amounts = {
-        "cost_usd": F.col("hour_cost_usd").cast("double"),
-        "dbus": F.col("hour_dbus").cast("double"),
-    }
-    joined = lookup_join(rows, hours.withColumns(amounts), WAREHOUSE_HOUR, how)
-    active = is_active_hour()
-    share = F.expr("compute_ms / total_compute_ms_in_hour")
-    # Adding 0.0 turns the -0.0 of a weightless row in a refunded hour into 0.0.
-    return joined.withColumns(
-        {name: F.when(active, F.col(name) * share + 0.0).otherwise(0.0) for name in amounts}
+    amounts = {"cost_usd": "hour_cost_usd", "dbus": "hour_dbus"}
+    payable = (
+        (hours if only is None else only)
+        .where("hour_cost_usd IS NOT NULL AND total_compute_ms_in_hour IS NOT NULL")
+        .withColumns({name: F.col(exact).cast("double") for name, exact in amounts.items()})
     )
+    counts = hours.withColumnRenamed("rows_in_hour", "count")
+    joined = lookup_join(rows, payable, WAREHOUSE_HOUR, how, key_counts=counts)
+    return joined.withColumns({name: _part_of(name, "compute_ms") for name in amounts})
+
+
+def with_top_shares(statements: DataFrame, hours: DataFrame, keep: Column, count: int) -> DataFrame:
+    """Like :func:`allocate`, but only sure to hold the ``count`` costliest that meet ``keep``.
+
+    Each hour's costliest statement is known from its totals. An hour is skipped if ``count`` others
+    have a costlier one. That usually leaves so few that the statements need not be shuffled.
+    """
+    kept_ms = F.when(keep, F.col("compute_ms"))
+    hours = with_hour_totals(hours, statements, lightest=F.min(kept_ms), heaviest=F.max(kept_ms))
+    if is_small(hours):
+        return with_shares(statements.where(keep), hours)
+
+    # In a refunded hour it is the lightest statement that costs the most.
+    peak = F.greatest(_part_of("hour_cost_usd", "lightest"), _part_of("hour_cost_usd", "heaviest"))
+    peaks = hours.dropna(subset=["hour_cost_usd", "heaviest"]).withColumn("peak_usd", peak)
+    bar = peaks.orderBy(F.desc("peak_usd")).limit(count).agg(F.min("peak_usd")).scalar()
+    contenders = compute_once(peaks.where(F.col("peak_usd") >= bar))
+    return with_shares(statements.where(keep), hours, only=contenders)
 
 
 def allocate(rows: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:
@@ -97,6 +118,12 @@ def orphans(rows: DataFrame, hours: DataFrame) -> DataFrame:
     return lookup_join(rows, hours.select(WAREHOUSE_HOUR), WAREHOUSE_HOUR, "left_anti")
 
 
+def _part_of(amount: str, weight: str) -> Column:
+    # Adding 0 turns the -0.0 of a weightless row in a refunded hour into 0.0.
+    part = f"double({amount}) * ({weight} / total_compute_ms_in_hour) + 0D"
+    return F.expr(f"if(total_compute_ms_in_hour > 0, {part}, 0D)")
+
+
 def _per_hour(rows: DataFrame, /, *keys: Column | str, **measures: Column) -> DataFrame:
     named = (measure.alias(name) for name, measure in measures.items())
     return rows.groupBy(*WAREHOUSE_HOUR, *keys).agg(*named)

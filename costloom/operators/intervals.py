@@ -16,10 +16,10 @@ from costloom.functions.times import (
     HOUR,
     MICROSECOND,
     MINUTE,
+    elapsed,
     floor_time,
     hour_of,
     interval,
-    whole_units,
 )
 
 
@@ -92,15 +92,15 @@ def split_by_hour(rows: DataFrame, start: str, end: str, span: Column) -> DataFr
     """
     began, ended, hour = F.col(start), F.col(end), F.col("hour_start")
     last_instant = F.greatest(began, ended - interval(MICROSECOND))
-    further_hours = F.when(F.col("_last") > hour, whole_units(hour, F.col("_last"), HOUR))
-    inside = whole_units(F.greatest(began, hour), F.least(ended, hour + interval(HOUR)), MICROSECOND)
-    fraction = inside / whole_units(began, ended, MICROSECOND)
+    further_hours = F.when(F.col("_last") > hour, elapsed(hour, F.col("_last"), HOUR))
+    inside = F.greatest(began, hour), F.least(ended, hour + interval(HOUR))
+    fraction = elapsed(*inside, MICROSECOND) / elapsed(began, ended, MICROSECOND)
     is_long = F.col("hours_touched") > 1
     hours = F.when(is_long, F.sequence("_from", "_to", interval(HOUR))).otherwise(F.array(hour))
     return (
         rows.withColumns({"hour_start": hour_of(start), "_last": last_instant})
         .withColumn("_last", hour_of("_last"))
-        .withColumn("hours_touched", F.zeroifnull(further_hours) + 1)
+        .withColumn("hours_touched", F.zeroifnull(further_hours).cast("bigint") + 1)
         .withColumn("_from", F.least(F.greatest(hour, span["first"]), "_last"))
         .withColumn("_to", F.greatest(F.least("_last", span["last"]), "_from"))
         .withColumn("hour_start", F.explode(hours))

@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costloom.sources.files import input_bytes
 from costloom.sources.shared_folder import is_small
 
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 10
+MIN_HOT_COUNT = 10
 PIECES_PER_PARTITION = 8
 
+# A shuffled lookup is hashed, which spares sorting the facts, up to this much of it per partition.
+HASHED_BYTES_PER_PARTITION = 8 * 1024 * 1024
+
 
 def lookup_join(
     facts: DataFrame,
@@ -22,6 +26,7 @@ def lookup_join(
     *,
     where: Column | None = None,
     sample_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further condition, without a hot task.
 
@@ -30,45 +35,50 @@ def lookup_join(
     the facts of each hot key are spread over several tasks by a salt, and that key's lookup rows
     are copied to each of them.
 
-    Hot keys are found in a sample of the facts. Where the facts are costly to compute, pass the
-    rows that they derive from as ``sample_from``. The sample affects balance, never the result.
+    Hot keys are taken from ``key_counts`` (the keys and their ``count``) if those are at hand, and
+    otherwise from a sample of the facts. Where the facts are costly to compute, pass the rows that
+    they derive from as ``sample_from``. Both affect balance only, never the result.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of lookup rows")
     if is_small(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
 
-    hot = _hot_keys(facts if sample_from is None else sample_from, keys)
-    if hot is None:
-        return _join(facts, lookup, keys, how, where)
-
-    # Salting by input partition reads no further column and also separates exact copies. It does
-    # not depend on the order of rows, so a task that is run again sends them to the same places.
-    pieces = F.coalesce("_pieces", F.lit(1))
-    facts = _salted(facts, hot, keys, F.spark_partition_id() % pieces)
-    lookup = _salted(lookup, hot, keys, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(facts, lookup, [*keys, "_salt"], how, where).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_tasks = input_bytes(lookup) <= partitions * HASHED_BYTES_PER_PARTITION
+    if key_counts is None:
+        rows = facts if sample_from is None else sample_from
+        key_counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+
+    hot = _hot_keys(key_counts, keys, partitions * PIECES_PER_PARTITION)
+    if hot is not None:
+        # Salting by input partition reads no further column and also separates exact copies. It
+        # does not depend on row order, so a task that is run again sends rows to the same places.
+        pieces = F.coalesce("_pieces", F.lit(1))
+        facts = _salted(facts, hot, keys, F.spark_partition_id() % pieces)
+        lookup = _salted(lookup, hot, keys, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        keys = [*keys, "_salt"]
+    lookup = lookup.hint("shuffle_hash") if fits_tasks else lookup
+    return _join(facts, lookup, keys, how, where).drop("_salt")
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str], all_pieces: int) -> DataFrame | None:
     """The hashes of keys too frequent for one task and how many ``_pieces`` each needs, if any.
 
-    A key is hot if it outweighs one of ``PIECES_PER_PARTITION`` equal pieces of a shuffle
-    partition. There are thus fewer hot keys than pieces however large the data is, which makes the
-    list safe to fetch and to broadcast.
+    A key is hot if it outweighs one of ``all_pieces`` equal pieces of the facts. There are thus
+    fewer hot keys than pieces however large the data is, and the list is safe to broadcast.
     """
-    spark = rows.sparkSession
-    all_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
+    pieces = F.ceil(share * all_pieces).cast("int")
     hot = (
-        counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .select("_key_hash", F.ceil(share * all_pieces).cast("int").alias("_pieces"))
+        counts.where(F.col("count") >= MIN_HOT_COUNT)
+        .select(F.xxhash64(*keys).alias("_key_hash"), pieces.alias("_pieces"))
         .where("_pieces > 1")
+        .groupBy("_key_hash")
+        .agg(F.max("_pieces").alias("_pieces"))
         .toArrow()
     )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    return counts.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:

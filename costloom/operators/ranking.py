@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import lookup_join
-from costloom.params import TopN
+from costloom.params import TopN, top_count
 from costloom.sources.shared_folder import compute_once, materialize
 
 Order = Sequence[Column | str]
@@ -37,27 +37,25 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def top(rows: DataFrame, count: TopN, order: Order, name: str) -> DataFrame:
-    """The first ``count`` rows in ``order``, or "all" of them, numbered from 1 in ``name``."""
-    if str(count).lower() == "all":
+def top(rows: DataFrame, top_n: TopN, order: Order, name: str) -> DataFrame:
+    """The first ``top_n`` rows in ``order``, or "all" of them, numbered from 1 in ``name``."""
+    count = top_count(top_n)
+    if count is None:
         return number_rows(rows, order, name)
-    count = int(count)
-    if count < 0:
-        raise ValueError(f"cannot keep the top {count} rows")
     if count > HEAP_LIMIT:
         return number_rows(rows, order, name).where(F.col(name) <= count)
     number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return compute_once(rows.orderBy(*order).limit(count).withColumn(name, number))
 
 
-def costliest_keys(rows: DataFrame, key: str, count: TopN) -> DataFrame:
-    """The ``count`` values of ``key`` with the highest total ``cost_usd``, with a ``cost_rank``."""
+def costliest_keys(rows: DataFrame, key: str, top_n: TopN) -> DataFrame:
+    """The ``top_n`` values of ``key`` with the highest total ``cost_usd``, with a ``cost_rank``."""
     totals = rows.groupBy(key).agg(F.sum("cost_usd").alias("cost_usd"))
-    return top(totals, count, [F.desc("cost_usd"), key], "cost_rank").drop("cost_usd")
+    return top(totals, top_n, [F.desc("cost_usd"), key], "cost_rank").drop("cost_usd")
 
 
-def fold_the_rest(rows: DataFrame, key: str, count: TopN, label: str) -> DataFrame:
-    """Replace ``key`` by ``label`` except for its ``count`` costliest values."""
-    ranked = lookup_join(rows, costliest_keys(rows, key, count), [key])
+def fold_the_rest(rows: DataFrame, key: str, top_n: TopN, label: str) -> DataFrame:
+    """Replace ``key`` by ``label`` except for its ``top_n`` costliest values."""
+    ranked = lookup_join(rows, costliest_keys(rows, key, top_n), [key])
     folded = F.when(F.isnull("cost_rank"), label).otherwise(F.col(key))
     return ranked.withColumn(key, folded).drop("cost_rank")

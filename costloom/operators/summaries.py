@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +36,10 @@ def exact_percentiles(
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here a
     coarse histogram finds the few bands that hold the wanted positions, and only those are sorted.
     """
-    counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    counts = counts.withColumn("_band", F.shiftright(value, BAND_BITS))
+    # With every null gone here, both uses of the counts below share one scan and one shuffle.
+    banded = rows.withColumn("_band", F.shiftright(value, BAND_BITS))
+    known = banded.where(reduce(and_, map(F.isnotnull, [*keys, "_band"])))
+    counts = known.groupBy(*keys, "_band", value).agg(F.count("*").alias("_count"))
 
     group = Window.partitionBy(*keys)
     bands = (

@@ -20,6 +20,11 @@ def is_active(report_date: date) -> Column:
     return F.col("effective_to").isNull() | (F.col("effective_to") > report_date)
 
 
+def known_tenants(mapping: DataFrame) -> DataFrame:
+    """Every ``tenant_id`` that the mapping names, whatever its dates."""
+    return mapping.select("tenant_id").distinct()
+
+
 def active_row_counts(mapping: DataFrame, report_date: date) -> DataFrame:
     """Every ``principal`` that the mapping names, with its number of ``active_rows``."""
     by_principal = mapping.groupBy(F.col("principal_name").alias("principal"))

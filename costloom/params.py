@@ -22,6 +22,15 @@ Selection = Sequence[str]
 ALL: Selection = ("all",)
 
 
+def top_count(top_n: TopN) -> int | None:
+    """How many rows a top-N setting keeps, None for "all" in any case."""
+    if str(top_n).lower() == "all":
+        return None
+    if int(top_n) < 0:
+        raise ValueError(f"cannot keep the top {top_n} rows")
+    return int(top_n)
+
+
 @dataclass(frozen=True)
 class DateRange:
     """Whole days from ``first`` through ``last``. ``None`` leaves that end open."""
@@ -38,6 +47,15 @@ class DateRange:
         """The report date and the ``days`` days before it."""
         return cls(report_date - timedelta(days=days), report_date)
 
+    @classmethod
+    def parse(cls, text: str) -> DateRange:
+        """Read ``FIRST..LAST`` in ISO dates. Either may be left out."""
+        first, last = text.split("..")
+        return cls(*(date.fromisoformat(day) if day else None for day in (first, last)))
+
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
     def __contains__(self, day: date) -> bool:
         return (self.first or date.min) <= day <= (self.last or date.max)
 

@@ -1,5 +1,10 @@
 """Reports. Each takes ``(spark, source)`` and keyword parameters, and returns a DataFrame."""
 
+from costloom.plans.checks.audits import (
+    orphaned_query_causes,
+    tenant_tag_audit,
+    usage_retraction_audit,
+)
 from costloom.plans.checks.reconciliation import (
     attribution_completeness_check,
     billed_vs_allocated_check,
@@ -41,6 +46,7 @@ from costloom.plans.statements.sketches import (
 from costloom.plans.tenants.mapping import (
     active_tenant_mapping,
     mapping_reattribution_impact,
+    mapping_suggestions,
     resolver_hygiene_summary,
     tag_mapping_conflicts,
     unmapped_principals,
@@ -58,6 +64,7 @@ from costloom.plans.tenants.tags import (
     late_usage_restatement,
     tagged_share_trend,
     tenant_cost_by_tag,
+    tenant_cost_change_causes,
     tenant_month_over_month,
     untagged_spend,
 )
@@ -68,6 +75,7 @@ from costloom.plans.warehouses.costs import (
     warehouse_cost_by_grain,
 )
 from costloom.plans.warehouses.load import (
+    auto_stop_comparison,
     warehouse_hour_ledger,
     warehouse_idle_runs,
     warehouse_peak_concurrency,
@@ -82,6 +90,7 @@ __all__ = [
     "approx_tenant_query_cost",
     "approx_warehouse_latency",
     "attribution_completeness_check",
+    "auto_stop_comparison",
     "billed_vs_allocated_check",
     "billing_total_check",
     "cost_by_group_key",
@@ -90,6 +99,8 @@ __all__ = [
     "daily_sku_spend",
     "late_usage_restatement",
     "mapping_reattribution_impact",
+    "mapping_suggestions",
+    "orphaned_query_causes",
     "orphaned_query_check",
     "overlap_weighted_query_cost",
     "price_change_impact",
@@ -110,16 +121,19 @@ __all__ = [
     "tagged_share_trend",
     "tagging_hygiene_check",
     "tenant_cost_by_tag",
+    "tenant_cost_change_causes",
     "tenant_cost_query_share",
     "tenant_cost_query_share_mapped",
     "tenant_fully_loaded_cost",
     "tenant_month_over_month",
     "tenant_sharing_groups",
+    "tenant_tag_audit",
     "top_cost_by_dimension",
     "top_tenant_statements",
     "unmapped_principals",
     "untagged_spend",
     "usage_pricing_audit",
+    "usage_retraction_audit",
     "usage_tenant_as_of",
     "usage_tenant_resolver",
     "warehouse_cost",

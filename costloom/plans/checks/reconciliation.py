@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from costloom import defaults
 from costloom.functions.attribution import statement_tenant, statement_tenant_method, tagging_status
-from costloom.functions.money import cost_at, percent, sum_or_zero, two_places
+from costloom.functions.money import cost_at, percent, sum_or_zero, sum_where, two_places
 from costloom.operators.allocation import (
     billed_hours,
     hour_ledger,
@@ -54,7 +54,7 @@ def billed_vs_allocated_check(
     """
     tables = Metering(spark, source, DateRange.trailing(report_date))
     groups = hourly_groups(tables.finished_statements, statement_tenant().alias("tenant_key"))
-    hours = with_hour_totals(hourly_cost(tables.warehouse_usage, tables.prices), groups, "left")
+    hours = with_hour_totals(hourly_cost(tables.warehouse_usage, tables.prices), groups)
     billed = hours.select(
         F.col("hour_cost_usd").alias("billed_usd"),
         F.when(~is_active_hour(), F.col("hour_cost_usd")).alias("unallocated_usd"),
@@ -77,7 +77,10 @@ def tagging_hygiene_check(
     return (
         Metering(spark, source, DateRange.trailing(report_date))
         .usage.groupBy(tagging_status().alias("resolution_status"))
-        .agg(F.count("*").alias("row_count"), two_places(F.sum("usage_quantity")).alias("total_dbus"))
+        .agg(
+            F.count("*").alias("row_count"),
+            two_places(F.sum("usage_quantity")).alias("total_dbus"),
+        )
         .withColumn("pct_rows", percent_of_total("row_count"))
     )
 
@@ -88,7 +91,7 @@ def orphaned_query_check(
     """How many statements get no cost because their hour was not billed. It should be near 0."""
     tables = Metering(spark, source, DateRange.trailing(report_date))
     ledger = hour_ledger(billed_hours(tables.warehouse_usage), tables.warehouse_statements)
-    return ledger.where("NOT is_billed").agg(sum_or_zero("statements").alias("orphaned_query_count"))
+    return ledger.agg(sum_where(~F.col("is_billed"), "statements").alias("orphaned_query_count"))
 
 
 def attribution_completeness_check(

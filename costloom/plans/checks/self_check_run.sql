@@ -2,7 +2,8 @@ WITH used AS (FROM metered WHERE is_recent),
 ran AS (FROM executed WHERE is_recent AND warehouse_id IS NOT NULL),
 labelled AS (
     SELECT 2 AS check_no,
-        if(tag IS NULL, if(principal IS NULL, 'UNATTRIBUTABLE', 'IDENTITY_FALLBACK'), 'TAG') AS label
+        if(tag IS NULL, if(principal IS NULL, 'UNATTRIBUTABLE', 'IDENTITY_FALLBACK'), 'TAG')
+            AS label
     FROM used
     UNION ALL
     SELECT 4, if(tag IS NULL, 'FALLBACK_IDENTITY', 'QUERY_TAG') FROM ran WHERE is_finished

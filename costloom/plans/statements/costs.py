@@ -16,13 +16,21 @@ from costloom.functions.attribution import statement_tenant, statement_tenant_me
 from costloom.functions.filters import is_finished
 from costloom.functions.money import sum_where
 from costloom.functions.times import hour_of
-from costloom.operators.allocation import allocate, hourly_cost, with_hour_totals, with_shares
+from costloom.operators.allocation import (
+    allocate,
+    hourly_cost,
+    with_hour_totals,
+    with_shares,
+    with_top_shares,
+)
 from costloom.operators.intervals import split_by_hour
+from costloom.operators.ranking import HEAP_LIMIT
 from costloom.operators.series import span_of
 from costloom.operators.tenants import with_current_tenant
-from costloom.params import ALL, ALL_DATES, DateRange, Selection
+from costloom.params import ALL, ALL_DATES, DateRange, Selection, TopN, top_count
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
+from costloom.sources.shared_folder import compute_once
 from costloom.sources.versioned import VersionedTable
 
 STATEMENT_COLUMNS = (
@@ -58,20 +66,28 @@ PUBLISHED_NAMES = {
 
 
 def statement_costs(
-    tables: Metering, stored_costs: str | None = None, keep: Column | bool = True
+    tables: Metering,
+    stored_costs: str | None = None,
+    keep: Column | bool = True,
+    top_n: TopN = "all",
 ) -> DataFrame:
     """The statements that meet ``keep``, with their tenant, ``cost_usd`` and ``dbus``.
 
     Shares are always taken among all of an hour's statements, so no filter enlarges them. Given
     the path of a ``cost_per_query_table`` as ``stored_costs``, they are read instead of computed.
+    Statements that are not among the ``top_n`` costliest may be left out.
     """
+    keep = F.lit(keep)
     if stored_costs:
         stored = VersionedTable(tables.spark, stored_costs).read()
         own_names = {published: own for own, published in PUBLISHED_NAMES.items()}
-        return tables.narrow(stored, "query_date").withColumnsRenamed(own_names).where(F.lit(keep))
+        return tables.narrow(stored, "query_date").withColumnsRenamed(own_names).where(keep)
+
     statements = tables.warehouse_statements.withColumns(_tenant_columns(mapped=False))
-    hours = with_hour_totals(hourly_cost(tables.warehouse_usage, tables.prices), statements)
-    return with_shares(statements.where(F.lit(keep)), hours)
+    hours = hourly_cost(tables.warehouse_usage, tables.prices)
+    if (count := top_count(top_n)) is not None and count <= HEAP_LIMIT:
+        return with_top_shares(statements, hours, keep, count)
+    return with_shares(statements.where(keep), with_hour_totals(hours, statements))
 
 
 def cost_per_query(
@@ -95,7 +111,7 @@ def cost_per_query_mapped(
     warehouse_ids: Selection = ALL,
     report_date: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """Every statement's cost, with the tenant from its tag, else the mapping, else its principal."""
+    """Every statement's cost and its tenant: the tag, else the mapping, else the principal."""
     tables = Metering(spark, source, dates, warehouse_ids)
     costs = statement_costs(tables)
     return (
@@ -127,11 +143,12 @@ def overlap_weighted_query_cost(
     """
     tables = Metering(spark, source, dates, warehouse_ids)
     usage = tables.warehouse_usage.withColumn("hour_start", hour_of("usage_start_time"))
-    billed_span = span_of(usage, "hour_start")
+    hours = compute_once(hourly_cost(usage, tables.prices))
+    billed_span = span_of(hours, "hour_start")
     parts = split_by_hour(tables.warehouse_statements, "start_time", "end_time", billed_span)
     parts = parts.withColumn("compute_ms", F.col("compute_ms") * F.col("fraction"))
     return (
-        allocate(parts, hourly_cost(usage, tables.prices), "left")
+        allocate(parts, hours, "left")
         .groupBy("statement_id", "warehouse_id", "hours_touched")
         .agg(F.sum("cost_usd").alias("cost_usd"))
     )

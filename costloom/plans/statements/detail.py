@@ -93,8 +93,10 @@ def statement_detail_page(
     """
     tables = Metering(spark, source, dates, warehouse_ids)
     keep = _is_selected(workspace_ids, tenant_keys, statement_ids)
-    costs = statement_costs(tables, stored_costs, keep).select(*STATEMENT_COLUMNS, *COST_COLUMNS)
-    rows = _named(_ranked(costs, rank_by, top_n), tables, warehouse_names).withColumns(
+    needed = top_n if rank_by == "Statement Id" else "all"
+    costs = statement_costs(tables, stored_costs, keep, needed)
+    ranked = _ranked(costs.select(*STATEMENT_COLUMNS, *COST_COLUMNS), rank_by, top_n)
+    rows = _named(ranked, tables, warehouse_names).withColumns(
         {
             "net_usd": discounted("cost_usd", discount),
             "group_key_value": F.col(GROUP_COLUMNS.get(group_by, "warehouse_name_display")),
@@ -124,7 +126,7 @@ def statement_detail(
     """
     tables = Metering(spark, source, dates)
     shown = ["statement_id", *WAREHOUSE_KEY, "tenant_key", "cost_usd"]
-    costs = statement_costs(tables, stored_costs).select(*shown, "hour_start")
+    costs = statement_costs(tables, stored_costs, top_n=top_n).select(*shown, "hour_start")
     rows = _named(_ranked(costs, "Statement Id", top_n), tables).select(
         *shown,
         discounted("cost_usd", discount).alias("net_usd"),
@@ -219,7 +221,7 @@ def top_cost_by_dimension(
         .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("statements"))
         .withColumn("cost_rank", F.row_number().over(by_cost))
         .where(F.col("cost_rank") <= top_n)
-        .select("dimension", "rank_key", F.col("cost_rank").cast("bigint"), "cost_usd", "statements")
+        .selectExpr("dimension", "rank_key", "CAST(cost_rank AS BIGINT)", "cost_usd", "statements")
     )
 
 
@@ -267,7 +269,9 @@ def statement_data_bars(
     )
 
 
-def _is_selected(workspace_ids: Selection, tenant_keys: Selection, statement_ids: Selection) -> Column:
+def _is_selected(
+    workspace_ids: Selection, tenant_keys: Selection, statement_ids: Selection
+) -> Column:
     return (
         selected("workspace_id", workspace_ids)
         & selected("tenant_key", tenant_keys)

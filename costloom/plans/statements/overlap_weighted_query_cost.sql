@@ -1,7 +1,8 @@
 WITH touched AS (
     SELECT statement_id, warehouse_id, start_time, end_time, compute_ms,
-        unnest(if(end_time > start_time, range(hour_start, end_time, INTERVAL 1 HOUR), [hour_start]))
-            AS clock_hour
+        unnest(
+            if(end_time > start_time, range(hour_start, end_time, INTERVAL 1 HOUR), [hour_start])
+        ) AS clock_hour
     FROM executed
     WHERE warehouse_id IS NOT NULL
 ),

@@ -15,14 +15,17 @@ from costloom.functions.attribution import (
     plain_spelling,
     principal_unless_tagged,
 )
-from costloom.functions.money import two_places
+from costloom.functions.money import sum_where, two_places
 from costloom.functions.times import month_of
 from costloom.operators.allocation import hourly_cost, hourly_groups, with_hour_totals, with_shares
+from costloom.operators.joins import lookup_join
 from costloom.operators.pricing import with_cost
 from costloom.operators.summaries import percent_of_total
 from costloom.operators.tenants import (
     active_row_counts,
+    current_tenants,
     is_active,
+    known_tenants,
     resolve_principals,
     with_current_tenant,
     with_dated_tenant,
@@ -60,9 +63,11 @@ def usage_tenant_resolver(
     return publish_resolver(tables.usage, tables.mapping, report_date, view)
 
 
-def publish_resolver(usage: DataFrame, mapping: DataFrame, report_date: date, view: str) -> DataFrame:
+def publish_resolver(
+    usage: DataFrame, mapping: DataFrame, report_date: date, view: str
+) -> DataFrame:
     """Create or replace the view of :func:`usage_tenant_resolver` over the given mapping."""
-    display_name = F.coalesce("tag_tenant", "mapped_tenant_name", "principal", F.lit(UNATTRIBUTABLE))
+    shown_as = F.coalesce("tag_tenant", "mapped_tenant_name", "principal", F.lit(UNATTRIBUTABLE))
     resolved = with_every_active_tenant(usage, mapping, report_date).select(
         "usage_record_id",
         "workspace_id",
@@ -76,7 +81,7 @@ def publish_resolver(usage: DataFrame, mapping: DataFrame, report_date: date, vi
         "mapped_tenant_id",
         "mapped_tenant_name",
         owner().alias("tenant_key"),
-        display_name.alias("tenant_display_name"),
+        shown_as.alias("tenant_display_name"),
         owner_method().alias("resolution_method"),
     )
     resolved.createOrReplaceTempView(view)
@@ -201,6 +206,49 @@ def unmapped_principals(
     )
 
 
+def mapping_suggestions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dates: DateRange = ALL_DATES,
+    report_date: date = defaults.REPORT_DATE,
+    min_agreement: float = 0.8,
+    min_statements: int = 3,
+) -> DataFrame:
+    """Mapping rows to propose for unmapped principals, going by the tags that they do set.
+
+    A tenant is proposed if it is already in the mapping and enough of the principal's tagged
+    statements name it, which rules out accounts that serve many tenants. The row would take effect
+    with the principal's first untagged statement, and cover ``untagged_statements`` of them.
+    """
+    tables = Metering(spark, source, dates)
+    counts = (
+        tables.statements.where("principal IS NOT NULL")
+        .groupBy("principal", "tag_tenant")
+        .agg(F.count("*").alias("count"), F.min("query_date").alias("first_date"))
+    )
+    tagged = F.isnotnull("tag_tenant")
+    commonest_first = F.when(tagged, F.struct(-F.col("count"), "tag_tenant"))
+    habits = counts.groupBy("principal").agg(
+        F.min_by("tag_tenant", commonest_first).alias("tenant_id"),
+        F.min(F.when(~tagged, F.col("first_date"))).alias("effective_from"),
+        sum_where(~tagged, "count").alias("untagged_statements"),
+        sum_where(tagged, "count").alias("tagged_statements"),
+        F.max(F.when(tagged, F.col("count"))).alias("agreeing_statements"),
+    )
+    proposals = (
+        habits.where("untagged_statements > 0")
+        .where(F.col("agreeing_statements") >= min_statements)
+        .where(F.try_divide("agreeing_statements", "tagged_statements") >= min_agreement)
+        .join(current_tenants(tables.mapping, report_date), "principal", "left_anti")
+    )
+    return (
+        lookup_join(compute_once(proposals), known_tenants(tables.mapping), ["tenant_id"], "inner")
+        .select(habits.columns)
+        .withColumnRenamed("principal", "principal_name")
+    )
+
+
 def _cost_per_principal(tables: Metering, keep: Column, key: str) -> DataFrame:
     usage = with_cost(tables.usage.where(keep & F.isnotnull("principal")), tables.prices)
     totals = F.count("*").alias("usage_rows"), F.sum("cost_usd").alias("cost_usd")

@@ -5,13 +5,16 @@ All products count. Tags are taken exactly as written, and usage without one is
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costloom import defaults
 from costloom.functions.attribution import tag_or_untagged, tagging_status
-from costloom.functions.money import addable, percent, sum_where
+from costloom.functions.money import addable, percent, sum_or_zero, sum_where
 from costloom.functions.times import month_of, period_of
-from costloom.operators.pricing import cost_by, with_cost
+from costloom.operators.pricing import PRICE_KEY, cost_by, with_cost
 from costloom.operators.ranking import fold_the_rest, number_rows
 from costloom.operators.series import fill_calendar, span_of
 from costloom.params import ALL_DATES, DateRange, Grain, TopN
@@ -112,6 +115,40 @@ def tenant_month_over_month(
     return number_rows(monthly, [F.desc("cost_usd"), "tenant"], "month_rank", within=["month"])
 
 
+def tenant_cost_change_causes(
+    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE, days: int = 28
+) -> DataFrame:
+    """Why each tenant's cost in the last ``days`` days differs from that of the days before.
+
+    The change is split into three parts that add up to it. For SKUs used in both periods,
+    ``volume_usd`` is the change in quantity at the earlier mean price, and ``price_usd`` is the
+    rest. ``mix_usd`` comes from SKUs that were taken up or given up.
+    """
+    first_day = report_date - timedelta(days=2 * days - 1)
+    tables = Metering(spark, source, DateRange(first_day, report_date))
+    is_earlier = F.col("usage_date") < first_day + timedelta(days=days)
+    skus = (
+        with_cost(tables.usage, tables.prices)
+        .groupBy(tag_or_untagged().alias("tenant"), *PRICE_KEY)
+        .agg(
+            sum_where(is_earlier, "cost_usd").alias("previous_usd"),
+            sum_where(~is_earlier, "cost_usd").alias("current_usd"),
+            sum_where(is_earlier, "usage_quantity").cast("double").alias("previous_quantity"),
+            sum_where(~is_earlier, "usage_quantity").cast("double").alias("current_quantity"),
+        )
+    )
+    in_both = F.expr("previous_quantity > 0 AND current_quantity > 0")
+    change = (addable("current_usd") - addable("previous_usd")).cast("double")
+    volume = F.expr("previous_usd * (current_quantity / previous_quantity - 1)")
+    parts = {
+        "volume_usd": F.when(in_both, volume),
+        "price_usd": F.when(in_both, change - volume),
+        "mix_usd": F.when(~in_both, change),
+    }
+    totals = (sum_or_zero(name).alias(name) for name in ("previous_usd", "current_usd", *parts))
+    return skus.withColumns(parts).groupBy("tenant").agg(*totals)
+
+
 def late_usage_restatement(
     spark: SparkSession, source: Source, *, dates: DateRange = ALL_DATES
 ) -> DataFrame:

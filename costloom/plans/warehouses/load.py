@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.times import HOUR, interval
+from costloom.functions.times import HOUR, MINUTE, elapsed, interval
 from costloom.operators.allocation import billed_hours, hour_ledger, hourly_cost
-from costloom.operators.intervals import daily_peaks
+from costloom.operators.intervals import daily_peaks, merge_sessions, statement_runs
 from costloom.operators.pricing import cost_by
 from costloom.operators.summaries import exact_percentiles
 from costloom.operators.warehouses import with_latest_state
@@ -159,6 +160,47 @@ def warehouse_peak_concurrency(
     )
 
 
+def auto_stop_comparison(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dates: DateRange = ALL_DATES,
+    warehouse_ids: Selection = ALL,
+    timeout_minutes: Sequence[int] = (5, 10, 30, 60),
+) -> DataFrame:
+    """How long each billed warehouse would run, and at what cost, under several auto-stop settings.
+
+    After a statement a warehouse keeps running until the next one or until it times out. A short
+    timeout means fewer ``running_hours`` but more cold ``starts``. Hours are valued at the
+    warehouse's mean cost per billed hour.
+    """
+    tables = Metering(spark, source, dates, warehouse_ids)
+    timeouts = sorted(set(timeout_minutes))
+    runs = statement_runs(tables.warehouse_statements)
+    sessions = merge_sessions(runs, ["warehouse_id"], timeouts[0] * MINUTE)
+
+    start, end = F.col("session_start"), F.col("session_end")
+    next_start = F.lead(start).over(Window.partitionBy("warehouse_id").orderBy(start))
+    minutes = {"busy": elapsed(start, end, MINUTE), "pause": elapsed(end, next_start, MINUTE)}
+    rates = (
+        hourly_cost(tables.warehouse_usage, tables.prices)
+        .groupBy("warehouse_id")
+        .agg(F.expr("double(sum(hour_cost_usd)) / count(*) AS usd_per_hour"))
+    )
+    return (
+        sessions.withColumns(minutes)
+        .withColumn("timeout_minutes", F.explode(F.lit(timeouts)))
+        .groupBy("warehouse_id", "timeout_minutes")
+        .agg(
+            F.expr("1 + count_if(pause > timeout_minutes) AS starts"),
+            F.expr("sum(busy + least(pause, timeout_minutes)) / 60 AS running_hours"),
+        )
+        .join(rates, "warehouse_id")
+        .withColumn("estimated_usd", F.col("running_hours") * F.col("usd_per_hour"))
+        .drop("usd_per_hour")
+    )
+
+
 def _is_idle() -> Column:
     return F.expr("is_billed AND finished = 0")
 

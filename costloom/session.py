@@ -11,7 +11,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The reports have many stages in common, whose generated code need only be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # No session adds code of its own, and a class loader for each slows down that compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,4 +29,6 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # On one machine, listing a table's daily folders is quicker than starting a job for it.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", 1000)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -14,12 +14,12 @@ from collections.abc import Callable, Container
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costloom.sources.files import Folder
-from costloom.sources.shared_folder import new_folder
+from costloom.sources.shared_folder import is_small, new_folder
 
 
 class VersionedTable:
@@ -122,10 +122,7 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         write = f"data/write=w{uuid.uuid4().hex}"
-        columns = [self.partition_by] if self.partition_by else []
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        laid_out = rows.hint("rebalance", *columns) if columns else rows
-        laid_out.write.partitionBy(*columns).parquet(f"{self.path}/{write}")
+        self._writer(rows).parquet(f"{self.path}/{write}")
         state = self._state | {
             "version": self.version + 1,
             "schema": rows.schema.jsonValue(),
@@ -135,6 +132,16 @@ class VersionedTable:
         self._folder.create_text(_version_file(state["version"]), json.dumps(state))
         self._state = state
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not (day := self.partition_by):
+            return rows.write
+        # Rebalancing gathers a small day into one file and splits a large one over many tasks. A
+        # small table it would leave to one task, which then creates its files one after another.
+        if is_small(rows):
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, day).write.partitionBy(day)
+        return rows.hint("rebalance", day).write.partitionBy(day)
+
     def _load(self, version: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(_version_file(version)))
 

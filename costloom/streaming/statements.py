@@ -74,7 +74,8 @@ def stream_orphaned_queries(
         usage, statements = _split(batch)
         days = days_in(batch, "day")
         if not is_applied(billed, batch_id):
-            billed.merge(_with_day(billed_hours(usage)), DataFrame.distinct, days, batch_id=batch_id)
+            added = _with_day(billed_hours(usage))
+            billed.merge(added, lambda hours: hours.distinct(), days, batch_id=batch_id)
         table.merge(statements, partial(orphans, hours=billed.read(days)), days, batch_id=batch_id)
 
     arrivals = _arrivals(spark, source, pace)

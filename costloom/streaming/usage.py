@@ -95,7 +95,8 @@ def stream_tenant_daily_cost(
             {"tenant_key": owner(), "resolution_method": owner_method()}
         )
         rows = owned.select(*keys, "usage_rows", "cost_usd")
-        table.merge(rows, partial(add_up, keys=keys), days_in(batch, "usage_date"), batch_id=batch_id)
+        days = days_in(batch, "usage_date")
+        table.merge(rows, partial(add_up, keys=keys), days, batch_id=batch_id)
 
     usage = flatten_usage(read_stream(spark, source, "billing_usage", pace.files_per_batch))
     needed = usage.select(*PRICING_COLUMNS, "usage_date", "tag_tenant", principal_unless_tagged())
