@@ -57,8 +57,8 @@ def cost_per_query_refresh(
     """Bring the table ``statement_costs`` up to date, and show what its last change did.
 
     A new table is first loaded with what was known at the end of ``first_load_through``. Each
-    statement is returned with its cost before and after, as INSERTED, UPDATED (its hour's cost
-    changed) or UNCHANGED. Repeating a refresh writes nothing and returns the same rows.
+    statement is returned with its cost before and after, as INSERTED, UPDATED (its hour's cost or
+    its share changed) or UNCHANGED. Repeating a refresh writes nothing and returns the same rows.
     """
     tables = Metering(spark, source)
     usage, statements = tables.warehouse_usage, tables.warehouse_statements
@@ -119,7 +119,7 @@ def _last_change(table: VersionedTable) -> DataFrame:
     )
     change = (
         F.when(F.isnull("previous_usd"), "INSERTED")
-        .when(F.col("previous_hour_usd") != F.col("hour_cost_usd"), "UPDATED")
+        .when(F.expr("previous_hour_usd != hour_cost_usd OR previous_usd != cost_usd"), "UPDATED")
         .otherwise("UNCHANGED")
     )
     shown = ["statement_id", "query_date", "cost_usd"]

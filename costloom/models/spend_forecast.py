@@ -19,9 +19,6 @@ SERIES = ["billing_origin_product", *PRICE_KEY]
 # Days above this percentile of their series are cut down to it, so that spikes are not forecast.
 SPIKE_PERCENTILE = 0.97
 
-# A trend is believed by half when it has been seen for this many days.
-TREND_PRIOR_DAYS = 14
-
 
 def spend_forecast_model(
     spark: SparkSession,
@@ -45,7 +42,7 @@ def spend_forecast_model(
         .groupBy(*SERIES, F.col("usage_date").alias("day"))
         .agg(F.sum("cost_usd").alias("actual_usd"), F.sum("usage_quantity").alias("quantity"))
     )
-    quantities = _forecast(_phases(daily, horizon_days, history_days))
+    quantities = _predict(_fit(_phases(daily, horizon_days, history_days)))
     noon = F.expr("CAST(day AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS")
     priced = with_price(quantities.withColumn("noon", noon), tables.prices, "noon")
 
@@ -79,31 +76,54 @@ def _phases(daily: DataFrame, horizon_days: int, history_days: int) -> DataFrame
     )
 
 
-def _forecast(days: DataFrame) -> DataFrame:
-    """The ``expected`` quantity of each day ahead, and its ``variance``.
+def _fit(days: DataFrame) -> DataFrame:
+    """Add each day's weekday ``level``, its ``lever`` on the trend and its series' ``slope``.
 
     Growth and noise both scale with the weekday's ``weight``, so quiet days get less of each.
     """
     series = Window.partitionBy(*SERIES, "phase")
     weekday = Window.partitionBy(*SERIES, "phase", F.dayofweek("day"))
     ceiling = F.percentile("seen", SPIKE_PERCENTILE).over(series)
-    level = F.coalesce(F.avg("usual").over(weekday), F.avg("usual").over(series), F.lit(0.0))
-    weight = F.coalesce(F.abs(F.try_divide("level", F.avg("usual").over(series))), F.lit(1.0))
-    middle = F.avg(F.when(F.isnotnull("seen"), F.col("ahead"))).over(weekday)
+    means = {
+        "mean": F.avg("usual").over(series),
+        "length": F.count("usual").over(series),
+        "weekday_mean": F.avg("usual").over(weekday),
+        "weeks": F.count("usual").over(weekday),
+        "middle": F.regr_avgx("usual", "ahead").over(weekday),
+    }
+    moments = {
+        "slope": F.regr_slope("deviation", "lever").over(series),
+        "lever_squares": F.regr_sxx("deviation", "lever").over(series),
+        "deviation_squares": F.regr_syy("deviation", "lever").over(series),
+    }
+    return (
+        days.withColumn("usual", F.when(F.isnotnull("seen"), F.least("seen", ceiling)))
+        .withColumns(means)
+        .withColumn("level", F.expr("coalesce(weekday_mean, mean, 0)"))
+        .withColumn("weight", F.expr("coalesce(abs(try_divide(level, mean)), 1)"))
+        .selectExpr("*", "weight * (ahead - middle) AS lever", "usual - level AS deviation")
+        .withColumns(moments)
+    )
 
-    length = F.count("seen").over(series)
-    slope = F.regr_slope(F.col("usual") - F.col("level"), "lever").over(series)
-    trend = F.zeroifnull(slope * F.col("lever")) * length / (length + TREND_PRIOR_DAYS)
 
-    # Seven weekday means and a slope were fitted, which flatters the residuals.
-    squares = F.sum((F.col("usual") - F.col("expected")) ** 2).over(series)
-    noise = F.zeroifnull(squares) / F.greatest(length - 2 * 8, length / 2, F.lit(1))
+def _predict(fitted: DataFrame) -> DataFrame:
+    """The ``expected`` quantity of each day ahead, and the ``variance`` of its error.
+
+    A slope is believed as far as it stands out from its own uncertainty. The error is the day's
+    noise plus the uncertainty of its weekday's mean and of the slope.
+    """
+    # Seven weekday means and a slope were fitted, which makes the residuals look too small.
+    residual_squares = "deviation_squares - zeroifnull(slope * slope * lever_squares)"
+    noise = f"greatest({residual_squares}, 0) / greatest(length - 8, 1)"
+    belief = "try_divide(slope * slope, slope * slope + slope_variance)"
     return (
-        days.withColumn("usual", F.when(F.isnotnull("seen"), F.least("seen", ceiling)))
-        .withColumn("level", level)
-        .withColumn("weight", weight)
-        .withColumn("lever", F.col("weight") * (F.col("ahead") - middle))
-        .withColumn("expected", F.greatest(F.col("level") + trend, F.least("level", F.lit(0.0))))
-        .withColumn("variance", noise * F.col("weight"))
-        .where("ahead > 0")
+        fitted.where("ahead > 0")
+        .withColumn("noise", F.expr(noise))
+        .withColumn("slope_variance", F.try_divide("noise", "lever_squares"))
+        .selectExpr(
+            "*",
+            f"greatest(level + zeroifnull({belief} * slope * lever), least(level, 0)) AS expected",
+            "noise * weight * (1 + 1 / greatest(weeks, 1))"
+            " + zeroifnull(slope_variance * lever * lever) AS variance",
+        )
     )

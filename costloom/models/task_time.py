@@ -40,6 +40,7 @@ _WORK_FEATURES = [
 FEATURES = [f"if(from_result_cache, {feature}, 0)" for feature in _CACHE_FEATURES] + [
     f"if(from_result_cache, 0, {feature})" for feature in _WORK_FEATURES
 ]
+_CORRECTION_KEY = ["warehouse_id", "from_result_cache"]
 
 
 def task_time_estimate(
@@ -59,6 +60,7 @@ def task_time_estimate(
         Metering(spark, source)
         .statements.where("execution_duration_ms >= 0 AND coalesce(total_task_duration_ms, 0) >= 0")
         .withColumn("log_ratio", measured)
+        .fillna({"from_result_cache": False})
     )
     is_training = F.isnotnull("total_task_duration_ms") & (F.col("query_date") <= train_through)
 
@@ -70,7 +72,7 @@ def task_time_estimate(
     log_ratio = F.least(F.col("fitted") + F.zeroifnull("correction"), F.lit(MAX_LOG_RATIO))
     execution_ms = F.col("execution_duration_ms")
     estimate = execution_ms + (execution_ms + 1.0) * F.expm1(log_ratio)
-    return lookup_join(fitted.where(~is_training), corrections, ["warehouse_id"]).select(
+    return lookup_join(fitted.where(~is_training), corrections, _CORRECTION_KEY).select(
         "statement_id",
         "execution_duration_ms",
         F.col("total_task_duration_ms").alias("actual_task_ms"),
@@ -95,7 +97,7 @@ def _warehouse_corrections(training: DataFrame) -> DataFrame:
     """Each warehouse's mean residual, shrunk towards 0. A larger one runs more tasks at once."""
     residuals = f"sum({_in_steps('log_ratio - fitted')}) / {STEPS}"
     correction = F.expr(f"{residuals} / (count(*) + {WAREHOUSE_PRIOR})")
-    return training.groupBy("warehouse_id").agg(correction.alias("correction"))
+    return training.groupBy(_CORRECTION_KEY).agg(correction.alias("correction"))
 
 
 def _in_steps(value: str) -> str:

@@ -109,6 +109,8 @@ def approx_busiest_sources(
             F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"),
             F.count("*").alias("statements"),
         )
+        # Grouped by a constant, so that no statements give no row rather than a null sketch.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("statements").alias("total_statements"),

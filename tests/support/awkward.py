@@ -56,13 +56,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Row]]:
     states = {_state_key(row): row for row in (draw.warehouse() for _ in range(40))}
     portal = warehouse(PORTAL, "Shared Portal", "2025-03-01", workspace_id=WORKSPACES[0])
     namesake = warehouse(PORTAL, "Namesake", "2025-03-01")
+    mapping = [draw.mapping() for _ in range(24)]
+    habit = [mapping[0]["tenant_id"]] * 4 + [None, ""]
+    loyal = [statement(f"l{n}", tenant=tag, executed_by="loyal") for n, tag in enumerate(habit)]
     return {
         "billing_usage": draw.with_copies([draw.usage() for _ in range(700)]),
-        "query_history": [draw.statement(f"s{number:04}") for number in range(1200)],
+        "query_history": [draw.statement(f"s{number:04}") for number in range(1200)] + loyal,
         "list_prices": PRICES,
         "warehouses": draw.with_copies([*states.values(), portal, namesake]),
         "workspaces": [workspace(), workspace("ws2", None), workspace("unused")],
-        "tenant_key_mapping": draw.with_copies([draw.mapping() for _ in range(24)]),
+        "tenant_key_mapping": draw.with_copies(mapping),
         "mapping_changes": draw.with_copies([draw.request(number) for number in range(24)]),
     }
 

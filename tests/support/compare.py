@@ -36,10 +36,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
-def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, source: str, sql: str, *, may_be_empty: bool = False
+) -> None:
     expected = connect(source).sql(sql)
+    rows = expected.fetchall()
+    assert rows or may_be_empty, "the input gives this query nothing to do"
     assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    assert_rows(result, rows)
 
 
 def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
@@ -49,7 +53,7 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
 
     def order(row: Sequence) -> list:
         exact_first = sorted(zip(is_double, row, strict=True), key=lambda pair: pair[0])
-        return [(value is not None, value) for _, value in exact_first]
+        return [(value is not None, _sortable(value)) for _, value in exact_first]
 
     found, wanted = sorted(rows_of(result), key=order), sorted(expected, key=order)
     assert len(found) == len(wanted)
@@ -58,6 +62,10 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
         assert all(map(_agree, got, want, tolerances)), f"{got} is not {want}"
 
 
+def _sortable(value: object) -> object:
+    return repr(value) if isinstance(value, dict | list) else value
+
+
 def _agree(got: object, want: object, tolerance: float) -> bool:
     if isinstance(got, float) and want is not None:
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=tolerance)
