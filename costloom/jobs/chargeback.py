@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import defaults
@@ -14,7 +14,6 @@ from costloom.functions.money import discounted, sum_or_zero
 from costloom.functions.times import month_of, period_of
 from costloom.operators.allocation import (
     WAREHOUSE_HOUR,
-    hourly_cost,
     hourly_groups,
     is_active_hour,
     orphans,
@@ -53,38 +52,47 @@ def monthly_tenant_chargeback(
     that it finds, or only the one that holds the day ``month``.
     """
     tables = Metering(spark, source)
-    lines = materialize(bill_lines(tables).withColumn("net_usd", discounted("list_usd", discount)))
-    require_balance(lines, charges(tables.usage, tables.prices))
+    usage, statements = tables.usage, tables.finished_statements
+    if month:
+        month = month.replace(day=1)
+        usage, statements = _input_of(month, usage, statements)
+    lines = bill_lines(usage, statements, tables.prices, tables.mapping)
+    lines = materialize(lines.withColumn("net_usd", discounted("list_usd", discount)))
+    require_balance(lines, charges(usage, tables.prices))
 
     bills = open_table(spark, target, "tenant_bills", "month")
-    months = {month.replace(day=1)} if month else days_in(lines, "month")
+    months = {month} if month else days_in(lines, "month")
     bills.replace_days(lines.where(F.col("month").isin(months)), months)
     return bills.read()
 
 
-def bill_lines(tables: Metering) -> DataFrame:
+def bill_lines(
+    usage: DataFrame, statements: DataFrame, prices: DataFrame, mapping: DataFrame
+) -> DataFrame:
     """The ``list_usd`` of each month, tenant and basis."""
     payer = ["tag_tenant", principal_unless_tagged()]
-    groups = hourly_groups(tables.finished_statements, *payer)
-    hours = with_hour_totals(hourly_cost(tables.warehouse_usage, tables.prices), groups)
-    shares = with_shares(groups, hours).where(is_active_hour())
+    hourly = compute_once(
+        cost_by(usage.where(is_warehouse_usage()), prices, *WAREHOUSE_HOUR, "usage_date", *payer)
+    )
+    billed = hourly.groupBy(WAREHOUSE_HOUR).agg(
+        F.sum("cost_usd").alias("hour_cost_usd"), F.sum("dbus").alias("hour_dbus")
+    )
+    groups = hourly_groups(statements, *payer)
+    hours = with_hour_totals(billed, groups)
 
-    hourly = cost_by(tables.warehouse_usage, tables.prices, *WAREHOUSE_HOUR, "usage_date", *payer)
-    idle = orphans(compute_once(hourly), hours.where(is_active_hour()))
-    other_products = charges(tables.usage.where(~is_warehouse_usage()), tables.prices)
+    shares = with_shares(groups, hours).where(is_active_hour())
+    idle = orphans(hourly, hours.where(is_active_hour()))
+    other_products = charges(usage.where(~is_warehouse_usage()), prices)
+    direct = idle.unionByName(other_products, allowMissingColumns=True)
 
-    def amounts(rows: DataFrame, day: Column, basis: str) -> DataFrame:
-        return rows.select(day.alias("day"), *payer, F.lit(basis).alias("basis"), "cost_usd")
+    def per_day(rows: DataFrame, time: str, basis: str) -> DataFrame:
+        days = rows.groupBy(period_of(time, "Day").alias("day"), *payer)
+        return days.agg(F.sum("cost_usd").alias("cost_usd"), F.lit(basis).alias("basis"))
 
-    daily = (
-        amounts(shares, period_of("hour_start", "Day"), "QUERY_SHARE")
-        .unionByName(amounts(idle, F.col("usage_date"), "DIRECT"))
-        .unionByName(amounts(other_products, F.col("usage_date"), "DIRECT"))
-        .groupBy("day", "tag_tenant", "principal", "basis")
-        .agg(F.sum("cost_usd").alias("cost_usd"))
-    )
+    daily = per_day(shares, "hour_start", "QUERY_SHARE")
+    daily = daily.unionByName(per_day(direct, "usage_date", "DIRECT"))
     return (
-        with_dated_tenant(compute_once(daily), tables.mapping, "day")
+        with_dated_tenant(compute_once(daily), mapping, "day")
         .groupBy(month_of("day"), owner().alias("tenant_key"), "basis")
         .agg(F.sum("cost_usd").alias("list_usd"))
     )
@@ -97,3 +105,10 @@ def require_balance(lines: DataFrame, priced_usage: DataFrame) -> None:
     charged_usd, volume_usd, billed_usd = totals.select("*", billed).first()
     if abs(charged_usd - billed_usd) > TOLERANCE * max(volume_usd, 1.0):
         raise UnbalancedBillError(f"the lines add up to {charged_usd} USD, not to {billed_usd}")
+
+
+def _input_of(month: date, usage: DataFrame, statements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usage that is dated or ends in a month, and the statements of the days it ends on."""
+    usage = usage.where((month_of("usage_date") == month) | (month_of("hour_start") == month))
+    days = days_in(usage.select(period_of("hour_start", "Day").alias("day")), "day")
+    return usage, statements.where(F.col("query_date").isin(days))

@@ -43,7 +43,8 @@ def spend_forecast_model(
         .agg(F.sum("cost_usd").alias("actual_usd"), F.sum("usage_quantity").alias("quantity"))
     )
     quantities = _predict(_fit(_phases(daily, horizon_days, history_days)))
-    noon = F.expr("CAST(day AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS")
+    # Just after noon, as at the very instant of a price change both prices apply.
+    noon = F.expr("CAST(day AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS 1 MICROSECOND")
     priced = with_price(quantities.withColumn("noon", noon), tables.prices, "noon")
 
     price = F.zeroifnull("total_price").cast("double")

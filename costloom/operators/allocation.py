@@ -38,16 +38,14 @@ def hourly_groups(statements: DataFrame, *keys: Column | str, **measures: Column
     return compute_once(_per_hour(statements, *keys, **measures))
 
 
-def hour_totals(rows: DataFrame, **measures: Column) -> DataFrame:
-    """Each hour's ``total_compute_ms_in_hour``, ``rows_in_hour`` and further ``measures``."""
-    totals = {"total_compute_ms_in_hour": F.sum("compute_ms"), "rows_in_hour": F.count("*")}
-    return _per_hour(rows, **totals, **measures)
-
-
 def with_hour_totals(hours: DataFrame, rows: DataFrame, **measures: Column) -> DataFrame:
-    """:func:`hourly_cost` beside :func:`hour_totals`, with nulls where an hour lacks either."""
+    """Put the totals of ``rows`` beside :func:`hourly_cost`, with nulls where either is missing.
+
+    The totals are ``total_compute_ms_in_hour``, ``rows_in_hour`` and any further ``measures``.
+    """
+    measures |= {"total_compute_ms_in_hour": F.sum("compute_ms"), "rows_in_hour": F.count("*")}
     # Both sides come out of their aggregation partitioned by the hour, so the join moves nothing.
-    return compute_once(hours.join(hour_totals(rows, **measures), WAREHOUSE_HOUR, "full"))
+    return compute_once(hours.join(_per_hour(rows, **measures), WAREHOUSE_HOUR, "full"))
 
 
 def is_active_hour() -> Column:

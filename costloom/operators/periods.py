@@ -14,21 +14,40 @@ def flatten_periods(periods: DataFrame, keys: Sequence[str], *aggregates: Column
     """Turn each key's possibly overlapping periods into a timeline without overlaps.
 
     Time is cut wherever a period starts or ends, and each piece gets ``aggregates`` of the periods
-    that cover it. Overlaps are thus settled once, on the small side of :func:`join_timeline`. A
-    key has no more pieces than distinct days or instants on which something changed for it.
+    that cover it. Overlaps are thus settled once, on the small side of :func:`join_timeline`. Both
+    steps look through a key's pieces, so a long history should first be :func:`cut_at_months`.
     """
     cuts = periods.select(*keys, F.explode(F.array("valid_from", "valid_to")).alias("_cut"))
     in_order = Window.partitionBy(*keys).orderBy("_cut")
-    pieces = cuts.where("_cut IS NOT NULL").distinct()
+    # One shuffle by key serves the distinct, the window and the final grouping.
+    pieces = cuts.where("_cut IS NOT NULL").repartition(*keys).distinct()
     pieces = pieces.withColumn("_next_cut", F.lead("_cut").over(in_order))
     return (
-        lookup_join(periods, pieces, keys, "inner", where=_valid_at("_cut"))
+        lookup_join(pieces, periods, keys, "inner", where=_valid_at("_cut"))
         .groupBy(*keys, "_cut", "_next_cut")
         .agg(*aggregates)
         .withColumnsRenamed({"_cut": "valid_from", "_next_cut": "valid_to"})
     )
 
 
+def cut_at_months(periods: DataFrame, span: Column) -> DataFrame:
+    """Cut date periods into one for each ``_month`` of ``span`` that they reach into."""
+    first_day = F.greatest("valid_from", span["first"])
+    last_day = F.least(F.date_sub("valid_to", 1), span["last"])
+    months = F.sequence(F.trunc("_first", "Month"), "_last", F.expr("INTERVAL 1 MONTH"))
+    within_month = {
+        "valid_from": F.greatest("valid_from", "_month"),
+        "valid_to": F.least("valid_to", F.add_months("_month", 1)),
+    }
+    return (
+        periods.withColumns({"_first": first_day, "_last": last_day})
+        .where(span["last"].isNotNull() & (F.col("_first") <= F.col("_last")))
+        .withColumn("_month", F.explode(months))
+        .withColumns(within_month)
+        .drop("_first", "_last")
+    )
+
+
 def join_timeline(
     facts: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from costloom.sources.shared_folder import compute_once, materialize
 
 Order = Sequence[Column | str]
 
-# Up to this many top rows are picked with a heap in each task; more take a distributed sort.
-HEAP_LIMIT = 1_000
+# Up to this many top rows are picked inside each task; more take a distributed sort.
+PER_TASK_LIMIT = 1_000
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -37,15 +37,20 @@ def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str]
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def top(rows: DataFrame, top_n: TopN, order: Order, name: str) -> DataFrame:
-    """The first ``top_n`` rows in ``order``, or "all" of them, numbered from 1 in ``name``."""
+def top(
+    rows: DataFrame, top_n: TopN, order: Order, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """The first ``top_n`` rows of :func:`number_rows`, or "all" of them."""
     count = top_count(top_n)
     if count is None:
-        return number_rows(rows, order, name)
-    if count > HEAP_LIMIT:
-        return number_rows(rows, order, name).where(F.col(name) <= count)
-    number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return compute_once(rows.orderBy(*order).limit(count).withColumn(name, number))
+        return number_rows(rows, order, name, within)
+    if count > PER_TASK_LIMIT:
+        return number_rows(rows, order, name, within).where(F.col(name) <= count)
+    # Spark applies either limit inside each task, so the window sees only each task's best rows.
+    candidates = rows if within else rows.orderBy(*order).limit(count)
+    number = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    best = candidates.withColumn(name, number).where(F.col(name) <= count)
+    return compute_once(best.withColumn(name, F.col(name).cast("bigint")))
 
 
 def costliest_keys(rows: DataFrame, key: str, top_n: TopN) -> DataFrame:

@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import lookup_join
-from costloom.operators.periods import flatten_periods, join_timeline
+from costloom.operators.periods import cut_at_months, flatten_periods, join_timeline
+from costloom.operators.series import span_of
+from costloom.sources.shared_folder import compute_once, materialize
+
+# Up to this many mapping rows of one principal are simply looked through.
+SHORT_HISTORY = 16
 
 
 def is_active(report_date: date) -> Column:
@@ -33,18 +38,7 @@ def active_row_counts(mapping: DataFrame, report_date: date) -> DataFrame:
 
 def current_tenants(mapping: DataFrame, report_date: date) -> DataFrame:
     """One ``mapped_tenant_id`` for each ``principal`` that has an active row."""
-    active = mapping.where(is_active(report_date))
-    return active.groupBy(F.col("principal_name").alias("principal")).agg(_winner("effective_from"))
-
-
-def tenant_timeline(mapping: DataFrame) -> DataFrame:
-    """Each ``principal``'s ``mapped_tenant_id`` over time, without overlaps."""
-    periods = mapping.groupBy(
-        F.col("principal_name").alias("principal"),
-        F.col("effective_from").alias("valid_from"),
-        F.col("effective_to").alias("valid_to"),
-    ).agg(F.min("tenant_id").alias("tenant_id"))
-    return flatten_periods(periods, ["principal"], _winner("valid_from"))
+    return _claims(mapping.where(is_active(report_date))).groupBy("principal").agg(_winner())
 
 
 def with_current_tenant(
@@ -56,8 +50,21 @@ def with_current_tenant(
 
 
 def with_dated_tenant(rows: DataFrame, mapping: DataFrame, day: str) -> DataFrame:
-    """Add the ``mapped_tenant_id`` that each row's principal had on the row's own ``day``."""
-    return join_timeline(rows, tenant_timeline(mapping), ["principal"], day)
+    """Add the ``mapped_tenant_id`` that each row's principal had on the row's own ``day``.
+
+    If any principal has a long history, the month joins the key. A row then has at most 31 periods
+    to look through, however many mapping rows its principal has.
+    """
+    claims = _claims(mapping)
+    if claims.groupBy("principal").count().where(F.col("count") > SHORT_HISTORY).isEmpty():
+        timeline = compute_once(_timeline(claims, ["principal"]))
+        return join_timeline(rows, timeline, ["principal"], day)
+
+    keys = ["principal", "_month"]
+    # Stored for its true size, which unlike that of other lookups may exceed the mapping's.
+    timeline = materialize(_timeline(cut_at_months(claims, span_of(rows, day)), keys))
+    monthly = rows.withColumn("_month", F.trunc(day, "Month"))
+    return join_timeline(monthly, timeline, keys, day).drop("_month")
 
 
 def with_every_active_tenant(rows: DataFrame, mapping: DataFrame, report_date: date) -> DataFrame:
@@ -90,6 +97,20 @@ def resolve_principals(
     return joined.withColumn("resolution_method", method)
 
 
-def _winner(start: str) -> Column:
-    precedence = F.struct(-F.unix_date(start), "tenant_id")
-    return F.min_by("tenant_id", precedence).alias("mapped_tenant_id")
+def _claims(mapping: DataFrame) -> DataFrame:
+    """The mapping as periods, each with a ``claim`` that sorts before those it overrules."""
+    return mapping.selectExpr(
+        "principal_name AS principal",
+        "effective_from AS valid_from",
+        "effective_to AS valid_to",
+        "struct(-unix_date(effective_from) AS age, tenant_id) AS claim",
+    )
+
+
+def _winner() -> Column:
+    return F.expr("min(claim).tenant_id AS mapped_tenant_id")
+
+
+def _timeline(claims: DataFrame, keys: list[str]) -> DataFrame:
+    distinct = claims.groupBy(*keys, "valid_from", "valid_to").agg(F.min("claim").alias("claim"))
+    return flatten_periods(distinct, keys, _winner())

@@ -24,7 +24,7 @@ from costloom.operators.allocation import (
     with_top_shares,
 )
 from costloom.operators.intervals import split_by_hour
-from costloom.operators.ranking import HEAP_LIMIT
+from costloom.operators.ranking import PER_TASK_LIMIT
 from costloom.operators.series import span_of
 from costloom.operators.tenants import with_current_tenant
 from costloom.params import ALL, ALL_DATES, DateRange, Selection, TopN, top_count
@@ -85,7 +85,7 @@ def statement_costs(
 
     statements = tables.warehouse_statements.withColumns(_tenant_columns(mapped=False))
     hours = hourly_cost(tables.warehouse_usage, tables.prices)
-    if (count := top_count(top_n)) is not None and count <= HEAP_LIMIT:
+    if (count := top_count(top_n)) is not None and count <= PER_TASK_LIMIT:
         return with_top_shares(statements, hours, keep, count)
     return with_shares(statements.where(keep), with_hour_totals(hours, statements))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import defaults
@@ -204,7 +204,7 @@ def top_cost_by_dimension(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    top_n: int = 25,
+    top_n: TopN = 25,
     stored_costs: str | None = None,
 ) -> DataFrame:
     """The costliest statements, principals, tenants, source types and objects, in one pass.
@@ -212,17 +212,14 @@ def top_cost_by_dimension(
     A statement that has no value in a dimension is ranked on its own, under its id.
     """
     keys = {dimension: _rank_key(dimension) for dimension in RANK_COLUMNS}
-    # Spark applies a limit on a row number inside each task, before the window's shuffle.
-    by_cost = Window.partitionBy("dimension").orderBy(F.desc("cost_usd"), "rank_key")
-    return (
+    totals = (
         statement_costs(Metering(spark, source, dates), stored_costs)
         .select(_each_of(keys, "dimension", "rank_key"), "cost_usd")
         .groupBy("dimension", "rank_key")
         .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("statements"))
-        .withColumn("cost_rank", F.row_number().over(by_cost))
-        .where(F.col("cost_rank") <= top_n)
-        .selectExpr("dimension", "rank_key", "CAST(cost_rank AS BIGINT)", "cost_usd", "statements")
     )
+    ranked = top(totals, top_n, [F.desc("cost_usd"), "rank_key"], "cost_rank", within=["dimension"])
+    return ranked.select("dimension", "rank_key", "cost_rank", "cost_usd", "statements")
 
 
 def cost_by_group_key(

@@ -16,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = self._as_path(str(path)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
         """What ``folder`` holds, sorted and without hidden entries. Empty if it does not exist."""

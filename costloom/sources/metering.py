@@ -101,7 +101,7 @@ class Metering:
     def all_prices(self) -> DataFrame:
         """Price periods in every currency, with the amount charged as ``unit_price``."""
         prices = self.table("list_prices")
-        amount = F.col("pricing.effective_list.default")
+        amount = F.expr("try_cast(pricing.effective_list.default AS DECIMAL(18, 8))")
         return prices.withColumn("unit_price", amount).drop("pricing")
 
     @cached_property

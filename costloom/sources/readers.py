@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from costloom.sources.files import Folder
 from costloom.sources.schemas import SCHEMAS
@@ -31,7 +32,7 @@ def read_table(
         given = source[table]
         rows = spark.table(given) if isinstance(given, str) else given
         _require_columns(rows, table)
-        return rows.to(StructType.fromDDL(SCHEMAS[table]))
+        return rows.select([_as_declared(field) for field in StructType.fromDDL(SCHEMAS[table])])
     path = f"{source}/{table}.parquet"
     if verify:
         _require_columns(spark.read.parquet(path), table)
@@ -51,6 +52,12 @@ def read_stream(
     return reader.parquet(f"{folder}/{pattern}")
 
 
+def _as_declared(field: StructField) -> Column:
+    """Structs are read by field name, so they may have further fields and are left as they are."""
+    column = F.col(field.name)
+    return column if isinstance(field.dataType, StructType) else column.cast(field.dataType)
+
+
 def _require_columns(rows: DataFrame, table: str) -> None:
     declared = StructType.fromDDL(SCHEMAS[table]).names
     missing = [name for name in declared if name not in rows.columns]

@@ -63,6 +63,11 @@ class VersionedTable:
         """The values of the partition column that have rows."""
         return {_day_of(folder) for folder in self._state["folders"]}
 
+    @property
+    def days_last_written(self) -> set[date]:
+        """The days that the latest write had rows for."""
+        return {_day_of(folder) for folder in self._folders_in(self._state["write"])}
+
     def read(self, days: Container[date] | None = None, version: int | None = None) -> DataFrame:
         """The table's rows, or those of some ``days``, now or in an earlier ``version``."""
         if not self.exists:
@@ -126,6 +131,7 @@ class VersionedTable:
         state = self._state | {
             "version": self.version + 1,
             "schema": rows.schema.jsonValue(),
+            "write": write,
             "folders": kept + self._folders_in(write),
             "notes": self.notes | notes,
         }

@@ -27,7 +27,7 @@ CATCH_UP = Pace()
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a write to the table has noted this or a later ``batch_id``."""
-    return batch_id <= table.notes.get("batch_id", -1)
+    return "batch_id" in table.notes and batch_id <= table.notes["batch_id"]
 
 
 def feed(

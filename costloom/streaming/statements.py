@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.attribution import statement_tenant
+from costloom.functions.money import QUANTITY
 from costloom.functions.times import period_of
-from costloom.operators.allocation import (
-    WAREHOUSE_HOUR,
-    billed_hours,
-    hour_totals,
-    hourly_cost,
-    orphans,
-    with_shares,
-)
+from costloom.operators.allocation import WAREHOUSE_HOUR, orphans, with_shares
+from costloom.operators.pricing import charges
 from costloom.sources.metering import Metering, flatten_statements
 from costloom.sources.readers import read_stream
-from costloom.sources.versioned import days_in, open_table
+from costloom.sources.versioned import open_table
 from costloom.streaming.runner import CATCH_UP, Pace, feed, is_applied
-from costloom.streaming.usage import add_up, warehouse_usage_stream
+from costloom.streaming.usage import HOUR_KEY, add_up, warehouse_usage_stream
 
 
 def stream_cost_per_query(
@@ -38,20 +33,17 @@ def stream_cost_per_query(
     kept = ["statement_id", *WAREHOUSE_HOUR, "tenant_key", "compute_ms", "day"]
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        usage, statements = _split(batch)
-        days = days_in(batch, "day")
         if not is_applied(hours, batch_id):
-            added = hourly_cost(usage, Metering(spark, source).prices)
-            added = _with_day(added.unionByName(hour_totals(statements), allowMissingColumns=True))
-            by_hour = partial(add_up, keys=[*WAREHOUSE_HOUR, "day"])
-            hours.merge(added, by_hour, days, batch_id=batch_id)
+            added = _hour_increments(batch, Metering(spark, source).prices)
+            hours.merge(added, partial(add_up, keys=HOUR_KEY), batch_id=batch_id)
+        days = hours.days_last_written
 
         def share_out(rows: DataFrame) -> DataFrame:
             shares = with_shares(rows, hours.read(days).drop("day"), "left")
             cost = F.when(F.isnotnull("hour_cost_usd"), F.col("cost_usd"))
             return shares.select(*kept, cost.alias("cost_usd"))
 
-        table.merge(statements.select(kept), share_out, days, batch_id=batch_id)
+        table.merge(_statements_in(batch).select(kept), share_out, days, batch_id=batch_id)
 
     costs = feed(table, _arrivals(spark, source, pace), revise, pace)
     return costs.where("cost_usd IS NOT NULL").selectExpr(
@@ -68,15 +60,15 @@ def stream_orphaned_queries(
     kept beside it, so that a statement that comes after its usage is never listed.
     """
     table = open_table(spark, target, "open_orphans", "day")
-    billed = open_table(spark, table.path, "billed_hours", "day")
+    hours = open_table(spark, table.path, "hours", "day")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        usage, statements = _split(batch)
-        days = days_in(batch, "day")
-        if not is_applied(billed, batch_id):
-            added = _with_day(billed_hours(usage))
-            billed.merge(added, lambda hours: hours.distinct(), days, batch_id=batch_id)
-        table.merge(statements, partial(orphans, hours=billed.read(days)), days, batch_id=batch_id)
+        if not is_applied(hours, batch_id):
+            seen = batch.selectExpr(*HOUR_KEY, "bigint(statement_id IS NULL) AS usage_rows")
+            hours.merge(seen, partial(add_up, keys=HOUR_KEY), batch_id=batch_id)
+        days = hours.days_last_written
+        unbilled = partial(orphans, hours=hours.read(days).where("usage_rows > 0"))
+        table.merge(_statements_in(batch), unbilled, days, batch_id=batch_id)
 
     arrivals = _arrivals(spark, source, pace)
     needed = arrivals.select("statement_id", *WAREHOUSE_HOUR, "compute_ms", "day")
@@ -97,12 +89,20 @@ def _arrivals(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
         "statement_id", *WAREHOUSE_HOUR, statement_tenant().alias("tenant_key"), "compute_ms"
     )
     usage = warehouse_usage_stream(spark, source, pace)
-    return _with_day(statements.unionByName(usage, allowMissingColumns=True))
+    arrivals = statements.unionByName(usage, allowMissingColumns=True)
+    return arrivals.withColumn("day", period_of("hour_start", "Day"))
 
 
-def _split(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return arrivals.where("statement_id IS NULL"), arrivals.where("statement_id IS NOT NULL")
+def _statements_in(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where("statement_id IS NOT NULL")
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", period_of("hour_start", "Day"))
+def _hour_increments(arrivals: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each row adds to its hour: usage to the cost, a statement to the compute time."""
+    return charges(arrivals, prices).selectExpr(
+        *HOUR_KEY,
+        "cost_usd AS hour_cost_usd",
+        f"CAST(usage_quantity AS {QUANTITY}) AS hour_dbus",
+        "compute_ms AS total_compute_ms_in_hour",
+        "bigint(statement_id IS NOT NULL) AS rows_in_hour",
+    )

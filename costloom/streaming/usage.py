@@ -22,6 +22,9 @@ from costloom.sources.readers import read_stream
 from costloom.sources.versioned import days_in, open_table
 from costloom.streaming.runner import CATCH_UP, Pace, feed
 
+# Tables of warehouse-hours are divided by the hour's day.
+HOUR_KEY = [*WAREHOUSE_HOUR, "day"]
+
 
 def stream_usage_dedup(
     spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
@@ -63,7 +66,7 @@ def stream_warehouse_hour_cost(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         hours = hourly_cost(batch, Metering(spark, source).prices)
         hours = hours.withColumn("day", period_of("hour_start", "Day"))
-        table.merge(hours, partial(add_up, keys=[*WAREHOUSE_HOUR, "day"]), batch_id=batch_id)
+        table.merge(hours, partial(add_up, keys=HOUR_KEY), batch_id=batch_id)
 
     hours = feed(table, warehouse_usage_stream(spark, source, pace), add_batch, pace)
     return hours.drop("day").withColumnRenamed("hour_start", "usage_hour")

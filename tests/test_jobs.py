@@ -144,7 +144,7 @@ def test_one_month_is_billed_as_in_a_run_over_all_months(spark, awkward):
 def test_a_bill_that_does_not_add_up_is_not_written(spark, source_of, target, table, monkeypatch):
     source = source_of(billing_usage=[usage(100, tenant="acme"), usage("0.01", tenant="beta")])
     bill_lines = chargeback.bill_lines
-    monkeypatch.setattr(chargeback, "bill_lines", lambda t: bill_lines(t).where("list_usd > 1"))
+    monkeypatch.setattr(chargeback, "bill_lines", lambda *t: bill_lines(*t).where("list_usd > 1"))
     with pytest.raises(chargeback.UnbalancedBillError):
         jobs.monthly_tenant_chargeback(spark, source, target=target)
     assert not table("tenant_bills").exists

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from decimal import Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import DateRange, plans
-from tests.support.compare import assert_rows, brute_force
+from costloom import DateRange, crosscheck, plans
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_matches_sql, assert_rows, brute_force
 from tests.support.tables import at, mapped, on, price, statement, usage, warehouse
 
 
@@ -174,6 +177,18 @@ def test_a_principal_that_moved_keeps_its_past(spark, source_of):
     assert_rows(active.select("tenant_id"), [("old",), ("new",)])
 
 
+@pytest.mark.parametrize("name", ["usage_tenant_as_of", "mapping_reattribution_impact"])
+def test_a_principal_with_a_very_long_history(large, source_of, name):
+    draw = Random(7)
+    tables = awkward_tables()
+    for number in range(600):
+        start = on("2024-09-01") + timedelta(days=draw.randrange(200))
+        end = draw.choice([start + timedelta(days=draw.randrange(-1, 3))] * 30 + [None, date.max])
+        tables["tenant_key_mapping"].append(mapped("robot", f"t{number % 7}", start, end))
+    source = source_of(**tables)
+    assert_matches_sql(getattr(plans, name)(large, source), source, crosscheck.statements()[name])
+
+
 def test_publishing_the_resolver_again_replaces_the_view(spark, source_of):
     for tenant in ("first", "second"):
         source = source_of(billing_usage=[usage(tenant=tenant)])

@@ -14,7 +14,7 @@ from costloom.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.faults import stopped_at
-from tests.support.tables import at, deliver, on, statement, usage, warehouse
+from tests.support.tables import at, deliver, on, price, statement, usage, warehouse
 
 STREAMED = ("billing_usage", "query_history", "warehouses")
 
@@ -95,11 +95,16 @@ def test_an_input_table_may_be_divided_into_folders(spark, awkward, tmp_path):
     assert_matches_sql(result, awkward, crosscheck.statements()["stream_usage_dedup"])
 
 
-def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target):
-    (tmp_path / "warehouses.parquet").mkdir()
-    assert streaming.stream_warehouse_snapshot(spark, str(tmp_path), target=target).isEmpty()
-    deliver(tmp_path, "warehouses", [warehouse()])
-    assert streaming.stream_warehouse_snapshot(spark, str(tmp_path), target=target).count() == 1
+@pytest.mark.parametrize("name", ["stream_cost_per_query", "stream_warehouse_sessions"])
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target, name):
+    deliver(tmp_path, "list_prices", [price()])
+    for table in STREAMED:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert QUERIES[name](spark, str(tmp_path), target=target).isEmpty()
+
+    deliver(tmp_path, "billing_usage", [usage()])
+    deliver(tmp_path, "query_history", [statement("a")])
+    assert QUERIES[name](spark, str(tmp_path), target=target).count() == 1
 
 
 def test_a_paced_stream_runs_until_it_is_stopped(spark, source_of, target):
