@@ -19,10 +19,25 @@ from pyspark.sql import functions as F
 from costloom.catalog import QUERIES
 from costloom.params import DateRange, TopN
 from costloom.session import build_session
+from costloom.sources.readers import tables_in
 from costloom.streaming.runner import Pace
 
 _PARSERS = {date: date.fromisoformat, DateRange: DateRange.parse, TopN: str}
 
+_COSTLIEST_PER_PERIOD = ["time_key", "cost_usd:desc"]
+_DISPLAY_ORDER = {
+    "active_tenant_mapping": ["tenant_id", "principal_name"],
+    "cost_per_query": ["query_attributed_dollars_estimation:desc"],
+    "self_check_run": ["check_no", "label"],
+    "serverless_vs_classic": ["total_estimated_cost_usd:desc"],
+    "statement_detail": ["cost_rank"],
+    "statement_detail_page": ["cost_rank", "query_attributed_dollars_with_discount:desc"],
+    "tenant_cost_by_tag": _COSTLIEST_PER_PERIOD,
+    "tenant_cost_query_share": _COSTLIEST_PER_PERIOD,
+    "untagged_spend": ["time_key", "resolution_method", "cost_usd:desc"],
+    "warehouse_cost": _COSTLIEST_PER_PERIOD,
+}
+
 # Spaces around a tag tell tenants apart, so CSV must not trim them as it does by default.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {
@@ -59,10 +74,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     given = vars(args).copy()
     if "every" in given:
         given["pace"] = Pace(args.every, args.files_per_batch)
-    result = query(spark, args.source, **{p.name: given[p.name] for p in _parameters(query)})
+    source = tables_in(args.source) | dict(args.table)
+    result = query(spark, source, **{p.name: given[p.name] for p in _parameters(query)})
 
-    if args.order_by:
-        terms = (term.partition(":") for term in args.order_by)
+    # Showing sorts only the rows shown. Saving would sort them all, so that has to be asked for.
+    if order := args.order_by or (None if args.output else _DISPLAY_ORDER.get(args.query)):
+        terms = (term.partition(":") for term in order)
         result = result.sort([F.desc(name) if way == "desc" else name for name, _, way in terms])
     if args.output:
         result.write.save(args.output, args.format, **_WRITE_OPTIONS[args.format])
@@ -100,6 +117,14 @@ def _how_to_parse(kind: Any) -> dict[str, Any]:
 
 def _add_general_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("general options")
+    group.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "LOCATION"),
+        help="take an input table from another path or from the catalog",
+    )
     group.add_argument("--output", help="save the result in this new folder instead of showing it")
     group.add_argument("--format", default="parquet", choices=_WRITE_OPTIONS)
     group.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the result")

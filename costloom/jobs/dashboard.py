@@ -13,7 +13,7 @@ from costloom import defaults
 from costloom.functions.money import sum_or_zero
 from costloom.operators.pricing import cost_by
 from costloom.params import DateRange
-from costloom.plans.statements.costs import cost_per_query
+from costloom.plans.statements.costs import PUBLISHED_NAMES, cost_per_query
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import new_folder
@@ -58,4 +58,4 @@ def dashboard_refresh(
 
 
 def _cost_column(data_set: str) -> str:
-    return "query_attributed_dollars_estimation" if data_set == "cost_per_query" else "cost_usd"
+    return PUBLISHED_NAMES["cost_usd"] if data_set == "cost_per_query" else "cost_usd"

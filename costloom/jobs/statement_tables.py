@@ -12,7 +12,7 @@ from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, allocate, hourly_cost
 from costloom.operators.pricing import charges
 from costloom.params import ALL, ALL_DATES, DateRange, Selection
-from costloom.plans.statements.costs import cost_per_query
+from costloom.plans.statements.costs import PUBLISHED_NAMES, cost_per_query
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.versioned import VersionedTable, open_table
@@ -25,16 +25,19 @@ def cost_per_query_table(
     target: str | None = None,
     dates: DateRange = ALL_DATES,
     warehouse_ids: Selection = ALL,
+    mapped_on: date | None = None,
 ) -> DataFrame:
     """Replace the table ``cost_per_query`` as a whole, and sum it up per day and warehouse.
 
     The earlier table stays readable until the new one is complete. Pass the table's path as
     ``stored_costs`` to the statement reports to make them read it.
     """
-    costs = cost_per_query(spark, source, dates=dates, warehouse_ids=warehouse_ids)
+    costs = cost_per_query(
+        spark, source, dates=dates, warehouse_ids=warehouse_ids, mapped_on=mapped_on
+    )
     table = open_table(spark, target, "cost_per_query", "query_date")
     table.replace(costs.withColumn("query_date", period_of("start_time", "Day")))
-    cost = "query_attributed_dollars_estimation"
+    cost = PUBLISHED_NAMES["cost_usd"]
     return (
         table.read()
         .groupBy("query_date", "warehouse_id")

@@ -11,7 +11,7 @@ from costloom import defaults
 from costloom.operators.joins import lookup_join
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
-from costloom.sources.shared_folder import materialize
+from costloom.sources.shared_folder import compute_once, materialize
 
 # What a statement may have in common with tagged ones: the expression, and how many imagined
 # statements of another tenant are set against each value. Wider clues are doubted more.
@@ -48,7 +48,8 @@ def untagged_tenant_guess(
     unknown = statements.where(~is_training)
     guessed = unknown
     for clue, (_, doubt) in CLUES.items():
-        guessed = lookup_join(guessed, _votes(favourites, clue, doubt), [clue], sample_from=unknown)
+        votes = compute_once(_votes(favourites, clue, doubt))
+        guessed = lookup_join(guessed, votes, [clue], sample_from=unknown)
     commonest = _votes(favourites, "anything", 1.0).select("anything_vote").scalar()
     vote = F.coalesce(F.greatest(*(f"{clue}_vote" for clue in CLUES)), commonest)
     return guessed.withColumn("vote", vote).selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.sources.files import input_bytes
@@ -44,7 +44,7 @@ def lookup_join(
     if is_small(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
 
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(facts.sparkSession)
     fits_tasks = input_bytes(lookup) <= partitions * HASHED_BYTES_PER_PARTITION
     if key_counts is None:
         rows = facts if sample_from is None else sample_from
@@ -62,6 +62,11 @@ def lookup_join(
     return _join(facts, lookup, keys, how, where).drop("_salt")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(counts: DataFrame, keys: Sequence[str], all_pieces: int) -> DataFrame | None:
     """The hashes of keys too frequent for one task and how many ``_pieces`` each needs, if any.
 

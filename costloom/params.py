@@ -12,7 +12,7 @@ GRAINS: tuple[Grain, ...] = get_args(Grain)
 
 TimeLevel = Literal["HOUR", "DAY"]
 TopN = int | Literal["all"]
-RankDimension = Literal["Statement Id", "Executed By", "Tenant", "Source Type", "Object Id"]
+RankDimension = Literal["Executed By", "Tenant", "Source Type", "Object Id", "Statement Id"]
 GroupKey = Literal[
     "Warehouse Name", "User", "Tenant", "Source Type", "Object Id", "Client", "Workspace Id"
 ]

@@ -96,9 +96,18 @@ def cost_per_query(
     *,
     dates: DateRange = ALL_DATES,
     warehouse_ids: Selection = ALL,
+    mapped_on: date | None = None,
 ) -> DataFrame:
-    """Every statement with what issued it, its tenant and its share of its hour's cost."""
-    costs = statement_costs(Metering(spark, source, dates, warehouse_ids))
+    """Every statement with what issued it, its tenant and its share of its hour's cost.
+
+    The tenant is the statement's tag, else its principal. Give a report date as ``mapped_on`` to
+    try the principal mapping in between.
+    """
+    tables = Metering(spark, source, dates, warehouse_ids)
+    costs = statement_costs(tables)
+    if mapped_on:
+        costs = with_current_tenant(costs, tables.mapping, mapped_on, tables.warehouse_statements)
+        costs = costs.withColumns(_tenant_columns(mapped=True))
     shown = costs.select(*STATEMENT_COLUMNS, *WORK_COLUMNS, *COST_COLUMNS)
     return shown.withColumnsRenamed(PUBLISHED_NAMES)
 
@@ -108,24 +117,16 @@ def cost_per_query_mapped(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    warehouse_ids: Selection = ALL,
     report_date: date = defaults.REPORT_DATE,
 ) -> DataFrame:
-    """Every statement's cost and its tenant: the tag, else the mapping, else the principal."""
-    tables = Metering(spark, source, dates, warehouse_ids)
-    costs = statement_costs(tables)
-    return (
-        with_current_tenant(costs, tables.mapping, report_date, tables.warehouse_statements)
-        .withColumns(_tenant_columns(mapped=True))
-        .select(
-            "statement_id",
-            "warehouse_id",
-            "executed_by",
-            "tenant_key",
-            "tenant_resolution_method",
-            "cost_usd",
-        )
-        .withColumnsRenamed(PUBLISHED_NAMES)
+    """Who pays what for every statement, by its tag, else the mapping, else its principal."""
+    return cost_per_query(spark, source, dates=dates, mapped_on=report_date).select(
+        "statement_id",
+        "warehouse_id",
+        "executed_by",
+        "tenant_key",
+        "tenant_resolution_method",
+        PUBLISHED_NAMES["cost_usd"],
     )
 
 

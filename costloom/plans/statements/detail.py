@@ -42,11 +42,11 @@ from costloom.sources.shared_folder import materialize
 
 # The column behind each choice of the two selectors.
 RANK_COLUMNS: dict[RankDimension, str] = {
-    "Statement Id": "statement_id",
     "Executed By": "executed_by",
     "Tenant": "tenant_key",
     "Source Type": "query_source_type",
     "Object Id": "query_source_id",
+    "Statement Id": "statement_id",
 }
 GROUP_COLUMNS: dict[GroupKey, str] = {
     "Warehouse Name": "warehouse_name_display",
@@ -236,8 +236,9 @@ def cost_by_group_key(
     """
     tables = Metering(spark, source, dates)
     keys = {key: F.col(column) for key, column in GROUP_COLUMNS.items()}
+    costs = statement_costs(tables, stored_costs)
     return (
-        _named(statement_costs(tables, stored_costs), tables)
+        _named(costs, tables, sample_from=costs if stored_costs else tables.warehouse_statements)
         .withColumn("time_agg_key", time_label("hour_start", time_level))
         .select(_each_of(keys, "group_key", "group_key_value"), "time_agg_key", "cost_usd")
         .groupBy("group_key", "group_key_value", "time_agg_key")
@@ -289,14 +290,19 @@ def _ranked(costs: DataFrame, dimension: RankDimension, top_n: TopN) -> DataFram
     return lookup_join(keyed, ranks, ["rank_key"], "inner").drop("rank_key")
 
 
-def _named(costs: DataFrame, tables: Metering, warehouse_names: Selection = ALL) -> DataFrame:
+def _named(
+    costs: DataFrame,
+    tables: Metering,
+    warehouse_names: Selection = ALL,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """The statements of known, selected warehouses, with the warehouse's name and status."""
     warehouses = (
         latest_states(tables.warehouses)
         .where(selected("warehouse_name_display", warehouse_names))
         .select(*WAREHOUSE_KEY, "warehouse_name_display", "wh_status")
     )
-    named = lookup_join(costs, warehouses, WAREHOUSE_KEY, "inner")
+    named = lookup_join(costs, warehouses, WAREHOUSE_KEY, "inner", sample_from=sample_from)
     return named.select(*costs.columns, "warehouse_name_display", "wh_status")
 
 

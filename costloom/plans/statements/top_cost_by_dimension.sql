@@ -4,10 +4,10 @@ SELECT dimension, rank_key,
     count(*) AS statements
 FROM (
     SELECT usd,
-        unnest(['Statement Id', 'Executed By', 'Tenant', 'Source Type', 'Object Id']) AS dimension,
+        unnest(['Executed By', 'Tenant', 'Source Type', 'Object Id', 'Statement Id']) AS dimension,
         unnest([
             ifnull(name, statement_id)
-            FOR name IN [statement_id, executed_by, tenant_key, query_source_type, query_source_id]
+            FOR name IN [executed_by, tenant_key, query_source_type, query_source_id, statement_id]
         ]) AS rank_key
     FROM costed
 )

@@ -77,7 +77,7 @@ def warehouse_cost_as_configured(
     dates: DateRange = ALL_DATES,
     warehouse_ids: Selection = ALL,
 ) -> DataFrame:
-    """Monthly warehouse cost by the type and size it had at the time, to judge a resize by."""
+    """Monthly warehouse cost by the type and size it had at the time, to see what a resize did."""
     tables = Metering(spark, source, dates, warehouse_ids)
     settings = ["warehouse_type", "warehouse_size"]
     instant = [*WAREHOUSE_KEY, "usage_end_time", month_of("usage_date")]

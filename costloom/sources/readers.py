@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from costloom.sources.files import Folder
 from costloom.sources.schemas import SCHEMAS
+from costloom.sources.versioned import VersionedTable
 
-# Where the input tables are: a folder with one ``<table>.parquet`` file or directory for each,
-# or a mapping from table to a DataFrame or to its name in the catalog.
+# Where the input tables are. Either a folder with a ``<table>.parquet`` file or directory for each,
+# or a mapping from each table to a DataFrame, a name in the catalog, or a path (anything with a
+# slash) of Parquet files or of a table that one of the jobs maintains.
 Source = str | Mapping[str, DataFrame | str]
 
 
@@ -20,42 +22,64 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns of its declared schema."""
 
 
+def tables_in(source: Source) -> dict[str, DataFrame | str]:
+    """A source as a mapping, in which single tables can be replaced."""
+    if isinstance(source, Mapping):
+        return dict(source)
+    return {table: f"{source}/{table}.parquet" for table in SCHEMAS}
+
+
 def read_table(
     spark: SparkSession, source: Source, table: str, *, verify: bool = False
 ) -> DataFrame:
     """Read an input table with its declared schema.
 
     Parquet reads a column that the files lack as null. With ``verify`` a file footer is looked
-    at first and such a table is refused. DataFrames and catalog tables are always verified.
+    at first and such a table is refused. All other kinds of table are always verified.
     """
-    if isinstance(source, Mapping):
-        given = source[table]
-        rows = spark.table(given) if isinstance(given, str) else given
-        _require_columns(rows, table)
-        return rows.select([_as_declared(field) for field in StructType.fromDDL(SCHEMAS[table])])
-    path = f"{source}/{table}.parquet"
+    given = tables_in(source)[table]
+    if isinstance(given, DataFrame):
+        return _as_declared(given, table)
+    if "/" not in given:
+        return _as_declared(spark.table(given), table)
+    if not given.endswith(".parquet") and (stored := VersionedTable(spark, given)).exists:
+        return _as_declared(stored.read(), table)
     if verify:
-        _require_columns(spark.read.parquet(path), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+        _require_columns(spark.read.parquet(given), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(given)
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow an input table's files as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Follow an input table as it grows, with its declared schema.
+
+    A DataFrame given for it must itself be a stream, for example of parsed Kafka messages.
+    """
+    given = tables_in(source)[table]
+    if isinstance(given, DataFrame):
+        return _as_declared(given, table)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    name = f"{table}.parquet"
+    if "/" not in given:
+        return _as_declared(reader.table(given), table)
     # A stream's path has to be a directory or a pattern, so a single file is written as a pattern.
-    pattern = f"{{{name}}}" if Folder(spark, folder).is_file(name) else name
-    return reader.parquet(f"{folder}/{pattern}")
+    folder, _, name = given.rpartition("/")
+    path = f"{folder}/{{{name}}}" if Folder(spark, folder).is_file(name) else given
+    return reader.schema(SCHEMAS[table]).parquet(path)
 
 
-def _as_declared(field: StructField) -> Column:
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
     """Structs are read by field name, so they may have further fields and are left as they are."""
-    column = F.col(field.name)
-    return column if isinstance(field.dataType, StructType) else column.cast(field.dataType)
+    _require_columns(rows, table)
+    declared = StructType.fromDDL(SCHEMAS[table])
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in declared
+        if not isinstance(field.dataType, StructType)
+    }
+    return rows.select(declared.names).withColumns(casts)
 
 
 def _require_columns(rows: DataFrame, table: str) -> None:

@@ -13,14 +13,14 @@ from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, orphans, with_shares
 from costloom.operators.pricing import charges
 from costloom.sources.metering import Metering, flatten_statements
-from costloom.sources.readers import read_stream
+from costloom.sources.readers import Source, read_stream
 from costloom.sources.versioned import open_table
 from costloom.streaming.runner import CATCH_UP, Pace, feed, is_applied
 from costloom.streaming.usage import HOUR_KEY, add_up, warehouse_usage_stream
 
 
 def stream_cost_per_query(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``live_statement_costs`` current as more of an hour's usage or statements arrive.
 
@@ -52,7 +52,7 @@ def stream_cost_per_query(
 
 
 def stream_orphaned_queries(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``open_orphans`` current: the statements whose warehouse-hour has not been billed.
 
@@ -77,13 +77,13 @@ def stream_orphaned_queries(
     )
 
 
-def warehouse_statement_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+def warehouse_statement_stream(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     """Arriving statements that ran on a warehouse."""
     history = read_stream(spark, source, "query_history", pace.files_per_batch)
     return flatten_statements(history).where("warehouse_id IS NOT NULL")
 
 
-def _arrivals(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+def _arrivals(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     """Both inputs as one stream, so that a single batch number covers them."""
     statements = warehouse_statement_stream(spark, source, pace).select(
         "statement_id", *WAREHOUSE_HOUR, statement_tenant().alias("tenant_key"), "compute_ms"

@@ -18,7 +18,7 @@ from costloom.operators.allocation import WAREHOUSE_HOUR, hourly_cost
 from costloom.operators.pricing import PRICING_COLUMNS, with_cost
 from costloom.operators.tenants import with_current_tenant
 from costloom.sources.metering import Metering, flatten_usage
-from costloom.sources.readers import read_stream
+from costloom.sources.readers import Source, read_stream
 from costloom.sources.versioned import days_in, open_table
 from costloom.streaming.runner import CATCH_UP, Pace, feed
 
@@ -27,7 +27,7 @@ HOUR_KEY = [*WAREHOUSE_HOUR, "day"]
 
 
 def stream_usage_dedup(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each usage record to ``usage_records`` once, and report how late records arrive.
 
@@ -38,7 +38,8 @@ def stream_usage_dedup(
     table = open_table(spark, target, "usage_records", "ingestion_date")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(["usage_record_id"])
+        # Grouping by all columns hashes the rows, where dropDuplicates by id would sort them.
+        records = batch.groupBy(batch.columns).count().drop("count")
         if table.exists:
             stored = table.read(days_in(batch, "ingestion_date"))
             records = records.join(stored, "usage_record_id", "left_anti")
@@ -58,7 +59,7 @@ def stream_usage_dedup(
 
 
 def stream_warehouse_hour_cost(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``warehouse_hours`` current. Late records and corrections revise their hour."""
     table = open_table(spark, target, "warehouse_hours", "day")
@@ -74,7 +75,7 @@ def stream_warehouse_hour_cost(
 
 def stream_tenant_daily_cost(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     target: str | None = None,
     pace: Pace = CATCH_UP,
@@ -106,7 +107,7 @@ def stream_tenant_daily_cost(
     return feed(table, needed, add_batch, pace)
 
 
-def warehouse_usage_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+def warehouse_usage_stream(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     """Arriving warehouse usage, cut down to what its hour's cost depends on."""
     usage = flatten_usage(read_stream(spark, source, "billing_usage", pace.files_per_batch))
     return usage.where(is_warehouse_usage()).select(*WAREHOUSE_HOUR, *PRICING_COLUMNS)

@@ -12,14 +12,14 @@ from costloom import defaults
 from costloom.operators.changes import latest
 from costloom.operators.intervals import merge_sessions, statement_runs
 from costloom.operators.warehouses import WAREHOUSE_KEY, states
-from costloom.sources.readers import read_stream
+from costloom.sources.readers import Source, read_stream
 from costloom.sources.versioned import open_table
 from costloom.streaming.runner import CATCH_UP, Pace, feed
 from costloom.streaming.statements import warehouse_statement_stream
 
 
 def stream_warehouse_snapshot(
-    spark: SparkSession, source: str, *, target: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``warehouse_snapshot`` current: the latest state of every warehouse, deleted or not.
 
@@ -37,7 +37,7 @@ def stream_warehouse_snapshot(
 
 def stream_warehouse_sessions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     target: str | None = None,
     pace: Pace = CATCH_UP,

@@ -121,6 +121,7 @@ class _Draw(Random):
             kind: self.maybe(self.choice(["1", "2", ""]), 0.5),
             "sql_query_id": self.maybe("1", 0.3),
         }
+        compute = {"warehouse_id": self.choice([*WAREHOUSES, "unbilled", None])}
         return statement(
             name,
             self.choice([None, 0, 0, 1000, 1000, self.randrange(10**6), -self.randrange(999)]),
@@ -131,7 +132,7 @@ class _Draw(Random):
             client_application=self.choice([None, "", "editor"]),
             from_result_cache=self.choice([None, True, False]),
             end_time=self.maybe(start + timedelta(seconds=seconds)),
-            compute=self.maybe({"warehouse_id": self.choice([*WAREHOUSES, "unbilled", None])}, 0.95),
+            compute=self.maybe(compute, 0.95),
             query_source=self.maybe(issuer),
             query_tags=self.tags(),
             execution_duration_ms=self.choice([None, 0, -1, self.randrange(10**5)]),

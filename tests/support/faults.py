@@ -23,6 +23,7 @@ def stopped_at(publication: int, *, after: bool = False) -> Iterator[None]:
         if is_due:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "create_text", create_or_die)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from costloom import DateRange, cli, plans
 from costloom.catalog import QUERIES
 from tests.support.compare import assert_rows
-from tests.support.tables import usage, warehouse
+from tests.support.tables import on, usage, warehouse
 
 
 @pytest.fixture
@@ -20,11 +20,10 @@ def run(spark):
 def test_options_become_typed_parameters(spark, run, awkward, target):
     options = ["--dates", "2025-01-01..", "--grain", "Month", "--warehouse-ids", "w1", "w2"]
     run("warehouse_cost", awkward, *options, "--output", target)
-    dates = DateRange.parse("2025-01-01..")
-    assert_rows(
-        spark.read.parquet(target),
-        plans.warehouse_cost(spark, awkward, dates=dates, grain="Month", warehouse_ids=["w1", "w2"]),
+    expected = plans.warehouse_cost(
+        spark, awkward, dates=DateRange(on("2025-01-01")), grain="Month", warehouse_ids=["w1", "w2"]
     )
+    assert_rows(spark.read.parquet(target), expected)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -50,6 +49,14 @@ def test_a_result_is_shown_in_the_order_asked_for(run, source_of, target, capsys
     assert shown.index("Omega") < shown.index("Alpha")
 
 
+def test_reports_are_shown_costliest_first_and_may_mix_sources(run, source_of, capsys):
+    other = source_of(billing_usage=[usage(1, tenant="modest"), usage(9, tenant="spendthrift")])
+    options = ["--table", "billing_usage", f"{other}/billing_usage.parquet"]
+    run("tenant_cost_by_tag", source_of(), *options)
+    shown = capsys.readouterr().out
+    assert shown.index("spendthrift") < shown.index("modest")
+
+
 def test_help_and_readme_name_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     overview = cli.build_parser().format_help()

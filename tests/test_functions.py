@@ -137,6 +137,6 @@ def test_date_ranges():
 
 
 def test_top_count():
-    assert [top_count(setting) for setting in (0, 25, "25", "all", "ALL")] == [0, 25, 25, None, None]
+    assert list(map(top_count, [0, 25, "25", "all", "ALL"])) == [0, 25, 25, None, None]
     with pytest.raises(ValueError, match="top -1"):
         top_count(-1)

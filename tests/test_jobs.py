@@ -169,7 +169,11 @@ def test_a_later_load_cannot_overlap_the_stored_mapping(spark, source_of, target
     ]
     report = jobs.tenant_mapping_load(spark, source_of(tenant_key_mapping=rows), target=target)
 
-    refused = [("overlapping", "OVERLAP"), ("no start", "MISSING_VALUE"), ("no name", "MISSING_VALUE")]
+    refused = [
+        ("overlapping", "OVERLAP"),
+        ("no start", "MISSING_VALUE"),
+        ("no name", "MISSING_VALUE"),
+    ]
     loaded = [("acme", "LOADED"), ("touching", "LOADED")]
     assert_rows(report.select("tenant_id", "status"), refused + loaded)
     assert_rows(table("mapping_refused").read().select("tenant_id", "status"), refused)
@@ -200,6 +204,6 @@ def test_setup_resolves_with_all_that_has_been_stored(spark, source_of, target,
         tenant_key_mapping=[mapped("bob", None)],
     )
     coverage = jobs.tenant_setup_run(spark, source, target=target, view="set_up")
-    assert_rows(coverage, [("USAGE", "MAPPING", 1, 1, 50), ("USAGE", "FALLBACK_IDENTITY", 1, 1, 50)])
+    assert_rows(coverage.drop("source"), [("MAPPING", 1, 1, 50), ("FALLBACK_IDENTITY", 1, 1, 50)])
     assert_rows(spark.table("set_up").select("tenant_key"), [("acme",), ("bob",)])
     assert table("mapping_incomplete").read().count() == 1

@@ -62,7 +62,8 @@ def test_the_forecast_beats_a_plain_mean_on_the_sample(spark, sample):
 def test_every_product_gets_ordered_finite_forecasts_and_exact_actuals(spark, awkward):
     forecast = models.spend_forecast_model(spark, awkward)
     grid = """
-        SELECT product, day, if(ahead > 0, 'FUTURE', 'TEST'), if(ahead > 0, NULL, ifnull(sum(usd), 0))
+        SELECT product, day, if(ahead > 0, 'FUTURE', 'TEST'),
+            if(ahead > 0, NULL, ifnull(sum(usd), 0))
         FROM (
             SELECT DISTINCT billing_origin_product AS product, ahead,
                 (max(usage_date) OVER ()) + ahead::INTEGER AS day
@@ -77,7 +78,8 @@ def test_every_product_gets_ordered_finite_forecasts_and_exact_actuals(spark, aw
 
 
 def test_a_single_day_of_usage_is_carried_forward(spark, source_of):
-    forecast = models.spend_forecast_model(spark, source_of(billing_usage=[usage(5)]), horizon_days=2)
+    source = source_of(billing_usage=[usage(5)])
+    forecast = models.spend_forecast_model(spark, source, horizon_days=2)
     assert_rows(
         forecast.select("forecast_date", "actual_usd", "forecast_usd"),
         [
@@ -130,9 +132,9 @@ def test_the_tenant_guess_beats_going_by_principal_and_knows_its_accuracy(spark,
 
 def test_every_other_statement_gets_a_learnt_tenant(spark, awkward):
     guesses = models.untagged_tenant_guess(spark, awkward)
-    is_training = "tag IS NOT NULL AND query_date < '2025-02-01'"
-    others = brute_force(awkward, f"SELECT statement_id, tag FROM executed WHERE NOT ({is_training})")
-    learnt = {tag for (tag,) in brute_force(awkward, f"SELECT tag FROM executed WHERE {is_training}")}
+    trains = "(tag IS NOT NULL AND query_date < '2025-02-01')"
+    others = brute_force(awkward, f"SELECT statement_id, tag FROM executed WHERE NOT {trains}")
+    learnt = {tag for (tag,) in brute_force(awkward, f"SELECT tag FROM executed WHERE {trains}")}
     assert_rows(guesses.select("statement_id", "actual_tenant"), others)
     assert all(tenant in learnt and 0 < sure < 1 for *_, tenant, sure in rows_of(guesses))
 
@@ -175,7 +177,8 @@ def test_task_time_is_finite_and_not_negative_whatever_the_counters(spark, awkwa
 
 
 def test_without_training_data_the_models_fall_back(spark, source_of):
-    source = source_of(query_history=[statement("a", 5, LATE, tenant="x", execution_duration_ms=77)])
+    history = [statement("a", 5, LATE, tenant="x", execution_duration_ms=77)]
+    source = source_of(query_history=history)
     assert rows_of(models.task_time_estimate(spark, source)) == [("a", 77, 5, 77.0)]
     assert rows_of(models.untagged_tenant_guess(spark, source)) == [("a", "x", None, None)]
     assert rows_of(models.spend_forecast_model(spark, source)) == []

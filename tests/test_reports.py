@@ -91,7 +91,8 @@ def test_warehouse_cost_takes_dates_grain_and_lists(spark, awkward):
     expected = brute_force(
         awkward,
         """
-        SELECT date_trunc('quarter', usage_date)::DATE, warehouse_id, workspace_id, sku_name, sum(usd)
+        SELECT date_trunc('quarter', usage_date)::DATE, warehouse_id, workspace_id, sku_name,
+            sum(usd)
         FROM charged
         WHERE on_warehouse AND usage_date BETWEEN '2024-12-31' AND '2025-01-31'
             AND workspace_id IN ('ws1', 'ws2') AND warehouse_id IN ('w1', 'unlisted')
@@ -168,7 +169,10 @@ def test_reaching_a_sizing_threshold_does_not_exceed_it(spark, source_of, limits
 def test_a_principal_that_moved_keeps_its_past(spark, source_of):
     source = source_of(
         billing_usage=[usage(1, "2025-01-31 12:00", run_as="ann"), usage(2, run_as="ann")],
-        tenant_key_mapping=[mapped("ann", "old", end="2025-02-03"), mapped("ann", "new", "2025-02-03")],
+        tenant_key_mapping=[
+            mapped("ann", "old", end="2025-02-03"),
+            mapped("ann", "new", start="2025-02-03"),
+        ],
     )
     shown = ["usage_quantity", "tenant_key"]
     assert_rows(plans.usage_tenant_as_of(spark, source).select(shown), [(1, "old"), (2, "new")])
@@ -189,6 +193,17 @@ def test_a_principal_with_a_very_long_history(large, source_of, name):
     assert_matches_sql(getattr(plans, name)(large, source), source, crosscheck.statements()[name])
 
 
+@pytest.mark.parametrize("report", [plans.cost_per_query, plans.tenant_cost_query_share])
+def test_the_mapping_can_be_switched_on(spark, source_of, report):
+    source = source_of(
+        billing_usage=[usage()],
+        query_history=[statement("a", executed_by="ann"), statement("b", executed_by="bob")],
+        tenant_key_mapping=[mapped("ann", "acme")] * 2,
+    )
+    tenants = report(spark, source, mapped_on=on("2025-02-16")).select("tenant_key")
+    assert_rows(tenants, [("acme",), ("bob",)])
+
+
 def test_publishing_the_resolver_again_replaces_the_view(spark, source_of):
     for tenant in ("first", "second"):
         source = source_of(billing_usage=[usage(tenant=tenant)])
@@ -224,7 +239,10 @@ def test_the_allocation_target_is_strictly_under_one_percent(spark, source_of, i
 def test_a_long_statement_pays_in_every_hour_it_runs_in(spark, source_of):
     source = source_of(
         billing_usage=[usage(10, "10:30"), usage(30, "11:30")],
-        query_history=[statement("long", 300, "10:30", end_time=at("12:00")), statement("short", 100)],
+        query_history=[
+            statement("long", 300, "10:30", end_time=at("12:00")),
+            statement("short", 100),
+        ],
     )
     costs = plans.overlap_weighted_query_cost(spark, source).drop("warehouse_id")
     assert_rows(costs, [("long", 2, 35.0), ("short", 1, 5.0)])

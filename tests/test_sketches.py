@@ -51,7 +51,8 @@ def assert_near_position(values, estimate, fraction, error):
 
 def test_latency_percentiles(spark, crowded):
     exact = """
-        SELECT warehouse_id, date_trunc('week', start_time)::DATE, list_sort(list(total_duration_ms))
+        SELECT warehouse_id, date_trunc('week', start_time)::DATE,
+            list_sort(list(total_duration_ms))
         FROM executed WHERE warehouse_id IS NOT NULL AND total_duration_ms IS NOT NULL GROUP BY ALL
     """
     expected = by_key(brute_force(crowded, exact), 2)

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import plans
+from costloom import jobs, plans, streaming, tables_in
 from costloom.sources.readers import MissingColumnsError, read_table
 from costloom.sources.schemas import SCHEMAS
 from costloom.sources.shared_folder import is_small, materialize, shared_folder
 from costloom.sources.versioned import VersionedTable
 from tests.support.compare import assert_rows
-from tests.support.tables import on
+from tests.support.tables import on, usage
 
 FIRST, SECOND = on("2025-01-01"), on("2025-01-02")
 
@@ -29,6 +29,30 @@ def test_dataframes_and_catalog_names_serve_as_a_source(spark, awkward):
     assert_rows(plans.warehouse_cost(spark, source), plans.warehouse_cost(spark, awkward))
 
 
+def test_wider_structs_and_other_number_types_are_accepted(spark, awkward):
+    prices = spark.read.parquet(f"{awkward}/list_prices.parquet")
+    amount = F.col("pricing.effective_list.default").cast("decimal(38,18)")
+    wider = F.col("pricing").withField("promotional", amount)
+    pricing = wider.withField("effective_list.default", amount)
+    source = tables_in(awkward) | {"list_prices": prices.withColumn("pricing", pricing)}
+    assert_rows(plans.daily_sku_spend(spark, source), plans.daily_sku_spend(spark, awkward))
+
+
+def test_a_table_that_a_job_maintains_serves_as_an_input(spark, source_of, target):
+    raw = source_of(billing_usage=[usage(5)] * 2 + [usage(-1)])
+    jobs.usage_ingest(spark, raw, target=target)
+    clean = tables_in(raw) | {"billing_usage": f"{target}/usage_accepted"}
+    assert_rows(plans.daily_sku_spend(spark, clean).select("cost_usd"), [(5,)])
+
+
+def test_any_stream_serves_as_a_source(spark, awkward):
+    changes = spark.readStream.load(f"{awkward}/warehouses.parquet", schema=SCHEMAS["warehouses"])
+    changes.createOrReplaceTempView("change_feed")
+    expected = streaming.stream_warehouse_snapshot(spark, awkward)
+    for given in (changes, "change_feed"):
+        assert_rows(streaming.stream_warehouse_snapshot(spark, {"warehouses": given}), expected)
+
+
 def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
     narrow = spark.sql("SELECT 'ws1' AS workspace_id")
     narrow.write.parquet(f"{tmp_path}/workspaces.parquet")

@@ -52,7 +52,9 @@ def naive_page(source: str, options: dict) -> list[tuple]:
     top_n = options.get("top_n", 25)
     best = sorted(totals, key=lambda key: (-totals[key], key))[: None if top_n == "all" else top_n]
 
-    newest = "SELECT workspace_id, warehouse_id, warehouse_name_display, wh_status FROM newest_states"
+    newest = """
+        SELECT workspace_id, warehouse_id, warehouse_name_display, wh_status FROM newest_states
+    """
     states = {state[:2]: state[2:] for state in brute_force(source, newest)}
     pattern = "%Y-%m-%d %H:00:00" if options.get("time_level") == "HOUR" else "%Y-%m-%d"
     page = []

@@ -55,7 +55,8 @@ def test_usage_clears_an_orphan_whichever_comes_first(spark, source_of, target):
     source = source_of(query_history=[statement("early")], billing_usage=[usage(0, "15:30")])
 
     def still_open():
-        return streaming.stream_orphaned_queries(spark, source, target=target).select("statement_id")
+        rows = streaming.stream_orphaned_queries(spark, source, target=target)
+        return rows.select("statement_id")
 
     assert_rows(still_open(), [("early",)])
     deliver(source, "billing_usage", [usage()])
