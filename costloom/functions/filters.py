@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,12 @@ def within(day: str, dates: DateRange) -> Column:
     return inside
 
 
+def on_days(time: str, days: Collection[date]) -> Column:
+    """Whether a timestamp column falls on one of the days. Their range is what gets pushed down."""
+    day = F.col(time).cast("date")
+    return day.between(min(days), max(days)) & day.isin(*days) if days else F.lit(False)
+
+
 def picked(values: Selection) -> list[str] | None:
     """The values of a multi-select filter, or None if it holds "all"."""
     values = [values] if isinstance(values, str) else list(values)

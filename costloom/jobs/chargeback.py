@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costloom import defaults
 from costloom.functions.attribution import owner, principal_unless_tagged
-from costloom.functions.filters import is_warehouse_usage
+from costloom.functions.filters import is_warehouse_usage, on_days
 from costloom.functions.money import discounted, sum_or_zero
 from costloom.functions.times import month_of, period_of
 from costloom.operators.allocation import (
@@ -111,4 +111,4 @@ def _input_of(month: date, usage: DataFrame, statements: DataFrame) -> tuple[Dat
     """The usage that is dated or ends in a month, and the statements of the days it ends on."""
     usage = usage.where((month_of("usage_date") == month) | (month_of("hour_start") == month))
     days = days_in(usage.select(period_of("hour_start", "Day").alias("day")), "day")
-    return usage, statements.where(F.col("query_date").isin(days))
+    return usage, statements.where(on_days("start_time", days))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import defaults
+from costloom.functions.filters import on_days
 from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, allocate, hourly_cost
 from costloom.operators.pricing import charges
@@ -89,8 +90,8 @@ def refresh_costs(
         return
 
     days = {date.fromisoformat(day) for day in changed}
-    hours = hourly_cost(usage.where(period_of("usage_end_time", "Day").isin(days)), prices)
-    costs = allocate(statements.where(F.col("query_date").isin(days)), hours).select(
+    hours = hourly_cost(usage.where(on_days("usage_end_time", days)), prices)
+    costs = allocate(statements.where(on_days("start_time", days)), hours).select(
         "statement_id", "query_date", *WAREHOUSE_HOUR, "hour_cost_usd", "cost_usd"
     )
     table.replace_days(costs, days, fingerprints=found, changed_days=changed)

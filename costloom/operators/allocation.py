@@ -73,23 +73,20 @@ def with_shares(
     return joined.withColumns({name: _part_of(name, "compute_ms") for name in amounts})
 
 
-def with_top_shares(statements: DataFrame, hours: DataFrame, keep: Column, count: int) -> DataFrame:
-    """Like :func:`allocate`, but only sure to hold the ``count`` costliest that meet ``keep``.
+def hours_with_costliest(hours: DataFrame, count: int) -> DataFrame:
+    """The hours that may hold one of the ``count`` costliest statements.
 
-    Each hour's costliest statement is known from its totals. An hour is skipped if ``count`` others
-    have a costlier one. That usually leaves so few that the statements need not be shuffled.
+    ``hours`` needs the ``lightest`` and ``heaviest`` compute time among its statements, which tell
+    each hour's highest cost. An hour is out if ``count`` others have a higher one. That usually
+    leaves few enough to broadcast, so that the statements need not be shuffled.
     """
-    kept_ms = F.when(keep, F.col("compute_ms"))
-    hours = with_hour_totals(hours, statements, lightest=F.min(kept_ms), heaviest=F.max(kept_ms))
     if is_small(hours):
-        return with_shares(statements.where(keep), hours)
-
+        return hours
     # In a refunded hour it is the lightest statement that costs the most.
     peak = F.greatest(_part_of("hour_cost_usd", "lightest"), _part_of("hour_cost_usd", "heaviest"))
     peaks = hours.dropna(subset=["hour_cost_usd", "heaviest"]).withColumn("peak_usd", peak)
     bar = peaks.orderBy(F.desc("peak_usd")).limit(count).agg(F.min("peak_usd")).scalar()
-    contenders = compute_once(peaks.where(F.col("peak_usd") >= bar))
-    return with_shares(statements.where(keep), hours, only=contenders)
+    return compute_once(peaks.where(F.col("peak_usd") >= bar))
 
 
 def allocate(rows: DataFrame, hours: DataFrame, how: str = "inner") -> DataFrame:

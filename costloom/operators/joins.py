@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from costloom.sources.files import input_bytes
 from costloom.sources.shared_folder import is_small
 
+# Keys are counted in this fraction of the facts, and one seen fewer times than this is never hot.
 SAMPLE_FRACTION = 0.01
 MIN_HOT_COUNT = 10
+
+# Hot keys are cut into pieces this much smaller than a shuffle partition, so that they even out.
 PIECES_PER_PARTITION = 8
 
 # A shuffled lookup is hashed, which spares sorting the facts, up to this much of it per partition.

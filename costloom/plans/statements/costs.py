@@ -6,7 +6,10 @@ failed work uses compute too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +22,9 @@ from costloom.functions.times import hour_of
 from costloom.operators.allocation import (
     allocate,
     hourly_cost,
+    hours_with_costliest,
     with_hour_totals,
     with_shares,
-    with_top_shares,
 )
 from costloom.operators.intervals import split_by_hour
 from costloom.operators.ranking import PER_TASK_LIMIT
@@ -65,29 +68,48 @@ PUBLISHED_NAMES = {
 }
 
 
-def statement_costs(
+class Costing(NamedTuple):
+    """Statements with their tenant, and the step that gives them ``cost_usd`` and ``dbus``.
+
+    Shares are always taken among all of an hour's statements, so a report may narrow
+    ``statements`` before it calls ``add_costs``. That saves work and never enlarges a share.
+    """
+
+    statements: DataFrame
+    add_costs: Callable[[DataFrame], DataFrame]
+
+
+def costing(
     tables: Metering,
     stored_costs: str | None = None,
     keep: Column | bool = True,
     top_n: TopN = "all",
-) -> DataFrame:
-    """The statements that meet ``keep``, with their tenant, ``cost_usd`` and ``dbus``.
+) -> Costing:
+    """Prepare to cost the statements that meet ``keep``, or at least the ``top_n`` costliest.
 
-    Shares are always taken among all of an hour's statements, so no filter enlarges them. Given
-    the path of a ``cost_per_query_table`` as ``stored_costs``, they are read instead of computed.
-    Statements that are not among the ``top_n`` costliest may be left out.
+    Given the path of a ``cost_per_query_table`` as ``stored_costs``, costs are read from there.
     """
     keep = F.lit(keep)
     if stored_costs:
-        stored = VersionedTable(tables.spark, stored_costs).read()
+        stored = tables.narrow(VersionedTable(tables.spark, stored_costs).read(), "query_date")
         own_names = {published: own for own, published in PUBLISHED_NAMES.items()}
-        return tables.narrow(stored, "query_date").withColumnsRenamed(own_names).where(keep)
+        return Costing(stored.withColumnsRenamed(own_names).where(keep), lambda rows: rows)
 
     statements = tables.warehouse_statements.withColumns(_tenant_columns(mapped=False))
-    hours = hourly_cost(tables.warehouse_usage, tables.prices)
-    if (count := top_count(top_n)) is not None and count <= PER_TASK_LIMIT:
-        return with_top_shares(statements, hours, keep, count)
-    return with_shares(statements.where(keep), with_hour_totals(hours, statements))
+    billed = hourly_cost(tables.warehouse_usage, tables.prices)
+    if (count := top_count(top_n)) is None or count > PER_TASK_LIMIT:
+        hours = wanted = with_hour_totals(billed, statements)
+    else:
+        weight = F.when(keep, F.col("compute_ms"))
+        hours = with_hour_totals(billed, statements, lightest=F.min(weight), heaviest=F.max(weight))
+        wanted = hours_with_costliest(hours, count)
+    return Costing(statements.where(keep), partial(with_shares, hours=hours, only=wanted))
+
+
+def statement_costs(tables: Metering, stored_costs: str | None = None) -> DataFrame:
+    """Every statement of a billed hour with its tenant, ``cost_usd`` and ``dbus``."""
+    statements, add_costs = costing(tables, stored_costs)
+    return add_costs(statements)
 
 
 def cost_per_query(
@@ -104,11 +126,11 @@ def cost_per_query(
     try the principal mapping in between.
     """
     tables = Metering(spark, source, dates, warehouse_ids)
-    costs = statement_costs(tables)
+    statements, add_costs = costing(tables)
     if mapped_on:
-        costs = with_current_tenant(costs, tables.mapping, mapped_on, tables.warehouse_statements)
-        costs = costs.withColumns(_tenant_columns(mapped=True))
-    shown = costs.select(*STATEMENT_COLUMNS, *WORK_COLUMNS, *COST_COLUMNS)
+        statements = with_current_tenant(statements, tables.mapping, mapped_on)
+        statements = statements.withColumns(_tenant_columns(mapped=True))
+    shown = add_costs(statements).select(*STATEMENT_COLUMNS, *WORK_COLUMNS, *COST_COLUMNS)
     return shown.withColumnsRenamed(PUBLISHED_NAMES)
 
 

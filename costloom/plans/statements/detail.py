@@ -6,7 +6,7 @@ only what it shows. All of them can read a stored ``cost_per_query_table`` (``st
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,7 @@ from costloom.plans.statements.costs import (
     COST_COLUMNS,
     PUBLISHED_NAMES,
     STATEMENT_COLUMNS,
+    costing,
     statement_costs,
 )
 from costloom.sources.metering import Metering
@@ -93,9 +94,7 @@ def statement_detail_page(
     """
     tables = Metering(spark, source, dates, warehouse_ids)
     keep = _is_selected(workspace_ids, tenant_keys, statement_ids)
-    needed = top_n if rank_by == "Statement Id" else "all"
-    costs = statement_costs(tables, stored_costs, keep, needed)
-    ranked = _ranked(costs.select(*STATEMENT_COLUMNS, *COST_COLUMNS), rank_by, top_n)
+    ranked = _ranked(tables, stored_costs, STATEMENT_COLUMNS + COST_COLUMNS, rank_by, top_n, keep)
     rows = _named(ranked, tables, warehouse_names).withColumns(
         {
             "net_usd": discounted("cost_usd", discount),
@@ -126,8 +125,8 @@ def statement_detail(
     """
     tables = Metering(spark, source, dates)
     shown = ["statement_id", *WAREHOUSE_KEY, "tenant_key", "cost_usd"]
-    costs = statement_costs(tables, stored_costs, top_n=top_n).select(*shown, "hour_start")
-    rows = _named(_ranked(costs, "Statement Id", top_n), tables).select(
+    ranked = _ranked(tables, stored_costs, [*shown, "hour_start"], "Statement Id", top_n)
+    rows = _named(ranked, tables).select(
         *shown,
         discounted("cost_usd", discount).alias("net_usd"),
         "cost_rank",
@@ -160,7 +159,8 @@ def statement_drilldown(
         warehouse_ids = sorted(ids_in_display_names(names))
     tables = Metering(spark, source, dates, warehouse_ids)
     keep = _is_selected(workspace_ids, tenant_keys, statement_ids)
-    return _named(statement_costs(tables, stored_costs, keep), tables, warehouse_names).select(
+    statements, add_costs = costing(tables, stored_costs, keep)
+    return add_costs(_named(statements, tables, warehouse_names)).select(
         "statement_id", "start_time", "tenant_key", "warehouse_name_display", "cost_usd"
     )
 
@@ -173,8 +173,8 @@ def statement_cost_rank_all(
     stored_costs: str | None = None,
 ) -> DataFrame:
     """Every statement with its rank by cost. Ties go by ``statement_id``."""
-    costs = statement_costs(Metering(spark, source, dates), stored_costs)
-    return _ranked(costs.select("statement_id", "warehouse_id", "cost_usd"), "Statement Id", "all")
+    shown = ["statement_id", "warehouse_id", "cost_usd"]
+    return _ranked(Metering(spark, source, dates), stored_costs, shown, "Statement Id", "all")
 
 
 def top_tenant_statements(
@@ -187,8 +187,8 @@ def top_tenant_statements(
     stored_costs: str | None = None,
 ) -> DataFrame:
     """All statements of the costliest tenants with the tenant's rank, keyed by client and hour."""
-    costs = statement_costs(Metering(spark, source, dates), stored_costs)
-    return _ranked(costs, "Tenant", top_n).select(
+    tables = Metering(spark, source, dates)
+    return _ranked(tables, stored_costs, STATEMENT_COLUMNS + COST_COLUMNS, "Tenant", top_n).select(
         "statement_id",
         "tenant_key",
         "cost_rank",
@@ -236,9 +236,9 @@ def cost_by_group_key(
     """
     tables = Metering(spark, source, dates)
     keys = {key: F.col(column) for key, column in GROUP_COLUMNS.items()}
-    costs = statement_costs(tables, stored_costs)
+    statements, add_costs = costing(tables, stored_costs)
     return (
-        _named(costs, tables, sample_from=costs if stored_costs else tables.warehouse_statements)
+        add_costs(_named(statements, tables))
         .withColumn("time_agg_key", time_label("hour_start", time_level))
         .select(_each_of(keys, "group_key", "group_key_value"), "time_agg_key", "cost_usd")
         .groupBy("group_key", "group_key_value", "time_agg_key")
@@ -281,29 +281,36 @@ def _rank_key(dimension: RankDimension) -> Column:
     return F.coalesce(RANK_COLUMNS[dimension], "statement_id")
 
 
-def _ranked(costs: DataFrame, dimension: RankDimension, top_n: TopN) -> DataFrame:
+def _ranked(
+    tables: Metering,
+    stored_costs: str | None,
+    columns: Sequence[str],
+    dimension: RankDimension,
+    top_n: TopN,
+    keep: Column | bool = True,
+) -> DataFrame:
     """The statements of a dimension's costliest values, with that value's ``cost_rank``."""
     if RANK_COLUMNS.get(dimension, "statement_id") == "statement_id":
+        statements, add_costs = costing(tables, stored_costs, keep, top_n)
+        costs = add_costs(statements).select(*columns)
         return top(costs, top_n, [F.desc("cost_usd"), "statement_id"], "cost_rank")
-    keyed = costs.withColumn("rank_key", _rank_key(dimension))
-    ranks = costliest_keys(keyed, "rank_key", top_n)
-    return lookup_join(keyed, ranks, ["rank_key"], "inner").drop("rank_key")
 
+    statements, add_costs = costing(tables, stored_costs, keep)
+    keyed = statements.withColumn("rank_key", _rank_key(dimension))
+    ranks = costliest_keys(add_costs(keyed), "rank_key", top_n)
+    return add_costs(lookup_join(keyed, ranks, ["rank_key"], "inner")).select(*columns, "cost_rank")
 
-def _named(
-    costs: DataFrame,
-    tables: Metering,
-    warehouse_names: Selection = ALL,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
+
+def _named(statements: DataFrame, tables: Metering, warehouse_names: Selection = ALL) -> DataFrame:
     """The statements of known, selected warehouses, with the warehouse's name and status."""
+    labels = ["warehouse_name_display", "wh_status"]
     warehouses = (
         latest_states(tables.warehouses)
         .where(selected("warehouse_name_display", warehouse_names))
-        .select(*WAREHOUSE_KEY, "warehouse_name_display", "wh_status")
+        .select(*WAREHOUSE_KEY, *labels)
     )
-    named = lookup_join(costs, warehouses, WAREHOUSE_KEY, "inner", sample_from=sample_from)
-    return named.select(*costs.columns, "warehouse_name_display", "wh_status")
+    named = lookup_join(statements, warehouses, WAREHOUSE_KEY, "inner")
+    return named.select(*statements.columns, *labels)
 
 
 def _each_of(choices: Mapping[str, Column], label: str, value: str) -> Column:

@@ -57,7 +57,7 @@ def flatten_statements(query_history: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Metering:
-    """The input tables of one run, with usage and statements narrowed to dates and warehouses."""
+    """The input tables of one run, narrowed to its dates and warehouses."""
 
     spark: SparkSession
     source: Source
@@ -113,7 +113,7 @@ class Metering:
     @cached_property
     def warehouses(self) -> DataFrame:
         """The change log of warehouse configurations."""
-        return self.table("warehouses")
+        return self.table("warehouses").where(selected("warehouse_id", self.warehouse_ids))
 
     @cached_property
     def mapping(self) -> DataFrame:
