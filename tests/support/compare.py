@@ -15,6 +15,8 @@ from costloom.sources.schemas import SCHEMAS
 # Doubles cut to six places may fall either way at a half.
 LOOSE_COLUMNS = {"avg_cost_per_query": 1.001e-6}
 
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
@@ -42,7 +44,8 @@ def assert_matches_sql(
     expected = connect(source).sql(sql)
     rows = expected.fetchall()
     assert rows or may_be_empty, "the input gives this query nothing to do"
-    assert result.columns == expected.columns
+    types = (SPARK_TYPES.get(kind, kind.lower()) for kind in map(str, expected.types))
+    assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_rows(result, rows)
 
 
