@@ -24,6 +24,17 @@ from costloom.streaming.runner import Pace
 
 _PARSERS = {date: date.fromisoformat, DateRange: DateRange.parse, TopN: str}
 
+# The options that many queries share. Any other is explained by its query's description.
+_OPTION_HELP = {
+    "dates": "FIRST..LAST, both days included; either may be left out",
+    "discount": "fraction off list price",
+    "grain": "length of the periods in time_key",
+    "report_date": "the day that counts as today",
+    "stored_costs": "path of a cost_per_query table to read instead of the metering",
+    "target": "folder of the tables to maintain; without it this is a trial run",
+    "top_n": "a number, or all",
+}
+
 _COSTLIEST_PER_PERIOD = ["time_key", "cost_usd:desc"]
 _DISPLAY_ORDER = {
     "active_tenant_mapping": ["tenant_id", "principal_name"],
@@ -99,7 +110,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return
     flag = "--" + parameter.name.replace("_", "-")
     how = _how_to_parse(parameter.annotation)
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+    text = f"{_OPTION_HELP.get(parameter.name, '')} (default: %(default)s)"
+    command.add_argument(flag, default=parameter.default, help=text, **how)
 
 
 def _how_to_parse(kind: Any) -> dict[str, Any]:
@@ -109,7 +121,7 @@ def _how_to_parse(kind: Any) -> dict[str, Any]:
     if get_origin(kind) is Literal:
         return {"choices": parts}
     if get_origin(kind) is Sequence:
-        return {"nargs": "+", "type": parts[0]}
+        return {"nargs": "+", "type": parts[0], "metavar": "VALUE"}
     if kind is bool:
         return {"action": "store_true"}
     return {"type": _PARSERS.get(kind, kind)}

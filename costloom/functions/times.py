@@ -68,7 +68,6 @@ def periods_of(time: str, grains: Iterable[Grain]) -> Column:
     return F.inline(F.array(*periods))
 
 
-def time_label(hour: str, level: TimeLevel) -> Column:
-    """The start of an hour as text: ``yyyy-MM-dd HH:00:00`` for "HOUR", else ``yyyy-MM-dd``."""
-    start = F.col(hour) if level == "HOUR" else period_of(hour, "Day")
-    return start.cast("string")
+def hour_or_day(hour: str, level: TimeLevel) -> Column:
+    """A column of hour starts as it is for the level "HOUR", and otherwise its date."""
+    return F.col(hour) if level == "HOUR" else period_of(hour, "Day")

@@ -50,15 +50,15 @@ def tenant_mapping_load(
     sound = rows.where("fault IS NULL")
     overlaps = _overlapping_starts(sound).withColumn("clash", F.lit("OVERLAP"))
     refusal = F.when(~F.col("is_stored"), F.coalesce("fault", "clash"))
-    judged = materialize(
+    checked = materialize(
         lookup_join(rows.where("copies > 0"), overlaps, _PERIOD_START).withColumn(
             "status", F.coalesce(refusal, F.lit("LOADED"))
         )
     )
 
-    report = judged.select(*given.columns, "copies", "status")
+    report = checked.select(*given.columns, "copies", "status")
     open_table(spark, target, "mapping_refused").replace(report.where("status != 'LOADED'"))
-    mapping.append(judged.where("status = 'LOADED' AND NOT is_stored").select(given.columns))
+    mapping.append(checked.where("status = 'LOADED' AND NOT is_stored").select(given.columns))
     return report
 
 

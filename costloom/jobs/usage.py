@@ -26,9 +26,9 @@ def usage_ingest(spark: SparkSession, source: Source, *, target: str | None = No
     quarantine = open_table(spark, target, "usage_quarantine")
 
     delivered = read_table(spark, source, "billing_usage", verify=True)
-    judged = delivered.withColumn("status", _status())
-    _merge_records(accepted, judged.where("status = 'ACCEPTED'"))
-    _merge_records(quarantine, judged.where("status != 'ACCEPTED'"))
+    checked = delivered.withColumn("status", _status())
+    _merge_records(accepted, checked.where("status = 'ACCEPTED'"))
+    _merge_records(quarantine, checked.where("status != 'ACCEPTED'"))
 
     return (
         accepted.read()

@@ -30,8 +30,8 @@ def spend_forecast_model(
 ) -> DataFrame:
     """Each product's forecast daily cost, with an interval that holds it with chance ``coverage``.
 
-    Quantities are forecast per SKU, as a mean for each weekday plus a trend, and then priced at
-    the list price of the forecast day. A price change is thus not mistaken for growth.
+    Quantities are forecast per SKU from ``history_days`` days, as a mean for each weekday plus a
+    trend, and then priced for the forecast day. A price change is thus not mistaken for growth.
 
     The last ``horizon_days`` of the data are forecast from earlier usage only (phase TEST) and
     shown beside their ``actual_usd``, which tells how far to trust the days to come (FUTURE).

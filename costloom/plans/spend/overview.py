@@ -28,7 +28,7 @@ def spend_moving_average(
 ) -> DataFrame:
     """Each SKU's daily cost with its moving average, which evens out the weekly rhythm.
 
-    Days without usage count as 0. The first days are averaged over as many days as there are.
+    The average covers ``window_days`` days, or as many as there are. Days without usage count as 0.
     """
     recent = Window.partitionBy("sku_name").orderBy("usage_date").rowsBetween(1 - window_days, 0)
     days = F.count("*").over(recent)
@@ -50,7 +50,8 @@ def spend_anomaly_days(
 ) -> DataFrame:
     """Days on which a SKU cost several standard deviations more than on the days before.
 
-    A day is judged only if it has a full baseline behind it, and one that is not entirely flat.
+    A day is flagged above ``min_z_score``, and only if it has ``baseline_days`` days behind it that
+    did not all cost the same.
     """
     before = Window.partitionBy("sku_name").orderBy("usage_date").rowsBetween(-baseline_days, -1)
     is_full = F.count("*").over(before) == baseline_days
@@ -72,8 +73,8 @@ def spend_trend_forecast(
 ) -> DataFrame:
     """Each SKU's daily cost carried forward along its least-squares line.
 
-    This shows where a SKU is heading and may go below 0. For a forecast that knows about weekdays
-    and prices, see ``spend_forecast_model``.
+    This shows where a SKU is heading in the next ``horizon_days`` days, and may go below 0. For a
+    forecast that knows about weekdays and prices, see ``spend_forecast_model``.
     """
     day, cost = F.unix_date("usage_date"), F.col("cost_usd").cast("double")
     lines = (

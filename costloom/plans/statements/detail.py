@@ -6,7 +6,7 @@ only what it shows. All of them can read a stored ``cost_per_query_table`` (``st
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from costloom import defaults
 from costloom.functions.bars import COST_COLOUR, UNITS_COLOUR, data_bar
 from costloom.functions.filters import picked, selected
 from costloom.functions.money import discounted
-from costloom.functions.times import time_label
+from costloom.functions.times import hour_or_day
 from costloom.operators.joins import lookup_join
 from costloom.operators.ranking import costliest_keys, top
 from costloom.operators.summaries import with_extremes
@@ -99,7 +99,7 @@ def statement_detail_page(
         {
             "net_usd": discounted("cost_usd", discount),
             "group_key_value": F.col(GROUP_COLUMNS.get(group_by, "warehouse_name_display")),
-            "time_agg_key": time_label("hour_start", time_level),
+            "time_agg_key": hour_or_day("hour_start", time_level).cast("string"),
         }
     )
     return (
@@ -132,7 +132,7 @@ def statement_detail(
         "cost_rank",
         "warehouse_name_display",
         "wh_status",
-        time_label("hour_start", "DAY").alias("time_agg_key"),
+        hour_or_day("hour_start", "DAY").cast("string").alias("time_agg_key"),
     )
     return with_extremes(materialize(rows), "net_usd").withColumnsRenamed(_VIEW_NAMES)
 
@@ -195,7 +195,7 @@ def top_tenant_statements(
         "cost_usd",
         discounted("cost_usd", discount).alias("discounted_usd"),
         F.col(GROUP_COLUMNS["Client"]).alias("group_key_value"),
-        time_label("hour_start", "HOUR").alias("time_agg_key"),
+        F.col("hour_start").cast("string").alias("time_agg_key"),
     )
 
 
@@ -211,10 +211,10 @@ def top_cost_by_dimension(
 
     A statement that has no value in a dimension is ranked on its own, under its id.
     """
-    keys = {dimension: _rank_key(dimension) for dimension in RANK_COLUMNS}
+    keys = [_rank_key(dimension).alias(dimension) for dimension in RANK_COLUMNS]
     totals = (
         statement_costs(Metering(spark, source, dates), stored_costs)
-        .select(_each_of(keys, "dimension", "rank_key"), "cost_usd")
+        .unpivot("cost_usd", keys, "dimension", "rank_key")
         .groupBy("dimension", "rank_key")
         .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("statements"))
     )
@@ -235,14 +235,15 @@ def cost_by_group_key(
     As on the statement page, only warehouses that the change log knows count.
     """
     tables = Metering(spark, source, dates)
-    keys = {key: F.col(column) for key, column in GROUP_COLUMNS.items()}
+    keys = [F.col(column).alias(key) for key, column in GROUP_COLUMNS.items()]
     statements, add_costs = costing(tables, stored_costs)
     return (
         add_costs(_named(statements, tables))
-        .withColumn("time_agg_key", time_label("hour_start", time_level))
-        .select(_each_of(keys, "group_key", "group_key_value"), "time_agg_key", "cost_usd")
+        .withColumn("time_agg_key", hour_or_day("hour_start", time_level))
+        .unpivot(["time_agg_key", "cost_usd"], keys, "group_key", "group_key_value")
         .groupBy("group_key", "group_key_value", "time_agg_key")
         .agg(F.sum("cost_usd").alias("cost_usd"))
+        .withColumn("time_agg_key", F.col("time_agg_key").cast("string"))
     )
 
 
@@ -311,9 +312,3 @@ def _named(statements: DataFrame, tables: Metering, warehouse_names: Selection =
     )
     named = lookup_join(statements, warehouses, WAREHOUSE_KEY, "inner")
     return named.select(*statements.columns, *labels)
-
-
-def _each_of(choices: Mapping[str, Column], label: str, value: str) -> Column:
-    """Generates one row for each choice."""
-    rows = (F.struct(F.lit(name).alias(label), col.alias(value)) for name, col in choices.items())
-    return F.inline(F.array(*rows))

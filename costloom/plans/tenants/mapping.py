@@ -217,9 +217,9 @@ def mapping_suggestions(
 ) -> DataFrame:
     """Mapping rows to propose for unmapped principals, going by the tags that they do set.
 
-    A tenant is proposed if it is already in the mapping and enough of the principal's tagged
-    statements name it, which rules out accounts that serve many tenants. The row would take effect
-    with the principal's first untagged statement, and cover ``untagged_statements`` of them.
+    A tenant is proposed if it is already in the mapping and is named by ``min_statements`` and a
+    share of ``min_agreement`` of the principal's tagged statements. That rules out accounts that
+    serve many tenants. The row would take effect with the principal's first untagged statement.
     """
     tables = Metering(spark, source, dates)
     counts = (

@@ -1,4 +1,4 @@
-"""A Spark session tuned for these jobs. Results do not depend on any of its settings."""
+"""A Spark session tuned for these jobs. They run in any other session as well."""
 
 from __future__ import annotations
 

@@ -12,8 +12,11 @@ from costloom.sources.files import Folder, broadcast_threshold, input_bytes
 
 logger = logging.getLogger(__name__)
 
-# Inputs up to this size, such as a price list, count as small whatever the session's threshold.
-ALWAYS_SMALL_BYTES = 16 * 1024
+# A price list or a top-N list up to this size counts as small whatever the session's threshold.
+ALWAYS_SMALL_BYTES = 64 * 1024
+
+# A row group is read by one task. Small ones let many tasks share what a few have written.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{Folder(spark, shared_folder(spark)).create_scratch()}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
