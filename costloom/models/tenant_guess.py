@@ -13,13 +13,12 @@ from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import compute_once, materialize
 
-# What a statement may have in common with tagged ones: the expression, and how many imagined
-# statements of another tenant are set against each value. Wider clues are doubted more.
+# What a statement may have in common with tagged ones.
 CLUES = {
-    "object": ("concat(query_source_type, ':', query_source_id)", 0.1),
-    "principal": ("lower(principal)", 0.3),
-    "warehouse": ("warehouse_id", 1.0),
-    "workspace": ("workspace_id", 2.0),
+    "object": "concat(query_source_type, ':', query_source_id)",
+    "principal": "lower(principal)",
+    "warehouse": "warehouse_id",
+    "workspace": "workspace_id",
 }
 
 
@@ -29,9 +28,10 @@ def untagged_tenant_guess(
     """The likely tenant of each statement that was not learnt from, to speed up tagging.
 
     From the tagged statements up to ``train_through``, it learns the commonest tenant of every
-    source object, principal, warehouse and workspace. A statement follows whichever of its clues
-    has been most consistent, so a service account that works for many tenants is overruled by the
-    dashboard that it refreshes. Without any clue it gets the commonest tenant of all.
+    source object, principal, warehouse and workspace. A statement follows its principal unless
+    another of these clues has been clearly more consistent. A service account that works for many
+    tenants is thus overruled by the dashboard that it refreshes. Without any clue, a statement
+    gets the commonest tenant of all.
 
     ``confidence`` is the smoothed share of that tenant in the deciding clue. Later statements
     that do have a tag show it as ``actual_tenant``, which measures the accuracy.
@@ -40,17 +40,17 @@ def untagged_tenant_guess(
         "statement_id",
         "tag_tenant",
         "query_date",
-        *(F.expr(value).alias(clue) for clue, (value, _) in CLUES.items()),
+        *(F.expr(value).alias(clue) for clue, value in CLUES.items()),
     )
     is_training = F.isnotnull("tag_tenant") & (F.col("query_date") <= train_through)
     favourites = materialize(_favourites(statements.where(is_training)))
 
     unknown = statements.where(~is_training)
     guessed = unknown
-    for clue, (_, doubt) in CLUES.items():
-        votes = compute_once(_votes(favourites, clue, doubt))
+    for clue in CLUES:
+        votes = compute_once(_votes(favourites, clue))
         guessed = lookup_join(guessed, votes, [clue], sample_from=unknown)
-    commonest = _votes(favourites, "anything", 1.0).select("anything_vote").scalar()
+    commonest = _votes(favourites, "anything").select("anything_vote").scalar()
     vote = F.coalesce(F.greatest(*(f"{clue}_vote" for clue in CLUES)), commonest)
     return guessed.withColumn("vote", vote).selectExpr(
         "statement_id",
@@ -61,7 +61,13 @@ def untagged_tenant_guess(
 
 
 def _favourites(training: DataFrame) -> DataFrame:
-    """For each value of each clue: its commonest ``tenant``, with ``hits`` of ``seen`` times."""
+    """For each value of each clue: its commonest ``tenant``, with ``hits`` of ``seen`` times.
+
+    ``agreement`` is the chance that two of the value's statements have the same tenant. As a
+    decimal, it adds up to the same total in any order.
+    """
+    alike = F.sum(F.col("count") * (F.col("count") - 1.0))
+    agreement = F.try_divide(alike, F.sum("count") * (F.sum("count") - 1.0))
     return (
         training.withColumn("anything", F.lit(""))
         .unpivot("tag_tenant", [*CLUES, "anything"], "clue", "value")
@@ -73,11 +79,20 @@ def _favourites(training: DataFrame) -> DataFrame:
             F.min_by("tag_tenant", F.struct(-F.col("count"), "tag_tenant")).alias("tenant"),
             F.max("count").alias("hits"),
             F.sum("count").alias("seen"),
+            agreement.cast("decimal(5,4)").alias("agreement"),
         )
     )
 
 
-def _votes(favourites: DataFrame, clue: str, doubt: float) -> DataFrame:
-    confidence = F.col("hits") / (F.col("seen") + doubt)
-    vote = F.struct(confidence.alias("confidence"), "tenant").alias(f"{clue}_vote")
-    return favourites.where(F.col("clue") == clue).select(F.col("value").alias(clue), vote)
+def _votes(favourites: DataFrame, clue: str) -> DataFrame:
+    """Each value of a clue with its vote. The vote with the greatest ``strength`` decides."""
+    values = favourites.where(F.col("clue") == clue)
+    # A value seen once is trusted as far as the clue's other values have agreed with themselves.
+    trust = values.selectExpr("(zeroifnull(sum(agreement)) + 0.5D) / (count(agreement) + 1)")
+    # The principal gets the benefit of one standard error; the others must win in spite of one.
+    error = "sqrt(confidence * (1 - confidence) / (seen + 1))"
+    strength = f"confidence {'+' if clue == 'principal' else '-'} {error}"
+    confidence = F.col("hits") / (F.col("seen") - 1 + 1 / trust.scalar())
+    return values.withColumn("confidence", confidence).selectExpr(
+        f"value AS {clue}", f"struct({strength} AS strength, confidence, tenant) AS {clue}_vote"
+    )

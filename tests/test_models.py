@@ -115,8 +115,8 @@ def test_the_tenant_guess_follows_the_most_consistent_clue(spark, source_of):
     )
 
 
-def test_the_tenant_guess_beats_going_by_principal_and_knows_its_accuracy(spark, sample):
-    by_principal = """
+def accuracy_by_principal(source):
+    naive = """
         SELECT avg(ifnull(tag = usual, false)::INTEGER) FROM executed
         LEFT JOIN (
             SELECT executed_by, mode(tag ORDER BY tag) AS usual FROM executed
@@ -124,12 +124,34 @@ def test_the_tenant_guess_beats_going_by_principal_and_knows_its_accuracy(spark,
         ) USING (executed_by)
         WHERE query_date >= '2025-02-01' AND tag IS NOT NULL
     """
+    return brute_force(source, naive)[0][0]
+
+
+def test_the_tenant_guess_beats_going_by_principal_and_knows_its_accuracy(spark, sample):
     guesses = models.untagged_tenant_guess(spark, sample).dropna(subset="actual_tenant").collect()
     accuracy = mean(guess.actual_tenant == guess.predicted_tenant for guess in guesses)
-    assert accuracy > brute_force(sample, by_principal)[0][0] + 0.03
+    assert accuracy > accuracy_by_principal(sample) + 0.03
     assert mean(guess.confidence for guess in guesses) == pytest.approx(accuracy, abs=0.05)
 
 
+def test_stray_tags_and_meaningless_objects_do_not_mislead_the_guess(spark, source_of):
+    draw, history = Random(8), []
+    for number in range(6000):
+        user = draw.randrange(50)
+        row = statement(
+            f"s{number}",
+            start=draw.choice([EARLY, EARLY, LATE]),
+            tenant=draw.choice([f"tenant{user}"] * 3 + ["stray"]),
+            executed_by=f"user{user}",
+            query_source={"dashboard_id": f"d{draw.randrange(3000)}"},
+        )
+        history.append(row)
+    source = source_of(query_history=history)
+    guesses = models.untagged_tenant_guess(spark, source).collect()
+    accuracy = mean(guess.actual_tenant == guess.predicted_tenant for guess in guesses)
+    assert accuracy >= accuracy_by_principal(source)
+
+
 def test_every_other_statement_gets_a_learnt_tenant(spark, awkward):
     guesses = models.untagged_tenant_guess(spark, awkward)
     trains = "(tag IS NOT NULL AND query_date < '2025-02-01')"
