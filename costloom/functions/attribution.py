@@ -67,6 +67,14 @@ def statement_tenant_method(*, mapped: bool = False) -> Column:
     return _first_set(_statement_tiers(mapped), "FALLBACK_IDENTITY")
 
 
+def statement_tenant_columns(*, mapped: bool = False) -> dict[str, Column]:
+    """A statement's ``tenant_key`` and ``tenant_resolution_method``."""
+    return {
+        "tenant_key": statement_tenant(mapped=mapped),
+        "tenant_resolution_method": statement_tenant_method(mapped=mapped),
+    }
+
+
 def principal_unless_tagged() -> Column:
     """``principal``, blanked where a tag decides anyway, so that grouping by both merges more."""
     return F.expr("CASE WHEN tag_tenant IS NULL THEN principal END").alias("principal")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from costloom import defaults
 from costloom.functions.money import sum_or_zero
+from costloom.functions.times import period_of
 from costloom.operators.pricing import cost_by
-from costloom.params import DateRange
+from costloom.params import DateRange, Grain
 from costloom.plans.statements.costs import PUBLISHED_NAMES, cost_per_query
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
@@ -26,6 +27,7 @@ def dashboard_refresh(
     *,
     target: str | None = None,
     dates: DateRange = defaults.LAST_30_DAYS,
+    grain: Grain = "Day",
 ) -> DataFrame:
     """Replace the five tables under ``dashboard/`` for one date range, and report their totals.
 
@@ -34,9 +36,10 @@ def dashboard_refresh(
     target = target or new_folder(spark)
     tables = Metering(spark, source, dates)
     usage, prices = tables.usage, tables.prices
+    time_key = period_of("usage_date", grain).alias("time_key")
     data_sets = {
-        "cost_overview": cost_by(usage, prices, "usage_date", "sku_name"),
-        "cost_by_tenant": cost_by(usage, prices, "usage_date", F.col("tag_tenant").alias("tenant")),
+        "cost_overview": cost_by(usage, prices, time_key, "sku_name"),
+        "cost_by_tenant": cost_by(usage, prices, time_key, F.col("tag_tenant").alias("tenant")),
         "workspace_segmentation": cost_by(usage, prices, "workspace_id", "billing_origin_product"),
         "warehouse_monitoring": cost_by(tables.warehouse_usage, prices, "warehouse_id"),
         "cost_per_query": cost_per_query(spark, source, dates=dates),

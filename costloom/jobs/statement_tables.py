@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, allocate, hourly_cost
 from costloom.operators.pricing import charges
 from costloom.params import ALL, ALL_DATES, DateRange, Selection
-from costloom.plans.statements.costs import PUBLISHED_NAMES, cost_per_query
+from costloom.plans.statements.costs import ALL_COLUMNS, PUBLISHED_NAMES, cost_per_query
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.versioned import VersionedTable, open_table
 
+_COST = PUBLISHED_NAMES["cost_usd"]
+_ESSENTIAL_COLUMNS = ("statement_id", *WAREHOUSE_HOUR, "hour_cost_usd", "cost_usd")
+
 
 def cost_per_query_table(
     spark: SparkSession,
@@ -38,15 +42,14 @@ def cost_per_query_table(
     )
     table = open_table(spark, target, "cost_per_query", "query_date")
     table.replace(costs.withColumn("query_date", period_of("start_time", "Day")))
-    cost = PUBLISHED_NAMES["cost_usd"]
     return (
         table.read()
         .groupBy("query_date", "warehouse_id")
         .agg(
             F.count("*").alias("statements"),
             F.sum("compute_ms").alias("compute_ms"),
-            F.sum(cost).alias("cost_usd"),
-            F.max(cost).alias("max_statement_usd"),
+            F.sum(_COST).alias("cost_usd"),
+            F.max(_COST).alias("max_statement_usd"),
         )
     )
 
@@ -57,12 +60,16 @@ def cost_per_query_refresh(
     *,
     target: str | None = None,
     first_load_through: date = defaults.LAST_CLOSED_DAY,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Bring the table ``statement_costs`` up to date, and show what its last change did.
 
-    A new table is first loaded with what was known at the end of ``first_load_through``. Each
-    statement is returned with its cost before and after, as INSERTED, UPDATED (its hour's cost or
-    its share changed) or UNCHANGED. Repeating a refresh writes nothing and returns the same rows.
+    A new table is first loaded with what was known at the end of ``first_load_through``. If it is
+    created with ``all_columns``, the statement reports can read it as their ``stored_costs``.
+
+    Each statement is returned with its cost before and after, as INSERTED, UPDATED (its hour's
+    cost or its share changed) or UNCHANGED. Repeating a refresh writes nothing and returns the
+    same rows.
     """
     tables = Metering(spark, source)
     usage, statements = tables.warehouse_usage, tables.warehouse_statements
@@ -70,15 +77,20 @@ def cost_per_query_refresh(
     if not table.exists:
         known_usage = usage.where(F.col("ingestion_date") <= first_load_through)
         known_statements = statements.where(F.col("query_date") <= first_load_through)
-        refresh_costs(table, known_usage, tables.prices, known_statements)
-    refresh_costs(table, usage, tables.prices, statements)
+        columns = ALL_COLUMNS if all_columns else _ESSENTIAL_COLUMNS
+        _refresh(table, known_usage, tables.prices, known_statements, columns)
+    _refresh(table, usage, tables.prices, statements, table.notes["columns"])
     return _last_change(table)
 
 
-def refresh_costs(
-    table: VersionedTable, usage: DataFrame, prices: DataFrame, statements: DataFrame
+def _refresh(
+    table: VersionedTable,
+    usage: DataFrame,
+    prices: DataFrame,
+    statements: DataFrame,
+    columns: Sequence[str],
 ) -> None:
-    """Recompute the days whose input differs from what they were last computed from.
+    """Upsert the statements of the days whose input differs from what they were computed from.
 
     The table keeps a fingerprint of each day's input. Unlike a high-water mark, that also notices
     late statements, redelivered usage and corrected prices, none of which carry a new date.
@@ -91,10 +103,9 @@ def refresh_costs(
 
     days = {date.fromisoformat(day) for day in changed}
     hours = hourly_cost(usage.where(on_days("usage_end_time", days)), prices)
-    costs = allocate(statements.where(on_days("start_time", days)), hours).select(
-        "statement_id", "query_date", *WAREHOUSE_HOUR, "hour_cost_usd", "cost_usd"
-    )
-    table.replace_days(costs, days, fingerprints=found, changed_days=changed)
+    costs = allocate(statements.where(on_days("start_time", days)), hours)
+    rows = costs.select(*columns, "query_date").withColumnsRenamed(PUBLISHED_NAMES)
+    table.replace_days(rows, days, columns=columns, fingerprints=found, changed_days=changed)
 
 
 def _fingerprints(priced_usage: DataFrame, statements: DataFrame) -> dict[str, str]:
@@ -118,17 +129,16 @@ def _last_change(table: VersionedTable) -> DataFrame:
     """The table beside its previous version. Only the days that differ are joined."""
     changed = table.notes["changed_days"] if table.version > 1 else []
     days = {date.fromisoformat(day) for day in changed}
+    shown = ["statement_id", "query_date", f"{_COST} AS cost_usd"]
+    previous = f"{_COST} AS previous_usd"
     before = table.read(days, version=max(table.version - 1, 1)).selectExpr(
-        "statement_id", "cost_usd AS previous_usd", "hour_cost_usd AS previous_hour_usd"
+        "statement_id", previous, "hour_cost_usd AS previous_hour_usd"
     )
     change = (
         F.when(F.isnull("previous_usd"), "INSERTED")
-        .when(F.expr("previous_hour_usd != hour_cost_usd OR previous_usd != cost_usd"), "UPDATED")
+        .when(F.expr(f"previous_hour_usd != hour_cost_usd OR previous_usd != {_COST}"), "UPDATED")
         .otherwise("UNCHANGED")
     )
-    shown = ["statement_id", "query_date", "cost_usd"]
-    revised = table.read(days).join(before, "statement_id", "left")
-    untouched = table.read(table.days - days)
-    return revised.select(*shown, "previous_usd", change.alias("change")).unionByName(
-        untouched.selectExpr(*shown, "cost_usd AS previous_usd", "'UNCHANGED' AS change")
-    )
+    revised = table.read(days).join(before, "statement_id", "left").withColumn("change", change)
+    untouched = table.read(table.days - days).selectExpr(*shown, previous, "'UNCHANGED' AS change")
+    return revised.selectExpr(*shown, "previous_usd", "change").unionByName(untouched)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import defaults
-from costloom.functions.attribution import statement_tenant, statement_tenant_method, tagging_status
+from costloom.functions.attribution import tagging_status
 from costloom.functions.money import cost_at, percent, sum_or_zero, sum_where, two_places
 from costloom.operators.allocation import (
     billed_hours,
@@ -53,7 +53,7 @@ def billed_vs_allocated_check(
     summed from the actual shares, so it also shows whether the allocation loses anything.
     """
     tables = Metering(spark, source, DateRange.trailing(report_date))
-    groups = hourly_groups(tables.finished_statements, statement_tenant().alias("tenant_key"))
+    groups = hourly_groups(tables.finished_statements, "tenant_key")
     hours = with_hour_totals(hourly_cost(tables.warehouse_usage, tables.prices), groups)
     billed = hours.select(
         F.col("hour_cost_usd").alias("billed_usd"),
@@ -100,7 +100,7 @@ def attribution_completeness_check(
     """The share of finished warehouse statements that carry a tenant tag. It should keep rising."""
     return (
         Metering(spark, source, DateRange.trailing(report_date))
-        .finished_statements.groupBy(statement_tenant_method().alias("resolution"))
+        .finished_statements.groupBy(F.col("tenant_resolution_method").alias("resolution"))
         .agg(F.count("*").alias("query_count"))
         .withColumn("pct_queries", percent_of_total("query_count"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import defaults
-from costloom.functions.attribution import statement_tenant, statement_tenant_method
+from costloom.functions.attribution import statement_tenant_columns
 from costloom.functions.filters import is_finished
 from costloom.functions.money import sum_where
 from costloom.functions.times import hour_of
@@ -59,6 +59,7 @@ STATEMENT_COLUMNS = (
 )
 WORK_COLUMNS = ("read_rows", "produced_rows", "read_bytes", "written_bytes", "spilled_local_bytes")
 COST_COLUMNS = ("hour_cost_usd", "hour_dbus", "total_compute_ms_in_hour", "cost_usd", "dbus")
+ALL_COLUMNS = STATEMENT_COLUMNS + WORK_COLUMNS + COST_COLUMNS
 
 # What three of the operators' columns are called in the published data sets.
 PUBLISHED_NAMES = {
@@ -95,7 +96,7 @@ def costing(
         own_names = {published: own for own, published in PUBLISHED_NAMES.items()}
         return Costing(stored.withColumnsRenamed(own_names).where(keep), lambda rows: rows)
 
-    statements = tables.warehouse_statements.withColumns(_tenant_columns(mapped=False))
+    statements = tables.warehouse_statements
     billed = hourly_cost(tables.warehouse_usage, tables.prices)
     if (count := top_count(top_n)) is None or count > PER_TASK_LIMIT:
         hours = wanted = with_hour_totals(billed, statements)
@@ -129,9 +130,8 @@ def cost_per_query(
     statements, add_costs = costing(tables)
     if mapped_on:
         statements = with_current_tenant(statements, tables.mapping, mapped_on)
-        statements = statements.withColumns(_tenant_columns(mapped=True))
-    shown = add_costs(statements).select(*STATEMENT_COLUMNS, *WORK_COLUMNS, *COST_COLUMNS)
-    return shown.withColumnsRenamed(PUBLISHED_NAMES)
+        statements = statements.withColumns(statement_tenant_columns(mapped=True))
+    return add_costs(statements).select(*ALL_COLUMNS).withColumnsRenamed(PUBLISHED_NAMES)
 
 
 def cost_per_query_mapped(
@@ -198,10 +198,3 @@ def source_object_cost(
             sum_where(~is_finished(), "cost_usd").alias("unfinished_usd"),
         )
     )
-
-
-def _tenant_columns(*, mapped: bool) -> dict[str, Column]:
-    return {
-        "tenant_key": statement_tenant(mapped=mapped),
-        "tenant_resolution_method": statement_tenant_method(mapped=mapped),
-    }

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.attribution import source_id, source_type
+from costloom.functions.attribution import source_id, source_type, statement_tenant_columns
 from costloom.functions.filters import is_finished, is_warehouse_usage, selected, within
 from costloom.functions.times import hour_of
 from costloom.params import ALL, ALL_DATES, DateRange, Selection
@@ -38,7 +38,8 @@ def flatten_statements(query_history: DataFrame) -> DataFrame:
     """Add the derived statement columns. A statement belongs to the hour in which it starts.
 
     ``compute_ms`` is the weight by which cost is shared: the time summed over the statement's
-    tasks or, where that was not recorded, its execution time.
+    tasks or, where that was not recorded, its execution time. ``tenant_key`` is the tenant as far
+    as the statement itself tells, without the mapping.
     """
     return query_history.withColumns(
         {
@@ -52,7 +53,7 @@ def flatten_statements(query_history: DataFrame) -> DataFrame:
             "query_source_type": source_type(),
             "query_source_id": source_id(),
         }
-    )
+    ).withColumns(statement_tenant_columns())
 
 
 @dataclass(frozen=True)

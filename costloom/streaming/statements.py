@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.attribution import statement_tenant
 from costloom.functions.money import QUANTITY
 from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, orphans, with_shares
@@ -86,7 +85,7 @@ def warehouse_statement_stream(spark: SparkSession, source: Source, pace: Pace)
 def _arrivals(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
     """Both inputs as one stream, so that a single batch number covers them."""
     statements = warehouse_statement_stream(spark, source, pace).select(
-        "statement_id", *WAREHOUSE_HOUR, statement_tenant().alias("tenant_key"), "compute_ms"
+        "statement_id", *WAREHOUSE_HOUR, "tenant_key", "compute_ms"
     )
     usage = warehouse_usage_stream(spark, source, pace)
     arrivals = statements.unionByName(usage, allowMissingColumns=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -139,10 +140,17 @@ def test_a_drilldown_goes_by_current_names_and_whole_days(spark, source_of):
     assert_rows(drill(warehouse_names=["Before (id:w1)"]), [])
 
 
-def test_reports_give_the_same_from_the_stored_table(spark, awkward, target):
-    jobs.cost_per_query_table(spark, awkward, target=target)
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (jobs.cost_per_query_table, "cost_per_query"),
+        (partial(jobs.cost_per_query_refresh, all_columns=True), "statement_costs"),
+    ],
+)
+def test_reports_give_the_same_from_a_stored_table(spark, awkward, target, job, table):
+    job(spark, awkward, target=target)
     no_metering = {"warehouses": spark.read.parquet(f"{awkward}/warehouses.parquet")}
-    stored = f"{target}/cost_per_query"
+    stored = f"{target}/{table}"
     for report in (plans.statement_detail_page, plans.statement_drilldown, plans.cost_by_group_key):
         found = report(spark, no_metering, dates=ALL_DATES, stored_costs=stored)
         assert_rows(found, report(spark, awkward, dates=ALL_DATES))
