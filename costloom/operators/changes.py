@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from costloom.functions.times import MINUTE, floor_time
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group by ``order``. Every task reduces its rows before the shuffle."""
@@ -21,25 +23,28 @@ def as_of_join(
     """Give each fact the columns of its key's latest change at or before it, else nulls.
 
     Facts and changes are sorted into one timeline, so the work is their sum and not their product.
-    The timeline is cut into days, and a busy key's days go to different tasks. ``facts`` is read
-    twice.
+    The timeline is cut into minutes, and a busy key's minutes go to different tasks. ``facts`` is
+    read twice.
     """
     values = [name for name in changes.columns if name not in (*keys, change_time)]
     states = changes.distinct().select(
         *keys, F.col(change_time).alias(fact_time), F.struct(change_time, *values).alias("_state")
     )
-    timeline = facts.withColumn("_is_fact", F.lit(True))
-    timeline = timeline.unionByName(states, allowMissingColumns=True)
-    timeline = timeline.withColumn("_day", F.col(fact_time).cast("date"))
+    timeline = (
+        facts.withColumn("_is_fact", F.lit(True))
+        .unionByName(states, allowMissingColumns=True)
+        .withColumn("_minute", floor_time(fact_time, MINUTE))
+    )
 
-    # The state that a day begins in enters it as an extra row. Having no time, that sorts first.
-    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    # The state that a minute begins in enters it as an extra row. Having no time, that sorts first.
+    minutes = Window.partitionBy(*keys).orderBy("_minute")
+    earlier = minutes.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        timeline.groupBy(*keys, "_day")
+        timeline.groupBy(*keys, "_minute")
         .agg(F.max("_state").alias("_state"))
         .withColumn("_state", F.max("_state").over(earlier))
     )
-    so_far = Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_first(fact_time))
+    so_far = Window.partitionBy(*keys, "_minute").orderBy(F.asc_nulls_first(fact_time))
     return (
         timeline.unionByName(openings, allowMissingColumns=True)
         .withColumn("_state", F.max("_state").over(so_far))
