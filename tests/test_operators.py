@@ -53,6 +53,21 @@ def test_salting_spreads_a_hot_key_even_if_its_rows_are_copies(large, facts):
     assert max(task["rows"] for task in tasks.collect()) < 30_000 / 6
 
 
+def test_a_salted_join_survives_losing_its_shuffle_output_half_way(large, facts):
+    lookup = large.range(500).selectExpr("id AS key", "id AS value")
+    joined = lookup_join(facts, lookup, ["key"]).rdd
+    context, partitions = large.sparkContext, list(range(joined.getNumPartitions()))
+
+    before = context.runJob(joined, list, partitions[::2])
+    # Spark forgets an executor's output in the same way when the executor is lost.
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after = context.runJob(joined, list, partitions[1::2])
+
+    assert before and after
+    assert_rows(facts.join(lookup, "key", "left"), before + after)
+
+
 def test_a_join_that_salting_would_break_is_refused(facts):
     with pytest.raises(ValueError, match="full"):
         lookup_join(facts, facts, ["key"], "full")
@@ -76,6 +91,13 @@ def test_top_is_the_same_by_heap_and_by_sort(spark, top_n, kept):
     assert_rows(best, [(1500 - place, place) for place in range(1, kept + 1)])
 
 
+@pytest.mark.parametrize("top_n", [2, 1100])
+def test_top_within_groups_is_the_same_by_heap_and_by_sort(spark, top_n):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("id % 2 AS team", "id")
+    best = ranking.top(rows, top_n, ["id"], "place", within=["team"])
+    assert_rows(best, [(number % 2, number, number // 2 + 1) for number in range(2 * top_n)])
+
+
 def test_exact_percentiles_match_numpy(large):
     draw = Random(2)
     groups = {

@@ -281,6 +281,42 @@ def test_only_consistent_unmapped_principals_get_a_suggestion(spark, source_of):
     assert_rows(suggestions, [("ann", "acme", on("2025-02-03"), 1, 5, 4)])
 
 
+def test_orphans_are_told_apart_by_cause(spark, source_of):
+    history = [
+        statement("billed", 1, "11:15"),
+        statement("usage ends on the hour", 2, "10:45"),
+        statement("usage missing", 4, "09:00"),
+        statement("not metered", 8, warehouse="w2"),
+    ]
+    source = source_of(billing_usage=[usage(end="11:00")], query_history=history)
+    assert_rows(
+        plans.orphaned_query_causes(spark, source).select("cause", "compute_ms"),
+        [("BILLED_NEXT_HOUR", 2), ("UNBILLED_HOUR", 4), ("NEVER_BILLED", 8)],
+    )
+
+
+def test_tags_that_miss_their_tenant_are_found(spark, source_of):
+    rows = [usage(tenant=tag) for tag in ("acme", None, " ACME", " ", "nobody")]
+    rows.append(usage(custom_tags={"Tenant": "acme"}))
+    source = source_of(billing_usage=rows, tenant_key_mapping=[mapped(tenant="acme")])
+    assert_rows(
+        plans.tenant_tag_audit(spark, source).select("tag", "finding", "likely_tenant"),
+        [
+            (" ACME", "MISSPELT", "acme"),
+            (" ", "BLANK", None),
+            ("nobody", "UNKNOWN_TENANT", None),
+            ("acme", "WRONG_KEY", "acme"),
+        ],
+    )
+
+
+def test_a_charge_can_be_retracted_only_once(spark, source_of):
+    charge, retraction = usage(5), usage(-5, record_type="RETRACTION")
+    rows = [charge, charge, retraction, retraction, usage(-5, record_type="RETRACTION")]
+    audit = plans.usage_retraction_audit(spark, source_of(billing_usage=rows))
+    assert_rows(audit.select("retractions", "unmatched", "unmatched_quantity"), [(2, 1, 5)])
+
+
 def test_every_way_of_dividing_up_the_cost_keeps_its_total(spark, awkward):
     everything = total(plans.daily_sku_spend(spark, awkward), "cost_usd")
     for report in (plans.tenant_cost_by_tag, plans.untagged_spend, plans.tenant_month_over_month):
