@@ -30,6 +30,7 @@ def lookup_join(
     where: Column | None = None,
     sample_from: DataFrame | None = None,
     key_counts: DataFrame | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further condition, without a hot task.
 
@@ -41,6 +42,10 @@ def lookup_join(
     Hot keys are taken from ``key_counts`` (the keys and their ``count``) if those are at hand, and
     otherwise from a sample of the facts. Where the facts are costly to compute, pass the rows that
     they derive from as ``sample_from``. Both affect balance only, never the result.
+
+    The salt is a hash of the columns ``spread_by``, which should tell the facts apart. Without
+    them it is the input partition, which reads no further column and also separates exact copies,
+    but which Spark pushes no later filter through.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of lookup rows")
@@ -55,10 +60,10 @@ def lookup_join(
 
     hot = _hot_keys(key_counts, keys, partitions * PIECES_PER_PARTITION)
     if hot is not None:
-        # Salting by input partition reads no further column and also separates exact copies. It
-        # does not depend on row order, so a task that is run again sends rows to the same places.
+        # Neither salt depends on row order, so a task that is run again sends rows the same way.
+        spread = F.hash(*spread_by) if spread_by else F.spark_partition_id()
         pieces = F.coalesce("_pieces", F.lit(1))
-        facts = _salted(facts, hot, keys, F.spark_partition_id() % pieces)
+        facts = _salted(facts, hot, keys, F.pmod(spread, pieces))
         lookup = _salted(lookup, hot, keys, F.explode(F.sequence(F.lit(0), pieces - 1)))
         keys = [*keys, "_salt"]
     lookup = lookup.hint("shuffle_hash") if fits_tasks else lookup
