@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.llm.alignment import common_prefix
 from costloom.llm.frames import Columns, id_and_text, map_groups, map_slices
 from costloom.llm.tokenizer import ID_TYPE, codec_for, read_definition
 from costloom.llm.words import as_binary, raw_bytes
@@ -126,8 +127,8 @@ def _spliced(
     if reach >= max(len(left.text), len(right.text)):
         return window
     tail_ids, head_ids = encode_one(tail), encode_one(head)
-    start = _common_prefix(window, tail_ids) - AGREEING_TOKENS
-    spare = _common_prefix(window[::-1], head_ids[::-1]) - AGREEING_TOKENS
+    start = common_prefix(window, tail_ids) - AGREEING_TOKENS
+    spare = common_prefix(window[::-1], head_ids[::-1]) - AGREEING_TOKENS
     if min(start, spare) < 0 or start + spare + 2 * AGREEING_TOKENS > len(window):
         return None
     old_tail, old_head = tail_ids[start:], head_ids[: len(head_ids) - spare]
@@ -138,11 +139,6 @@ def _spliced(
     return np.concatenate([left.ids[: -len(old_tail)], middle, right.ids[len(old_head) :]])
 
 
-def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
-    size = min(len(one), len(other))
-    return int(np.append(one[:size] != other[:size], True).argmax())
-
-
 def _leaves(leaf_chars: int, trees: pa.RecordBatch) -> Columns:
     rows = [
         (tree["doc_id"], tree["tree"], leaf, text)

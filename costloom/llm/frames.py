@@ -52,7 +52,7 @@ def with_computed(
     fields, arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(*arrays: pa.Array) -> pa.Array:
-        parts = (compute(*(array[cut] for array in arrays)) for cut in _slices(arrays[0]))
+        parts = (compute(*(array[cut] for array in arrays)) for cut in slices(arrays[0]))
         return pa.concat_arrays([_batch(part, arrow_schema).to_struct_array() for part in parts])
 
     result = F.arrow_udf(run, fields)(*inputs)
@@ -72,7 +72,7 @@ def map_slices(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cut in _slices(batch[sized_by], slice_bytes):
+            for cut in slices(batch[sized_by], slice_bytes):
                 yield _batch(compute(batch[cut]), arrow_schema)
 
     return rows.mapInArrow(run, fields)
@@ -117,7 +117,7 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def _slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values, none of which exceeds ``slice_bytes`` by more than its last value."""
     if pa.types.is_list(values.type):
         sizes = pc.multiply(pc.list_value_length(values), values.type.value_type.byte_width)

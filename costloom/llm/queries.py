@@ -10,22 +10,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.llm import bpe
+from costloom.llm.embedding_dedup import embedding_duplicates
 from costloom.llm.exact_dedup import exact_duplicates
 from costloom.llm.html_text import extract_main_text
+from costloom.llm.language_id import LanguageModel, identify_languages, train_language_model
 from costloom.llm.license_templates import KEY_PHRASES
 from costloom.llm.licenses import scan_licenses
+from costloom.llm.near_dedup import near_duplicates
 from costloom.llm.packing import cut_pieces, pack
+from costloom.llm.substring_dedup import remove_repeated_passages
 from costloom.llm.tokenizer import vocabulary_path
+from costloom.llm.toxicity import score_toxicity, train_toxicity_model
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 0
 WORD_TOKENIZER = "word_bpe_49k.json"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM_SCORE = 0.3
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def is_held_out() -> Column:
+    """A fixed quarter of the documents, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 EXACT_DUPLICATE_GROUPS_SQL = r"""
 WITH hashed AS (
     SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS hash
@@ -43,6 +55,52 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, folder, "documents"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near duplicates, named by the one of them that stays."""
+    return near_duplicates(read_corpus_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one has, and what was removed."""
+    cut = remove_repeated_passages(read_corpus_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", F.col("remaining_text").alias("text"), "n_removed_words", "removed_spans"
+    )
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its number of near duplicates and the component that they form."""
+    classes = embedding_duplicates(read_corpus_table(spark, folder, "embeddings"))
+    return classes.rows.withColumn("audited_recall", F.lit(classes.recall))
+
+
+def language_model_of(docs: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:
+    """A model of the languages of the documents that are not held out."""
+    path = vocabulary_path(LANGUAGE_VOCABULARY, tokenizer_dir)
+    return train_language_model(docs.where(~is_held_out()), path)
+
+
+def document_languages(
+    spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's predicted language and the confidence in it."""
+    docs = read_corpus_table(spark, folder, "documents")
+    identified = identify_languages(docs, language_model_of(docs, tokenizer_dir))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from the labels that are not held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    labels = read_corpus_table(spark, folder, "labels").where(~is_held_out())
+    return score_toxicity(docs, train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of ``docs``, with a checksum in place of its ids."""
     path = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)

@@ -89,6 +89,15 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return rolled * _GOLDEN
 
 
+def run_shingles(
+    hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles inside each of several runs of at least ``size`` hashes, and their offsets."""
+    offsets = offsets_of(lengths - size + 1)
+    places = np.repeat(starts - offsets[:-1], lengths - size + 1) + np.arange(offsets[-1])
+    return shingles(hashes, size)[places], offsets
+
+
 def combine(hashes: np.ndarray) -> np.ndarray:
     """One hash for the values along the first axis, in their order."""
     combined = np.zeros(hashes.shape[1:], np.uint64)
