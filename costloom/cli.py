@@ -28,11 +28,13 @@ _PARSERS = {date: date.fromisoformat, DateRange: DateRange.parse, TopN: str}
 _OPTION_HELP = {
     "dates": "FIRST..LAST, both days included; either may be left out",
     "discount": "fraction off list price",
+    "first_load_through": "without it, the end of last month",
     "grain": "length of the periods in time_key",
-    "report_date": "the day that counts as today",
+    "report_date": "the day that counts as today, in place of the clock's",
     "stored_costs": "path of a cost_per_query table to read instead of the metering",
     "target": "folder of the tables to maintain; without it this is a trial run",
     "top_n": "a number, or all",
+    "train_through": "without it, the end of last month",
 }
 
 _COSTLIEST_PER_PERIOD = ["time_key", "cost_usd:desc"]

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.attribution import owner, principal_unless_tagged
 from costloom.functions.filters import is_warehouse_usage, on_days
 from costloom.functions.money import discounted, sum_or_zero
@@ -40,7 +39,7 @@ def monthly_tenant_chargeback(
     source: Source,
     *,
     target: str | None = None,
-    discount: float = defaults.DISCOUNT,
+    discount: float = 0.0,
     month: date | None = None,
 ) -> DataFrame:
     """Write and return ``tenant_bills``: what each tenant owes per month for all products.

@@ -9,7 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.money import sum_or_zero
 from costloom.functions.times import period_of
 from costloom.operators.pricing import cost_by
@@ -26,14 +25,16 @@ def dashboard_refresh(
     source: Source,
     *,
     target: str | None = None,
-    dates: DateRange = defaults.LAST_30_DAYS,
+    dates: DateRange | None = None,
     grain: Grain = "Day",
 ) -> DataFrame:
     """Replace the five tables under ``dashboard/`` for one date range, and report their totals.
 
-    The first three divide up the same usage in different ways, so their totals must agree.
+    The range is the last 30 days unless one is given. The first three tables divide up the same
+    usage in different ways, so their totals must agree.
     """
     target = target or new_folder(spark)
+    dates = dates or DateRange.trailing()
     tables = Metering(spark, source, dates)
     usage, prices = tables.usage, tables.prices
     time_key = period_of("usage_date", grain).alias("time_key")

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.operators.changes import latest
 from costloom.operators.joins import lookup_join
 from costloom.operators.summaries import percent_of_total
@@ -109,7 +108,7 @@ def tenant_setup_run(
     source: Source,
     *,
     target: str | None = None,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
     view: str = RESOLVER_VIEW,
 ) -> DataFrame:
     """Set up tenant attribution in one go: store the mapping, publish the resolver, measure it.

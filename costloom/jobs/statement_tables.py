@@ -8,12 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.filters import on_days
 from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, allocate, hourly_cost
 from costloom.operators.pricing import charges
-from costloom.params import ALL, ALL_DATES, DateRange, Selection
+from costloom.params import ALL, ALL_DATES, DateRange, Selection, day_or_last_closed
 from costloom.plans.statements.costs import ALL_COLUMNS, PUBLISHED_NAMES, cost_per_query
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
@@ -59,7 +58,7 @@ def cost_per_query_refresh(
     source: Source,
     *,
     target: str | None = None,
-    first_load_through: date = defaults.LAST_CLOSED_DAY,
+    first_load_through: date | None = None,
     all_columns: bool = False,
 ) -> DataFrame:
     """Bring the table ``statement_costs`` up to date, and show what its last change did.
@@ -75,6 +74,7 @@ def cost_per_query_refresh(
     usage, statements = tables.warehouse_usage, tables.warehouse_statements
     table = open_table(spark, target, "statement_costs", "query_date")
     if not table.exists:
+        first_load_through = day_or_last_closed(first_load_through)
         known_usage = usage.where(F.col("ingestion_date") <= first_load_through)
         known_statements = statements.where(F.col("query_date") <= first_load_through)
         columns = ALL_COLUMNS if all_columns else _ESSENTIAL_COLUMNS

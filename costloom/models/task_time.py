@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.operators.joins import lookup_join
+from costloom.params import day_or_last_closed
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import compute_once
@@ -44,7 +44,7 @@ _CORRECTION_KEY = ["warehouse_id", "from_result_cache"]
 
 
 def task_time_estimate(
-    spark: SparkSession, source: Source, *, train_through: date = defaults.LAST_CLOSED_DAY
+    spark: SparkSession, source: Source, *, train_through: date | None = None
 ) -> DataFrame:
     """The estimated task time of each statement that was not learnt from.
 
@@ -62,7 +62,8 @@ def task_time_estimate(
         .withColumn("log_ratio", measured)
         .fillna({"from_result_cache": False})
     )
-    is_training = F.isnotnull("total_task_duration_ms") & (F.col("query_date") <= train_through)
+    is_early = F.col("query_date") <= day_or_last_closed(train_through)
+    is_training = F.isnotnull("total_task_duration_ms") & is_early
 
     weights = _ridge_weights(statements.where(is_training), FEATURES, "log_ratio")
     terms = (f"{weight!r}D * {feature}" for weight, feature in zip(weights, FEATURES, strict=True))

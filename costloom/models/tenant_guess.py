@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.operators.joins import lookup_join
+from costloom.params import day_or_last_closed
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import compute_once, materialize
@@ -23,7 +23,7 @@ CLUES = {
 
 
 def untagged_tenant_guess(
-    spark: SparkSession, source: Source, *, train_through: date = defaults.LAST_CLOSED_DAY
+    spark: SparkSession, source: Source, *, train_through: date | None = None
 ) -> DataFrame:
     """The likely tenant of each statement that was not learnt from, to speed up tagging.
 
@@ -42,7 +42,8 @@ def untagged_tenant_guess(
         "query_date",
         *(F.expr(value).alias(clue) for clue, value in CLUES.items()),
     )
-    is_training = F.isnotnull("tag_tenant") & (F.col("query_date") <= train_through)
+    is_early = F.col("query_date") <= day_or_last_closed(train_through)
+    is_training = F.isnotnull("tag_tenant") & is_early
     favourites = materialize(_favourites(statements.where(is_training)))
 
     unknown = statements.where(~is_training)

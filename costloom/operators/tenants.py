@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from costloom.operators.joins import lookup_join
 from costloom.operators.periods import cut_at_months, flatten_periods, join_timeline
 from costloom.operators.series import span_of
+from costloom.params import day_or_today
 from costloom.sources.shared_folder import compute_once, materialize
 
 # Up to this many mapping rows of one principal are simply looked through.
 SHORT_HISTORY = 16
 
 
-def is_active(report_date: date) -> Column:
+def is_active(report_date: date | None) -> Column:
     """Whether a mapping row has not ended by the report date. It may start later."""
-    return F.col("effective_to").isNull() | (F.col("effective_to") > report_date)
+    return F.col("effective_to").isNull() | (F.col("effective_to") > day_or_today(report_date))
 
 
 def known_tenants(mapping: DataFrame) -> DataFrame:
@@ -30,19 +31,22 @@ def known_tenants(mapping: DataFrame) -> DataFrame:
     return mapping.select("tenant_id").distinct()
 
 
-def active_row_counts(mapping: DataFrame, report_date: date) -> DataFrame:
+def active_row_counts(mapping: DataFrame, report_date: date | None) -> DataFrame:
     """Every ``principal`` that the mapping names, with its number of ``active_rows``."""
     by_principal = mapping.groupBy(F.col("principal_name").alias("principal"))
     return by_principal.agg(F.count_if(is_active(report_date)).alias("active_rows"))
 
 
-def current_tenants(mapping: DataFrame, report_date: date) -> DataFrame:
+def current_tenants(mapping: DataFrame, report_date: date | None) -> DataFrame:
     """One ``mapped_tenant_id`` for each ``principal`` that has an active row."""
     return _claims(mapping.where(is_active(report_date))).groupBy("principal").agg(_winner())
 
 
 def with_current_tenant(
-    rows: DataFrame, mapping: DataFrame, report_date: date, sample_from: DataFrame | None = None
+    rows: DataFrame,
+    mapping: DataFrame,
+    report_date: date | None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``mapped_tenant_id`` that each row's principal has on the report date."""
     tenants = current_tenants(mapping, report_date)
@@ -67,7 +71,9 @@ def with_dated_tenant(rows: DataFrame, mapping: DataFrame, day: str) -> DataFram
     return join_timeline(monthly, timeline, keys, day).drop("_month")
 
 
-def with_every_active_tenant(rows: DataFrame, mapping: DataFrame, report_date: date) -> DataFrame:
+def with_every_active_tenant(
+    rows: DataFrame, mapping: DataFrame, report_date: date | None
+) -> DataFrame:
     """Repeat each row for every active mapping row of its principal, showing any ambiguity."""
     active = mapping.where(is_active(report_date)).selectExpr(
         "principal_name AS principal",
@@ -78,7 +84,7 @@ def with_every_active_tenant(rows: DataFrame, mapping: DataFrame, report_date: d
 
 
 def resolve_principals(
-    rows: DataFrame, mapping: DataFrame, report_date: date, *measures: Column
+    rows: DataFrame, mapping: DataFrame, report_date: date | None, *measures: Column
 ) -> DataFrame:
     """The ``row_count`` and ``measures`` of each principal and ``resolution_method``.
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Literal, get_args
 
 Grain = Literal["Day", "Week", "Month", "Quarter", "Year"]
@@ -22,6 +23,21 @@ Selection = Sequence[str]
 ALL: Selection = ("all",)
 
 
+def today() -> date:
+    """The current day in UTC, which is the zone of the metering."""
+    return datetime.now(UTC).date()
+
+
+def day_or_today(report_date: date | None) -> date:
+    """The day that a report counts as today. Naming one makes the report repeatable."""
+    return report_date or today()
+
+
+def day_or_last_closed(day: date | None) -> date:
+    """The day given, or else the last day of the month before this one."""
+    return day or today().replace(day=1) - timedelta(days=1)
+
+
 def top_count(top_n: TopN) -> int | None:
     """How many rows a top-N setting keeps, None for "all" in any case."""
     if str(top_n).lower() == "all":
@@ -43,9 +59,15 @@ class DateRange:
             raise ValueError(f"date range starts on {self.first}, after its end {self.last}")
 
     @classmethod
-    def trailing(cls, report_date: date, days: int = 30) -> DateRange:
-        """The report date and the ``days`` days before it."""
-        return cls(report_date - timedelta(days=days), report_date)
+    def trailing(cls, report_date: date | None = None, days: int = 30) -> DateRange:
+        """The report date, by default today, and the ``days`` days before it."""
+        last = day_or_today(report_date)
+        return cls(last - timedelta(days=days), last)
+
+    @classmethod
+    def month_of(cls, day: date) -> DateRange:
+        """The calendar month that holds ``day``."""
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
 
     @classmethod
     def parse(cls, text: str) -> DateRange:

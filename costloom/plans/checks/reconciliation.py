@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.attribution import tagging_status
 from costloom.functions.money import cost_at, percent, sum_or_zero, sum_where, two_places
 from costloom.operators.allocation import (
@@ -29,7 +28,7 @@ from costloom.sources.readers import Source
 
 
 def billing_total_check(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """Warehouse usage at current rates: a rough total to hold the allocated cost against.
 
@@ -45,7 +44,7 @@ def billing_total_check(
 
 
 def billed_vs_allocated_check(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """Billed warehouse cost against what statement shares pass on to tenants.
 
@@ -71,7 +70,7 @@ def billed_vs_allocated_check(
 
 
 def tagging_hygiene_check(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """The share of usage rows with a tag, only an identity, or neither. The last should be 0."""
     return (
@@ -86,7 +85,7 @@ def tagging_hygiene_check(
 
 
 def orphaned_query_check(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """How many statements get no cost because their hour was not billed. It should be near 0."""
     tables = Metering(spark, source, DateRange.trailing(report_date))
@@ -95,7 +94,7 @@ def orphaned_query_check(
 
 
 def attribution_completeness_check(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """The share of finished warehouse statements that carry a tenant tag. It should keep rising."""
     return (
@@ -107,7 +106,7 @@ def attribution_completeness_check(
 
 
 def self_check_run(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """The headline figures of the four standing checks as one report.
 

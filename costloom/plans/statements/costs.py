@@ -14,7 +14,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.attribution import statement_tenant_columns
 from costloom.functions.filters import is_finished
 from costloom.functions.money import sum_where
@@ -30,7 +29,7 @@ from costloom.operators.intervals import split_by_hour
 from costloom.operators.ranking import PER_TASK_LIMIT
 from costloom.operators.series import span_of
 from costloom.operators.tenants import with_current_tenant
-from costloom.params import ALL, ALL_DATES, DateRange, Selection, TopN, top_count
+from costloom.params import ALL, ALL_DATES, DateRange, Selection, TopN, day_or_today, top_count
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import compute_once
@@ -139,10 +138,10 @@ def cost_per_query_mapped(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
     """Who pays what for every statement, by its tag, else the mapping, else its principal."""
-    return cost_per_query(spark, source, dates=dates, mapped_on=report_date).select(
+    return cost_per_query(spark, source, dates=dates, mapped_on=day_or_today(report_date)).select(
         "statement_id",
         "warehouse_id",
         "executed_by",

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.bars import COST_COLOUR, UNITS_COLOUR, data_bar
 from costloom.functions.filters import picked, selected
 from costloom.functions.money import discounted
@@ -79,7 +78,7 @@ def statement_detail_page(
     warehouse_names: Selection = ALL,
     tenant_keys: Selection = ALL,
     statement_ids: Selection = ALL,
-    discount: float = defaults.DISCOUNT,
+    discount: float = 0.0,
     top_n: TopN = 25,
     rank_by: RankDimension = "Statement Id",
     group_by: GroupKey = "Warehouse Name",
@@ -115,7 +114,7 @@ def statement_detail(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    discount: float = defaults.DISCOUNT,
+    discount: float = 0.0,
     top_n: TopN = 25,
     stored_costs: str | None = None,
 ) -> DataFrame:
@@ -141,18 +140,17 @@ def statement_drilldown(
     spark: SparkSession,
     source: Source,
     *,
-    dates: DateRange = defaults.LAST_30_DAYS,
-    workspace_ids: Selection = defaults.DRILLDOWN_WORKSPACES,
+    dates: DateRange = ALL_DATES,
+    workspace_ids: Selection = ALL,
     warehouse_ids: Selection = ALL,
-    warehouse_names: Selection = defaults.DRILLDOWN_WAREHOUSE_NAMES,
-    tenant_keys: Selection = defaults.DRILLDOWN_TENANTS,
+    warehouse_names: Selection = ALL,
+    tenant_keys: Selection = ALL,
     statement_ids: Selection = ALL,
     stored_costs: str | None = None,
 ) -> DataFrame:
     """The statements that pass five filters, each at the cost that it has without them.
 
-    Warehouse names are current display names, ``NAME (id:WAREHOUSE_ID)``. The defaults are the
-    saved drill-down; pass ``ALL`` to lift a filter.
+    Warehouse names are current display names, ``NAME (id:WAREHOUSE_ID)``.
     """
     # A display name ends in its warehouse's id, so other warehouses need not be costed at all.
     if picked(warehouse_ids) is None and (names := picked(warehouse_names)) is not None:
@@ -182,7 +180,7 @@ def top_tenant_statements(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    discount: float = defaults.DISCOUNT,
+    discount: float = 0.0,
     top_n: TopN = 25,
     stored_costs: str | None = None,
 ) -> DataFrame:

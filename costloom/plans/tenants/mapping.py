@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.attribution import (
     UNATTRIBUTABLE,
     owner,
@@ -40,7 +39,7 @@ RESOLVER_VIEW = "usage_tenants"
 
 
 def active_tenant_mapping(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """The mapping rows that have not ended by the report date, to confirm who is covered."""
     active = Metering(spark, source).mapping.where(is_active(report_date))
@@ -51,7 +50,7 @@ def usage_tenant_resolver(
     spark: SparkSession,
     source: Source,
     *,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
     view: str = RESOLVER_VIEW,
 ) -> DataFrame:
     """Publish the owner of every usage row as a session view, for chargeback queries in SQL.
@@ -107,7 +106,7 @@ def usage_tenant_as_of(
 
 
 def resolver_hygiene_summary(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE
+    spark: SparkSession, source: Source, *, report_date: date | None = None
 ) -> DataFrame:
     """How the last 30 days of the resolver view divide over tag, mapping, identity and nothing.
 
@@ -132,7 +131,7 @@ def mapping_reattribution_impact(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
     """The cost that today's mapping gives to another tenant than the mapping of its own date."""
     tables = Metering(spark, source, dates)
@@ -153,7 +152,7 @@ def tag_mapping_conflicts(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
     """Usage whose tag overrules a different mapped tenant, per pair of tenants.
 
@@ -174,7 +173,7 @@ def unmapped_principals(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
     """The principals to add to the mapping, with the cost of their untagged finished statements.
 
@@ -211,7 +210,7 @@ def mapping_suggestions(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
     min_agreement: float = 0.8,
     min_statements: int = 3,
 ) -> DataFrame:

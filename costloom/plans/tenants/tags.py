@@ -10,14 +10,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.attribution import tag_or_untagged, tagging_status
 from costloom.functions.money import addable, percent, sum_or_zero, sum_where
 from costloom.functions.times import month_of, period_of
 from costloom.operators.pricing import PRICE_KEY, cost_by, with_cost
 from costloom.operators.ranking import fold_the_rest, number_rows
 from costloom.operators.series import fill_calendar, span_of
-from costloom.params import ALL_DATES, DateRange, Grain, TopN
+from costloom.params import ALL_DATES, DateRange, Grain, TopN, day_or_today
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import compute_once
@@ -116,7 +115,7 @@ def tenant_month_over_month(
 
 
 def tenant_cost_change_causes(
-    spark: SparkSession, source: Source, *, report_date: date = defaults.REPORT_DATE, days: int = 28
+    spark: SparkSession, source: Source, *, report_date: date | None = None, days: int = 28
 ) -> DataFrame:
     """Why each tenant's cost in the last ``days`` days differs from that of the days before.
 
@@ -124,6 +123,7 @@ def tenant_cost_change_causes(
     ``volume_usd`` is the change in quantity at the earlier mean price, and ``price_usd`` is the
     rest. ``mix_usd`` comes from SKUs that were taken up or given up.
     """
+    report_date = day_or_today(report_date)
     first_day = report_date - timedelta(days=2 * days - 1)
     tables = Metering(spark, source, DateRange(first_day, report_date))
     is_earlier = F.col("usage_date") < first_day + timedelta(days=days)

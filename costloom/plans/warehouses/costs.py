@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.filters import selected
 from costloom.functions.money import addable, two_places
 from costloom.functions.times import hour_of, month_of, period_of, periods_of
@@ -101,7 +100,7 @@ def serverless_vs_classic(
     *,
     dates: DateRange = ALL_DATES,
     warehouse_ids: Selection = ALL,
-    node_hour_rate: Decimal = defaults.NODE_HOUR_RATE,
+    node_hour_rate: Decimal = Decimal(0),
 ) -> DataFrame:
     """Each warehouse's total cost including its machines, so that both kinds can be compared.
 

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.functions.attribution import owner, owner_method, principal_unless_tagged
 from costloom.functions.filters import is_warehouse_usage
 from costloom.functions.money import total_quantity
@@ -79,7 +78,7 @@ def stream_tenant_daily_cost(
     *,
     target: str | None = None,
     pace: Pace = CATCH_UP,
-    report_date: date = defaults.REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
     """Keep ``tenant_days`` current: each tenant's daily cost, by how it was attributed.
 

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom import defaults
 from costloom.operators.changes import latest
 from costloom.operators.intervals import merge_sessions, statement_runs
 from costloom.operators.warehouses import WAREHOUSE_KEY, states
@@ -41,7 +40,7 @@ def stream_warehouse_sessions(
     *,
     target: str | None = None,
     pace: Pace = CATCH_UP,
-    gap_minutes: int = defaults.AUTO_STOP_MINUTES,
+    gap_minutes: int = 10,
 ) -> DataFrame:
     """Keep ``warehouse_sessions`` current: the busy stretches between which a warehouse could stop.
 

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from costloom import params
 from costloom.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.scale import as_if_large
+from tests.support.settings import TODAY
 from tests.support.tables import write_tables
 
 
@@ -28,9 +30,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stopped_clock() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(params, "today", lambda: TODAY)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """Three months of realistic metering."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from costloom import defaults
+from tests.support.settings import DRILLDOWN
 from tests.support.tables import (
     Row,
     at,
@@ -24,8 +24,8 @@ from tests.support.tables import (
 
 PORTAL = "5d0c7a41e9b3f268"
 WAREHOUSES = [PORTAL, PORTAL, "w1", "w2", "W2", "unlisted", ""]
-WORKSPACES = [*defaults.DRILLDOWN_WORKSPACES, "ws1", "ws2"]
-TENANTS = [*defaults.DRILLDOWN_TENANTS, "acme", "émile", *(f"t{n}" for n in range(9))]
+WORKSPACES = [*DRILLDOWN["workspace_ids"], "ws1", "ws2"]
+TENANTS = [*DRILLDOWN["tenant_keys"], "acme", "émile", *(f"t{n}" for n in range(9))]
 TAGS = [*TENANTS, "", " ", "ACME", " acme ", "Émile", "～", "\U0001f600", "Untagged", "ann"]
 TAGS += ["Other (not top-N)", "Unattributable", "s0007"]
 PRINCIPALS = ["ann", "Ann", "bob", "bob ", "robot", "robot", "acme", "", "cy", "di", "ed"]

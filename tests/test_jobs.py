@@ -126,9 +126,10 @@ def test_the_ledger_charges_one_price_and_replaces_only_its_dates(spark, source_
 
 def test_billing_one_month_again_leaves_the_others(spark, source_of, target):
     rows = [usage(1, "2025-01-10 12:00", tenant="acme"), usage(10, tenant="acme")]
-    jobs.monthly_tenant_chargeback(spark, source_of(billing_usage=rows), target=target, discount=0)
+    jobs.monthly_tenant_chargeback(spark, source_of(billing_usage=rows), target=target)
     retagged = source_of(billing_usage=[row | {"custom_tags": {"tenant": "beta"}} for row in rows])
-    bills = jobs.monthly_tenant_chargeback(spark, retagged, target=target, month=on("2025-02-16"))
+    options = {"target": target, "month": on("2025-02-16"), "discount": 0.15}
+    bills = jobs.monthly_tenant_chargeback(spark, retagged, **options)
     assert_rows(
         bills, [(JANUARY, "acme", "DIRECT", 1.0, 1.0), (FEBRUARY, "beta", "DIRECT", 10.0, 8.5)]
     )

@@ -65,7 +65,7 @@ def naive_page(source: str, options: dict) -> list[tuple]:
             rank = best.index(rank_key(row)) + 1
             group = row.get(GROUP_COLUMNS[options.get("group_by", "Warehouse Name")], name)
             time = row["start_time"].strftime(pattern)
-            net = row[COST] * (1 - options.get("discount", 0.15))
+            net = row[COST] * (1 - options.get("discount", 0))
             page.append((row["statement_id"], rank, status, group, time, net, row[UNITS]))
     *_, dollars, units = zip(*page, strict=True)
     return [(*row, min(dollars), max(dollars), min(units), max(units)) for row in page]
@@ -75,7 +75,7 @@ def naive_page(source: str, options: dict) -> list[tuple]:
     ("session", "options"),
     [
         ("spark", {}),
-        ("spark", {"top_n": "all", "group_by": "Client", "time_level": "HOUR", "discount": 0.0}),
+        ("spark", {"top_n": "all", "group_by": "Client", "time_level": "HOUR", "discount": 0.15}),
         ("spark", {"rank_by": "Executed By", "top_n": 4, "group_by": "Tenant"}),
         ("spark", {"rank_by": "Source Type", "top_n": 2, "group_by": "Object Id"}),
         ("spark", {"statement_ids": [f"s{n:04}" for n in range(40)], "group_by": "Workspace Id"}),
