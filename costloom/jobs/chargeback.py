@@ -7,23 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.attribution import owner, principal_unless_tagged
-from costloom.functions.filters import is_warehouse_usage, on_days
+from costloom.functions.attribution import owner
 from costloom.functions.money import discounted, sum_or_zero
-from costloom.functions.times import month_of, period_of
-from costloom.operators.allocation import (
-    WAREHOUSE_HOUR,
-    hourly_groups,
-    is_active_hour,
-    orphans,
-    with_hour_totals,
-    with_shares,
-)
-from costloom.operators.pricing import charges, cost_by
+from costloom.functions.times import month_of
+from costloom.operators.billing import billable, daily_charges
 from costloom.operators.tenants import with_dated_tenant
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
-from costloom.sources.shared_folder import compute_once, materialize
+from costloom.sources.shared_folder import materialize
 from costloom.sources.versioned import days_in, open_table
 
 # Shares are doubles, so the lines may miss the exact bill by this fraction of their volume.
@@ -51,13 +42,11 @@ def monthly_tenant_chargeback(
     that it finds, or only the one that holds the day ``month``.
     """
     tables = Metering(spark, source)
-    usage, statements = tables.usage, tables.finished_statements
-    if month:
-        month = month.replace(day=1)
-        usage, statements = _input_of(month, usage, statements)
-    lines = bill_lines(usage, statements, tables.prices, tables.mapping)
+    month = month and month.replace(day=1)
+    costs, groups = billable(tables.usage, tables.prices, tables.finished_statements, month=month)
+    lines = bill_lines(daily_charges(costs, groups), tables.mapping)
     lines = materialize(lines.withColumn("net_usd", discounted("list_usd", discount)))
-    require_balance(lines, charges(usage, tables.prices))
+    require_balance(lines, costs)
 
     bills = open_table(spark, target, "tenant_bills", "month")
     months = {month} if month else days_in(lines, "month")
@@ -65,34 +54,11 @@ def monthly_tenant_chargeback(
     return bills.read()
 
 
-def bill_lines(
-    usage: DataFrame, statements: DataFrame, prices: DataFrame, mapping: DataFrame
-) -> DataFrame:
-    """The ``list_usd`` of each month, tenant and basis."""
-    payer = ["tag_tenant", principal_unless_tagged()]
-    hourly = compute_once(
-        cost_by(usage.where(is_warehouse_usage()), prices, *WAREHOUSE_HOUR, "usage_date", *payer)
-    )
-    billed = hourly.groupBy(WAREHOUSE_HOUR).agg(
-        F.sum("cost_usd").alias("hour_cost_usd"), F.sum("dbus").alias("hour_dbus")
-    )
-    groups = hourly_groups(statements, *payer)
-    hours = with_hour_totals(billed, groups)
-
-    shares = with_shares(groups, hours).where(is_active_hour())
-    idle = orphans(hourly, hours.where(is_active_hour()))
-    other_products = charges(usage.where(~is_warehouse_usage()), prices)
-    direct = idle.unionByName(other_products, allowMissingColumns=True)
-
-    def per_day(rows: DataFrame, time: str, basis: str) -> DataFrame:
-        days = rows.groupBy(period_of(time, "Day").alias("day"), *payer)
-        return days.agg(F.sum("cost_usd").alias("cost_usd"), F.lit(basis).alias("basis"))
-
-    daily = per_day(shares, "hour_start", "QUERY_SHARE")
-    daily = daily.unionByName(per_day(direct, "usage_date", "DIRECT"))
+def bill_lines(charges: DataFrame, mapping: DataFrame, *keys: str) -> DataFrame:
+    """The ``list_usd`` of daily charges per ``keys``, month, tenant and basis."""
     return (
-        with_dated_tenant(compute_once(daily), mapping, "day")
-        .groupBy(month_of("day"), owner().alias("tenant_key"), "basis")
+        with_dated_tenant(charges, mapping, "day")
+        .groupBy(*keys, month_of("day"), owner().alias("tenant_key"), "basis")
         .agg(F.sum("cost_usd").alias("list_usd"))
     )
 
@@ -104,10 +70,3 @@ def require_balance(lines: DataFrame, priced_usage: DataFrame) -> None:
     charged_usd, volume_usd, billed_usd = totals.select("*", billed).first()
     if abs(charged_usd - billed_usd) > TOLERANCE * max(volume_usd, 1.0):
         raise UnbalancedBillError(f"the lines add up to {charged_usd} USD, not to {billed_usd}")
-
-
-def _input_of(month: date, usage: DataFrame, statements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usage that is dated or ends in a month, and the statements of the days it ends on."""
-    usage = usage.where((month_of("usage_date") == month) | (month_of("hour_start") == month))
-    days = days_in(usage.select(period_of("hour_start", "Day").alias("day")), "day")
-    return usage, statements.where(on_days("start_time", days))

@@ -69,7 +69,9 @@ def with_shares(
         .withColumns({name: F.col(exact).cast("double") for name, exact in amounts.items()})
     )
     counts = hours.withColumnRenamed("rows_in_hour", "count")
-    joined = lookup_join(rows, payable, WAREHOUSE_HOUR, how, key_counts=counts)
+    # The start time is read anyway, and as a salt it lets a caller's filters reach the files.
+    salt = ["start_time"] if "start_time" in rows.columns else None
+    joined = lookup_join(rows, payable, WAREHOUSE_HOUR, how, key_counts=counts, spread_by=salt)
     return joined.withColumns({name: _part_of(name, "compute_ms") for name in amounts})
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ def lookup_join(
     sample_from: DataFrame | None = None,
     key_counts: DataFrame | None = None,
     spread_by: Sequence[str] | None = None,
+    often_null: bool = False,
 ) -> DataFrame:
     """Join on equal ``keys`` and an optional further condition, without a hot task.
 
@@ -46,12 +49,21 @@ def lookup_join(
     The salt is a hash of the columns ``spread_by``, which should tell the facts apart. Without
     them it is the input partition, which reads no further column and also separates exact copies,
     but which Spark pushes no later filter through.
+
+    In a left join whose keys are ``often_null``, such facts go around the shuffle, at the price of
+    reading the facts twice.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of lookup rows")
     if is_small(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, where)
 
+    if often_null and how == "left":
+        is_null = reduce(or_, map(F.isnull, keys))
+        options = {"sample_from": sample_from, "key_counts": key_counts, "spread_by": spread_by}
+        joined = lookup_join(facts.where(~is_null), lookup, keys, where=where, **options)
+        return joined.unionByName(facts.where(is_null), allowMissingColumns=True)
+
     partitions = _shuffle_partitions(facts.sparkSession)
     fits_tasks = input_bytes(lookup) <= partitions * HASHED_BYTES_PER_PARTITION
     if key_counts is None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,10 +50,14 @@ def cut_at_months(periods: DataFrame, span: Column) -> DataFrame:
 
 
 def join_timeline(
-    facts: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str
+    facts: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str, **balance: Any
 ) -> DataFrame:
-    """Give each fact the values valid at its ``time``, else nulls. No fact is lost or repeated."""
-    return lookup_join(facts, timeline, keys, where=_valid_at(time)).drop("valid_from", "valid_to")
+    """Give each fact the values valid at its ``time``, else nulls. No fact is lost or repeated.
+
+    ``balance`` holds options of :func:`lookup_join`.
+    """
+    joined = lookup_join(facts, timeline, keys, where=_valid_at(time), **balance)
+    return joined.drop("valid_from", "valid_to")
 
 
 def _valid_at(time: str) -> Column:

@@ -7,6 +7,7 @@ started last wins, and then the smallest ``tenant_id``. Names match exactly.
 from __future__ import annotations
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def with_current_tenant(
 ) -> DataFrame:
     """Add the ``mapped_tenant_id`` that each row's principal has on the report date."""
     tenants = current_tenants(mapping, report_date)
-    return lookup_join(rows, tenants, ["principal"], sample_from=sample_from)
+    return lookup_join(rows, tenants, ["principal"], sample_from=sample_from, **_balance(rows))
 
 
 def with_dated_tenant(rows: DataFrame, mapping: DataFrame, day: str) -> DataFrame:
@@ -62,13 +63,13 @@ def with_dated_tenant(rows: DataFrame, mapping: DataFrame, day: str) -> DataFram
     claims = _claims(mapping)
     if claims.groupBy("principal").count().where(F.col("count") > SHORT_HISTORY).isEmpty():
         timeline = compute_once(_timeline(claims, ["principal"]))
-        return join_timeline(rows, timeline, ["principal"], day)
+        return join_timeline(rows, timeline, ["principal"], day, **_balance(rows))
 
     keys = ["principal", "_month"]
     # Stored for its true size, which unlike that of other lookups may exceed the mapping's.
     timeline = materialize(_timeline(cut_at_months(claims, span_of(rows, day)), keys))
     monthly = rows.withColumn("_month", F.trunc(day, "Month"))
-    return join_timeline(monthly, timeline, keys, day).drop("_month")
+    return join_timeline(monthly, timeline, keys, day, **_balance(rows)).drop("_month")
 
 
 def with_every_active_tenant(
@@ -80,7 +81,7 @@ def with_every_active_tenant(
         "tenant_id AS mapped_tenant_id",
         "tenant_name AS mapped_tenant_name",
     )
-    return lookup_join(rows, active, ["principal"])
+    return lookup_join(rows, active, ["principal"], **_balance(rows))
 
 
 def resolve_principals(
@@ -103,6 +104,15 @@ def resolve_principals(
     return joined.withColumn("resolution_method", method)
 
 
+def _balance(rows: DataFrame) -> dict[str, Any]:
+    """Single records are salted by their id, so that a caller's filters still reach the files.
+
+    About a third of all usage has no principal, and so need not be shuffled to look for one.
+    """
+    ids = [name for name in ("usage_record_id", "statement_id") if name in rows.columns]
+    return {"spread_by": ids, "often_null": ids == ["usage_record_id"]}
+
+
 def _claims(mapping: DataFrame) -> DataFrame:
     """The mapping as periods, each with a ``claim`` that sorts before those it overrules."""
     return mapping.selectExpr(

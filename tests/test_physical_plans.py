@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from costloom import DateRange, plans
+from costloom.operators.billing import usage_of_month
+from costloom.sources.metering import Metering
 
 
 @pytest.fixture
@@ -54,6 +57,22 @@ def test_a_salted_join_reads_only_the_columns_of_the_report(large, awkward, plan
     assert not re.search("statement_id|read_bytes|query_source", columns)
 
 
+@pytest.mark.parametrize("report", [plans.usage_tenant_resolver, plans.usage_tenant_as_of])
+def test_a_callers_filter_passes_through_a_salted_join(large, awkward, plan_of, report):
+    plan = plan_of(report(large, awkward).where("usage_date = DATE '2025-02-01'"))
+    scans = re.findall(r"billing_usage.*\n(.*)", plan)
+    assert "_salt" in plan
+    assert scans and all("EqualTo(usage_date,2025-02-01)" in filters for filters in scans)
+    assert any("IsNull(identity_metadata.run_as)" in filters for filters in scans)
+
+
+def test_billing_one_month_reads_only_its_usage(large, awkward, plan_of):
+    large.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(usage_of_month(Metering(large, awkward).usage, date(2025, 2, 10)))
+    assert "GreaterThanOrEqual(usage_date,2025-02-01)" in plan
+    assert "LessThan(usage_end_time,2025-03-01T00:00)" in plan
+
+
 def test_percentiles_share_one_pass_over_the_durations(spark, sample, plan_of):
     latency = plans.warehouse_query_stats(spark, sample)
     latency.collect()
