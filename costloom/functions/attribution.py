@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 UNTAGGED = "Untagged"
 UNATTRIBUTABLE = "Unattributable"
+PRINCIPAL_TYPES = ("SP", "USER", "GROUP")
 
 # The kinds of object that issue statements and the field with each one's id, by precedence.
 SOURCE_FIELDS = {
@@ -80,6 +81,12 @@ def principal_unless_tagged() -> Column:
     return F.expr("CASE WHEN tag_tenant IS NULL THEN principal END").alias("principal")
 
 
+def apparent_type() -> Column:
+    """What a ``principal`` looks like: an application id, an address, or else a group's name."""
+    is_uuid = F.col("principal").rlike(r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z")
+    return F.when(is_uuid, "SP").when(F.col("principal").contains("@"), "USER").otherwise("GROUP")
+
+
 def plain_spelling(text: Column | str) -> Column:
     """Text without surrounding spaces and with A to Z in lower case, to spot misspelt tags."""
     return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from costloom.functions.attribution import PRINCIPAL_TYPES
 from costloom.operators.changes import latest
 from costloom.operators.joins import lookup_join
 from costloom.operators.summaries import percent_of_total
@@ -20,7 +21,6 @@ from costloom.sources.versioned import VersionedTable, open_table
 
 MAPPING = "tenant_key_mapping"
 REQUIRED_COLUMNS = ("principal_name", "principal_type", "tenant_id", "effective_from")
-PRINCIPAL_TYPES = ("SP", "USER", "GROUP")
 
 _PERIOD_START = ["principal_name", "effective_from"]
 
@@ -31,33 +31,26 @@ def tenant_mapping_load(
     """Insert hand-kept rows into the mapping so that no principal has two tenants on one day.
 
     Returns each distinct row with its number of ``copies`` and its ``status``: LOADED, or else
-    MISSING_VALUE, BAD_TYPE, BAD_PERIOD or OVERLAP. Every new row of an overlap is refused, as
+    MISSING_VALUE, BAD_TYPE, BAD_PERIOD or OVERLAP. Every given row of an overlap is refused, as
     nothing tells which is right. The last run's refusals are kept in ``mapping_refused``.
+
+    Afterwards the table holds only sound rows, even if ``tenant_setup_run`` had stored others.
+    Stored rows that are not given again stay if they pass the same tests among themselves, and
+    otherwise move to ``mapping_withdrawn``.
     """
     target = target or new_folder(spark)
     mapping = open_table(spark, target, MAPPING)
     given = read_table(spark, source, MAPPING, verify=True)
-    stored = mapping.read() if mapping.exists else given.limit(0)
-
-    rows = compute_once(
-        given.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.withColumn("is_stored", F.lit(True)))
-        .groupBy(*given.columns)
-        .agg(F.expr("count_if(NOT is_stored) AS copies"), F.bool_or("is_stored").alias("is_stored"))
-        .withColumn("fault", _fault().when(F.expr("effective_to <= effective_from"), "BAD_PERIOD"))
-    )
-    sound = rows.where("fault IS NULL")
-    overlaps = _overlapping_starts(sound).withColumn("clash", F.lit("OVERLAP"))
-    refusal = F.when(~F.col("is_stored"), F.coalesce("fault", "clash"))
-    checked = materialize(
-        lookup_join(rows.where("copies > 0"), overlaps, _PERIOD_START).withColumn(
-            "status", F.coalesce(refusal, F.lit("LOADED"))
-        )
-    )
-
-    report = checked.select(*given.columns, "copies", "status")
-    open_table(spark, target, "mapping_refused").replace(report.where("status != 'LOADED'"))
-    mapping.append(checked.where("status = 'LOADED' AND NOT is_stored").select(given.columns))
+    standing = given.limit(0)
+    if mapping.exists:
+        earlier = materialize(_with_status(mapping.read().subtract(given), standing))
+        _insert_new(open_table(spark, target, "mapping_withdrawn"), earlier.where(~_is_loaded()))
+        standing = earlier.where(_is_loaded()).select(given.columns)
+
+    counted = compute_once(given.groupBy(*given.columns).agg(F.count("*").alias("copies")))
+    report = materialize(_with_status(counted, standing))
+    open_table(spark, target, "mapping_refused").replace(report.where(~_is_loaded()))
+    mapping.replace(report.where(_is_loaded()).select(given.columns).union(standing))
     return report
 
 
@@ -114,15 +107,15 @@ def tenant_setup_run(
     """Set up tenant attribution in one go: store the mapping, publish the resolver, measure it.
 
     Only the required columns are enforced, so that a rough first mapping already takes effect;
-    ``tenant_mapping_load`` is the strict way. Returns how the last 30 days of usage and finished
-    statements divide over tag, mapping, raw identity and nothing.
+    ``tenant_mapping_load`` is the strict way. The view holds all usage. Returns how the last 30
+    days of usage and finished statements divide over tag, mapping, raw identity and nothing.
     """
     target = target or new_folder(spark)
     tables = Metering(spark, source, DateRange.trailing(report_date))
     given = read_table(spark, source, MAPPING, verify=True)
     open_table(spark, target, "mapping_incomplete").replace(given.where(_lacks_required()))
     mapping = _insert_new(open_table(spark, target, MAPPING), given.where(~_lacks_required()))
-    publish_resolver(tables.usage, mapping, report_date, view)
+    publish_resolver(Metering(spark, source).usage, mapping, report_date, view)
 
     usage, statements = (
         resolve_principals(rows, mapping, report_date).withColumn("source", F.lit(label))
@@ -136,6 +129,19 @@ def tenant_setup_run(
     )
 
 
+def _with_status(rows: DataFrame, standing: DataFrame) -> DataFrame:
+    """Add the ``status`` of distinct mapping rows, which may not overlap ``standing`` either."""
+    fault = _fault().when(F.expr("effective_to <= effective_from"), "BAD_PERIOD")
+    sound = rows.where(fault.isNull()).select(standing.columns).union(standing)
+    overlaps = _overlapping_starts(sound).withColumn("clash", F.lit("OVERLAP"))
+    status = F.coalesce(fault, "clash", F.lit("LOADED")).alias("status")
+    return lookup_join(rows, overlaps, _PERIOD_START).select(*rows.columns, status)
+
+
+def _is_loaded() -> Column:
+    return F.col("status") == "LOADED"
+
+
 def _insert_new(table: VersionedTable, rows: DataFrame) -> DataFrame:
     table.append(rows.subtract(table.read()) if table.exists else rows.distinct())
     return table.read()

@@ -8,13 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.filters import on_days
+from costloom.functions.filters import is_warehouse_usage, on_days
 from costloom.functions.times import period_of
 from costloom.operators.allocation import WAREHOUSE_HOUR, allocate, hourly_cost
-from costloom.operators.pricing import charges
+from costloom.operators.pricing import PRICE_KEY, PRICING_COLUMNS
+from costloom.operators.series import span_of
 from costloom.params import ALL, ALL_DATES, DateRange, Selection, day_or_last_closed
-from costloom.plans.statements.costs import ALL_COLUMNS, PUBLISHED_NAMES, cost_per_query
-from costloom.sources.metering import Metering
+from costloom.plans.statements.costs import (
+    ALL_COLUMNS,
+    PUBLISHED_NAMES,
+    STATEMENT_COLUMNS,
+    WORK_COLUMNS,
+    cost_per_query,
+)
+from costloom.sources.fingerprints import fingerprints, row_hash
+from costloom.sources.metering import Metering, flatten_statements, flatten_usage
 from costloom.sources.readers import Source
 from costloom.sources.versioned import VersionedTable, open_table
 
@@ -66,20 +74,30 @@ def cost_per_query_refresh(
     A new table is first loaded with what was known at the end of ``first_load_through``. If it is
     created with ``all_columns``, the statement reports can read it as their ``stored_costs``.
 
-    Each statement is returned with its cost before and after, as INSERTED, UPDATED (its hour's
-    cost or its share changed) or UNCHANGED. Repeating a refresh writes nothing and returns the
-    same rows.
+    Only input files that are new or changed are looked through, and only the days whose input
+    differs are worked out again. Each statement is returned with its cost before and after, as
+    INSERTED, UPDATED (its hour's cost changed) or UNCHANGED. Repeating a refresh reads no usage or
+    statements, writes nothing and returns the same rows.
     """
     tables = Metering(spark, source)
     usage, statements = tables.warehouse_usage, tables.warehouse_statements
     table = open_table(spark, target, "statement_costs", "query_date")
+    usage_sums, statement_sums = (
+        fingerprints(source, name, hashed, open_table(spark, table.path, f"{name}_files"))
+        for name, hashed in (("billing_usage", _hashed_usage), ("query_history", _hashed_statements))
+    )
+    sums = usage_sums.union(statement_sums)
     if not table.exists:
-        first_load_through = day_or_last_closed(first_load_through)
-        known_usage = usage.where(F.col("ingestion_date") <= first_load_through)
-        known_statements = statements.where(F.col("query_date") <= first_load_through)
-        columns = ALL_COLUMNS if all_columns else _ESSENTIAL_COLUMNS
-        _refresh(table, known_usage, tables.prices, known_statements, columns)
-    _refresh(table, usage, tables.prices, statements, table.notes["columns"])
+        through = day_or_last_closed(first_load_through)
+        _refresh(
+            table,
+            usage.where(F.col("ingestion_date") <= through),
+            tables.prices,
+            statements.where(F.col("query_date") <= through),
+            sums.where(F.col("arrival") <= through),
+            ALL_COLUMNS if all_columns else _ESSENTIAL_COLUMNS,
+        )
+    _refresh(table, usage, tables.prices, statements, sums, table.notes["columns"])
     return _last_change(table)
 
 
@@ -88,15 +106,11 @@ def _refresh(
     usage: DataFrame,
     prices: DataFrame,
     statements: DataFrame,
+    sums: DataFrame,
     columns: Sequence[str],
 ) -> None:
-    """Upsert the statements of the days whose input differs from what they were computed from.
-
-    The table keeps a fingerprint of each day's input. Unlike a high-water mark, that also notices
-    late statements, redelivered usage and corrected prices, none of which carry a new date.
-    """
-    known = table.notes.get("fingerprints", {})
-    found = _fingerprints(charges(usage, prices), statements)
+    """Upsert the statements of the days whose input differs from what they were computed from."""
+    known, found = table.notes.get("fingerprints", {}), _daily_fingerprints(sums, prices)
     changed = sorted(day for day in known | found if known.get(day) != found.get(day))
     if table.exists and not changed:
         return
@@ -108,21 +122,38 @@ def _refresh(
     table.replace_days(rows, days, columns=columns, fingerprints=found, changed_days=changed)
 
 
-def _fingerprints(priced_usage: DataFrame, statements: DataFrame) -> dict[str, str]:
-    """For each calendar day, the number of its input rows and a sum of their hashes."""
-    usage_rows, statement_rows = (
-        rows.select("hour_start", F.hash(*WAREHOUSE_HOUR, *values).alias("hash"))
-        for rows, values in (
-            (priced_usage, ["usage_quantity", "unit_price"]),
-            (statements, ["start_time", "compute_ms"]),
-        )
-    )
-    daily = (
-        usage_rows.unionByName(statement_rows)
-        .groupBy(period_of("hour_start", "Day"))
-        .agg(F.count("*"), F.try_sum("hash"))
+def _hashed_usage(billing_usage: DataFrame) -> DataFrame:
+    added = {
+        "day": period_of("usage_end_time", "Day"),
+        "arrival": F.col("ingestion_date"),
+        "hash": row_hash(["warehouse_id", *PRICING_COLUMNS]),
+    }
+    return flatten_usage(billing_usage).where(is_warehouse_usage()).withColumns(added)
+
+
+def _hashed_statements(query_history: DataFrame) -> DataFrame:
+    day = F.col("query_date")
+    added = {"day": day, "arrival": day, "hash": row_hash(STATEMENT_COLUMNS + WORK_COLUMNS)}
+    return flatten_statements(query_history).dropna(subset="warehouse_id").withColumns(added)
+
+
+def _daily_fingerprints(sums: DataFrame, prices: DataFrame) -> dict[str, str]:
+    """For each calendar day, the sum of the hashes of its facts and of its part of each price."""
+    span = span_of(sums, "day")
+    first = F.greatest(period_of("price_start_time", "Day"), span["first"])
+    last = F.least(period_of("price_end_time", "Day"), span["last"])
+    edges = [
+        F.when(period_of(edge, "Day") == F.col("day"), F.col(edge))
+        for edge in ("price_start_time", "price_end_time")
+    ]
+    price_days = (
+        prices.withColumns({"first": first, "last": last})
+        .where(span["last"].isNotNull() & (F.col("first") <= F.col("last")))
+        .withColumn("day", F.explode(F.sequence("first", "last")))
+        .select("day", row_hash([*PRICE_KEY, "unit_price", *edges]))
     )
-    return {day.isoformat(): f"{rows}:{hashes}" for day, rows, hashes in daily.collect()}
+    daily = sums.select("day", "hash").union(price_days).groupBy("day").sum("hash")
+    return {day.isoformat(): str(total) for day, total in daily.collect()}
 
 
 def _last_change(table: VersionedTable) -> DataFrame:
@@ -136,7 +167,7 @@ def _last_change(table: VersionedTable) -> DataFrame:
     )
     change = (
         F.when(F.isnull("previous_usd"), "INSERTED")
-        .when(F.expr(f"previous_hour_usd != hour_cost_usd OR previous_usd != {_COST}"), "UPDATED")
+        .when(F.col("previous_hour_usd") != F.col("hour_cost_usd"), "UPDATED")
         .otherwise("UNCHANGED")
     )
     revised = table.read(days).join(before, "statement_id", "left").withColumn("change", change)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import DateRange, jobs
+from costloom import DateRange, jobs, plans
 from costloom.jobs import chargeback
 from costloom.sources.readers import MissingColumnsError
 from costloom.sources.versioned import VersionedTable
@@ -86,7 +89,7 @@ def test_a_refresh_rewrites_exactly_the_days_with_new_input(spark, source_of, ta
         [
             ("a", 4.0, 4.0, "UNCHANGED"),
             ("b", 8.0, 4.0, "UPDATED"),
-            ("c", 1.0, 4.0, "UPDATED"),
+            ("c", 1.0, 4.0, "UNCHANGED"),
             ("late", 3.0, None, "INSERTED"),
         ],
     )
@@ -95,6 +98,42 @@ def test_a_refresh_rewrites_exactly_the_days_with_new_input(spark, source_of, ta
     assert table("statement_costs").version == 2
 
 
+@pytest.mark.parametrize(
+    "corrected",
+    [{"statement_id": "b"}, {"query_tags": {"tenant": "beta"}}, {"execution_status": "FAILED"}],
+)
+def test_a_refresh_follows_any_corrected_column(spark, source_of, target, table, corrected):
+    for row in (statement("a", tenant="acme"), statement("a", tenant="acme") | corrected):
+        source = source_of(billing_usage=[usage(4)], query_history=[row])
+        jobs.cost_per_query_refresh(spark, source, target=target, all_columns=True)
+    stored = table("statement_costs").read().drop("query_date")
+    assert_rows(stored, plans.cost_per_query(spark, source))
+
+
+def test_a_new_price_refreshes_only_its_own_days(spark, source_of, target, table):
+    times = ["2025-01-05 10:30", "2025-01-09 10:30"]
+    source = source_of(
+        billing_usage=[usage(1, time) for time in times],
+        query_history=[statement(time, 1, time) for time in times],
+    )
+    jobs.cost_per_query_refresh(spark, source, target=target)
+    deliver(source, "list_prices", [price(2, "2025-01-09 10:00")])
+    changes = jobs.cost_per_query_refresh(spark, source, target=target)
+    assert_rows(changes.select("cost_usd", "change"), [(1.0, "UNCHANGED"), (3.0, "UPDATED")])
+    assert table("statement_costs").notes["changed_days"] == ["2025-01-09"]
+
+
+def test_a_refresh_opens_no_file_that_it_knows(spark, little_of_everything, target):
+    expected = rows_of(jobs.cost_per_query_refresh(spark, little_of_everything, target=target))
+    for name in ("billing_usage", "query_history"):
+        for file in Path(little_of_everything, f"{name}.parquet").iterdir():
+            # Corrupted for the test, at the same size and time, so that any read would fail.
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert_rows(jobs.cost_per_query_refresh(spark, little_of_everything, target=target), expected)
+
+
 def test_ingest_keeps_the_records_of_earlier_deliveries(spark, source_of, target, table):
     first, bad = usage(1), usage(-2)
     jobs.usage_ingest(spark, source_of(billing_usage=[first, first, bad]), target=target)
@@ -162,7 +201,6 @@ def test_a_later_load_cannot_overlap_the_stored_mapping(spark, source_of, target
     stored = mapped("ann", "acme", "2024-01-01", "2025-01-01")
     jobs.tenant_mapping_load(spark, source_of(tenant_key_mapping=[stored]), target=target)
     rows = [
-        stored,
         mapped("ann", "overlapping", "2024-12-31", "2025-01-01"),
         mapped("ann", "touching", "2025-01-01"),
         mapped("bob", "no start", None),
@@ -175,12 +213,37 @@ def test_a_later_load_cannot_overlap_the_stored_mapping(spark, source_of, target
         ("no start", "MISSING_VALUE"),
         ("no name", "MISSING_VALUE"),
     ]
-    loaded = [("acme", "LOADED"), ("touching", "LOADED")]
+    loaded = [("touching", "LOADED")]
     assert_rows(report.select("tenant_id", "status"), refused + loaded)
     assert_rows(table("mapping_refused").read().select("tenant_id", "status"), refused)
     assert_rows(table("tenant_key_mapping").read().select("tenant_id"), [("acme",), ("touching",)])
 
 
+def test_a_load_after_setup_refuses_what_a_fresh_load_does(spark, source_of, target, table):
+    given = [
+        mapped("ann", "sound"),
+        mapped("bob", "one"),
+        mapped("bob", "other", "2024-06-01"),
+        mapped("cy", "bad type", principal_type="robot"),
+        mapped("di", "bad period", end="2023-01-01"),
+    ]
+    only_stored = [mapped("ed", "standing"), mapped("flo", "withdrawn", principal_type="robot")]
+    jobs.tenant_setup_run(spark, source_of(tenant_key_mapping=given + only_stored), target=target)
+
+    source = source_of(tenant_key_mapping=given)
+    report = jobs.tenant_mapping_load(spark, source, target=target)
+    assert_rows(report, jobs.tenant_mapping_load(spark, source))
+    assert table("mapping_refused").read().count() == 4
+    assert_rows(table("mapping_withdrawn").read().select("tenant_id"), [("withdrawn",)])
+    assert_rows(table("tenant_key_mapping").read().select("tenant_id"), [("sound",), ("standing",)])
+
+
+def test_setup_publishes_all_usage_and_measures_the_last_30_days(spark, source_of):
+    source = source_of(billing_usage=[usage(1, "2023-01-01 10:30"), usage(2)])
+    assert jobs.tenant_setup_run(spark, source, view="everything").first().row_count == 1
+    assert_rows(spark.table("everything").select("usage_quantity"), [(1,), (2,)])
+
+
 def test_closing_and_inserting_take_effect_together(spark, source_of, target, table):
     requests = [request(1, tenant="overruled"), request(2, tenant="beta"), request(3, tenant=None)]
     source = source_of(tenant_key_mapping=[mapped()], mapping_changes=requests)
