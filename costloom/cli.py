@@ -86,7 +86,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     query = QUERIES[args.query]
     given = vars(args).copy()
     if "every" in given:
-        given["pace"] = Pace(args.every, args.files_per_batch)
+        given["pace"] = Pace(args.every, args.files_per_batch, args.keep_versions)
     source = tables_in(args.source) | dict(args.table)
     result = query(spark, source, **{p.name: given[p.name] for p in _parameters(query)})
 
@@ -109,6 +109,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is Pace:
         command.add_argument("--every", help='keep running, with a batch every e.g. "15 minutes"')
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--keep-versions", type=int, help="remove this run's older writes")
         return
     flag = "--" + parameter.name.replace("_", "-")
     how = _how_to_parse(parameter.annotation)

@@ -55,6 +55,10 @@ class Folder:
         self._files.deleteOnExit(self._locate(name))
         return f"{self._path}/{name}"
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that this run has made."""
+        self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._as_path(f"{self._path}/{name}")
 

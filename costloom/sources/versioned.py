@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder in place leaves it broken if the job stops half way. Here every write
 goes to a new folder under ``data/`` and takes effect when a small numbered file under
-``versions/``, which lists the table's current folders, appears. Nothing is ever deleted, so readers
+``versions/``, which lists the table's current folders, appears. Writing deletes nothing, so readers
 of an earlier version are not disturbed and a job may read the table that it is replacing.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container
 from datetime import date
 from typing import Any
@@ -36,6 +37,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
+        self._own_writes: set[str] = set()
         self._state = {"version": 0, "partition_by": partition_by, "folders": [], "notes": {}}
         if versions := self._folder.names("versions"):
             self._state = self._load(int(versions[-1].removesuffix(".json")))
@@ -58,6 +60,11 @@ class VersionedTable:
     def partition_by(self) -> str | None:
         return self._state["partition_by"]
 
+    @property
+    def last_write(self) -> str:
+        """The latest write's path. After :meth:`replace`, it holds the table as plain Parquet."""
+        return f"{self.path}/{self._state['write']}"
+
     @property
     def days(self) -> set[date]:
         """The values of the partition column that have rows."""
@@ -73,13 +80,17 @@ class VersionedTable:
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
         state = self._state if version is None else self._load(version)
-        schema = StructType.fromJson(state["schema"])
         folders = [name for name in state["folders"] if days is None or _day_of(name) in days]
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
+        return self._read(folders, state["schema"])
+
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest write added."""
+        return self._read(self._folders_in(self._state["write"]), self._state["schema"])
+
+    def days_with_writes_over(self, count: int) -> set[date]:
+        """The days whose rows come from more than ``count`` writes."""
+        writes = Counter(map(_day_of, self._state["folders"]))
+        return {day for day in writes if writes[day] > count}
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -115,6 +126,21 @@ class VersionedTable:
             stored = self.read(days).select(rows.columns)
             self.replace_days(combine(stored.unionByName(rows)), days, **notes)
 
+    def expire(self, keep_versions: int) -> None:
+        """Remove the writes that this object made and that none of the last versions still uses.
+
+        That keeps the storage of a long-running stream level. What earlier runs wrote is never
+        removed; see :meth:`unused_folders`.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version has to be kept")
+        recent = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
+        folders = (folder for version in recent for folder in self._load(version)["folders"])
+        used = {"/".join(folder.split("/")[:2]) for folder in folders}
+        for write in self._own_writes - used:
+            self._folder.remove(write)
+        self._own_writes &= used
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes, for the storage's retention rules to expire."""
         used = set(self._state["folders"])
@@ -137,6 +163,15 @@ class VersionedTable:
         }
         self._folder.create_text(_version_file(state["version"]), json.dumps(state))
         self._state = state
+        self._own_writes.add(write)
+
+    def _read(self, folders: list[str], schema_json: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(schema_json)
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not (day := self.partition_by):

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from costloom.sources.versioned import VersionedTable
+from costloom.streaming.revisions import current_rows
 
 
 @dataclass(frozen=True)
@@ -16,10 +17,13 @@ class Pace:
 
     Without ``every`` it reads what has arrived and stops, which suits a scheduler. With it, such
     as "15 minutes", it keeps running. ``files_per_batch`` spreads a backlog over several batches.
+    With ``keep_versions``, a run removes the files that it wrote once they have been superseded for
+    that many versions, which is how long a reader may take.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    keep_versions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -31,18 +35,25 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
 
 
 def feed(
-    table: VersionedTable, stream: DataFrame, apply: Callable[[DataFrame, int], None], pace: Pace
+    table: VersionedTable,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    pace: Pace,
+    *side_tables: VersionedTable,
 ) -> DataFrame:
     """Pass each micro-batch that ``table`` lacks to ``apply``, and return the table afterwards.
 
-    ``apply`` writes to ``table`` last and notes the ``batch_id`` in that write. Spark offers a
-    batch again if it was stopped before recording it as done; the note makes that harmless. The
-    stream's progress is kept inside the table's folder, so the two cannot be separated.
+    ``apply`` writes to any ``side_tables`` and then to ``table``, noting the ``batch_id``. Spark
+    offers a batch again if it was stopped before recording it as done; the note makes that harmless.
+    The stream's progress is kept inside the table's folder, so the two cannot be separated.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(table, batch_id):
             apply(batch, batch_id)
+        if pace.keep_versions is not None:
+            for written in (table, *side_tables):
+                written.expire(pace.keep_versions)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
@@ -58,4 +69,4 @@ def feed(
     if not table.exists:
         # No file has arrived yet. An empty batch gives the table its columns.
         apply(table.spark.createDataFrame([], stream.schema), -1)
-    return table.read()
+    return current_rows(table)

@@ -13,7 +13,9 @@ from costloom.operators.allocation import WAREHOUSE_HOUR, orphans, with_shares
 from costloom.operators.pricing import charges
 from costloom.sources.metering import Metering, flatten_statements
 from costloom.sources.readers import Source, read_stream
-from costloom.sources.versioned import open_table
+from costloom.sources.shared_folder import materialize
+from costloom.sources.versioned import days_in, open_table
+from costloom.streaming.revisions import current_rows, revise
 from costloom.streaming.runner import CATCH_UP, Pace, feed, is_applied
 from costloom.streaming.usage import HOUR_KEY, add_up, warehouse_usage_stream
 
@@ -23,28 +25,32 @@ def stream_cost_per_query(
 ) -> DataFrame:
     """Keep ``live_statement_costs`` current as more of an hour's usage or statements arrive.
 
-    Running totals per warehouse-hour are kept beside the statements. A batch adds to them, and
-    then the days that it touched are shared out again. Statements whose hour has not been billed
-    yet wait in the table with a null cost and are not returned.
+    Running totals per warehouse-hour are kept beside the statements. A batch adds to them, and then
+    writes the statements of just those hours again. Statements whose hour has not been billed yet
+    wait in the table with a null cost and are not returned.
     """
     table = open_table(spark, target, "live_statement_costs", "day")
     hours = open_table(spark, table.path, "hours", "day")
     kept = ["statement_id", *WAREHOUSE_HOUR, "tenant_key", "compute_ms", "day"]
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    def share_out(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(hours, batch_id):
-            added = _hour_increments(batch, Metering(spark, source).prices)
-            hours.merge(added, partial(add_up, keys=HOUR_KEY), batch_id=batch_id)
-        days = hours.days_last_written
-
-        def share_out(rows: DataFrame) -> DataFrame:
-            shares = with_shares(rows, hours.read(days).drop("day"), "left")
-            cost = F.when(F.isnotnull("hour_cost_usd"), F.col("cost_usd"))
-            return shares.select(*kept, cost.alias("cost_usd"))
-
-        table.merge(_statements_in(batch).select(kept), share_out, days, batch_id=batch_id)
-
-    costs = feed(table, _arrivals(spark, source, pace), revise, pace)
+            totals = add_up(_hour_increments(batch, Metering(spark, source).prices), HOUR_KEY)
+            if hours.exists:
+                added = materialize(totals)
+                before = current_rows(hours, days_in(added, "day"), added.select(WAREHOUSE_HOUR))
+                totals = add_up(added.unionByName(before), HOUR_KEY)
+            revise(hours, totals, HOUR_KEY, batch_id=batch_id)
+
+        touched, rows = hours.read_last_write(), _statements_in(batch).select(kept)
+        if table.exists:
+            stored = current_rows(table, hours.days_last_written, touched.select(WAREHOUSE_HOUR))
+            rows = rows.union(stored.select(kept))
+        cost = F.when(F.isnotnull("hour_cost_usd"), F.col("cost_usd")).alias("cost_usd")
+        shares = with_shares(rows, touched.drop("day"), "left").select(*kept, cost)
+        revise(table, shares, HOUR_KEY, batch_id=batch_id)
+
+    costs = feed(table, _arrivals(spark, source, pace), share_out, pace, hours)
     return costs.where("cost_usd IS NOT NULL").selectExpr(
         "statement_id", "warehouse_id", "hour_start AS query_start_hour", "tenant_key", "cost_usd"
     )
@@ -61,7 +67,7 @@ def stream_orphaned_queries(
     table = open_table(spark, target, "open_orphans", "day")
     hours = open_table(spark, table.path, "hours", "day")
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
+    def settle(batch: DataFrame, batch_id: int) -> None:
         if not is_applied(hours, batch_id):
             seen = batch.selectExpr(*HOUR_KEY, "bigint(statement_id IS NULL) AS usage_rows")
             hours.merge(seen, partial(add_up, keys=HOUR_KEY), batch_id=batch_id)
@@ -71,7 +77,7 @@ def stream_orphaned_queries(
 
     arrivals = _arrivals(spark, source, pace)
     needed = arrivals.select("statement_id", *WAREHOUSE_HOUR, "compute_ms", "day")
-    return feed(table, needed, revise, pace).selectExpr(
+    return feed(table, needed, settle, pace, hours).selectExpr(
         "statement_id", "warehouse_id", "hour_start AS query_start_hour", "compute_ms"
     )
 

@@ -19,6 +19,7 @@ from costloom.operators.tenants import with_current_tenant
 from costloom.sources.metering import Metering, flatten_usage
 from costloom.sources.readers import Source, read_stream
 from costloom.sources.versioned import days_in, open_table
+from costloom.streaming.revisions import MAX_WRITES_PER_DAY
 from costloom.streaming.runner import CATCH_UP, Pace, feed
 
 # Tables of warehouse-hours are divided by the hour's day.
@@ -39,6 +40,8 @@ def stream_usage_dedup(
     def append_new(batch: DataFrame, batch_id: int) -> None:
         # Grouping by all columns hashes the rows, where dropDuplicates by id would sort them.
         records = batch.groupBy(batch.columns).count().drop("count")
+        if crowded := table.days_with_writes_over(MAX_WRITES_PER_DAY):
+            table.replace_days(table.read(crowded), crowded)
         if table.exists:
             stored = table.read(days_in(batch, "ingestion_date"))
             records = records.join(stored, "usage_record_id", "left_anti")

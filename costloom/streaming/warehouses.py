@@ -8,11 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.functions.times import interval
 from costloom.operators.changes import latest
 from costloom.operators.intervals import merge_sessions, statement_runs
+from costloom.operators.joins import lookup_join
 from costloom.operators.warehouses import WAREHOUSE_KEY, states
 from costloom.sources.readers import Source, read_stream
-from costloom.sources.versioned import open_table
+from costloom.sources.shared_folder import compute_once, materialize
+from costloom.sources.versioned import VersionedTable, open_table
+from costloom.streaming.revisions import current_rows, revise
 from costloom.streaming.runner import CATCH_UP, Pace, feed
 from costloom.streaming.statements import warehouse_statement_stream
 
@@ -45,20 +49,39 @@ def stream_warehouse_sessions(
     """Keep ``warehouse_sessions`` current: the busy stretches between which a warehouse could stop.
 
     A session ends when nothing has run for more than ``gap_minutes``. A late statement may extend
-    a stored session or join several into one.
+    a stored session or join several into one. A batch writes only the sessions that it changes.
     """
     table = open_table(spark, target, "warehouse_sessions", "end_date")
     gap = timedelta(minutes=gap_minutes)
+    keys = ["warehouse_id", "session_start", "end_date"]
 
     def merged(runs: DataFrame) -> DataFrame:
-        sessions = merge_sessions(runs, ["warehouse_id"], gap)
+        sessions = merge_sessions(runs.drop("end_date"), ["warehouse_id"], gap)
         return sessions.withColumn("end_date", F.col("session_end").cast("date"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Sessions that ended more than a gap before the batch's first statement cannot change.
-        first_start = batch.agg(F.min("session_start")).first()[0]
-        days = {day for day in table.days if first_start and day >= (first_start - gap).date()}
-        table.merge(batch, merged, days, batch_id=batch_id)
+        if not table.exists:
+            revise(table, merged(batch), keys, batch_id=batch_id)
+            return
+        arrived = materialize(merged(batch).withColumn("arrivals", F.lit(1)))
+        nearby = _sessions_near(table, arrived, gap)
+        sessions = materialize(merged(arrived.unionByName(nearby, allowMissingColumns=True)))
+        absorbed = nearby.join(sessions.where("arrivals IS NULL"), keys, "left_anti")
+        changed = sessions.where("arrivals > 0").drop("arrivals")
+        revise(table, changed, keys, absorbed, batch_id=batch_id)
 
     runs = statement_runs(warehouse_statement_stream(spark, source, pace))
     return feed(table, runs, upsert, pace).drop("end_date")
+
+
+def _sessions_near(table: VersionedTable, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions within one gap of the time that a warehouse's new sessions span."""
+    reach = arrived.groupBy("warehouse_id").agg(
+        (F.min("session_start") - interval(gap)).alias("reach_from"),
+        (F.max("session_end") + interval(gap)).alias("reach_to"),
+    )
+    earliest = reach.agg(F.min("reach_from")).first()[0]
+    days = {day for day in table.days if earliest and day >= earliest.date()}
+    stored = current_rows(table, days, reach.select("warehouse_id"))
+    is_near = F.expr("session_end >= reach_from AND session_start <= reach_to")
+    return compute_once(lookup_join(stored, reach, ["warehouse_id"], "left_semi", where=is_near))

@@ -130,6 +130,16 @@ def test_a_table_removes_nothing_from_its_folder(spark, target):
     assert keepsake in before and before < set(Path(target).rglob("*"))
 
 
+def test_expiry_spares_recent_versions_and_the_writes_of_earlier_runs(spark, target):
+    VersionedTable(spark, target).replace(spark.range(1))
+    table = VersionedTable(spark, target)
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    table.expire(keep_versions=2)
+    assert [table.read(version=version).count() for version in (1, 3, 4)] == [1, 3, 4]
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_table_cannot_be_opened_with_another_layout(spark, target):
     VersionedTable(spark, target, "day").replace(days(spark, day1=1))
     with pytest.raises(ValueError, match="divided by day"):

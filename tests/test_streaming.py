@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from costloom import crosscheck, streaming
 from costloom.catalog import QUERIES
 from costloom.sources.versioned import VersionedTable
+from costloom.streaming import revisions
 from costloom.streaming.runner import Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -89,6 +91,42 @@ def test_a_batch_rewrites_only_the_days_it_touches(spark, source_of, target):
     assert_rows(hours.select("hour_cost_usd"), [(1,), (0,)])
 
 
+def test_late_usage_rewrites_only_the_statements_of_its_hour(spark, source_of, target):
+    history = [statement("a"), statement("b", start="15:00"), statement("c", warehouse="w2")]
+    source = source_of(billing_usage=[usage(1), usage(2, "15:30")], query_history=history)
+    streaming.stream_cost_per_query(spark, source, target=target)
+    deliver(source, "billing_usage", [usage(4)])
+    costs = streaming.stream_cost_per_query(spark, source, target=target)
+
+    assert_rows(costs.select("statement_id", "cost_usd"), [("a", 5.0), ("b", 2.0)])
+    written = VersionedTable(spark, f"{target}/live_statement_costs").read_last_write()
+    assert_rows(written.select("statement_id"), [("a",)])
+
+
+def test_a_late_statement_rewrites_only_the_sessions_it_touches(spark, source_of, target):
+    history = [statement(time, 1, time) for time in ("08:00", "10:00", "10:15", "18:00")]
+    source = source_of(query_history=[*history, statement("other", 1, "10:05", warehouse="w2")])
+    streaming.stream_warehouse_sessions(spark, source, target=target)
+    deliver(source, "query_history", [statement("bridge", 1, "10:07")])
+    assert streaming.stream_warehouse_sessions(spark, source, target=target).count() == 4
+
+    written = VersionedTable(spark, f"{target}/warehouse_sessions").read_last_write()
+    assert_rows(written.select("statements", "is_removed"), [(3, False), (1, True), (1, True)])
+
+
+def test_storage_stays_level_while_a_stream_runs(spark, source_of, target, monkeypatch):
+    monkeypatch.setattr(revisions, "MAX_WRITES_PER_DAY", 1)
+    source = source_of(billing_usage=[usage()], query_history=[statement("a")])
+    for _ in range(4):
+        deliver(source, "billing_usage", [usage()])
+    pace = Pace(files_per_batch=1, keep_versions=1)
+    costs = streaming.stream_cost_per_query(spark, source, target=target, pace=pace)
+
+    assert_rows(costs.select("cost_usd"), [(5.0,)])
+    assert len(list(Path(target, "live_statement_costs", "data").iterdir())) == 2
+    assert VersionedTable(spark, f"{target}/live_statement_costs/hours").unused_folders() == []
+
+
 def test_an_input_table_may_be_divided_into_folders(spark, awkward, tmp_path):
     rows = spark.read.parquet(f"{awkward}/billing_usage.parquet")
     rows.coalesce(1).write.partitionBy("usage_date").parquet(f"{tmp_path}/billing_usage.parquet")
