@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,17 @@ from costloom.sources.shared_folder import compute_once
 
 
 def orphaned_query_causes(
-    spark: SparkSession, source: Source, *, dates: DateRange = ALL_DATES, grain: Grain = "Day"
+    spark: SparkSession, source: Source, *, report_date: date | None = None, grain: Grain = "Day"
 ) -> DataFrame:
     """Why statements got no cost, with their number and compute time per period and ``cause``.
 
+    It covers the same 30 days as ``orphaned_query_check``, and adds up to its count.
+
     NEVER_BILLED: the warehouse has no usage at all, so its metering is probably broken.
     BILLED_NEXT_HOUR: the following hour is billed, so their usage probably just ended in that one.
     UNBILLED_HOUR: neither, so their usage is missing or still to arrive.
     """
-    tables = Metering(spark, source, dates)
+    tables = Metering(spark, source, DateRange.trailing(report_date))
     warehouse = Window.partitionBy("warehouse_id")
     billed_hour = F.when(F.col("is_billed"), F.col("hour_start"))
     next_billed_hour = F.lead(billed_hour).over(warehouse.orderBy("hour_start"))

@@ -1,3 +1,6 @@
+WITH billed AS (
+    SELECT DISTINCT warehouse_id, hour_start FROM metered WHERE on_warehouse AND is_recent
+)
 SELECT query_date AS time_key,
     CASE
         WHEN warehouse_id NOT IN (SELECT warehouse_id FROM billed) THEN 'NEVER_BILLED'
@@ -13,5 +16,5 @@ LEFT JOIN (
     SELECT warehouse_id, hour_start - INTERVAL 1 HOUR AS hour_start, true AS is_next_billed
     FROM billed
 ) USING (warehouse_id, hour_start)
-WHERE warehouse_id IS NOT NULL
+WHERE is_recent AND warehouse_id IS NOT NULL
 GROUP BY time_key, cause

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costloom.functions.filters import selected
 from costloom.functions.money import QUANTITY, sum_where
+from costloom.functions.times import period_of
 from costloom.operators.pricing import charges, cost_by
 from costloom.operators.series import fill_calendar, span_of
-from costloom.params import ALL_DATES, DateRange
+from costloom.params import ALL, ALL_DATES, DateRange, Grain, Selection
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 
@@ -97,26 +99,36 @@ def spend_trend_forecast(
 
 
 def workspace_product_cost(
-    spark: SparkSession, source: Source, *, dates: DateRange = ALL_DATES
+    spark: SparkSession,
+    source: Source,
+    *,
+    dates: DateRange = ALL_DATES,
+    grain: Grain | None = None,
+    workspace_ids: Selection = ALL,
 ) -> DataFrame:
     """Cost and compute units per workspace and product, beside the workspace's name and total.
 
     Usage of the whole account forms a null workspace. A workspace without a name goes by its id.
+    With a ``grain``, rows and totals are per period, whose first day is the ``time_key``.
     """
     tables = Metering(spark, source, dates)
+    usage, keys = tables.usage.where(selected("workspace_id", workspace_ids)), ["workspace_id"]
+    if grain:
+        usage = usage.withColumn("time_key", period_of("usage_date", grain))
+        keys = ["time_key", *keys]
     compute_units = sum_where(F.col("usage_unit") == "DBU", "usage_quantity").cast(QUANTITY)
     return (
-        charges(tables.usage, tables.prices)
-        .groupBy("workspace_id", "billing_origin_product")
+        charges(usage, tables.prices)
+        .groupBy(*keys, "billing_origin_product")
         .agg(F.sum("cost_usd").alias("cost_usd"), compute_units.alias("dbus"))
         .join(tables.table("workspaces"), "workspace_id", "left")
         .select(
-            "workspace_id",
+            *keys,
             F.coalesce("workspace_name", "workspace_id").alias("workspace_name"),
             "billing_origin_product",
             "cost_usd",
             "dbus",
-            F.sum("cost_usd").over(Window.partitionBy("workspace_id")).alias("workspace_total_usd"),
+            F.sum("cost_usd").over(Window.partitionBy(*keys)).alias("workspace_total_usd"),
         )
     )
 

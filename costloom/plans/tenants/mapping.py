@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.attribution import (
+    PRINCIPAL_TYPES,
     UNATTRIBUTABLE,
+    apparent_type,
     owner,
     owner_method,
     plain_spelling,
@@ -218,7 +220,11 @@ def mapping_suggestions(
 
     A tenant is proposed if it is already in the mapping and is named by ``min_statements`` and a
     share of ``min_agreement`` of the principal's tagged statements. That rules out accounts that
-    serve many tenants. The row would take effect with the principal's first untagged statement.
+    serve many tenants.
+
+    The rows can be given to ``tenant_mapping_load`` as they are. Each takes effect with the
+    principal's first untagged statement, but not before its earlier mapping has ended. Its type is
+    the one last mapped, or else what the name looks like.
     """
     tables = Metering(spark, source, dates)
     counts = (
@@ -241,10 +247,26 @@ def mapping_suggestions(
         .where(F.try_divide("agreeing_statements", "tagged_statements") >= min_agreement)
         .join(current_tenants(tables.mapping, report_date), "principal", "left_anti")
     )
+    has_type = F.col("principal_type").isin(*PRINCIPAL_TYPES)
+    earlier = tables.mapping.groupBy(F.col("principal_name").alias("principal")).agg(
+        F.max("effective_to").alias("mapped_until"),
+        F.max(F.when(has_type, F.struct("effective_from", "principal_type"))).alias("last_mapped"),
+    )
     return (
         lookup_join(compute_once(proposals), known_tenants(tables.mapping), ["tenant_id"], "inner")
-        .select(habits.columns)
-        .withColumnRenamed("principal", "principal_name")
+        .join(earlier, "principal", "left")
+        .select(
+            F.col("principal").alias("principal_name"),
+            F.coalesce("last_mapped.principal_type", apparent_type()).alias("principal_type"),
+            "tenant_id",
+            F.lit(None).cast("string").alias("tenant_name"),
+            F.greatest("effective_from", "mapped_until").alias("effective_from"),
+            F.lit(None).cast("date").alias("effective_to"),
+            F.lit("Suggested from statement tags").alias("notes"),
+            "untagged_statements",
+            "tagged_statements",
+            "agreeing_statements",
+        )
     )
 
 

@@ -14,9 +14,13 @@ stops AS (
     FROM runs CROSS JOIN (SELECT unnest([5, 10, 30, 60]) AS timeout_minutes)
 )
 SELECT warehouse_id, timeout_minutes,
-    1 + count(*) FILTER (stopped > 0) AS starts,
-    (max(ended) - min(began) - sum(stopped)) / 3600000000 + timeout_minutes / 60 AS running_hours,
-    running_hours * any_value(rate) AS estimated_usd
-FROM stops
-JOIN (SELECT warehouse_id, avg(hour_usd) AS rate FROM billed GROUP BY ALL) USING (warehouse_id)
-GROUP BY warehouse_id, timeout_minutes
+    least(count(began), 1) + count(*) FILTER (stopped > 0) AS starts,
+    ifnull((max(ended) - min(began) - sum(stopped)) / 3600000000 + timeout_minutes / 60, 0)
+        AS running_hours,
+    billed_usd,
+    running_hours * any_value(rate) AS estimated_usd,
+    billed_usd - estimated_usd AS saving_usd
+FROM (SELECT warehouse_id, sum(hour_usd) AS billed_usd, avg(hour_usd) AS rate FROM billed GROUP BY 1)
+CROSS JOIN (SELECT unnest([5, 10, 30, 60]) AS timeout_minutes)
+LEFT JOIN stops USING (warehouse_id, timeout_minutes)
+GROUP BY warehouse_id, timeout_minutes, billed_usd

@@ -55,6 +55,7 @@ def warehouse_sizing_flags(
     source: Source,
     *,
     dates: DateRange = ALL_DATES,
+    warehouse_ids: Selection = ALL,
     max_queued_share: float = 0.10,
     max_spilled_share: float = 0.05,
     max_idle_share: float = 0.30,
@@ -64,7 +65,7 @@ def warehouse_sizing_flags(
     It is too small if too many of its statements queue or spill to disk, and otherwise too large
     if too many of its billed hours pass without a finished statement.
     """
-    tables = Metering(spark, source, dates)
+    tables = Metering(spark, source, dates, warehouse_ids)
     counts = ["statements", "queued", "spilled"]
     totals = (
         hour_ledger(billed_hours(tables.warehouse_usage), tables.warehouse_statements)
@@ -172,7 +173,8 @@ def auto_stop_comparison(
 
     After a statement a warehouse keeps running until the next one or until it times out. A short
     timeout means fewer ``running_hours`` but more cold ``starts``. Hours are valued at the
-    warehouse's mean cost per billed hour.
+    warehouse's mean cost per billed hour, and ``saving_usd`` is what that leaves of ``billed_usd``.
+    A warehouse without statements would never start, and saves all of it.
     """
     tables = Metering(spark, source, dates, warehouse_ids)
     timeouts = sorted(set(timeout_minutes))
@@ -182,22 +184,25 @@ def auto_stop_comparison(
     start, end = F.col("session_start"), F.col("session_end")
     next_start = F.lead(start).over(Window.partitionBy("warehouse_id").orderBy(start))
     minutes = {"busy": elapsed(start, end, MINUTE), "pause": elapsed(end, next_start, MINUTE)}
-    rates = (
+    billed = (
         hourly_cost(tables.warehouse_usage, tables.prices)
         .groupBy("warehouse_id")
-        .agg(F.expr("double(sum(hour_cost_usd)) / count(*) AS usd_per_hour"))
+        .agg(F.sum("hour_cost_usd").alias("billed_usd"), F.count("*").alias("billed_hours"))
     )
+    keys, each_timeout = ["warehouse_id", "timeout_minutes"], F.explode(F.lit(timeouts))
     return (
         sessions.withColumns(minutes)
-        .withColumn("timeout_minutes", F.explode(F.lit(timeouts)))
-        .groupBy("warehouse_id", "timeout_minutes")
+        .withColumn("timeout_minutes", each_timeout)
+        .groupBy(keys)
         .agg(
             F.expr("1 + count_if(pause > timeout_minutes) AS starts"),
             F.expr("sum(busy + least(pause, timeout_minutes)) / 60 AS running_hours"),
         )
-        .join(rates, "warehouse_id")
-        .withColumn("estimated_usd", F.col("running_hours") * F.col("usd_per_hour"))
-        .drop("usd_per_hour")
+        .join(billed.withColumn("timeout_minutes", each_timeout), keys, "right")
+        .fillna(0, ["starts", "running_hours"])
+        .withColumn("estimated_usd", F.expr("running_hours * double(billed_usd) / billed_hours"))
+        .withColumn("saving_usd", F.col("billed_usd") - F.col("estimated_usd"))
+        .drop("billed_hours")
     )
 
 

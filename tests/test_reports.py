@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from costloom import DateRange, crosscheck, plans
+from costloom import DateRange, crosscheck, jobs, plans, tables_in
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows, brute_force
 from tests.support.tables import at, mapped, on, price, statement, usage, warehouse
@@ -250,9 +250,16 @@ def test_a_long_statement_pays_in_every_hour_it_runs_in(spark, source_of):
 
 def test_a_shorter_timeout_trades_running_time_for_starts(spark, source_of):
     history = [statement("a", start="10:00", end_time=at("10:10")), statement("b", start="10:30")]
-    source = source_of(billing_usage=[usage(6)], query_history=history)
-    options = plans.auto_stop_comparison(spark, source, timeout_minutes=[30, 10])
-    assert_rows(options, [("w1", 10, 2, 0.5, 3.0), ("w1", 30, 1, 1.0, 6.0)])
+    source = source_of(billing_usage=[usage(6), usage(9, warehouse="idle")], query_history=history)
+    assert_rows(
+        plans.auto_stop_comparison(spark, source, timeout_minutes=[30, 10]),
+        [
+            ("w1", 10, 2, 0.5, 6, 3.0, 3.0),
+            ("w1", 30, 1, 1.0, 6, 6.0, 0.0),
+            ("idle", 10, 0, 0.0, 9, 0.0, 9.0),
+            ("idle", 30, 0, 0.0, 9, 0.0, 9.0),
+        ],
+    )
 
 
 def test_a_cost_change_is_split_into_volume_price_and_mix(spark, source_of):
@@ -277,8 +284,32 @@ def test_only_consistent_unmapped_principals_get_a_suggestion(spark, source_of):
         for number, tag in enumerate(own)
     ]
     source = source_of(query_history=history, tenant_key_mapping=[mapped("bob", "acme")])
-    suggestions = plans.mapping_suggestions(spark, source)
-    assert_rows(suggestions, [("ann", "acme", on("2025-02-03"), 1, 5, 4)])
+    suggestions = plans.mapping_suggestions(spark, source).drop("notes")
+    assert_rows(suggestions, [("ann", "GROUP", "acme", None, on("2025-02-03"), None, 1, 5, 4)])
+
+
+def test_suggestions_load_on_top_of_the_mapping(spark, source_of, target):
+    principals = ["lapsed", "new@example.com", "00000000-0000-4000-8000-000000000abc"]
+    history = [
+        statement(f"{principal}{number}", tenant=tag, executed_by=principal)
+        for principal in principals
+        for number, tag in enumerate(["acme"] * 3 + [None])
+    ]
+    lapsed = mapped("lapsed", end="2025-02-10", principal_type="SP")
+    source = source_of(query_history=history, tenant_key_mapping=[lapsed])
+    jobs.tenant_mapping_load(spark, source, target=target)
+
+    proposed = tables_in(source) | {"tenant_key_mapping": plans.mapping_suggestions(spark, source)}
+    report = jobs.tenant_mapping_load(spark, proposed, target=target)
+    assert_rows(
+        report.select("principal_type", F.day("effective_from"), "status"),
+        [("SP", 10, "LOADED"), ("USER", 3, "LOADED"), ("SP", 3, "LOADED")],
+    )
+
+
+def test_the_causes_of_orphans_add_up_to_the_self_check(spark, awkward):
+    explained = total(plans.orphaned_query_causes(spark, awkward), "statements")
+    assert explained == plans.orphaned_query_check(spark, awkward).first()[0]
 
 
 def test_orphans_are_told_apart_by_cause(spark, source_of):
