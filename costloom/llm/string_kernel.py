@@ -27,8 +27,8 @@ class SubsequenceKernel:
     """Counts the subsequences of ``length`` characters that skip at most ``max_gaps`` in all."""
 
     length: int = 4
-    decay: float = 0.8
-    max_gaps: int = 2
+    decay: float = 0.95
+    max_gaps: int = 4
     power: int = 2
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,7 +69,7 @@ class Landmarks:
         self._landmark, self._keys, self._weights = landmark[order], keys[order], weights[order]
 
     def similarities(self, words: pa.Array) -> np.ndarray:
-        """The kernel of each word (rows) with each landmark, through the subsequences they share."""
+        """The kernel of each word (rows) with each landmark, through shared subsequences."""
         word, keys, weights = self._kernel.features(words)
         starts = self._keys.searchsorted(keys)
         entry, step = spread(self._keys.searchsorted(keys, side="right") - starts)

@@ -2,12 +2,12 @@
 
 The kernel of two sentences is the sum of the subsequence kernels of their distinct words. With
 Nyström landmarks the machine is linear, so a sentence's margin is a sum over its words, and a
-worker compares each distinct word with the landmarks only once. Platt scaling turns the margins of a
-document's two worst sentences into a probability.
+worker compares each distinct word with the landmarks only once. Platt scaling turns the margins of
+a document's two worst sentences into a probability.
 
 Labels are given for whole texts, which may be single sentences. A toxic text lends its label to
-those sentences that hold a word typical of toxic texts. Every sentence of a clean text is clean, and
-each fit adds the ones that the fit before it scored highest.
+the sentences with the words most typical of toxic texts. Every sentence of a clean text is clean,
+and each fit adds the ones that the fit before it scored highest.
 
 Texts are lower-cased, digits and ASCII symbols inside a word are dropped (``i.d.i.o.t``), and three
 or more single letters in a row are one word (``i d i o t``).
@@ -43,9 +43,9 @@ from costloom.sources.shared_folder import materialize
 # A longer sentence is scored in parts of this many words, so that it cannot drown an insult.
 SENTENCE_WORDS = 24
 
-# A sentence of a toxic text is labelled toxic if one of its words has this much evidence against it,
-# which takes several toxic texts. Its subsequences count so many times as much as the word itself.
-MIN_EVIDENCE = 2.0
+# Besides the worst one, a sentence of a toxic text is labelled toxic if there is this much evidence
+# against one of its words. Its subsequences count so many times as much as the word itself.
+MIN_EVIDENCE = 2.5
 SUBSEQUENCE_WEIGHT = 2
 
 # Every so many clean texts, one serves to scale the margins instead of to fit the machine.
@@ -57,6 +57,9 @@ SENTENCES_PER_INSULT = 16
 # Every so many toxic sentences, one is learned with a letter slipped into its most telling word.
 DISGUISED_ONE_IN = 3
 
+# The machine puts toxic sentences 2 above clean ones; much more than that adds no certainty.
+MAX_MARGIN = 2.5
+
 _LETTERS = byte_class(rb"[a-z\x80-\xFF]")
 _SENTENCE_ENDS = byte_class(rb"[.!?]")
 _KERNEL_BYTES = 8 * 1024
@@ -70,7 +73,7 @@ class KernelMachine:
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     n_landmarks: int = 256
-    cost: float = 1.0
+    cost: float = 2.0
     fits: int = 2
 
 
@@ -140,12 +143,13 @@ def _fit(
 def _fit_machine(
     machine: KernelMachine, words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray
 ) -> tuple[Landmarks, np.ndarray]:
-    """Landmarks, half from toxic sentences and half from the clean ones likest them, and weights."""
-    evidence = word_scores = _association(machine.kernel, words, sentences, is_toxic)
+    """Landmarks, half from toxic sentences and half from the worst clean ones, and weights."""
+    evidence = word_scores = _association(words, sentences, is_toxic)
     sentence_scores = np.maximum.reduceat(evidence[sentences.words], sentences.offsets[:-1])
     in_toxic = is_toxic[sentences.texts]
-    enough = min(MIN_EVIDENCE, sentence_scores[in_toxic].max())
-    toxic = np.flatnonzero(in_toxic & (sentence_scores >= enough))
+    is_suspect = sentence_scores >= MIN_EVIDENCE
+    is_suspect[_best_of_each(sentences.texts, sentence_scores)] = True
+    toxic = np.flatnonzero(in_toxic & is_suspect)
     toxic = toxic[_first_of_each(_telling_words(sentences, toxic, evidence), SENTENCES_PER_INSULT)]
     insults, clean = _telling_words(sentences, toxic, evidence), np.zeros(0, np.int64)
     for _ in range(machine.fits):
@@ -201,11 +205,12 @@ class _Sentences:
         return np.add.reduceat(word_scores[self.words], self.offsets[:-1])
 
     def worst(self, sentence_scores: np.ndarray, n_texts: int) -> np.ndarray:
-        """The sum of each text's two highest scores, of which none counts as less than 0."""
+        """The root sum of squares of each text's two highest scores, from 0 to ``MAX_MARGIN``."""
         telling = np.flatnonzero(sentence_scores > 0)
         telling = telling[np.argsort(-sentence_scores[telling])]
         highest = telling[_first_of_each(self.texts[telling], 2)]
-        return np.bincount(self.texts[highest], sentence_scores[highest], n_texts)
+        squares = np.minimum(sentence_scores[highest], MAX_MARGIN) ** 2
+        return np.sqrt(np.bincount(self.texts[highest], squares, n_texts))
 
 
 def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -256,14 +261,12 @@ def _parse_sample(texts: pa.Array) -> tuple[pa.Array, _Sentences]:
         words.append(some_words)
         sizes.append(some_sizes)
         owners.append(some_owners + cut.start)
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    coded = pa.concat_arrays(words).dictionary_encode()
     numbers = coded.indices.to_numpy()
     return coded.dictionary, _Sentences.of(numbers, np.concatenate(sizes), np.concatenate(owners))
 
 
-def _association(
-    kernel: SubsequenceKernel, words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray
-) -> np.ndarray:
+def _association(words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray) -> np.ndarray:
     """The evidence against each word: the log odds of toxic texts for it and its subsequences."""
     pairs = np.sort(np.repeat(sentences.texts << 32, np.diff(sentences.offsets)) | sentences.words)
     pairs = pairs[run_starts(pairs)]
@@ -278,7 +281,7 @@ def _association(
 
     parts = []
     for cut in slices(words, 8 * _KERNEL_BYTES):
-        word, keys, weights = kernel.features(words[cut])
+        word, keys, weights = SubsequenceKernel(decay=0.8, max_gaps=2).features(words[cut])
         bins = (keys % _SUBSEQUENCE_BINS).astype(np.int32)
         parts.append((word.astype(np.int32) + cut.start, bins, weights.astype(np.float16) ** 2))
     in_bins = np.zeros((2, _SUBSEQUENCE_BINS))
@@ -339,7 +342,7 @@ def _similarities(
 
 
 def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights of a linear machine with squared hinge loss and a free bias, by Newton's method."""
+    """The weights of a linear machine with squared hinge loss and a free bias, by Newton steps."""
     features = np.column_stack([features, np.ones(len(signs), np.float32)])
     penalty = np.diag(np.append(np.full(features.shape[1] - 1, 0.5 / cost), 1e-6))
     is_support = np.ones(len(signs), bool)
