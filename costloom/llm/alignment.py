@@ -1,4 +1,4 @@
-"""Banded alignment of two sequences, after Ukkonen, "Algorithms for approximate string matching"."""
+"""Banded alignment, after Ukkonen, "Algorithms for approximate string matching" (1985)."""
 
 from __future__ import annotations
 

@@ -63,7 +63,8 @@ class BloomFilter:
         blocks = F.broadcast(self.blocks.toDF(block, bits))
         probed = rows.join(blocks, _block(key, self.width) % MAX_BLOCKS == F.col(block), "left")
         missing = _pattern(key).bitwiseAND(F.bitwise_not(F.coalesce(bits, F.lit(0))))
-        return probed.where(missing == 0).drop(block, bits), probed.where(missing != 0).drop(block, bits)
+        likely, others = probed.where(missing == 0), probed.where(missing != 0)
+        return likely.drop(block, bits), others.drop(block, bits)
 
 
 def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -113,8 +113,6 @@ def embedding_duplicates(
     audited = _brute_force_links(nodes, min_cosine, index.audit_size)
     for _ in range(MAX_WIDENINGS + 1):
         found = _search(_place(nodes, min_cosine, index), min_cosine, index)
-        links = found.select("node", "n_links").union(nodes.select("node", F.col("weight") - 1))
-        links = links.where("n_links > 0").groupBy("node").agg(F.sum("n_links").alias("n_links"))
         if (recall := _recall(found, audited)) >= index.min_recall:
             break
         logger.warning("found only %.3f of the audited links with %s", recall, index)
@@ -123,7 +121,9 @@ def embedding_duplicates(
     rows = materialize(rows.select("vec_id", "node"))
     components = connected_components(found, "node", "component")
     classed = with_classes(rows.where(F.col("node").isNotNull()), components, "vec_id")
-    linked = lookup_join(classed, materialize(links), ["node"], sample_from=rows, spread_by=["vec_id"])
+    links = found.select("node", "n_links").union(nodes.select("node", F.col("weight") - 1))
+    links = materialize(_summed(links.where("n_links > 0")))
+    linked = lookup_join(classed, links, ["node"], sample_from=rows, spread_by=["vec_id"])
     result = (
         linked.select("vec_id", F.coalesce("n_links", F.lit(0)), "class_id")
         .union(rows.where(F.col("node").isNull()).select("vec_id", F.lit(0), "vec_id"))
@@ -191,7 +191,11 @@ def _brute_force_links(nodes: DataFrame, min_cosine: float, audit_size: int) ->
 
     schema = "node long, n_links long"
     counts = map_slices(nodes, compare, schema, sized_by="vector", slice_bytes=256 * 1024)
-    return materialize(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+    return materialize(_summed(counts))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
 def _recall(found: DataFrame, audited: DataFrame) -> float:
@@ -254,8 +258,9 @@ def _route(min_cosine: float, border: float, level: int, block: pa.RecordBatch)
     was_home, was_member, was_query = (np.array(rows[role])[:, None] for role in _ROLES)
     is_nearest = np.arange(len(cells)) == nearest[:, None]
     is_guest = was_home & (np.arange(len(cells)) == second[:, None])
-    roles = was_home & is_nearest, was_member & is_nearest | is_guest, was_query & is_near | is_guest
-    row, cell = np.nonzero(roles[1] | roles[2])
+    is_member, is_query = was_member & is_nearest | is_guest, was_query & is_near | is_guest
+    roles = was_home & is_nearest, is_member, is_query
+    row, cell = np.nonzero(is_member | is_query)
     carried = rows.select(["node", "weight", "vector"]).take(row).columns
     return cells.view(np.int64)[cell], *carried, *(role[row, cell] for role in roles)
 
@@ -292,7 +297,7 @@ def _search_block(min_cosine: float, beam: int, block: pa.RecordBatch) -> Column
         asked.astype(np.float32),
         np.hstack([medoids, _local_graph(queries, member_nodes)]),
         beam,
-        # A slightly wider range covers rounding, and leads on through nodes just outside the true one.
+        # A slightly wider range covers rounding, and leads on through nodes just out of range.
         min_cosine - 0.2 * (1 - min_cosine) - 1e-5,
     )
     is_found &= np.array(members["is_home"]) & (query_nodes[:, None] > member_nodes)

@@ -5,7 +5,7 @@ the start. The smallest node of a bucket *leads* it, and all buckets with one le
 *neighbourhood*. Any two nodes that collide thus meet in some neighbourhood.
 
 Neighbourhoods are verified in blocks of bounded size. A block works out only the links that join
-two different components, and emits only a star for each. Where a neighbourhood needs several blocks,
+two different components, and emits only a star for each. If a neighbourhood needs several blocks,
 a second pass settles what remains between them, exactly. It leaves out the nodes with too many
 shingles of their own to match any other, and never compares the largest component with itself. A
 huge group of near copies, or of texts that only share boilerplate, therefore costs linear work.
@@ -210,7 +210,8 @@ def _link_tile(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
     tokens = [similarity.tokens(words) for words in texts]
     sizes = np.array(list(map(len, tokens)))
     bounds = similarity.upper_bound(_common_tokens(tokens), sizes[:, None], sizes)
-    ones, others = np.nonzero((bounds >= similarity.threshold - _ROUNDING) & (given[:, None] < given))
+    may_link = bounds >= similarity.threshold - _ROUNDING
+    ones, others = np.nonzero(may_link & (given[:, None] < given))
     likeliest = np.argsort(-bounds[ones, others], kind="stable")
     labels = given.tolist()
     for one, other in zip(ones[likeliest].tolist(), others[likeliest].tolist(), strict=True):

@@ -50,6 +50,7 @@ from costloom.sources.shared_folder import materialize
 
 _SLICE_BYTES = 1024 * 1024
 
+_NOTE_FIELDS = ("nodes", "bands", "firsts")
 _CUT_SCHEMA = (
     "remaining_text string, n_removed_words long, "
     "removed_spans array<struct<start: long, end: long>>"
@@ -138,9 +139,9 @@ def remove_repeated_passages(
     findings = _repeated_paragraphs(texts, paragraphs, method, block_texts).join(
         _verified_runs(texts, sliding, method), "doc_id", "full"
     )
-    notes = materialize(findings.select("doc_id", F.struct("nodes", "bands", "firsts").alias("note")))
+    notes = materialize(findings.select("doc_id", F.struct(*_NOTE_FIELDS).alias("note")))
     note = spare_name(docs, "note")
-    inputs = [text_of(text_col), *(F.col(note)[field] for field in ("nodes", "bands", "firsts"))]
+    inputs = [text_of(text_col), *(F.col(note)[field] for field in _NOTE_FIELDS)]
     noted = with_notes(docs, id_col, notes, note)
     return with_computed(noted, partial(_cut, method), inputs, _CUT_SCHEMA).drop(note)
 
@@ -148,7 +149,7 @@ def remove_repeated_passages(
 def _repeated_paragraphs(
     texts: DataFrame, paragraphs: DataFrame, method: ParagraphMinHash, block_texts: int
 ) -> DataFrame:
-    """For each document, the ``nodes`` of its paragraphs whose component began in an earlier one."""
+    """Each document's paragraph ``nodes`` whose component began in an earlier document."""
 
     def words_of(wanted: DataFrame) -> DataFrame:
         schema = "node long, words binary"
@@ -171,8 +172,8 @@ def _verified_runs(texts: DataFrame, sliding: DataFrame, method: ParagraphMinHas
     suspects = likely_among(texts, bands).join(bands, "doc_id")
     runs = map_slices(suspects, partial(_run_hashes, method), "doc_id long, runs array<long>")
     owners = runs.select("doc_id", F.explode("runs").alias("run")).groupBy("run").min("doc_id")
-    firsts = owners.toDF("run", "doc_id").groupBy("doc_id").agg(F.collect_list("run").alias("firsts"))
-    return bands.join(firsts, "doc_id", "left")
+    firsts = owners.toDF("run", "doc_id").groupBy("doc_id").agg(F.collect_list("run"))
+    return bands.join(firsts.toDF("doc_id", "firsts"), "doc_id", "left")
 
 
 class _Texts:

@@ -19,7 +19,7 @@ PRUNING_ALPHAS = (1.0, 1.2)
 
 
 def k_means(vectors: np.ndarray, k: int, iterations: int = 6) -> np.ndarray:
-    """Unit centres, starting from the first ``k`` vectors, which are taken to be in random order."""
+    """Unit centres, starting from the first ``k`` vectors, which should be in random order."""
     centres = vectors[:k].copy()
     for _ in range(iterations):
         nearest = (vectors @ centres.T).argmax(axis=1)
@@ -44,7 +44,7 @@ def adjacency(sources: np.ndarray, targets: np.ndarray, n_nodes: int, width: int
 
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Start from random edges, and replace them by the pruned results of searching for each node."""
+    """Start from random edges, and replace each node's by the pruned results of its own search."""
     graph = np.random.default_rng(0).integers(len(vectors), size=(len(vectors), degree))
     starts = np.tile(medoids(vectors), (len(vectors), 1))
     for alpha in PRUNING_ALPHAS:
