@@ -12,26 +12,28 @@ from costloom.operators.pricing import PRICE_KEY, with_cost, with_price
 from costloom.operators.series import fill_calendar, span_of
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
-from costloom.sources.shared_folder import compute_once
+from costloom.sources.shared_folder import compute_once, materialize
 
 SERIES = ["billing_origin_product", *PRICE_KEY]
 
 # Days above this percentile of their series are cut down to it, so that spikes are not forecast.
 SPIKE_PERCENTILE = 0.97
 
+# Each phase's interval is fitted to the errors of this many back-tests before it, or more.
+BACK_TESTS = 3
+
+# With fewer back-tested days than this, errors are taken to be normal.
+MIN_TESTED_DAYS = 10
+
 
 def spend_forecast_model(
-    spark: SparkSession,
-    source: Source,
-    *,
-    horizon_days: int = 14,
-    history_days: int = 84,
-    coverage: float = 0.9,
+    spark: SparkSession, source: Source, *, horizon_days: int = 14, coverage: float = 0.9
 ) -> DataFrame:
     """Each product's forecast daily cost, with an interval that holds it with chance ``coverage``.
 
-    Quantities are forecast per SKU from ``history_days`` days, as a mean for each weekday plus a
-    trend, and then priced for the forecast day. A price change is thus not mistaken for growth.
+    Quantities are forecast per SKU from all earlier days, as a mean for each weekday plus a trend,
+    and then priced for the forecast day. A price change is thus not mistaken for growth. The
+    interval is as wide as it had to be for the products' actual cost in earlier back-tests.
 
     The last ``horizon_days`` of the data are forecast from earlier usage only (phase TEST) and
     shown beside their ``actual_usd``, which tells how far to trust the days to come (FUTURE).
@@ -42,37 +44,58 @@ def spend_forecast_model(
         .groupBy(*SERIES, F.col("usage_date").alias("day"))
         .agg(F.sum("cost_usd").alias("actual_usd"), F.sum("usage_quantity").alias("quantity"))
     )
-    quantities = _predict(_fit(_phases(daily, horizon_days, history_days)))
+    quantities = _predict(_fit(_phases(daily, horizon_days)))
     # Just after noon, as at the very instant of a price change both prices apply.
     noon = F.expr("CAST(day AS TIMESTAMP_NTZ) + INTERVAL 12 HOURS 1 MICROSECOND")
     priced = with_price(quantities.withColumn("noon", noon), tables.prices, "noon")
 
     price = F.zeroifnull("total_price").cast("double")
-    forecast = F.sum(F.col("expected") * price)
-    margin = NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(F.sum(F.col("variance") * price**2))
-    product_day = ["billing_origin_product", F.col("day").alias("forecast_date"), "phase"]
-    return priced.groupBy(product_day).agg(
-        F.when(F.col("phase") == "TEST", sum_or_zero("actual_usd")).alias("actual_usd"),
-        forecast.alias("forecast_usd"),
+    days = materialize(
+        priced.groupBy("billing_origin_product", "day", "phase").agg(
+            sum_or_zero("actual_usd").alias("actual_usd"),
+            F.sum(F.col("expected") * price).alias("forecast_usd"),
+            F.sqrt(F.sum(F.col("variance") * price**2)).alias("spread_usd"),
+        )
+    )
+    is_test, forecast = F.col("phase") == 1, F.col("forecast_usd")
+    spreads = F.when(is_test, _spreads_needed(days.where("phase > 1"), coverage)).otherwise(
+        _spreads_needed(days.where("phase > 0"), coverage)
+    )
+    margin = spreads * F.col("spread_usd")
+    return days.where("phase <= 1").select(
+        "billing_origin_product",
+        F.col("day").alias("forecast_date"),
+        F.when(is_test, "TEST").otherwise("FUTURE").alias("phase"),
+        F.when(is_test, F.col("actual_usd")).alias("actual_usd"),
+        forecast,
         F.greatest(forecast - margin, F.least(forecast, F.lit(0.0))).alias("lower_usd"),
         (forecast + margin).alias("upper_usd"),
     )
 
 
-def _phases(daily: DataFrame, horizon_days: int, history_days: int) -> DataFrame:
-    """Each series once per phase: its history with a ``seen`` quantity, then the days ``ahead``."""
+def _spreads_needed(tested: DataFrame, coverage: float) -> Column:
+    """The multiple of a forecast's own spread that held ``coverage`` of the tested days."""
+    miss = F.try_divide(F.abs(F.col("actual_usd") - F.col("forecast_usd")), "spread_usd")
+    measured = F.when(F.count(miss) >= MIN_TESTED_DAYS, F.percentile(miss, coverage))
+    return tested.agg(measured.otherwise(NormalDist().inv_cdf((1 + coverage) / 2))).scalar()
+
+
+def _phases(daily: DataFrame, horizon_days: int) -> DataFrame:
+    """Each series once per phase: its history with a ``seen`` quantity, then the days ``ahead``.
+
+    A ``phase`` is the number of horizons at the end of the data that it does not see.
+    """
     data = span_of(daily, "day")
     calendar = F.struct(
         F.least(data["first"], F.date_sub(data["last"], horizon_days - 1)).alias("first"),
         F.date_add(data["last"], horizon_days).alias("last"),
     )
-    held_out_days = F.when(F.col("phase") == "TEST", horizon_days).otherwise(0)
     is_history = (F.col("ahead") <= 0) & (F.col("day") >= data["first"])
     return (
         fill_calendar(daily, SERIES, "day", calendar)
-        .withColumn("phase", F.explode(F.lit(["TEST", "FUTURE"])))
-        .withColumn("ahead", F.datediff("day", data["last"]) + held_out_days)
-        .where(F.col("ahead").between(1 - history_days, horizon_days))
+        .withColumn("phase", F.explode(F.lit(list(range(BACK_TESTS + 2)))))
+        .withColumn("ahead", F.datediff("day", data["last"]) + F.col("phase") * horizon_days)
+        .where(F.col("ahead") <= horizon_days)
         .withColumn("seen", F.when(is_history, F.col("quantity").cast("double")))
     )
 
