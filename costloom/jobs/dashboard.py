@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.functions.filters import is_warehouse_usage
 from costloom.functions.money import sum_or_zero
 from costloom.functions.times import period_of
 from costloom.operators.pricing import cost_by
@@ -16,7 +17,7 @@ from costloom.params import DateRange, Grain
 from costloom.plans.statements.costs import PUBLISHED_NAMES, cost_per_query
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
-from costloom.sources.shared_folder import new_folder
+from costloom.sources.shared_folder import compute_once, new_folder
 from costloom.sources.versioned import open_table
 
 
@@ -36,13 +37,23 @@ def dashboard_refresh(
     target = target or new_folder(spark)
     dates = dates or DateRange.trailing()
     tables = Metering(spark, source, dates)
-    usage, prices = tables.usage, tables.prices
-    time_key = period_of("usage_date", grain).alias("time_key")
+    priced = compute_once(
+        cost_by(
+            tables.usage,
+            tables.prices,
+            period_of("usage_date", grain).alias("time_key"),
+            "sku_name",
+            F.col("tag_tenant").alias("tenant"),
+            "workspace_id",
+            "billing_origin_product",
+            F.when(is_warehouse_usage(), F.col("warehouse_id")).alias("warehouse_id"),
+        )
+    )
     data_sets = {
-        "cost_overview": cost_by(usage, prices, time_key, "sku_name"),
-        "cost_by_tenant": cost_by(usage, prices, time_key, F.col("tag_tenant").alias("tenant")),
-        "workspace_segmentation": cost_by(usage, prices, "workspace_id", "billing_origin_product"),
-        "warehouse_monitoring": cost_by(tables.warehouse_usage, prices, "warehouse_id"),
+        "cost_overview": _totals(priced, "time_key", "sku_name"),
+        "cost_by_tenant": _totals(priced, "time_key", "tenant"),
+        "workspace_segmentation": _totals(priced, "workspace_id", "billing_origin_product"),
+        "warehouse_monitoring": _totals(priced.dropna(subset="warehouse_id"), "warehouse_id"),
         "cost_per_query": cost_per_query(spark, source, dates=dates),
     }
 
@@ -61,5 +72,9 @@ def dashboard_refresh(
         return reduce(DataFrame.unionByName, writers.map(publish, data_sets))
 
 
+def _totals(priced: DataFrame, *keys: str) -> DataFrame:
+    return priced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("cost_usd", "dbus")))
+
+
 def _cost_column(data_set: str) -> str:
     return PUBLISHED_NAMES["cost_usd"] if data_set == "cost_per_query" else "cost_usd"

@@ -169,11 +169,11 @@ def overlap_weighted_query_cost(
     billed_span = span_of(hours, "hour_start")
     parts = split_by_hour(tables.warehouse_statements, "start_time", "end_time", billed_span)
     parts = parts.withColumn("compute_ms", F.col("compute_ms") * F.col("fraction"))
-    return (
-        allocate(parts, hours, "left")
-        .groupBy("statement_id", "warehouse_id", "hours_touched")
-        .agg(F.sum("cost_usd").alias("cost_usd"))
-    )
+    keys = ["statement_id", "warehouse_id", "hours_touched"]
+    costs = allocate(parts, hours, "left").select(*keys, "cost_usd")
+    # Nearly all statements stay within one hour, and have no parts to put together again.
+    long = costs.where("hours_touched > 1").groupBy(keys).agg(F.sum("cost_usd"))
+    return costs.where("hours_touched = 1").union(long)
 
 
 def source_object_cost(

@@ -15,6 +15,7 @@ from costloom.functions.bars import COST_COLOUR, UNITS_COLOUR, data_bar
 from costloom.functions.filters import picked, selected
 from costloom.functions.money import discounted
 from costloom.functions.times import hour_or_day
+from costloom.operators.allocation import WAREHOUSE_HOUR
 from costloom.operators.joins import lookup_join
 from costloom.operators.ranking import costliest_keys, top
 from costloom.operators.summaries import with_extremes
@@ -38,7 +39,7 @@ from costloom.plans.statements.costs import (
 )
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
-from costloom.sources.shared_folder import materialize
+from costloom.sources.shared_folder import compute_once, materialize
 
 # The column behind each choice of the two selectors.
 RANK_COLUMNS: dict[RankDimension, str] = {
@@ -205,19 +206,25 @@ def top_cost_by_dimension(
     top_n: TopN = 25,
     stored_costs: str | None = None,
 ) -> DataFrame:
-    """The costliest statements, principals, tenants, source types and objects, in one pass.
+    """The costliest statements, principals, tenants, source types and objects.
 
     A statement that has no value in a dimension is ranked on its own, under its id.
     """
-    keys = [_rank_key(dimension).alias(dimension) for dimension in RANK_COLUMNS]
+    tables = Metering(spark, source, dates)
+    shared = [dimension for dimension in RANK_COLUMNS if dimension != "Statement Id"]
+    keys = [_rank_key(dimension).alias(dimension) for dimension in shared]
     totals = (
-        statement_costs(Metering(spark, source, dates), stored_costs)
+        statement_costs(tables, stored_costs)
         .unpivot("cost_usd", keys, "dimension", "rank_key")
         .groupBy("dimension", "rank_key")
         .agg(F.sum("cost_usd").alias("cost_usd"), F.count("*").alias("statements"))
     )
     ranked = top(totals, top_n, [F.desc("cost_usd"), "rank_key"], "cost_rank", within=["dimension"])
-    return ranked.select("dimension", "rank_key", "cost_rank", "cost_usd", "statements")
+    # Ids are unique, so that dimension needs no grouping and each task picks its own best.
+    single = _ranked(tables, stored_costs, ["statement_id", "cost_usd"], "Statement Id", top_n)
+    return ranked.select("dimension", "rank_key", "cost_rank", "cost_usd", "statements").union(
+        single.selectExpr("'Statement Id'", "statement_id", "cost_rank", "cost_usd", "1L")
+    )
 
 
 def cost_by_group_key(
@@ -235,8 +242,11 @@ def cost_by_group_key(
     tables = Metering(spark, source, dates)
     keys = [F.col(column).alias(key) for key, column in GROUP_COLUMNS.items()]
     statements, add_costs = costing(tables, stored_costs)
+    own_columns = [name for name in GROUP_COLUMNS.values() if name in statements.columns]
+    amount = "cost_usd" if stored_costs else "compute_ms"
+    groups = statements.groupBy(*WAREHOUSE_HOUR, *own_columns).agg(F.sum(amount).alias(amount))
     return (
-        add_costs(_named(statements, tables))
+        add_costs(_named(compute_once(groups), tables))
         .withColumn("time_agg_key", hour_or_day("hour_start", time_level))
         .unpivot(["time_agg_key", "cost_usd"], keys, "group_key", "group_key_value")
         .groupBy("group_key", "group_key_value", "time_agg_key")
