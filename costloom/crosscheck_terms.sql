@@ -115,4 +115,23 @@ daily_tenants AS (
     JOIN tenant_key_mapping
         ON principal_name = principal AND effective_from <= day AND ifnull(day < effective_to, true)
     ORDER BY effective_from DESC, tenant_id
+),
+-- What is on the bills: each statement with a share, and each usage row that no share covers.
+bill_items AS (
+    SELECT *, ifnull(tag, tenant_id) AS payer
+    FROM (
+        SELECT month, query_date AS day, tag, executed_by AS principal, 'QUERY_SHARE' AS basis, usd,
+            NULL::DATE AS ingestion_date
+        FROM shared
+        UNION ALL
+        SELECT month, usage_date, tag, principal, 'DIRECT', sum(usd)::DOUBLE, ingestion_date
+        FROM charged
+        WHERE NOT on_warehouse OR NOT EXISTS (
+            FROM shared
+            WHERE (shared.warehouse_id, shared.hour_start)
+                = (charged.warehouse_id, charged.hour_start)
+        )
+        GROUP BY line_no, month, usage_date, tag, principal, ingestion_date
+    )
+    LEFT JOIN daily_tenants USING (principal, day)
 )

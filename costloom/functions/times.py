@@ -45,6 +45,11 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     return F.call_function("div", end - start, interval(MICROSECOND)) / (unit // MICROSECOND)
 
 
+def micros_of(time: str) -> Column:
+    """A timestamp column as whole microseconds since the start of the year 1."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND")
+
+
 def period_of(time: str, grain: Grain) -> Column:
     """The first day of the period that holds a date or timestamp column's value.
 

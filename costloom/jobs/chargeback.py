@@ -1,4 +1,4 @@
-"""The monthly bill for each tenant."""
+"""The monthly bill for each tenant, and the corrections to bills that have gone out."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.attribution import owner
 from costloom.functions.money import discounted, sum_or_zero
-from costloom.functions.times import month_of
+from costloom.functions.times import month_of, period_of
 from costloom.operators.billing import billable, daily_charges
 from costloom.operators.tenants import with_dated_tenant
 from costloom.sources.metering import Metering
@@ -20,6 +20,9 @@ from costloom.sources.versioned import days_in, open_table
 # Shares are doubles, so the lines may miss the exact bill by this fraction of their volume.
 TOLERANCE = 1e-9
 
+# A retraction and its restatement can leave this much behind, which is not worth a line.
+SMALLEST_ADJUSTMENT_USD = 1e-6
+
 
 class UnbalancedBillError(RuntimeError):
     """The bill lines do not add up to the billed total."""
@@ -54,6 +57,43 @@ def monthly_tenant_chargeback(
     return bills.read()
 
 
+def tenant_bill_adjustments(
+    spark: SparkSession, source: Source, *, target: str | None = None, discount: float = 0.0
+) -> DataFrame:
+    """Write and return ``bill_adjustments``: what late usage adds to or takes off a later bill.
+
+    Usage that arrives after the ``month`` in which it is charged goes on the bill of the month of
+    its arrival, ``bill_month``, as a DEBIT or a CREDIT. It is shared out as on the original bill.
+    The lines of a bill depend only on that month's arrivals, so later usage leaves them unchanged.
+
+    Nothing is written unless each month's invoice and adjustments add up to its final cost.
+    """
+    tables = Metering(spark, source)
+    usage = tables.usage.withColumn("bill_month", period_of("ingestion_date", "Month"))
+    costs, groups = billable(usage, tables.prices, tables.finished_statements, "bill_month")
+    charges = daily_charges(costs, groups, "bill_month")
+    is_late = F.col("bill_month") > period_of("day", "Month")
+    lines = materialize(bill_lines(charges.where(is_late), tables.mapping, "bill_month"))
+
+    invoiced = charges.where(~is_late).select(month_of("day"), F.col("cost_usd").alias("list_usd"))
+    final = daily_charges(costs, groups).select(month_of("day"), "cost_usd")
+    require_balance(lines.select(invoiced.columns).union(invoiced), final, "month")
+
+    adjustments = open_table(spark, target, "bill_adjustments", "bill_month")
+    adjustments.replace(
+        lines.where(F.abs("list_usd") > SMALLEST_ADJUSTMENT_USD).select(
+            "bill_month",
+            "month",
+            "tenant_key",
+            "basis",
+            F.when(F.col("list_usd") > 0, "DEBIT").otherwise("CREDIT").alias("line_type"),
+            "list_usd",
+            discounted("list_usd", discount).alias("net_usd"),
+        )
+    )
+    return adjustments.read()
+
+
 def bill_lines(charges: DataFrame, mapping: DataFrame, *keys: str) -> DataFrame:
     """The ``list_usd`` of daily charges per ``keys``, month, tenant and basis."""
     return (
@@ -63,10 +103,16 @@ def bill_lines(charges: DataFrame, mapping: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def require_balance(lines: DataFrame, priced_usage: DataFrame) -> None:
-    """Raise unless the lines add up to the cost of the usage."""
-    billed = priced_usage.agg(sum_or_zero("cost_usd").cast("double")).scalar()
-    totals = lines.agg(sum_or_zero("list_usd").alias("net"), sum_or_zero(F.abs("list_usd")))
-    charged_usd, volume_usd, billed_usd = totals.select("*", billed).first()
-    if abs(charged_usd - billed_usd) > TOLERANCE * max(volume_usd, 1.0):
-        raise UnbalancedBillError(f"the lines add up to {charged_usd} USD, not to {billed_usd}")
+def require_balance(lines: DataFrame, costs: DataFrame, *keys: str) -> None:
+    """Raise unless the lines add up to the costs, for each value of ``keys``."""
+    amounts = lines.select(*keys, "list_usd").unionByName(
+        costs.select(*keys, "cost_usd"), allowMissingColumns=True
+    )
+    totals = amounts.groupBy(*keys).agg(
+        sum_or_zero("list_usd").alias("charged_usd"),
+        sum_or_zero("cost_usd").alias("cost_usd"),
+        F.greatest(F.sum(F.abs("list_usd")), F.lit(1.0)).alias("volume_usd"),
+    )
+    gap = F.abs(F.col("charged_usd") - F.col("cost_usd"))
+    if unbalanced := totals.where(gap > TOLERANCE * F.col("volume_usd")).first():
+        raise UnbalancedBillError(f"the lines do not add up to the cost: {unbalanced.asDict()}")

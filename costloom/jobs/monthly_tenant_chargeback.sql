@@ -1,16 +1,5 @@
-WITH items AS (
-    SELECT month, query_date AS day, tag, executed_by AS principal, 'QUERY_SHARE' AS basis, usd
-    FROM shared
-    UNION ALL
-    SELECT month, usage_date, tag, principal, 'DIRECT', usd::DOUBLE
-    FROM charged
-    WHERE NOT on_warehouse OR NOT EXISTS (
-        FROM shared
-        WHERE shared.warehouse_id = charged.warehouse_id AND shared.hour_start = charged.hour_start
-    )
-)
-SELECT month, coalesce(tag, tenant_id, principal, 'Unattributable') AS tenant_key, basis,
+SELECT month, coalesce(payer, principal, 'Unattributable') AS tenant_key, basis,
     sum(usd) AS list_usd,
     0.85 * sum(usd) AS net_usd
-FROM items LEFT JOIN daily_tenants USING (principal, day)
+FROM bill_items
 GROUP BY ALL

@@ -82,9 +82,10 @@ def cost_per_query_refresh(
     tables = Metering(spark, source)
     usage, statements = tables.warehouse_usage, tables.warehouse_statements
     table = open_table(spark, target, "statement_costs", "query_date")
+    facts = {"billing_usage": _hashed_usage, "query_history": _hashed_statements}
     usage_sums, statement_sums = (
         fingerprints(source, name, hashed, open_table(spark, table.path, f"{name}_files"))
-        for name, hashed in (("billing_usage", _hashed_usage), ("query_history", _hashed_statements))
+        for name, hashed in facts.items()
     )
     sums = usage_sums.union(statement_sums)
     if not table.exists:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.operators.allocation import WAREHOUSE_HOUR, hourly_cost, with_hour_totals, with_shares
 from costloom.operators.joins import lookup_join
-from costloom.params import day_or_last_closed
+from costloom.params import ALL_DATES, DateRange, day_or_last_closed
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
 from costloom.sources.shared_folder import compute_once
@@ -55,30 +56,81 @@ def task_time_estimate(
 
     Later statements that do have a task time show it as ``actual_task_ms``, to measure the error.
     """
-    measured = F.log1p("total_task_duration_ms") - F.log1p("execution_duration_ms")
-    statements = (
-        Metering(spark, source)
-        .statements.where("execution_duration_ms >= 0 AND coalesce(total_task_duration_ms, 0) >= 0")
-        .withColumn("log_ratio", measured)
-        .fillna({"from_result_cache": False})
+    statements = Metering(spark, source).statements
+    is_training = _is_training(train_through)
+    unknown = statements.where(_is_plausible() & ~is_training)
+    return _with_estimate(unknown, statements.where(is_training)).select(
+        "statement_id",
+        "execution_duration_ms",
+        F.col("total_task_duration_ms").alias("actual_task_ms"),
+        "estimated_task_ms",
+    )
+
+
+def cost_per_query_estimated_weights(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dates: DateRange = ALL_DATES,
+    train_through: date | None = None,
+) -> DataFrame:
+    """Every statement's cost as it is, beside its cost if missing task times were estimated.
+
+    ``reweighted_usd`` shares each hour by ``weight_ms``, which is the estimate of
+    ``task_time_estimate`` where no task time was recorded and the usual compute time elsewhere.
+    """
+    tables = Metering(spark, source, dates)
+    training = Metering(spark, source).statements.where(_is_training(train_through))
+    # In whole milliseconds, an hour's weights add up to the same in any order.
+    weighed = compute_once(
+        _with_estimate(tables.warehouse_statements, training).selectExpr(
+            "statement_id",
+            *WAREHOUSE_HOUR,
+            "compute_ms",
+            "rint(estimated_task_ms) AS estimated_task_ms",
+            "total_task_duration_ms IS NULL AND estimated_task_ms IS NOT NULL AS is_estimated",
+            "if(is_estimated, rint(estimated_task_ms), compute_ms) AS weight_ms",
+        )
+    )
+    billed = hourly_cost(tables.warehouse_usage, tables.prices)
+    hours = with_hour_totals(billed, weighed, hour_weight=F.sum("weight_ms"))
+    return with_shares(weighed, hours).selectExpr(
+        "statement_id",
+        "warehouse_id",
+        "hour_start AS query_start_hour",
+        "compute_ms",
+        "cost_usd",
+        "estimated_task_ms",
+        "is_estimated",
+        "weight_ms",
+        "if(hour_weight > 0, hour_cost_usd * (weight_ms / hour_weight) + 0D, 0D) AS reweighted_usd",
     )
+
+
+def _is_plausible() -> Column:
+    return F.expr("execution_duration_ms >= 0 AND coalesce(total_task_duration_ms, 0) >= 0")
+
+
+def _is_training(train_through: date | None) -> Column:
     is_early = F.col("query_date") <= day_or_last_closed(train_through)
-    is_training = F.isnotnull("total_task_duration_ms") & is_early
+    return _is_plausible() & F.isnotnull("total_task_duration_ms") & is_early
+
 
-    weights = _ridge_weights(statements.where(is_training), FEATURES, "log_ratio")
+def _with_estimate(statements: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``estimated_task_ms``, which is null unless the execution time is 0 or more."""
+    statements = statements.fillna(False, "from_result_cache")
+    measured = F.log1p("total_task_duration_ms") - F.log1p("execution_duration_ms")
+    training = training.fillna(False, "from_result_cache").withColumn("log_ratio", measured)
+    weights = _ridge_weights(training, FEATURES, "log_ratio")
     terms = (f"{weight!r}D * {feature}" for weight, feature in zip(weights, FEATURES, strict=True))
-    fitted = statements.withColumn("fitted", F.expr(" + ".join(terms)))
-    corrections = compute_once(_warehouse_corrections(fitted.where(is_training)))
+    fitted = F.expr(" + ".join(terms))
+    corrections = compute_once(_warehouse_corrections(training.withColumn("fitted", fitted)))
 
-    log_ratio = F.least(F.col("fitted") + F.zeroifnull("correction"), F.lit(MAX_LOG_RATIO))
+    log_ratio = F.least(fitted + F.zeroifnull("correction"), F.lit(MAX_LOG_RATIO))
     execution_ms = F.col("execution_duration_ms")
-    estimate = execution_ms + (execution_ms + 1.0) * F.expm1(log_ratio)
-    return lookup_join(fitted.where(~is_training), corrections, _CORRECTION_KEY).select(
-        "statement_id",
-        "execution_duration_ms",
-        F.col("total_task_duration_ms").alias("actual_task_ms"),
-        F.greatest(estimate, F.lit(0.0)).alias("estimated_task_ms"),
-    )
+    estimate = F.greatest(execution_ms + (execution_ms + 1.0) * F.expm1(log_ratio), F.lit(0.0))
+    corrected = lookup_join(statements, corrections, _CORRECTION_KEY)
+    return corrected.withColumn("estimated_task_ms", F.when(execution_ms >= 0, estimate))
 
 
 def _ridge_weights(rows: DataFrame, features: list[str], label: str) -> list[float]:

@@ -83,6 +83,31 @@ def daily_peaks(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> D
     return days.drop("_change")
 
 
+def open_stretches(changes: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """Each stretch between a key's changes, with its length in ``hours`` and the counters' values.
+
+    ``changes`` holds what each counter gains or loses at a ``time``. Each hour is swept on its own,
+    and then lifted by what is open as it begins.
+    """
+    sums = [F.sum(name).alias(name) for name in counters]
+    instants = changes.withColumn("_hour", hour_of("time"))
+    hours = Window.partitionBy(*keys).orderBy("_hour")
+    # An extra row at each hour's first change brings in what is open, and when the next hour's is.
+    openings = (
+        instants.groupBy(*keys, "_hour")
+        .agg(F.min("time").alias("time"), *sums)
+        .withColumns({name: F.sum(name).over(hours) - F.col(name) for name in counters})
+        .withColumn("_beyond", F.lead("time").over(hours))
+    )
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy("time")
+    until = F.coalesce(F.lead("time").over(in_hour), F.max("_beyond").over(in_hour), "time")
+    return instants.unionByName(openings, allowMissingColumns=True).select(
+        *keys,
+        elapsed(F.col("time"), until, HOUR).alias("hours"),
+        *(F.sum(name).over(in_hour).alias(name) for name in counters),
+    )
+
+
 def split_by_hour(rows: DataFrame, start: str, end: str, span: Column) -> DataFrame:
     """One row for each clock hour (``hour_start``) that a row runs in, with its ``fraction``.
 

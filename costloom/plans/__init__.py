@@ -43,6 +43,8 @@ from costloom.plans.statements.sketches import (
     approx_tenant_query_cost,
     approx_warehouse_latency,
 )
+from costloom.plans.tenants.budgets import tenant_budget_burn
+from costloom.plans.tenants.contention import tenant_queue_contention
 from costloom.plans.tenants.mapping import (
     active_tenant_mapping,
     mapping_reattribution_impact,
@@ -69,6 +71,7 @@ from costloom.plans.tenants.tags import (
     untagged_spend,
 )
 from costloom.plans.warehouses.costs import (
+    serverless_migration_estimate,
     serverless_vs_classic,
     warehouse_cost,
     warehouse_cost_as_configured,
@@ -106,6 +109,7 @@ __all__ = [
     "price_change_impact",
     "resolver_hygiene_summary",
     "self_check_run",
+    "serverless_migration_estimate",
     "serverless_vs_classic",
     "source_object_cost",
     "spend_anomaly_days",
@@ -120,12 +124,14 @@ __all__ = [
     "tag_vs_share_comparison",
     "tagged_share_trend",
     "tagging_hygiene_check",
+    "tenant_budget_burn",
     "tenant_cost_by_tag",
     "tenant_cost_change_causes",
     "tenant_cost_query_share",
     "tenant_cost_query_share_mapped",
     "tenant_fully_loaded_cost",
     "tenant_month_over_month",
+    "tenant_queue_contention",
     "tenant_sharing_groups",
     "tenant_tag_audit",
     "top_cost_by_dimension",

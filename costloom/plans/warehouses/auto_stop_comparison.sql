@@ -20,7 +20,9 @@ SELECT warehouse_id, timeout_minutes,
     billed_usd,
     running_hours * any_value(rate) AS estimated_usd,
     billed_usd - estimated_usd AS saving_usd
-FROM (SELECT warehouse_id, sum(hour_usd) AS billed_usd, avg(hour_usd) AS rate FROM billed GROUP BY 1)
+FROM (
+    SELECT warehouse_id, sum(hour_usd) AS billed_usd, avg(hour_usd) AS rate FROM billed GROUP BY 1
+)
 CROSS JOIN (SELECT unnest([5, 10, 30, 60]) AS timeout_minutes)
 LEFT JOIN stops USING (warehouse_id, timeout_minutes)
 GROUP BY warehouse_id, timeout_minutes, billed_usd

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.filters import selected
-from costloom.functions.money import addable, two_places
+from costloom.functions.money import addable, total_quantity, two_places
 from costloom.functions.times import hour_of, month_of, period_of, periods_of
 from costloom.operators.allocation import hour_ledger, hourly_cost
 from costloom.operators.changes import as_of_join
-from costloom.operators.pricing import cost_by
+from costloom.operators.intervals import open_stretches
+from costloom.operators.pricing import cost_by, with_cost
 from costloom.operators.warehouses import UNKNOWN, WAREHOUSE_KEY, node_count, with_latest_state
 from costloom.params import ALL, ALL_DATES, GRAINS, DateRange, Grain, Selection
 from costloom.sources.metering import Metering
@@ -142,3 +143,51 @@ def serverless_vs_classic(
         two_places(addable("cost_usd") + machine_usd).alias("total_estimated_cost_usd"),
         label.alias("cost_model_label"),
     )
+
+
+def serverless_migration_estimate(
+    spark: SparkSession,
+    source: Source,
+    *,
+    dates: DateRange = ALL_DATES,
+    warehouse_ids: Selection = ALL,
+) -> DataFrame:
+    """What each classic or pro warehouse would cost as serverless, and save before machine cost.
+
+    It would use units at its present pace, but only in the ``busy_hours``: the part of its metered
+    ``up_hours`` in which some statement ran. The price is the mean that all serverless warehouses
+    paid per unit, whichever ``warehouse_ids`` are asked for.
+    """
+    everything = Metering(spark, source, dates)
+    tables = Metering(spark, source, dates, warehouse_ids)
+    billed = (
+        with_cost(everything.warehouse_usage, everything.prices)
+        .groupBy("warehouse_id")
+        .agg(F.sum("cost_usd").alias("cost_usd"), total_quantity().alias("dbus"))
+    )
+    typed = with_latest_state(compute_once(billed), everything.warehouses, ["warehouse_id"])
+    is_serverless = F.col("warehouse_type").contains("SERVERLESS")
+    mean_price = F.expr("try_divide(double(sum(cost_usd)), double(sum(dbus)))")
+    rate = typed.where(is_serverless).agg(mean_price).scalar()
+
+    metered = tables.warehouse_usage.where("usage_end_time > usage_start_time").selectExpr(
+        "warehouse_id", "stack(2, usage_start_time, 1, 0, usage_end_time, -1, 0)"
+    )
+    running = tables.warehouse_statements.where("end_time > start_time").selectExpr(
+        "warehouse_id", "stack(2, start_time, 0, 1, end_time, 0, -1)"
+    )
+    changes = metered.union(running).toDF("warehouse_id", "time", "metered", "running")
+    times = (
+        open_stretches(changes, ["warehouse_id"], ["metered", "running"])
+        .where("metered > 0")
+        .groupBy("warehouse_id")
+        .agg(F.sum("hours").alias("up_hours"), F.expr("sum(if(running > 0, hours, 0)) busy_hours"))
+    )
+    return (
+        typed.where(~is_serverless & selected("warehouse_id", warehouse_ids))
+        .select(billed.columns)
+        .join(times, "warehouse_id", "left")
+        .fillna(0, ["up_hours", "busy_hours"])
+        .withColumn("serverless_usd", F.col("dbus") * rate * F.try_divide("busy_hours", "up_hours"))
+        .withColumn("saving_usd", F.col("cost_usd") - F.col("serverless_usd"))
+    )

@@ -1,7 +1,7 @@
 """Fingerprints of each day's input, which tell the days whose results are out of date.
 
-Unlike a high-water mark, a fingerprint also notices late statements, redelivered usage and corrected
-prices, none of which carry a new date. It is a sum of row hashes, so it can be kept per file.
+Unlike a high-water mark, a fingerprint also notices late statements, redelivered usage and
+corrected prices, none of which carry a new date. Being a sum of row hashes, it is kept per file.
 """
 
 from __future__ import annotations

@@ -76,6 +76,14 @@ SCHEMAS = {
         effective_to DATE,
         notes STRING
     """,
+    "tenant_budgets": """
+        budget_id BIGINT,
+        tenant_id STRING,
+        effective_from DATE,
+        effective_to DATE,
+        monthly_budget_usd DECIMAL(18, 2),
+        discount DECIMAL(5, 4)
+    """,
     "mapping_changes": """
         change_id BIGINT,
         principal_name STRING,

@@ -24,7 +24,7 @@ from costloom.sources.shared_folder import is_small, new_folder
 
 
 class VersionedTable:
-    """A table at ``path``, optionally divided by a date column that is never null.
+    """A table at ``path``, optionally divided by a column that is never null, usually a date.
 
     The object stays on the version that it found or last wrote. If another writer has published
     a version in the meantime, writing raises ``FileExistsError`` instead of undoing that change.

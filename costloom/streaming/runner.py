@@ -44,7 +44,7 @@ def feed(
     """Pass each micro-batch that ``table`` lacks to ``apply``, and return the table afterwards.
 
     ``apply`` writes to any ``side_tables`` and then to ``table``, noting the ``batch_id``. Spark
-    offers a batch again if it was stopped before recording it as done; the note makes that harmless.
+    offers a batch again if it was stopped before recording it; the note makes that harmless.
     The stream's progress is kept inside the table's folder, so the two cannot be separated.
     """
 

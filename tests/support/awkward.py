@@ -13,6 +13,7 @@ from tests.support.settings import DRILLDOWN
 from tests.support.tables import (
     Row,
     at,
+    budget,
     mapped,
     price,
     request,
@@ -67,6 +68,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[Row]]:
         "workspaces": [workspace(), workspace("ws2", None), workspace("unused")],
         "tenant_key_mapping": draw.with_copies(mapping),
         "mapping_changes": draw.with_copies([draw.request(number) for number in range(24)]),
+        "tenant_budgets": draw.with_copies([draw.budget(number) for number in range(40)]),
     }
 
 
@@ -163,6 +165,16 @@ class _Draw(Random):
             tenant_name=self.maybe("Some Name", 0.5),
         )
 
+    def budget(self, number: int) -> Row:
+        return budget(
+            number,
+            self.choice(TAGS),
+            self.choice([0, self.randrange(400), self.randrange(400)]),
+            self.choice([None, "0.1250", "1"]),
+            self.choice(DAYS),
+            self.maybe(self.choice(DAYS), 0.4),
+        )
+
     def request(self, number: int) -> Row:
         return request(
             number,

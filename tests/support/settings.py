@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from costloom import DateRange
+from costloom import ALL_DATES, DateRange
 from costloom.catalog import QUERIES
 
 TODAY = date(2025, 2, 16)
@@ -23,10 +23,12 @@ DRILLDOWN = {
 
 _DISCOUNTED = {"discount": 0.15}
 _ARGUMENTS = {
+    "catalog_publish": {"dates": ALL_DATES},
     "monthly_tenant_chargeback": _DISCOUNTED,
     "serverless_vs_classic": {"node_hour_rate": Decimal("0.50")},
     "statement_detail": _DISCOUNTED,
     "statement_drilldown": DRILLDOWN,
+    "tenant_bill_adjustments": _DISCOUNTED,
     "top_tenant_statements": _DISCOUNTED,
 }
 

@@ -32,10 +32,12 @@ _TYPES = {
     **dict.fromkeys(["usage_date", "ingestion_date", "effective_from", "effective_to"], _DAY),
     **dict.fromkeys(["usage_start_time", "usage_end_time", "start_time", "end_time"], _TIME),
     **dict.fromkeys(["price_start_time", "price_end_time", "change_time", "delete_time"], _TIME),
-    **dict.fromkeys([*_MEASURES, "change_id"], _WHOLE),
+    **dict.fromkeys([*_MEASURES, "change_id", "budget_id"], _WHOLE),
     **dict.fromkeys(["custom_tags", "query_tags"], _TAGS),
     **dict.fromkeys(["usage_metadata", "compute"], pa.struct({"warehouse_id": _TEXT})),
     "usage_quantity": pa.decimal128(18, 6),
+    "monthly_budget_usd": pa.decimal128(18, 2),
+    "discount": pa.decimal128(5, 4),
     "identity_metadata": pa.struct({"run_as": _TEXT}),
     "pricing": pa.struct({"effective_list": pa.struct({"default": pa.decimal128(18, 8)})}),
     "from_result_cache": pa.bool_(),
@@ -143,6 +145,17 @@ def request(change_id=1, principal="ann", tenant="acme", start="2025-01-01", **c
     return row
 
 
+def budget(number=1, tenant="acme", amount=100, discount=None, start="2024-01-01", end=None) -> Row:
+    return {
+        "budget_id": number,
+        "tenant_id": tenant,
+        "effective_from": on(start),
+        "effective_to": on(end),
+        "monthly_budget_usd": Decimal(amount),
+        "discount": discount and Decimal(discount),
+    }
+
+
 _EXAMPLES = {
     "billing_usage": usage(),
     "query_history": statement("example"),
@@ -151,6 +164,7 @@ _EXAMPLES = {
     "workspaces": workspace(),
     "tenant_key_mapping": mapped(),
     "mapping_changes": request(),
+    "tenant_budgets": budget(),
 }
 
 

@@ -44,6 +44,8 @@ def little_of_everything(source_of):
         (jobs.dashboard_refresh, "dashboard/cost_overview", 3),
         (jobs.monthly_tenant_chargeback, "tenant_bills", 1),
         (jobs.priced_usage_ledger, "usage_ledger", 1),
+        (jobs.tenant_bill_adjustments, "bill_adjustments", 1),
+        (jobs.tenant_cost_export, "tenant_export", 1),
         (jobs.tenant_mapping_apply_changes, "tenant_key_mapping", 3),
         (jobs.tenant_mapping_load, "tenant_key_mapping", 2),
         (jobs.tenant_setup_run, "tenant_key_mapping", 2),

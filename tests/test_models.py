@@ -48,6 +48,20 @@ def test_the_tested_days_reach_only_the_future_forecast(spark, source_of):
     assert all(low[0] < high[0] for low, high in zip(calm[14:], busy[14:], strict=True))
 
 
+def test_the_oldest_usage_still_counts(spark, source_of):
+    def forecast(oldest):
+        history = [usage(oldest, "2024-10-01 12:00"), *weekly_usage()]
+        days = models.spend_forecast_model(spark, source_of(billing_usage=history))
+        return sum(day.forecast_usd for day in days.where("phase = 'FUTURE'").collect())
+
+    assert forecast(10) != pytest.approx(forecast(100))
+
+
+def test_the_interval_holds_about_nine_days_in_ten_on_the_sample(spark, sample):
+    days = models.spend_forecast_model(spark, sample).where("phase = 'TEST'").collect()
+    assert 0.87 <= mean(day.lower_usd <= day.actual_usd <= day.upper_usd for day in days) <= 0.96
+
+
 def test_the_forecast_beats_a_plain_mean_on_the_sample(spark, sample):
     means = """
         SELECT billing_origin_product, sum(usd)::DOUBLE / 28 FROM charged
@@ -212,3 +226,27 @@ def test_predictions_do_not_depend_on_how_the_input_is_divided(request, spark, a
     large = request.getfixturevalue("large")
     shuffled = large.read.parquet(f"{awkward}/query_history.parquet").repartition(7, "start_time")
     assert sorted(rows_of(model(large, {"query_history": shuffled}))) == expected
+
+
+def test_a_missing_task_time_is_weighed_by_its_estimate(spark, source_of):
+    history = [statement(f"t{n}", 4000, EARLY, execution_duration_ms=1000) for n in range(200)]
+    history += [
+        statement("recorded", 1000, execution_duration_ms=1000),
+        statement("missing", None, execution_duration_ms=1000),
+        statement("untimed", None),
+    ]
+    source = source_of(billing_usage=[usage(10)], query_history=history)
+    costs = models.cost_per_query_estimated_weights(spark, source).sort("statement_id").collect()
+    assert [row.is_estimated for row in costs] == [True, False, False]
+    assert [row.cost_usd for row in costs] == [5, 5, 0]
+    assert [row.reweighted_usd for row in costs] == pytest.approx([8, 2, 0], abs=0.05)
+    assert costs[2].estimated_task_ms is None
+
+
+def test_reweighting_moves_cost_only_within_an_hour(spark, sample):
+    costs = models.cost_per_query_estimated_weights(spark, sample)
+    expected = brute_force(sample, "SELECT statement_id, usd FROM costed")
+    assert_rows(costs.select("statement_id", "cost_usd"), expected)
+    hours = costs.groupBy("warehouse_id", "query_start_hour")
+    totals = rows_of(hours.sum("compute_ms", "weight_ms", "cost_usd", "reweighted_usd"))
+    assert all(old == pytest.approx(new) for *_, ms, weight, old, new in totals if ms and weight)

@@ -262,6 +262,38 @@ def test_a_shorter_timeout_trades_running_time_for_starts(spark, source_of):
     )
 
 
+def test_serverless_would_pay_only_for_metered_time_with_a_statement(spark, source_of):
+    source = source_of(
+        billing_usage=[usage(6), usage(6, "10:45"), usage(10, warehouse="fast", sku_name="FAST")],
+        list_prices=[price(1), price(2, sku_name="FAST")],
+        warehouses=[warehouse("fast", warehouse_type="PRO_SERVERLESS")],
+        query_history=[
+            statement("begins unmetered", start="09:00", end_time=at("10:10")),
+            statement("overlapping", start="10:05", end_time=at("10:15")),
+            statement("inverted", start="10:40", end_time=at("10:20")),
+            statement("unended", start="10:20"),
+        ],
+    )
+    estimate = plans.serverless_migration_estimate(spark, source, warehouse_ids=["w1"])
+    assert_rows(estimate, [("w1", 12, 12, 0.75, 0.25, 8.0, 4.0)])
+
+
+def test_a_wait_is_shared_among_the_statements_that_run_meanwhile(spark, source_of):
+    history = [
+        statement("waits", start="10:00", tenant="meek", waiting_at_capacity_duration_ms=240_000),
+        statement("long", start="09:00", end_time=at("10:02:30"), tenant="loud"),
+        statement("short", start="10:01", end_time=at("10:02"), tenant="loud"),
+        statement("own", start="10:01", end_time=at("10:02"), tenant="meek"),
+        statement("ends as it starts", start="09:00", end_time=at("10:00"), tenant="early"),
+        statement("elsewhere", start="10:00", end_time=at("11:00"), warehouse="w2"),
+    ]
+    blame = plans.tenant_queue_contention(spark, source_of(query_history=history))
+    assert_rows(
+        blame.drop("warehouse_id", "waiting_tenant"),
+        [("loud", 1, 130_000.0), ("meek", 1, 20_000.0), (None, 1, 90_000.0)],
+    )
+
+
 def test_a_cost_change_is_split_into_volume_price_and_mix(spark, source_of):
     source = source_of(
         billing_usage=[usage(10, "2025-01-10 12:00"), usage(15), usage(4, sku_name="NEW")],
