@@ -31,8 +31,8 @@ STAIRCASE_ORDERS = 12
 CUT_OFFS = 64
 
 _PLACED_SCHEMA = (
-    "row long, key long, length long, sequence_id long, offset long, sequence_key long, "
-    "has_room boolean, partition long, n_sequences long, lower_bound long, saved long"
+    "row long, length long, sequence_id long, offset long, has_room boolean, "
+    "partition long, n_sequences long, lower_bound long, saved long"
 )
 
 
@@ -87,22 +87,18 @@ def pack(
 ) -> Packing:
     """Place every piece in a sequence of at most ``capacity`` tokens, without gaps.
 
-    ``pieces`` needs a ``doc_id`` and a ``length`` from 1 to ``capacity``. Its other columns are
-    kept, except that ``sequence_id`` and ``offset`` are replaced. Only lengths take part in the
-    packing, and a full piece is a sequence of its own that is never shuffled.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``. Its other columns are kept, except that
+    ``sequence_id`` and ``offset`` are replaced. Only lengths take part in the packing, ties go by
+    the order of the rows, and a full piece is a sequence of its own that is never shuffled.
     """
     pieces = pieces.drop("sequence_id", "offset")
     row = spare_name(pieces, "row")
     pieces = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     is_full = F.col("length").eqNullSafe(capacity)
-    key = F.xxhash64("doc_id")
+    # A sequence is named after the row of its first piece, and each piece starts out alone.
     pool = pieces.where(~is_full).select(
-        F.col(row).alias("row"),
-        F.when(F.col("doc_id").isNull(), F.col(row)).otherwise(key).alias("key"),
-        F.col("length").cast("long"),
-        F.col(row).alias("sequence_id"),
+        F.col(row).alias("row"), F.col("length").cast("long"), F.col(row).alias("sequence_id")
     )
-    pool = pool.withColumn("sequence_key", F.col("key"))
     is_open = F.col("has_room") & (F.col("n_sequences") > F.col("lower_bound"))
 
     final, certificates, n_open = [], [], pool.count()
@@ -169,7 +165,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
 
 def _partition_of(exchange: int, n_partitions: int) -> Column:
     """Sequences move whole, so that a partition can fall back on the packing that it was given."""
-    return F.pmod(F.xxhash64("sequence_key", F.lit(exchange)), F.lit(n_partitions))
+    return F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), F.lit(n_partitions))
 
 
 def _cut(definition: str, end_id: int, capacity: int, docs: pa.RecordBatch) -> Columns:
@@ -184,7 +180,7 @@ def _cut(definition: str, end_id: int, capacity: int, docs: pa.RecordBatch) -> C
 
 def _repack(capacity: int, pieces: pa.RecordBatch) -> Columns:
     """Pack one partition anew, unless the packing that it came with is better."""
-    pieces = pieces.sort_by([("key", "ascending"), ("row", "ascending")])
+    pieces = pieces.sort_by("row")
     lengths = pieces["length"].fill_null(0).to_numpy()
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"every piece must be from 1 to {capacity} tokens long")
@@ -196,10 +192,10 @@ def _repack(capacity: int, pieces: pa.RecordBatch) -> Columns:
     first, beyond = bins.searchsorted(bins), bins.searchsorted(bins, side="right")
     figures = bins.max() + 1, lower_bound(lengths, capacity), given.max() - bins.max()
     return (
-        *pieces.select(["row", "key", "length"]).columns,
+        pieces["row"],
+        pieces["length"],
         pieces["row"].take(first),
         starts[:-1] - starts[first],
-        pieces["key"].take(first),
         starts[beyond] - starts[first] < capacity,
         pieces["partition"],
         *(np.full(len(bins), figure) for figure in figures),

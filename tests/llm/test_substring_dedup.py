@@ -64,10 +64,12 @@ def test_removals_match_a_brute_force_search(request, session, block_texts):
 
 
 def test_a_cut_leaves_the_lines_around_it_as_they_were(spark):
-    words = Writer(2).words(90)
+    write = Writer(2)
+    words, (a, b, c) = write.words(90), (write.text(40) for _ in range(3))
     passage, reworded = " ".join(words), " ".join([*words[:45], "größer", *words[46:]])
-    texts = [passage, f"é\n{reworded}\nz", f"a {passage}\nb", f"c\n{passage} d", f"e {passage}"]
-    assert remainders(documents(spark, texts)) == [passage, "é\nz", "a\nb", "c\nd", "e"]
+    texts = [passage, f"é\n{reworded}\nz", f"{a} {passage}\nz"]
+    texts += [f"é\n{passage} {b}", f"{c} {passage}"]
+    assert remainders(documents(spark, texts)) == [passage, "é\nz", f"{a}\nz", f"é\n{b}", c]
 
 
 def test_odd_rows_have_a_defined_remainder(spark):
