@@ -56,8 +56,8 @@ FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe".split()
 )
-# Class names that begin so describe the layout around an element, not the element.
-LAYOUT_PREFIXES = ("has-", "no-", "with-")
+# Class names that begin so describe an element's topic or surroundings, not what it is.
+INCIDENTAL_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 # A token that is never closed runs to the end of the page, so no place is scanned twice.
 _TOKEN = re.compile(
@@ -196,5 +196,5 @@ def _announces_furniture(attributes: str) -> bool:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    own_names = " ".join(name for name in names if not name.startswith(LAYOUT_PREFIXES))
+    own_names = " ".join(name for name in names if not name.startswith(INCIDENTAL_PREFIXES))
     return "header" in names or not FURNITURE_WORDS.isdisjoint(re.split("[ _-]", own_names))
