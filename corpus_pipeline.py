@@ -2,11 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns of the documents. A stage's result is written as Parquet
-to the shared folder and read again, so a lost executor never costs more than the current stage.
+and read again, so a lost executor never costs more than the current stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from costloom.llm.language_id import keep_identified
 from costloom.llm.near_dedup import drop_near_duplicates
 from costloom.llm.queries import language_model_of, packing_manifest, read_corpus_table
 from costloom.llm.substring_dedup import remove_repeated_passages
+from costloom.session import build_session
 from costloom.sources.shared_folder import materialize
 
 
@@ -66,9 +69,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. No documents give no pieces."""
+def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. No documents give no pieces.
+
+    Each stage's result is kept under its name in the new folder ``target``. Without one, results go
+    to the shared folder and last until the application ends.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        docs = _saved(result, f"{target}/{name}") if target else materialize(result)
     return docs
+
+
+def _saved(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="folder with documents.parquet")
+    parser.add_argument("target", help="new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder, target=arguments.target)
