@@ -47,8 +47,11 @@ def cost_per_query_table(
     costs = cost_per_query(
         spark, source, dates=dates, warehouse_ids=warehouse_ids, mapped_on=mapped_on
     )
-    table = open_table(spark, target, "cost_per_query", "query_date")
-    table.replace(costs.withColumn("query_date", period_of("start_time", "Day")))
+    # Daily folders would take a second shuffle of every column. In files sorted by day, Parquet's
+    # own statistics let a report skip the other days.
+    dated = costs.withColumn("query_date", period_of("start_time", "Day"))
+    table = open_table(spark, target, "cost_per_query")
+    table.replace(dated.sortWithinPartitions("query_date"))
     return (
         table.read()
         .groupBy("query_date", "warehouse_id")

@@ -15,7 +15,6 @@ from costloom.functions.bars import COST_COLOUR, UNITS_COLOUR, data_bar
 from costloom.functions.filters import picked, selected
 from costloom.functions.money import discounted
 from costloom.functions.times import hour_or_day
-from costloom.operators.allocation import WAREHOUSE_HOUR
 from costloom.operators.joins import lookup_join
 from costloom.operators.ranking import costliest_keys, top
 from costloom.operators.summaries import with_extremes
@@ -39,7 +38,7 @@ from costloom.plans.statements.costs import (
 )
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source
-from costloom.sources.shared_folder import compute_once, materialize
+from costloom.sources.shared_folder import materialize
 
 # The column behind each choice of the two selectors.
 RANK_COLUMNS: dict[RankDimension, str] = {
@@ -242,11 +241,9 @@ def cost_by_group_key(
     tables = Metering(spark, source, dates)
     keys = [F.col(column).alias(key) for key, column in GROUP_COLUMNS.items()]
     statements, add_costs = costing(tables, stored_costs)
-    own_columns = [name for name in GROUP_COLUMNS.values() if name in statements.columns]
-    amount = "cost_usd" if stored_costs else "compute_ms"
-    groups = statements.groupBy(*WAREHOUSE_HOUR, *own_columns).agg(F.sum(amount).alias(amount))
+    # Few statements of an hour agree in all seven keys, so adding them up first would save nothing.
     return (
-        add_costs(_named(compute_once(groups), tables))
+        add_costs(_named(statements, tables))
         .withColumn("time_agg_key", hour_or_day("hour_start", time_level))
         .unpivot(["time_agg_key", "cost_usd"], keys, "group_key", "group_key_value")
         .groupBy("group_key", "group_key_value", "time_agg_key")
