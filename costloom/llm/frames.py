@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from itertools import count, pairwise
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Spark's batches are cut to this much text, because working arrays are many times its size.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+
+# Ten thousand documents, Spark's usual batch, would be held several times over outside the heap.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 # The results of small groups are gathered into batches of about this many rows.
 GATHERED_ROWS = 4096
@@ -24,6 +28,9 @@ GATHERED_ROWS = 4096
 # One array or list for each column of a result.
 Columns = Sequence[Sequence]
 
+State = TypeVar("State")
+_worker_state: dict[tuple, Any] = {}
+
 
 def text_of(column: str) -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
@@ -41,13 +48,25 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
+def worker_state(build: Callable[[Any], State], model: Hashable) -> State:
+    """``build(model)``, kept from one task of a worker to the next.
+
+    Workers outlive a job, so all operators share one place, and no earlier model stays in memory.
+    """
+    if (build, model) not in _worker_state:
+        _worker_state.clear()
+        pa.default_memory_pool().release_unused()
+        _worker_state[build, model] = build(model)
+    return _worker_state[build, model]
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[..., Columns], inputs: Sequence[Column], schema: str
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names.
 
     ``compute`` takes a slice of each input, cut by the size of the first, and returns as many rows.
-    Only the inputs travel to Python, and Spark can still prune and filter the other columns.
+    Only the inputs travel to Python, and Spark can still prune the other columns.
     """
     fields, arrow_schema = _prepare(rows.sparkSession, schema)
 
@@ -55,8 +74,10 @@ def with_computed(
         parts = (compute(*(array[cut] for array in arrays)) for cut in slices(arrays[0]))
         return pa.concat_arrays([_batch(part, arrow_schema).to_struct_array() for part in parts])
 
-    result = F.arrow_udf(run, fields)(*inputs)
-    return rows.withColumns({name: result[name] for name in fields.names})
+    # Spark would copy a deterministic function into any filter on its result, and run it twice.
+    result = spare_name(rows, "result")
+    computed = rows.withColumn(result, F.arrow_udf(run, fields).asNondeterministic()(*inputs))
+    return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
 def map_slices(
@@ -104,7 +125,13 @@ def map_groups(
 
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, pa.Schema]:
-    """Parse a schema, and let workers import a package that is checked out but not installed."""
+    """Parse a schema, and make the session ready for Python tasks.
+
+    Batches are kept small unless the session has its own size for them, and workers are shown where
+    the package is, in case it is checked out but not installed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -14,7 +14,7 @@ import base64
 import re
 import uuid
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.frames import Columns, map_slices, slices, spare_name, text_of, with_computed
+from costloom.llm.frames import (
+    Columns,
+    map_slices,
+    slices,
+    spare_name,
+    text_of,
+    with_computed,
+    worker_state,
+)
 from costloom.llm.lattice import Lattice, PieceTrie
 from costloom.llm.words import WordMemo, Words, byte_class
 from costloom.sources.shared_folder import materialize
@@ -40,7 +48,10 @@ _LETTER = rb"[a-z\x80-\xFF]"
 _LETTERS = byte_class(_LETTER)
 
 # A lattice is built for this many bytes of words at a time, divided by the number of languages.
-_LATTICE_BYTES = 256 * 1024
+_LATTICE_BYTES = 96 * 1024
+
+# Words are counted in large slices, each of which passes on a word only once.
+_COUNTED_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,7 +80,8 @@ def train_language_model(
     """
     trie = _read_vocabulary(vocabulary_path)
     labelled = docs.select(F.col(lang_col).cast("string"), text_of(text_col)).toDF("lang", "text")
-    counts = map_slices(labelled.dropna(), _count_words, "lang string, word binary, count long")
+    schema = "lang string, word binary, count long"
+    counts = map_slices(labelled.dropna(), _count_words, schema, slice_bytes=_COUNTED_BYTES)
     words = materialize(counts.groupBy("lang", "word").agg(F.sum("count").alias("count")))
     names = words.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(names) > MAX_LANGUAGES:
@@ -150,7 +162,6 @@ def _expected_counts(model: LanguageModel, words: pa.RecordBatch) -> Columns:
     return cells, uses.flat[cells]
 
 
-@lru_cache(maxsize=1)
 def _word_scores(model: LanguageModel) -> WordMemo:
     n_languages = len(model.languages)
 
@@ -167,7 +178,7 @@ def _identify(model: LanguageModel, texts: pa.Array) -> Columns:
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     words = _words(texts)
-    known, places = _word_scores(model).look_up(words.strings())
+    known, places = worker_state(_word_scores, model).look_up(words.strings())
     by_language = known.flatten().to_numpy().reshape(-1, len(model.languages)).T
     owners = words.owners()
     totals = np.array([np.bincount(owners, scores[places], len(texts)) for scores in by_language])

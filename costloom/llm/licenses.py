@@ -107,7 +107,7 @@ def _hits(texts: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
         grams = [as_lists(shingles(hashes, k), words.offsets) for k in sizes]
         return pa.concat_arrays([batch["key"]] * len(sizes)), pa.concat_arrays(grams)
 
-    rolled = map_slices(texts, roll, "key long, grams array<long>", slice_bytes=1 << 20)
+    rolled = map_slices(texts, roll, "key long, grams array<long>")
     grams = rolled.select("key", F.posexplode("grams").alias("word", "gram"))
     return grams.join(_template_places(texts.sparkSession, patterns), "gram")
 

@@ -48,8 +48,6 @@ from costloom.llm.words import (
 )
 from costloom.sources.shared_folder import materialize
 
-_SLICE_BYTES = 1024 * 1024
-
 _NOTE_FIELDS = ("nodes", "bands", "firsts")
 _CUT_SCHEMA = (
     "remaining_text string, n_removed_words long, "
@@ -132,8 +130,7 @@ def remove_repeated_passages(
     """
     texts = id_and_text(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
     schema = "doc_id long, node long, n_words long, keys array<long>"
-    banded = map_slices(texts, partial(_band, method), schema, slice_bytes=_SLICE_BYTES)
-    banded = materialize(banded)
+    banded = materialize(map_slices(texts, partial(_band, method), schema))
     paragraphs, sliding = banded.where("node IS NOT NULL"), banded.where("node IS NULL")
 
     findings = _repeated_paragraphs(texts, paragraphs, method, block_texts).join(

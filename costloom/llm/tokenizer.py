@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import cached_property, lru_cache
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -12,19 +12,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from costloom.llm.frames import worker_state
 from costloom.llm.words import WordMemo, as_binary, byte_class, offsets_of, raw_bytes
 
 # How ids are stored in a binary column, as in the token files that training jobs map into memory.
 ID_TYPE = np.dtype("<u4")
 
-# Bytes with which no white space character begins in UTF-8.
-_NEVER_STARTS_SPACE = rb"[^\x00-\x20\xC2\xE1-\xE3]"
+# Bytes with which no white space character ends in UTF-8.
+_NEVER_ENDS_SPACE = rb"[^\x00-\x20\x80-\x8E\x9F\xA0\xA8\xA9\xAF]"
 
 # The split pattern of word-level BPE files, none of whose matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # The library keeps some hundred bytes for each token of a call.
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -37,10 +38,9 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=1)
 def codec_for(definition: str) -> Codec:
     """The worker's codec, which keeps the words that it knows from one task to the next."""
-    return Codec(definition)
+    return worker_state(Codec, definition)
 
 
 class Codec:
@@ -50,8 +50,8 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_starts = _safe_word_starts(self._tokenizer)
-        self._memo = WordMemo(self._encode_words)
+        self._is_safe_cut = _safe_cuts(self._tokenizer)
+        self._memo = WordMemo(partial(_encode_words, self._tokenizer))
 
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
@@ -60,8 +60,7 @@ class Codec:
         """The ids of all the texts in a row, and the offsets of the texts in them."""
         data, text_offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = self._word_starts[data[spaces + 1]]
+        is_cut[1:-1] = self._is_safe_cut.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         known, places = self._memo.look_up(as_binary(data, cuts))
@@ -81,20 +80,21 @@ class Codec:
     def _tokens(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            parts.append(as_binary(np.array(encoded.ids, ID_TYPE), offsets_of(lengths)))
-        return pa.concat_arrays(parts)
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    parts = [pa.array([], pa.large_binary())]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].view(pa.large_string()).to_pylist()
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+        parts.append(as_binary(np.array(encoded.ids, ID_TYPE), offsets_of(lengths)))
+    return pa.concat_arrays(parts)
 
-def _safe_word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """The bytes ``b`` for which a cut in front of a space and ``b`` changes no token.
 
-    There are none for a tokenizer whose steps are not known to treat words separately.
+def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """For each two bytes in a row, whether a cut between them is sure to change no token.
+
+    That holds where a word ends, unless the tokenizer's steps are not known to keep to words.
     """
     added = tokenizer.get_added_tokens_decoder().values()
     splitters = _steps(tokenizer.pre_tokenizer, "pretokenizers")
@@ -102,14 +102,17 @@ def _safe_word_starts(tokenizer: Tokenizer) -> np.ndarray:
         all(map(_stays_in_word, _steps(tokenizer.normalizer, "normalizers")))
         and any(map(_splits_words, splitters[:1]))
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and not any(step.get("add_prefix_space") for step in splitters)
         and not any(
-            " " in token.content or token.lstrip or token.rstrip or token.normalized
-            for token in added
+            token.single_word or token.lstrip or token.rstrip or token.normalized for token in added
         )
     )
-    starts = byte_class(_NEVER_STARTS_SPACE) & is_safe
-    starts[[token.content.encode()[0] for token in added]] = False
-    return starts
+    cuts = np.outer(byte_class(_NEVER_ENDS_SPACE), byte_class(rb"[ \n]"))
+    cuts |= np.outer(byte_class(rb"[A-Za-z]"), byte_class(rb"[!-/:-@]"))
+    for token in added:
+        inside = list(token.content.encode())
+        cuts[inside[:-1], inside[1:]] = False
+    return cuts & is_safe
 
 
 def _steps(component: object | None, sequence_key: str) -> list[dict]:

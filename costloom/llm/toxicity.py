@@ -19,7 +19,7 @@ import random
 import string
 import uuid
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.frames import Columns, id_and_text, slices, text_of, with_computed
+from costloom.llm.frames import Columns, id_and_text, slices, text_of, with_computed, worker_state
 from costloom.llm.string_kernel import Landmarks, SubsequenceKernel
 from costloom.llm.words import (
     WordMemo,
@@ -135,7 +135,7 @@ def _fit(
     is_scaled = is_toxic | is_spared | (not is_spared.any())
     texts, is_toxic = texts.filter(is_scaled), is_toxic[is_scaled]
     memo = WordMemo(partial(_word_margins, landmarks, weights))
-    margins = np.concatenate([_text_margins(memo, texts[cut]) for cut in slices(texts, 1 << 20)])
+    margins = np.concatenate([_text_margins(memo, texts[cut]) for cut in slices(texts)])
     stands_for = (totals / np.bincount(is_toxic))[is_toxic.astype(int)]
     return ToxicityModel(landmarks, weights, *_fit_platt(margins, is_toxic, stands_for))
 
@@ -256,7 +256,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
 def _parse_sample(texts: pa.Array) -> tuple[pa.Array, _Sentences]:
     """The sample's distinct words, and its sentences in terms of them."""
     words, sizes, owners = [], [], []
-    for cut in slices(texts, 1024 * 1024):
+    for cut in slices(texts):
         some_words, some_sizes, some_owners = split_sentences(texts[cut])
         words.append(some_words)
         sizes.append(some_sizes)
@@ -377,7 +377,6 @@ def _word_margins(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) ->
     return pa.array(np.concatenate(parts))
 
 
-@lru_cache(maxsize=1)
 def _word_memo(model: ToxicityModel) -> WordMemo:
     return WordMemo(partial(_word_margins, model.landmarks, model.weights))
 
@@ -390,4 +389,5 @@ def _text_margins(memo: WordMemo, texts: pa.Array) -> np.ndarray:
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
-    return [_logistic(model.slope * _text_margins(_word_memo(model), texts) + model.intercept)]
+    margins = _text_margins(worker_state(_word_memo, model), texts)
+    return [_logistic(model.slope * margins + model.intercept)]

@@ -16,6 +16,7 @@ _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_VACANT = np.iinfo(np.int32).max
 
 
 def byte_class(pattern: bytes) -> np.ndarray:
@@ -78,6 +79,20 @@ def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values.view(np.int64))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each range of bytes, taken eight bytes at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    lengths = ends - starts
+    total = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    longer = np.flatnonzero(lengths > 8)
+    owner, step = spread((lengths[longer] - 1) // 8)
+    owner, skipped = longer[owner], 8 * step + 8
+    rest = eights[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    np.add.at(total, owner, mix(rest ^ mix(skipped)))
+    return mix(total).astype(np.uint32)
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` values from each place at which as many are left."""
     rolled, covered = hashes.astype(np.uint64), 1
@@ -150,40 +165,39 @@ class Words:
         return as_binary(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
 
     def hashes(self) -> np.ndarray:
-        """A 32-bit hash of each word, taken eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        total = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        longer = np.flatnonzero(lengths > 8)
-        word, step = spread((lengths[longer] - 1) // 8)
-        word, skipped = longer[word], 8 * step + 8
-        rest = _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        np.add.at(total, word, mix(eights[self.starts[word] + skipped] & rest ^ mix(skipped)))
-        return mix(total).astype(np.uint32)
+        """A 32-bit hash of each word."""
+        return range_hashes(self.data, self.starts, self.ends)
 
 
 class WordMemo:
     """Remembers what a costly function gives for each distinct word, in bounded memory.
 
-    When it is full it keeps the words that it met first, among which are the frequent ones.
+    A word's hash points to the last word stored with it, and the two are then compared, so a
+    collision only costs time. When the memo is full it keeps the words that it met first, among
+    which are the frequent ones.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 24 << 20) -> None:
         self._compute = compute
         self._max_bytes = max_bytes
+        self._slots = np.full(max_bytes // 8, _VACANT, np.int32)
         self._words = pa.array([], pa.large_binary())
         self._values = compute(self._words)
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """An array of values, and the place of each word's value in it."""
-        if not len(words):
-            return self._values, np.zeros(0, np.int32)
-        coded = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
-        fresh = self._compute(coded.dictionary[len(self._words) :])
-        known, values = coded.dictionary, pa.concat_arrays([self._values, fresh])
-        size = len(known)
-        while size and known[:size].nbytes + values[:size].nbytes > self._max_bytes:
-            size = size * 3 // 4
-        self._words, self._values = known[:size], values[:size]
-        return values, coded.indices.to_numpy()
+        while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
+            kept = len(self._words) * 3 // 4
+            self._words, self._values = self._words[:kept], self._values[:kept]
+
+        data, offsets = raw_bytes(words)
+        slots = range_hashes(data, offsets[:-1], offsets[1:]) % len(self._slots)
+        places = self._slots[slots]
+        stored = self._words.take(pa.array(places, mask=places >= len(self._words)))
+        missing = pc.indices_nonzero(pc.not_equal(stored, words).fill_null(True)).to_numpy()
+
+        fresh = words.take(missing).dictionary_encode()
+        places[missing] = self._slots[slots[missing]] = fresh.indices.to_numpy() + len(self._words)
+        self._values = pa.concat_arrays([self._values, self._compute(fresh.dictionary)])
+        self._words = pa.concat_arrays([self._words, fresh.dictionary])
+        return self._values, places
