@@ -44,6 +44,9 @@ MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 1e-3
 
+# A longer run of letters is scored in parts, which bounds the size of a lattice.
+MAX_WORD_BYTES = 512
+
 _LETTER = rb"[a-z\x80-\xFF]"
 _LETTERS = byte_class(_LETTER)
 
@@ -137,7 +140,7 @@ def _read_vocabulary(path: str) -> PieceTrie:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), _LETTERS)
+    return Words.of(pc.utf8_lower(texts), _LETTERS).cut_to(MAX_WORD_BYTES)
 
 
 def _lattice(model: LanguageModel, words: pa.Array) -> Lattice:

@@ -8,9 +8,6 @@ a document's two worst sentences into a probability.
 Labels are given for whole texts, which may be single sentences. A toxic text lends its label to
 the sentences with the words most typical of toxic texts. Every sentence of a clean text is clean,
 and each fit adds the ones that the fit before it scored highest.
-
-Texts are lower-cased, digits and ASCII symbols inside a word are dropped (``i.d.i.o.t``), and three
-or more single letters in a row are one word (``i d i o t``).
 """
 
 from __future__ import annotations
@@ -23,26 +20,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.frames import Columns, id_and_text, slices, text_of, with_computed, worker_state
+from costloom.llm.sentences import Sentences, best_of_each, first_of_each, split_sentences
 from costloom.llm.string_kernel import Landmarks, SubsequenceKernel
-from costloom.llm.words import (
-    WordMemo,
-    Words,
-    as_binary,
-    byte_class,
-    offsets_of,
-    run_starts,
-    spread,
-)
+from costloom.llm.svm import fit_platt, fit_svm, logistic
+from costloom.llm.words import WordMemo, run_starts
 from costloom.sources.shared_folder import materialize
 
-# A longer sentence is scored in parts of this many words, so that it cannot drown an insult.
-SENTENCE_WORDS = 24
-
 # Besides the worst one, a sentence of a toxic text is labelled toxic if there is this much evidence
 # against one of its words. Its subsequences count so many times as much as the word itself.
 MIN_EVIDENCE = 2.5
@@ -60,9 +47,7 @@ DISGUISED_ONE_IN = 3
 # The machine puts toxic sentences 2 above clean ones; much more than that adds no certainty.
 MAX_MARGIN = 2.5
 
-_LETTERS = byte_class(rb"[a-z\x80-\xFF]")
-_SENTENCE_ENDS = byte_class(rb"[.!?]")
-_KERNEL_BYTES = 8 * 1024
+_KERNEL_BYTES = 4 * 1024
 _SENTENCES_AT_ONCE = 256
 _SUBSEQUENCE_BINS = 524_287
 
@@ -137,25 +122,25 @@ def _fit(
     memo = WordMemo(partial(_word_margins, landmarks, weights))
     margins = np.concatenate([_text_margins(memo, texts[cut]) for cut in slices(texts)])
     stands_for = (totals / np.bincount(is_toxic))[is_toxic.astype(int)]
-    return ToxicityModel(landmarks, weights, *_fit_platt(margins, is_toxic, stands_for))
+    return ToxicityModel(landmarks, weights, *fit_platt(margins, is_toxic, stands_for))
 
 
 def _fit_machine(
-    machine: KernelMachine, words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray
+    machine: KernelMachine, words: pa.Array, sentences: Sentences, is_toxic: np.ndarray
 ) -> tuple[Landmarks, np.ndarray]:
     """Landmarks, half from toxic sentences and half from the worst clean ones, and weights."""
     evidence = word_scores = _association(words, sentences, is_toxic)
     sentence_scores = np.maximum.reduceat(evidence[sentences.words], sentences.offsets[:-1])
     in_toxic = is_toxic[sentences.texts]
     is_suspect = sentence_scores >= MIN_EVIDENCE
-    is_suspect[_best_of_each(sentences.texts, sentence_scores)] = True
+    is_suspect[best_of_each(sentences.texts, sentence_scores)] = True
     toxic = np.flatnonzero(in_toxic & is_suspect)
-    toxic = toxic[_first_of_each(_telling_words(sentences, toxic, evidence), SENTENCES_PER_INSULT)]
-    insults, clean = _telling_words(sentences, toxic, evidence), np.zeros(0, np.int64)
+    toxic = toxic[first_of_each(sentences.telling_words(toxic, evidence), SENTENCES_PER_INSULT)]
+    insults, clean = sentences.telling_words(toxic, evidence), np.zeros(0, np.int64)
     for _ in range(machine.fits):
-        worst = _best_of_each(sentences.texts, sentence_scores)
+        worst = best_of_each(sentences.texts, sentence_scores)
         clean = np.union1d(clean, worst[~in_toxic[worst]])
-        decoys = _telling_words(sentences, clean, word_scores)
+        decoys = sentences.telling_words(clean, word_scores)
         chosen = _weightiest(insults, evidence, machine.n_landmarks // 2)
         chosen = np.union1d(chosen, _weightiest(decoys, word_scores, machine.n_landmarks // 2))
         landmarks = Landmarks(machine.kernel, words.take(chosen))
@@ -165,7 +150,7 @@ def _fit_machine(
         plain = words.take(insults[some])
         rows[some] += landmarks.similarities(_disguised(plain)) - landmarks.similarities(plain)
         whitening, signs = landmarks.whitening(), np.repeat([1, -1], [len(toxic), len(clean)])
-        weights = whitening @ _fit_svm(rows @ whitening, signs, machine.cost)
+        weights = whitening @ fit_svm(rows @ whitening, signs, machine.cost)
         word_scores = _word_margins(landmarks, weights, words).to_numpy()
         sentence_scores = sentences.sums(word_scores)
     return landmarks, weights
@@ -181,61 +166,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
     return with_computed(docs, partial(_score, model), [text_of(text_col)], "score double")
 
 
-@dataclass(frozen=True)
-class _Sentences:
-    """Sentence ``i`` is in text ``texts[i]``; its distinct ``words`` start at ``offsets[i]``."""
-
-    words: np.ndarray
-    offsets: np.ndarray
-    texts: np.ndarray
-
-    @classmethod
-    def of(cls, words: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> _Sentences:
-        pairs = np.sort(np.repeat(np.arange(len(sizes)) << 32, sizes) | words)
-        pairs = pairs[run_starts(pairs)]
-        offsets = pairs.searchsorted(np.arange(len(sizes) + 1) << 32)
-        return cls(pairs.astype(np.int32), offsets, texts)
-
-    def words_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word of the chosen sentences, its sentence's place among them and its number."""
-        sentence, place = spread(self.offsets[chosen + 1] - self.offsets[chosen])
-        return sentence, self.words[self.offsets[chosen][sentence] + place]
-
-    def sums(self, word_scores: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(word_scores[self.words], self.offsets[:-1])
-
-    def worst(self, sentence_scores: np.ndarray, n_texts: int) -> np.ndarray:
-        """The root sum of squares of each text's two highest scores, from 0 to ``MAX_MARGIN``."""
-        telling = np.flatnonzero(sentence_scores > 0)
-        telling = telling[np.argsort(-sentence_scores[telling])]
-        highest = telling[_first_of_each(self.texts[telling], 2)]
-        squares = np.minimum(sentence_scores[highest], MAX_MARGIN) ** 2
-        return np.sqrt(np.bincount(self.texts[highest], squares, n_texts))
-
-
-def split_sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words in a row, and for each sentence its number of words and the number of its text."""
-    tokens = Words.of(pc.utf8_lower(texts))
-    is_letter = _LETTERS[tokens.data]
-    is_break = tokens.data == ord("\n")
-    is_break[tokens.ends[_SENTENCE_ENDS[tokens.data[tokens.ends - 1]]]] = True
-    sizes = np.add.reduceat(is_letter, tokens.starts, dtype=np.int32)
-    starts, sizes = tokens.starts[sizes > 0], sizes[sizes > 0]
-    sentence = np.flatnonzero(is_break).searchsorted(starts)
-
-    # Entry i + 1 says whether tokens i - 1 and i are single letters of one sentence.
-    follows_single = np.zeros(len(sizes) + 2, bool)
-    follows_single[2:-1] = (sizes[:-1] == 1) & (sizes[1:] == 1) & (np.diff(sentence) == 0)
-    begins_word = ~(follows_single[1:-1] & (follows_single[:-2] | follows_single[2:]))
-    words = as_binary(tokens.data[is_letter], offsets_of(sizes)[np.append(begins_word, True)])
-
-    starts, sentence = starts[begins_word], sentence[begins_word]
-    _, place = spread(np.diff(run_starts(sentence), append=len(words)))
-    firsts = np.flatnonzero(place % SENTENCE_WORDS == 0)
-    owners = tokens.text_offsets.searchsorted(starts[firsts], side="right") - 1
-    return words, np.diff(firsts, append=len(words)), owners
-
-
 def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     """The sampled rows in a fixed order. Their sizes are looked at before any text is fetched."""
     ranked = labels.withColumn("rank", F.xxhash64("doc_id"))
@@ -253,7 +183,7 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     return rows.where(fits).toArrow().sort_by("key")
 
 
-def _parse_sample(texts: pa.Array) -> tuple[pa.Array, _Sentences]:
+def _parse_sample(texts: pa.Array) -> tuple[pa.Array, Sentences]:
     """The sample's distinct words, and its sentences in terms of them."""
     words, sizes, owners = [], [], []
     for cut in slices(texts):
@@ -263,10 +193,10 @@ def _parse_sample(texts: pa.Array) -> tuple[pa.Array, _Sentences]:
         owners.append(some_owners + cut.start)
     coded = pa.concat_arrays(words).dictionary_encode()
     numbers = coded.indices.to_numpy()
-    return coded.dictionary, _Sentences.of(numbers, np.concatenate(sizes), np.concatenate(owners))
+    return coded.dictionary, Sentences.of(numbers, np.concatenate(sizes), np.concatenate(owners))
 
 
-def _association(words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray) -> np.ndarray:
+def _association(words: pa.Array, sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
     """The evidence against each word: the log odds of toxic texts for it and its subsequences."""
     pairs = np.sort(np.repeat(sentences.texts << 32, np.diff(sentences.offsets)) | sentences.words)
     pairs = pairs[run_starts(pairs)]
@@ -280,7 +210,7 @@ def _association(words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray) -
         return np.log1p(toxic / (clean + 0.5))
 
     parts = []
-    for cut in slices(words, 8 * _KERNEL_BYTES):
+    for cut in slices(words, 16 * _KERNEL_BYTES):
         word, keys, weights = SubsequenceKernel(decay=0.8, max_gaps=2).features(words[cut])
         bins = (keys % _SUBSEQUENCE_BINS).astype(np.int32)
         parts.append((word.astype(np.int32) + cut.start, bins, weights.astype(np.float16) ** 2))
@@ -295,23 +225,6 @@ def _association(words: pa.Array, sentences: _Sentences, is_toxic: np.ndarray) -
     return association
 
 
-def _best_of_each(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The place of the highest score in each run of ``groups``, which is sorted."""
-    return np.lexsort((-scores, groups))[run_starts(groups)]
-
-
-def _telling_words(sentences: _Sentences, chosen: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The highest-scoring word of each chosen sentence."""
-    sentence, words = sentences.words_of(chosen)
-    return words[_best_of_each(sentence, scores[words])]
-
-
-def _first_of_each(values: np.ndarray, most: int) -> np.ndarray:
-    """The places of the first ``most`` occurrences of each value."""
-    order = np.argsort(values, kind="stable")
-    return order[spread(np.diff(run_starts(values[order]), append=len(order)))[1] < most]
-
-
 def _weightiest(words: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
     """The distinct words whose scores add up to most."""
     distinct, counts = np.unique(words, return_counts=True)
@@ -328,7 +241,7 @@ def _disguised(words: pa.Array) -> pa.Array:
 
 
 def _similarities(
-    landmarks: Landmarks, words: pa.Array, sentences: _Sentences, chosen: np.ndarray
+    landmarks: Landmarks, words: pa.Array, sentences: Sentences, chosen: np.ndarray
 ) -> np.ndarray:
     """The kernel of each chosen sentence with each landmark."""
     rows = []
@@ -341,37 +254,6 @@ def _similarities(
     return np.concatenate(rows)
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights of a linear machine with squared hinge loss and a free bias, by Newton steps."""
-    features = np.column_stack([features, np.ones(len(signs), np.float32)])
-    penalty = np.diag(np.append(np.full(features.shape[1] - 1, 0.5 / cost), 1e-6))
-    is_support = np.ones(len(signs), bool)
-    for _ in range(30):
-        support = features[is_support]
-        pull = signs[is_support].astype(np.float32) @ support
-        weights = np.linalg.solve(support.T @ support + penalty, pull)
-        was_support, is_support = is_support, signs * (features @ weights.astype(np.float32)) < 1
-        if np.array_equal(was_support, is_support):
-            break
-    return weights[:-1]
-
-
-def _fit_platt(margins: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> list[float]:
-    """The slope and intercept of a weighted logistic regression, with Platt's softened targets."""
-    n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
-    targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
-    inputs, fitted = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    # No logistic curvature exceeds a quarter, so steps by this bound always converge.
-    step = np.linalg.pinv((inputs.T * weights) @ inputs / 4) @ (inputs.T * weights)
-    for _ in range(1000):
-        fitted += step @ (targets - _logistic(inputs @ fitted))
-    return fitted.tolist()
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
 def _word_margins(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) -> pa.Array:
     parts = [landmarks.similarities(words[cut]) @ weights for cut in slices(words, _KERNEL_BYTES)]
     return pa.array(np.concatenate(parts))
@@ -382,12 +264,16 @@ def _word_memo(model: ToxicityModel) -> WordMemo:
 
 
 def _text_margins(memo: WordMemo, texts: pa.Array) -> np.ndarray:
+    """The root sum of squares of the two highest positive margins among each text's sentences."""
     words, sizes, owners = split_sentences(texts)
     known, numbers = memo.look_up(words)
-    sentences = _Sentences.of(numbers, sizes, owners)
-    return sentences.worst(sentences.sums(known.to_numpy()), len(texts))
+    sentences = Sentences.of(numbers, sizes, owners)
+    margins = np.minimum(sentences.sums(known.to_numpy()), MAX_MARGIN)
+    worst = np.argsort(-margins)[: np.count_nonzero(margins > 0)]
+    worst = worst[first_of_each(owners[worst], 2)]
+    return np.sqrt(np.bincount(owners[worst], margins[worst] ** 2, len(texts)))
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
     margins = _text_margins(worker_state(_word_memo, model), texts)
-    return [_logistic(model.slope * margins + model.intercept)]
+    return [logistic(model.slope * margins + model.intercept)]

@@ -155,6 +155,19 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def cut_to(self, max_bytes: int) -> Words:
+        """The same text with every longer word in parts of about ``max_bytes``."""
+        word, part = spread((self.ends - self.starts - 4).clip(0) // max_bytes + 1)
+        if len(word) == len(self.starts):
+            return self
+        starts = self.starts[word] + part * max_bytes
+        # A cut moves past the up to three continuation bytes of a character.
+        for _ in range(3):
+            starts += self.data[starts] >> 6 == 0b10
+        ends = np.minimum(np.append(starts[1:], len(self.data)), self.ends[word])
+        offsets = starts.searchsorted(self.text_offsets)
+        return Words(self.data, self.text_offsets, starts, ends, offsets)
+
     def owners(self) -> np.ndarray:
         """The number of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)

@@ -71,7 +71,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample, p
 
 def test_odd_texts_have_a_defined_language(spark, model):
     long = "the children " * 10 + "die Kinder spielen " * 200_000
-    texts = [None, "", "12 + 3 — 😀", "THE Children!", "THE Children!", long, "schön" * 3000]
+    texts = [None, "", "12 + 3 — 😀", "THE Children!", "THE Children!", long, "schön" * 300_000]
     found = identify_languages(with_clashes(documents(spark, texts, [None] * 7)), model)
     assert model.languages == ("de", "en")
     assert_rows(

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.llm import queries, toxicity
+from costloom.llm.sentences import split_sentences
 from costloom.llm.string_kernel import Landmarks, SubsequenceKernel
-from costloom.llm.toxicity import score_toxicity, split_sentences, train_toxicity_model
+from costloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.support import documents, with_clashes
 from tests.support.compare import assert_rows, rows_of
 
@@ -89,6 +90,7 @@ def test_odd_texts_have_a_defined_score(spark, model):
     texts = [None, "", "4 !", long, f"{long} blockhead"]
     null, empty, wordless, clean, toxic = scores(spark, model, texts)
     assert 0 <= null == empty == wordless <= clean < 0.3 < toxic <= 1
+    assert scores(spark, model, ["😀é" * 500_000])[0] < 0.3
     assert scores(spark, model, []) == []
 
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from costloom.llm.frames import map_groups, slices
+from costloom.llm.frames import map_groups, slices, text_of, with_computed
 from costloom.llm.words import WordMemo, Words, mix, shingles
 from tests.support.compare import assert_rows
 
@@ -30,6 +32,16 @@ def test_shingles_hash_alike_exactly_if_they_are_alike(values, size):
     assert len(set(hashes)) == len(set(runs)) == len(set(zip(hashes, runs, strict=True)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aé中😀 ", max_size=60)))
+def test_long_words_are_cut_between_characters_and_lose_none(texts):
+    words = Words.of(pa.array(texts, pa.string())).cut_to(5)
+    parts = [word.decode() for word in words.strings().to_pylist()]
+    assert all(0 < len(part.encode()) <= 8 for part in parts)
+    rejoined = ["".join(parts[start:end]) for start, end in pairwise(words.offsets)]
+    assert rejoined == [text.replace(" ", "") for text in texts]
+
+
 def test_a_full_memo_forgets_words_but_gives_the_same_values():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words) or pc.binary_length(words), max_bytes=200)
@@ -48,6 +60,15 @@ def test_slices_hold_whole_values():
     ]
 
 
+def test_a_filter_on_a_computed_column_does_not_compute_it_again(spark, sample, capsys):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    sized = with_computed(docs, lambda texts: [pc.utf8_length(texts)], [text_of("text")], "n int")
+    sized.where("n > 5").select("doc_id", "n").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert "struct<doc_id:bigint,text:string>" in plan
+
+
 def test_a_group_may_span_several_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
