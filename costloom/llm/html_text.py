@@ -71,6 +71,9 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 
 class Line(NamedTuple):
     text: str
@@ -129,7 +132,7 @@ def strip_markup(source: str, window_lines: int) -> Iterator[Line]:
     elements, parts, linked, gap = _OpenElements(), [], 0, 0
     for _, end, name, attributes, text in _TOKEN.findall(source):
         if text and not elements.in_furniture:
-            parts.append(html.unescape(text))
+            parts.append(html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             linked += len(parts[-1].strip()) if elements.counts["a"] else 0
         if not name:
             continue

@@ -46,6 +46,7 @@ def test_furniture_goes_however_long_it_is():
     [
         ("<P>un<B>bro</B>ken \n\t&nbsp;word<BR>next", "unbroken word\nnext"),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x4e2d; 1 < 2", "<b> &amp; é中 1 < 2"),
+        pytest.param("a&#" + "9" * 5000 + ";b", "a\ufffdb", id="endless number"),
         ("plain text", "plain text"),
         ("<p>cut off<a href='", "cut off"),
         ("<form><main><p>inside a page-wide form</main>outside</form>", "inside a page-wide form"),
