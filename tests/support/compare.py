@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from costloom import crosscheck
-from costloom.sources.schemas import SCHEMAS
 
 # Doubles cut to six places may fall either way at a half.
 LOOSE_COLUMNS = {"avg_cost_per_query": 1.001e-6}
@@ -21,10 +20,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(source, f"{table}.parquet")
+    for path in Path(source).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
