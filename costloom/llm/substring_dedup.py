@@ -6,7 +6,7 @@ components, and each component stays only in the document with the smallest id.
 
 A passage that was pasted into the middle of a paragraph, or across a line break, leaves no two
 paragraphs alike. So every run of ``min_words`` words counts as a *sliding* paragraph as well. Its
-one band is the minimum hash of its long shingles, which changes only every few dozen words. Only
+one band is the minimum hash of its long shingles, which changes about every dozen words. Only
 where that collides are the runs verified, and they are removed if they are the same word for word.
 
 Words are split at ASCII white space, with A-Z lower-cased.
@@ -93,7 +93,7 @@ class ParagraphMinHash:
 
     def sliding_bands(self, words: np.ndarray) -> np.ndarray:
         """The band of the ``min_words`` words from each place at which as many are left."""
-        covered = max(self.min_words // 3, 1)
+        covered = max(self.min_words // 2, 1)
         minima = shingles(words, covered).view(np.int64)
         width = 1
         while step := min(width, self.min_words - covered):
@@ -161,16 +161,22 @@ def _repeated_paragraphs(
 def _verified_runs(texts: DataFrame, sliding: DataFrame, method: ParagraphMinHash) -> DataFrame:
     """Each document's colliding sliding ``bands``, and the runs in them that it has ``firsts``.
 
-    Its other runs in those bands are repeats. Finding the first owner of a run is an aggregate, so
-    a passage that a third of the corpus has weighs on no task.
+    Its other runs in those bands are repeats. A document that is the first in all its bands has
+    none, and is left out. Finding the first owner of a run is an aggregate, so a passage that a
+    third of the corpus has weighs on no task.
     """
     colliding = collisions(sliding.select("doc_id", F.explode("keys").alias("key")), "doc_id")
-    bands = materialize(colliding.groupBy("doc_id").agg(F.collect_set("key").alias("bands")))
+    bands = materialize(
+        colliding.groupBy("doc_id").agg(
+            F.collect_set("key").alias("bands"), F.min("leader").alias("earliest")
+        )
+    )
     suspects = likely_among(texts, bands).join(bands, "doc_id")
     runs = map_slices(suspects, partial(_run_hashes, method), "doc_id long, runs array<long>")
     owners = runs.select("doc_id", F.explode("runs").alias("run")).groupBy("run").min("doc_id")
     firsts = owners.toDF("run", "doc_id").groupBy("doc_id").agg(F.collect_list("run"))
-    return bands.join(firsts.toDF("doc_id", "firsts"), "doc_id", "left")
+    followers = bands.where(F.col("earliest") < F.col("doc_id"))
+    return followers.join(firsts.toDF("doc_id", "firsts"), "doc_id", "left")
 
 
 class _Texts:
