@@ -127,10 +127,13 @@ def strip_markup(source: str, window_lines: int) -> Iterator[Line]:
     """A line for each block of text, and blank lines where layout and page furniture were.
 
     One step from block to block leaves too few blank lines for a dive, however many tags it takes.
-    The edge of an element that is marked as the content leaves enough for one.
+    The edge of an element that is marked as the content leaves enough for one. An article that
+    has the page's only headline is never furniture.
     """
+    tokens = _TOKEN.findall(source)
+    n_headlines = sum(name in ("h1", "H1") and not end for _, end, name, _, _ in tokens)
     elements, parts, linked, gap = _OpenElements(), [], 0, 0
-    for _, end, name, attributes, text in _TOKEN.findall(source):
+    for _, end, name, attributes, text in tokens:
         if text and not elements.in_furniture:
             parts.append(html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             linked += len(parts[-1].strip()) if elements.counts["a"] else 0
@@ -139,8 +142,10 @@ def strip_markup(source: str, window_lines: int) -> Iterator[Line]:
         name, was_shown = name.lower(), not elements.in_furniture
         if end:
             elements.close(name)
-        elif name not in VOID and not attributes.endswith(('"/', "'/", " /")):
+        elif _encloses_text(name, attributes):
             elements.open(name, attributes)
+            if name == "h1" and n_headlines == 1 and elements.in_content:
+                elements.show_article()
         if (name in TEXT_BLOCKS or name in LAYOUT) and (was_shown or not elements.in_furniture):
             if (line := _line(parts, linked)).text:
                 yield from [BLANK] * gap
@@ -155,6 +160,12 @@ def strip_markup(source: str, window_lines: int) -> Iterator[Line]:
     yield _line(parts, linked)
 
 
+def _encloses_text(name: str, attributes: str) -> bool:
+    """Whether a start tag bears on what follows. An anchor without an address is not a link."""
+    ends_itself = name in VOID or attributes == "/" or attributes.endswith(('"/', "'/", " /"))
+    return not ends_itself and (name != "a" or "href" in attributes.lower())
+
+
 def _line(parts: list[str], linked: int) -> Line:
     text = " ".join("".join(parts).split())
     return Line(text, 0 if linked > MAX_LINK_SHARE * len(text) else len(text))
@@ -186,6 +197,12 @@ class _OpenElements:
             is_furniture = name in FURNITURE and not is_headline
             self.in_furniture |= is_furniture or _announces_furniture(attributes)
 
+    def show_article(self) -> None:
+        """Take the rest of the innermost article as content, whatever it is named or wrapped in."""
+        depth = max(place for place, (name, _) in enumerate(self._stack, 1) if name == "article")
+        self._stack[depth:] = [(name, False) for name, _ in self._stack[depth:]]
+        self.in_furniture = False
+
     def close(self, name: str) -> None:
         closed = None
         while self.counts[name] and closed != name:

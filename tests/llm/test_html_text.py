@@ -41,6 +41,25 @@ def test_furniture_goes_however_long_it_is():
     assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<div class="content-sidebar-wrap"><article>',
+        "<form><div><article>",
+        '<article class="post comments-open">',
+    ],
+)
+def test_the_article_with_the_only_headline_stays_whatever_wraps_it(opening):
+    page = f"""<nav>{NOISE}</nav>{opening}<header><h1>Title</h1></header><p>{FIRST}
+        <div class="ad">{NOISE}</div><p>{SECOND}</article><div class="sidebar">{NOISE}</div>"""
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_a_teaser_with_a_headline_of_its_own_is_still_furniture():
+    teaser = f'<div class="sidebar"><article><h1>Elsewhere</h1><p>{NOISE}</article></div>'
+    assert main_text(f"{teaser}<article><h1>Title</h1><p>{FIRST}</article>") == f"Title\n{FIRST}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -51,6 +70,8 @@ def test_furniture_goes_however_long_it_is():
         ("<p>cut off<a href='", "cut off"),
         ("<form><main><p>inside a page-wide form</main>outside</form>", "inside a page-wide form"),
         ("<nav>only a menu</nav>", ""),
+        ("<a name=top><p>after an anchor left open", "after an anchor left open"),
+        ("<p>around <svg/>an icon", "around an icon"),
     ],
 )
 def test_blocks_are_decoded_and_levelled(page, text):
