@@ -63,7 +63,9 @@ def encode(
 
     schema = "doc_id long, ids binary"
     short = map_slices(texts.where(~is_long), lambda rows: (rows["doc_id"], ids_of(rows)), schema)
-    trees = texts.where(is_long).withColumn("tree", F.xxhash64("doc_id", "text"))
+    # Repeated rows share a tree only within a partition, so no task has to join all their copies.
+    tree = F.xxhash64("doc_id", "text", F.spark_partition_id())
+    trees = texts.where(is_long).withColumn("tree", tree)
     leaves = map_slices(trees, partial(_leaves, leaf_chars), _LEAF_SCHEMA)
     leaves = map_slices(
         leaves.repartition("tree", "leaf"),
@@ -149,7 +151,7 @@ def _leaves(leaf_chars: int, trees: pa.RecordBatch) -> Columns:
 
 
 def _join_tree(definition: str, leaves: pa.RecordBatch) -> Columns:
-    """Repeated rows share a tree, in which every leaf then occurs once for each of them."""
+    """Repeated rows may share a tree, in which every leaf then occurs once for each of them."""
     _, firsts = np.unique(leaves["leaf"].to_numpy(), return_index=True)
     parts = [
         Encoded(leaf["text"], np.frombuffer(leaf["ids"], ID_TYPE))

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from costloom.llm import bpe
@@ -78,6 +79,18 @@ def test_odd_rows_round_trip_as_in_the_library(spark, path):
     assert_rows(bpe.decode(encoded, path), expected)
 
 
+def test_copies_of_a_long_row_are_joined_in_several_tasks(spark, path, codec):
+    session, text = spark.newSession(), Writer(4).text(200)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = session.range(32, numPartitions=16).select(
+        F.lit(None).alias("doc_id"), F.lit(text).alias("text")
+    )
+    encoded = bpe.encode(copies, path, leaf_chars=700)
+    ids, tasks = zip(*rows_of(encoded.select("ids", F.spark_partition_id())), strict=True)
+    assert ids == (codec.encode_one(text).tobytes(),) * 32
+    assert len(set(tasks)) > 1
+
+
 def test_no_rows_and_null_ids_decode_to_nothing(spark, path):
     assert rows_of(bpe.decode(bpe.encode(documents(spark, []), path), path)) == []
     unknown = spark.sql("SELECT binary(NULL) AS ids, 'theirs' AS decoded")
