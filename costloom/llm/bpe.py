@@ -43,6 +43,7 @@ def encode(
     tokenizer_path: str,
     *,
     leaf_chars: int = LEAF_CHARS,
+    round_trip: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -51,6 +52,9 @@ def encode(
     Null and empty texts have no ids, and texts of any length are encoded whole. Null ids and
     repeated rows are encoded like any other row, no rows give no rows, and other input columns are
     ignored. Only texts of more than ``leaf_chars`` characters are shuffled.
+
+    ``round_trip`` adds the ``decoded`` text as ``decode`` would, without a second Python worker in
+    every task.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be positive")
@@ -61,8 +65,13 @@ def encode(
     def ids_of(batch: pa.RecordBatch) -> pa.Array:
         return as_binary(*codec_for(definition).encode(batch["text"]))
 
-    schema = "doc_id long, ids binary"
-    short = map_slices(texts.where(~is_long), lambda rows: (rows["doc_id"], ids_of(rows)), schema)
+    def result(doc_ids: pa.Array, ids: pa.Array) -> Columns:
+        return (doc_ids, ids, _decoded(definition, ids)) if round_trip else (doc_ids, ids)
+
+    schema = "doc_id long, ids binary" + (", decoded string" if round_trip else "")
+    short = map_slices(
+        texts.where(~is_long), lambda rows: result(rows["doc_id"], ids_of(rows)), schema
+    )
     # Repeated rows share a tree only within a partition, so no task has to join all their copies.
     tree = F.xxhash64("doc_id", "text", F.spark_partition_id())
     trees = texts.where(is_long).withColumn("tree", tree)
@@ -73,7 +82,9 @@ def encode(
         f"{_LEAF_SCHEMA}, ids binary",
     )
     leaves = leaves.withColumn("owner", F.coalesce("doc_id", F.lit(0)))
-    joined = map_groups(leaves, ["tree", "owner"], partial(_join_tree, definition), schema)
+    joined = map_groups(
+        leaves, ["tree", "owner"], lambda rows: result(*_join_tree(definition, rows)), schema
+    )
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     return short.union(joined).withColumn("n_tokens", n_tokens)
 
@@ -87,9 +98,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     rows = encoded.drop("decoded")
 
     def with_text(batch: pa.RecordBatch) -> Columns:
-        data, offsets = raw_bytes(batch["ids"])
-        texts = codec_for(definition).decode(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
-        return (*batch.columns, texts)
+        return (*batch.columns, _decoded(definition, batch["ids"]))
 
     return map_slices(rows, with_text, f"{rows.schema.toDDL()}, decoded string", sized_by="ids")
 
@@ -141,6 +150,11 @@ def _spliced(
     return np.concatenate([left.ids[: -len(old_tail)], middle, right.ids[len(old_head) :]])
 
 
+def _decoded(definition: str, ids: pa.Array) -> pa.Array:
+    data, offsets = raw_bytes(ids)
+    return codec_for(definition).decode(data.view(ID_TYPE), offsets // ID_TYPE.itemsize)
+
+
 def _leaves(leaf_chars: int, trees: pa.RecordBatch) -> Columns:
     rows = [
         (tree["doc_id"], tree["tree"], leaf, text)
@@ -159,4 +173,4 @@ def _join_tree(definition: str, leaves: pa.RecordBatch) -> Columns:
     ]
     whole = concatenate(parts, codec_for(definition).encode_one)
     copies = leaves.num_rows // len(parts)
-    return [leaves["doc_id"][0].as_py()] * copies, [whole.ids.tobytes()] * copies
+    return pa.repeat(leaves["doc_id"][0], copies), pa.repeat(whole.ids.tobytes(), copies)

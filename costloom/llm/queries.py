@@ -120,8 +120,8 @@ def token_round_trips(
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     path = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_corpus_table(spark, folder, "documents"), path)
-    return bpe.decode(encoded, path).select(
+    docs = read_corpus_table(spark, folder, "documents")
+    return bpe.encode(docs, path, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -69,7 +69,8 @@ def test_odd_rows_round_trip_as_in_the_library(spark, path):
     long, unsplit = Writer(2).text(4000), "".join(Writer(3).choices("abcdeé", k=9000))
     texts = [None, "", " ", "Größe <|endoftext|> 😀", long, long, long, unsplit, "a" * 5001]
     ids = [0, 1, 2, 3, 4, 4, None, 4, 5]
-    encoded = bpe.encode(with_clashes(documents(spark, texts, ids)), path, leaf_chars=700)
+    docs = with_clashes(documents(spark, texts, ids))
+    encoded = bpe.encode(docs, path, leaf_chars=700)
 
     tokenizer, expected = Tokenizer.from_file(path), []
     for doc_id, text in zip(ids, texts, strict=True):
@@ -77,6 +78,8 @@ def test_odd_rows_round_trip_as_in_the_library(spark, path):
         decoded = tokenizer.decode(tokens, skip_special_tokens=False)
         expected.append((doc_id, np.array(tokens, "<u4").tobytes(), len(tokens), decoded))
     assert_rows(bpe.decode(encoded, path), expected)
+    at_once = bpe.encode(docs, path, leaf_chars=700, round_trip=True)
+    assert_rows(at_once.select("doc_id", "ids", "n_tokens", "decoded"), expected)
 
 
 def test_copies_of_a_long_row_are_joined_in_several_tasks(spark, path, codec):
