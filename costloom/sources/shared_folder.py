@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,9 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a job that was given no target of its own."""
-    folder = f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
-    logger.info("no target was given; tables go to %s", folder)
+    """A folder for the trial run of a job without a target. It lasts until the application ends."""
+    folder = _scratch_folder(spark)
+    logger.info("no target was given; tables go to %s until the application ends", folder)
     return folder
 
 
@@ -50,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     last until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).create_scratch()}/rows"
+    path = f"{_scratch_folder(spark)}/rows"
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -61,3 +60,7 @@ def compute_once(rows: DataFrame) -> DataFrame:
     Where the input is small, working it out again costs less than storing it.
     """
     return rows if is_small(rows) else materialize(rows)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return Folder(spark, shared_folder(spark)).create_scratch()

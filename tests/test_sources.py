@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -144,3 +146,18 @@ def test_a_table_cannot_be_opened_with_another_layout(spark, target):
     VersionedTable(spark, target, "day").replace(days(spark, day1=1))
     with pytest.raises(ValueError, match="divided by day"):
         VersionedTable(spark, target, "month")
+
+
+def test_a_trial_run_removes_its_own_folder_and_no_other(tmp_path):
+    earlier = tmp_path / "costloom" / "scratch-of-another-application"
+    earlier.mkdir(parents=True)
+    script = (
+        "import sys; from costloom import build_session; "
+        "from costloom.sources.shared_folder import new_folder; "
+        "spark = build_session(1, {'spark.checkpoint.dir': sys.argv[1]}); "
+        "spark.range(1).write.parquet(new_folder(spark) + '/rows')"
+    )
+    # Spark's process shares the captured output, so this also waits for that one to end.
+    command = [sys.executable, "-c", script, tmp_path]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert list(earlier.parent.iterdir()) == [earlier]
