@@ -39,12 +39,14 @@ def tenant_cost_export(
     tables = Metering(spark, source, dates)
     lines = with_dated_tenant(compute_once(_lines(tables)), tables.mapping, "line_date")
     claimed = lines.withColumn("claimed", F.coalesce("tag_tenant", "mapped_tenant_id"))
-    tenants = known_tenants(tables.mapping).withColumn("claimed", F.col("tenant_id"))
+    tenants = compute_once(known_tenants(tables.mapping)).withColumns(
+        {"claimed": F.col("tenant_id"), "recipient": recipient(F.col("tenant_id"))}
+    )
     addressed = lookup_join(claimed, tenants, ["claimed"])
     addressed = addressed.drop("claimed", "mapped_tenant_id", *PAYER)
 
-    export = open_table(spark, target, "tenant_export", "recipient")
-    export.replace(addressed.withColumn("recipient", recipient(F.col("tenant_id"))))
+    export = open_table(spark, target, "tenant_export", "recipient", keyed=True)
+    export.replace(addressed.fillna({"recipient": WITHHELD}))
     return (
         export.read()
         .groupBy("tenant_id")

@@ -66,6 +66,26 @@ def test_every_tenant_gets_a_folder_of_its_own_lines(spark, source_of, target):
     assert sorted(held.values()) == [[tenant] for tenant in sorted(tenants)]
 
 
+def test_a_tenant_costs_the_export_one_file_and_no_task_of_its_own(spark, source_of, target):
+    tenants = [f"t{number}" for number in range(1200)]
+    source = source_of(
+        billing_usage=[usage(tenant=tenant) for tenant in tenants],
+        tenant_key_mapping=[mapped(f"p-{tenant}", tenant) for tenant in tenants],
+    )
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    totals = jobs.tenant_cost_export(spark, source, target=target).select("tenant_id", "list_usd")
+    assert_rows(totals, [(tenant, 1.0) for tenant in tenants])
+
+    own = [tracker.getJobInfo(job) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    stages = [tracker.getStageInfo(stage) for job in own for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < len(tenants)
+    export = Path(VersionedTable(spark, f"{target}/tenant_export").last_write)
+    assert [len(list(folder.iterdir())) for folder in export.glob("recipient=*")] == [1] * 1200
+    (version,) = Path(target, "tenant_export", "versions").glob("*.json")
+    assert "recipient=" not in version.read_text()
+
+
 def test_a_budget_runs_out_when_it_is_exceeded_and_not_when_it_is_reached(spark, source_of):
     spenders = ["projected", "overdrawn", "unbudgeted"]
     outside = [usage(999, f"{day} 12:00", tenant="idle") for day in ("2025-01-31", "2025-02-17")]
