Shuffle statements once in warehouse_peak_concurrency

Symptom: warehouse_peak_concurrency shuffled 118 MB for a 74 MB statement history, of which it needs three columns.
Evidence: Each statement became a start and an end row, and those 2.1 million rows were shuffled by instant (37 MB) and again by minute (61 MB); 887,051 minute totals followed (20 MB).
Fix: Shuffle statements once by warehouse and hour and split them into starts and ends afterwards. Only hours too full for one task keep the sweep by instant and minute.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 358 -> 236 s, shuffle 1.33 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1171 -> 589 s, shuffle 8.18 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 2.24 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 357 -> 221 s, shuffle 1.33 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.37 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -21,6 +21,7 @@ from costloom.functions.times import (
     hour_of,
     interval,
 )
+from costloom.operators.joins import split_hot
 
 
 def statement_runs(statements: DataFrame) -> DataFrame:
@@ -63,23 +64,30 @@ def daily_peaks(rows: DataFrame, keys: Sequence[str], start: str, end: str) -> D
     """For each key and ``day``: how many rows ``started``, and the ``peak`` number open at a start.
 
     ``peak_time`` is when the peak was first reached. A row is open from ``start`` until just
-    before ``end``. Each minute is swept on its own, and then lifted by what is open as it begins.
+    before ``end``. Each hour is swept on its own, and then lifted by what is open as it begins. An
+    hour with too many rows for one task is reduced to its instants, and swept minute by minute.
     """
-    edges = F.expr(f"stack(2, {start}, 1, {end}, -1) AS (peak_time, _change)")
-    instants = (
-        rows.select(*keys, edges)
-        .groupBy(*keys, "peak_time")
-        .agg(F.sum("_change").alias("_change"), F.count_if(F.col("_change") > 0).alias("started"))
-        .withColumn("_minute", floor_time("peak_time", MINUTE))
+    # A row that ends in the hour of its start carries its end along, and so is shuffled only once.
+    in_one_hour = F.col(start).between(hour_of(end), F.col(end))
+    changes = (
+        rows.withColumn("_until", F.when(in_one_hour, F.col(end)))
+        .select(*keys, F.expr(f"stack(2, {start}, 1, {end}, -1) AS (_time, _change)"), "_until")
+        .where("_change > 0 OR _until IS NULL")
+        .withColumn("_step", hour_of("_time"))
     )
-    rise = F.sum("_change").over(Window.partitionBy(*keys, "_minute").orderBy("peak_time"))
-    minutes = _highest(
-        instants.withColumn("peak", F.when(F.col("started") > 0, rise)), *keys, "_minute"
+    crowded, others = split_hot(changes, [*keys, "_step"])
+    by_hour = _edges(others.repartition(*keys, "_step"), keys)
+    by_minute = (
+        _edges(crowded, keys)
+        .groupBy(*keys, "peak_time")
+        .agg(F.sum("_change").alias("_change"), F.sum("started").alias("started"))
+        .withColumn("_step", floor_time("peak_time", MINUTE))
     )
+    steps = _swept(by_hour, keys).unionByName(_swept(by_minute, keys))
 
-    at_close = F.sum("_change").over(Window.partitionBy(*keys).orderBy("_minute"))
-    lifted = minutes.withColumn("peak", F.col("peak") + at_close - F.col("_change"))
-    days = _highest(lifted.where("started > 0"), *keys, F.col("_minute").cast("date").alias("day"))
+    at_close = F.sum("_change").over(Window.partitionBy(*keys).orderBy("_step"))
+    lifted = steps.withColumn("peak", F.col("peak") + at_close - F.col("_change"))
+    days = _highest(lifted.where("started > 0"), *keys, F.col("_step").cast("date").alias("day"))
     return days.drop("_change")
 
 
@@ -134,6 +142,19 @@ def split_by_hour(rows: DataFrame, start: str, end: str, span: Column) -> DataFr
     )
 
 
+def _edges(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every start and every end as a row of its own."""
+    both = "stack(2, _time, _change, _until, nvl2(_until, -1, 0)) AS (peak_time, _change)"
+    edges = changes.select(*keys, "_step", F.expr(both)).where("_change != 0")
+    return edges.withColumn("started", (F.col("_change") > 0).cast("int"))
+
+
+def _swept(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each step's net change, starts and peak, as if nothing were open as it begins."""
+    rise = F.sum("_change").over(Window.partitionBy(*keys, "_step").orderBy("peak_time"))
+    return _highest(edges.withColumn("peak", F.when(F.col("started") > 0, rise)), *keys, "_step")
+
+
 def _highest(rows: DataFrame, *keys: Column | str) -> DataFrame:
     highest_first = F.when(F.isnotnull("peak"), F.struct(-F.col("peak"), "peak_time"))
     return rows.groupBy(*keys).agg(

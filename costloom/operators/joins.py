@@ -82,6 +82,20 @@ def lookup_join(
     return _join(facts, lookup, keys, how, where).drop("_salt")
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that are too frequent for one task, and all the other rows.
+
+    A sample of the keys decides which are hot. All rows of a key land in the same part. Without hot
+    keys the first part is known to be empty, so Spark leaves out whatever is built on it.
+    """
+    counts = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
+    hot = _hot_keys(counts, keys, _shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION)
+    if hot is None:
+        return rows.limit(0), rows
+    hot, is_hot = F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

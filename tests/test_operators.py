@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import timedelta
 from random import Random
 
@@ -14,7 +15,7 @@ from costloom.operators import ranking
 from costloom.operators.changes import as_of_join
 from costloom.operators.components import connected_components
 from costloom.operators.intervals import daily_peaks, merge_sessions, split_by_hour
-from costloom.operators.joins import lookup_join
+from costloom.operators.joins import lookup_join, split_hot
 from costloom.operators.series import fill_calendar, span_of
 from costloom.operators.summaries import exact_percentiles
 from costloom.operators.warehouses import ids_in_display_names
@@ -148,6 +149,29 @@ def test_daily_peaks_count_what_began_the_day_before_but_not_what_just_ended(spa
     )
 
 
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_daily_peaks_carry_over_between_crowded_and_quiet_hours(request, session):
+    draw = Random(5).randrange
+    quiet = [(key, draw(-300, 300), draw(1, 150)) for key in ("w", None) for _ in range(20)]
+    crowded = [("w", draw(240) / 4, draw(1, 40) / 4) for _ in range(300)]
+    copies = [("w", 0, 60), (None, 60, 1)] * 30
+    runs = [(key, minutes(a), minutes(a + length)) for key, a, length in quiet + crowded + copies]
+    loads = defaultdict(list)
+    for key, start, _ in runs:
+        load = sum(other == key and began <= start < ended for other, began, ended in runs)
+        loads[key, start.date()].append((-load, start))
+    expected = [(*day, len(seen), -min(seen)[0], min(seen)[1]) for day, seen in loads.items()]
+    rows = frame(request.getfixturevalue(session), "key began ended", runs)
+    assert_rows(daily_peaks(rows, ["key"], "began", "ended"), expected)
+
+
+def test_only_frequent_keys_are_split_off_and_null_is_a_key(facts):
+    hot, others = split_hot(facts, ["key"])
+    assert_rows(hot, facts.where("key = 0 OR key IS NULL"))
+    assert_rows(others, facts.where("key > 0"))
+    assert [part.count() for part in split_hot(others, ["key"])] == [0, others.count()]
+
+
 def test_a_wild_end_time_is_only_spelled_out_within_the_span(spark):
     began, ended = at("10:30"), at("9000-01-01")
     span = span_of(frame(spark, "hour", [(at("10:00"),), (at("11:00"),)]), "hour")

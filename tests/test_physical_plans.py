@@ -10,6 +10,7 @@ import pytest
 from costloom import DateRange, plans
 from costloom.operators.billing import usage_of_month
 from costloom.sources.metering import Metering
+from tests.support.tables import at, statement
 
 
 @pytest.fixture
@@ -77,3 +78,12 @@ def test_percentiles_share_one_pass_over_the_durations(spark, sample, plan_of):
     latency = plans.warehouse_query_stats(spark, sample)
     latency.collect()
     assert "ReusedExchange" in plan_of(latency)
+
+
+def test_concurrency_shuffles_statements_once_and_then_only_hours(spark, source_of, plan_of):
+    quiet = source_of(query_history=[statement("a", end_time=at("10:20"))])
+    peaks = plans.warehouse_peak_concurrency(spark, quiet)
+    peaks.collect()
+    plan = plan_of(peaks, "simple").partition("Initial Plan")[0]
+    operators = re.findall("Exchange|Generate|Window", plan)[::-1]
+    assert operators == ["Generate", "Exchange", "Generate", "Window", "Exchange", "Window"]
