@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.money import total_quantity
+from costloom.operators.joins import split_hot
 from costloom.operators.pricing import PRICING_COLUMNS, with_single_price
 from costloom.params import ALL_DATES, DateRange
 from costloom.sources.metering import Metering
 from costloom.sources.readers import Source, read_table
 from costloom.sources.shared_folder import new_folder
-from costloom.sources.versioned import open_table
+from costloom.sources.versioned import VersionedTable, open_table
 
 
 def usage_ingest(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
@@ -62,12 +63,36 @@ def priced_usage_ledger(
 
 def _merge_records(table: VersionedTable, delivered: DataFrame) -> None:
     """Store each record once, with its number of ``deliveries``. Redeliveries are exact copies."""
+    rows = delivered.withColumn("deliveries", F.lit(None).cast("bigint"))
+    if not table.partition_by:
+        table.merge(rows, _counted)
+        return
+    # The copies of a record that would swamp one task are added up before the rows are gathered.
+    frequent, others = split_hot(rows, ["usage_record_id"])
+    table.merge(others.unionByName(_counted(frequent)), _counted_by_day, key="usage_record_id")
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Each record once. Rows without ``deliveries`` are one new delivery each."""
     # The larger of the new and the stored count, so that loading the same input again is harmless.
     deliveries = F.expr("greatest(count_if(deliveries IS NULL), max(deliveries)) AS deliveries")
-    table.merge(
-        delivered.withColumn("deliveries", F.lit(None).cast("bigint")),
-        lambda rows: rows.groupBy(delivered.columns).agg(deliveries),
-    )
+    return rows.groupBy(rows.drop("deliveries").columns).agg(deliveries)
+
+
+def _counted_by_day(rows: DataFrame) -> DataFrame:
+    """The same as :func:`_counted`, in the sort by day that the write needs anyway.
+
+    On gathered rows, an aggregate would hold them in two hash tables besides that sort.
+    """
+    leading = ["usage_date", "usage_record_id"]
+    tags = F.sort_array(F.map_entries("custom_tags"))
+    record = [*leading, *rows.drop(*leading, "custom_tags", "deliveries").columns, tags]
+    copies = Window.partitionBy(record).orderBy("deliveries")
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    new = F.count_if(F.isnull("deliveries")).over(all_copies)
+    deliveries = F.greatest(new, F.max("deliveries").over(all_copies))
+    numbered = rows.withColumns({"_copy": F.row_number().over(copies), "deliveries": deliveries})
+    return numbered.where("_copy = 1").drop("_copy")
 
 
 def _status() -> Column:

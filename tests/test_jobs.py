@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from costloom import DateRange, jobs, plans
@@ -145,6 +147,47 @@ def test_ingest_keeps_the_records_of_earlier_deliveries(spark, source_of, target
     assert_rows(quarantined, [(bad["usage_record_id"], "BAD_SIGN")])
 
 
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_ingest_shuffles_the_records_of_each_table_once(
+    request, session, source_of, target, monkeypatch, capsys
+):
+    write, steps = DataFrameWriter.parquet, []
+
+    def explained(writer, path):
+        writer._df.explain()
+        steps.append(re.findall(r"Exchange|Sort\b|HashAggregate", capsys.readouterr().out))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    source = source_of(billing_usage=[usage(1), usage(-2)] * 2)
+    for _ in range(2):
+        jobs.usage_ingest(request.getfixturevalue(session), source, target=target)
+    assert steps == [["Sort", "Exchange"], ["HashAggregate", "Exchange", "HashAggregate"]] * 2
+
+
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_ingest_takes_only_equal_rows_for_copies(request, session, source_of, target):
+    row = usage(1, custom_tags={"a": "1", "b": None})
+    reordered = row | {"custom_tags": {"b": None, "a": "1"}}
+    others = [row | {"custom_tags": {}}, row | {"custom_tags": None}, row | {"workspace_id": None}]
+    unnamed = row | {"usage_record_id": None, "usage_metadata": None}
+    spark = request.getfixturevalue(session)
+    assert_rows(jobs.usage_ingest(spark, source_of(), target=target), [])
+    source = source_of(billing_usage=[row, reordered, *others, unnamed, unnamed])
+    summary = jobs.usage_ingest(spark, source, target=target)
+    assert_rows(summary.drop("usage_date"), [("ACCEPTED", 5, 2, 5)])
+
+
+def test_ingest_splits_a_large_day_and_counts_a_flood_of_copies(large, source_of, target, table):
+    day = [usage(1) for _ in range(200)]
+    for copies, repeats in [(2, 2), (100, 100), (50, 100), (0, 100)]:
+        source = source_of(billing_usage=day + day[:1] * copies)
+        summary = jobs.usage_ingest(large, source, target=target)
+        assert_rows(summary.drop("usage_date"), [("ACCEPTED", 200, repeats, 200)])
+    files = table("usage_accepted").read().groupBy(F.input_file_name()).count()
+    assert max(file["count"] for file in files.collect()) <= 50
+
+
 def test_ingest_stops_on_a_missing_column(spark, source_of, tmp_path, target, table):
     whole = spark.read.parquet(f"{source_of(billing_usage=[usage()])}/billing_usage.parquet")
     whole.drop("record_type").write.parquet(f"{tmp_path}/billing_usage.parquet")
