@@ -92,10 +92,9 @@ def similar_components(
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("weight", F.least(weight, F.lit(0.5)).cast("decimal(12, 9)"))
     )
-    needed, _ = BloomFilter.of(members, F.col("node")).split(words_of(members), F.col("node"))
-    words = materialize(needed.dropDuplicates(["node"]))
+    words = materialize(_needed_by(members, words_of(members)).dropDuplicates(["node"]))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
+    def links_in(tiles: DataFrame, words: DataFrame) -> DataFrame:
         loaded = tiles.select("tile", "node", "component").join(words.hint("merge"), "node")
         schema = "node long, component long"
         return map_groups(loaded, ["tile"], partial(_link_tile, similarity), schema)
@@ -103,13 +102,14 @@ def similar_components(
     sizes = members.groupBy("leader").agg(_blocks(F.sum("weight")).alias("n_blocks"))
     crowded = materialize(sizes.where(F.col("n_blocks") > 1))
     members = lookup_join(members, crowded, ["leader"], spread_by=["node"]).fillna(1, "n_blocks")
-    components = connected_components(links_in(_block_tiles(members)), "node", "component")
+    components = connected_components(links_in(_block_tiles(members), words), "node", "component")
     if crowded.isEmpty():
         return components
 
     crowd = _without_loners(members.where(F.col("n_blocks") > 1), words, similarity)
     crowd = materialize(_with_component(crowd.join(components, "node", "left")))
-    further = materialize(links_in(_crossing_tiles(crowd)))
+    crossing = _crossing_tiles(crowd)
+    further = materialize(links_in(crossing, _needed_by(crossing, words)))
     if further.isEmpty():
         return components
     return connected_components(components.union(further), "node", "component")
@@ -132,6 +132,11 @@ def with_classes(rows: DataFrame, components: DataFrame, id_col: str) -> DataFra
     ).drop("component", "count")
 
 
+def _needed_by(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``words`` of the nodes in ``rows`` and a few others, so that a join shuffles no more."""
+    return BloomFilter.of(rows, F.col("node")).split(words, F.col("node"))[0]
+
+
 def _with_component(rows: DataFrame) -> DataFrame:
     return rows.withColumn("component", F.coalesce("component", "node"))
 
@@ -176,7 +181,7 @@ def _without_loners(crowd: DataFrame, words: DataFrame, similarity: Similarity)
     """Leave out the nodes that have too many tokens to themselves to be similar to any other."""
     n_shards = crowd.select(F.sum("n_words")).first()[0] // _SHARD_TOKENS + 1
     dealt = map_slices(
-        words.join(crowd, "node", "left_semi"),
+        _needed_by(crowd, words).join(crowd, "node", "left_semi"),
         partial(_deal_tokens, similarity, n_shards),
         "shard long, tokens array<long>, nodes array<long>, counts array<long>",
         sized_by="words",

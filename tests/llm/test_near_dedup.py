@@ -97,6 +97,30 @@ def test_texts_that_only_share_boilerplate_are_not_compared_across_blocks(spark,
     assert crowds == [0]
 
 
+def test_only_the_words_of_crowded_neighbourhoods_are_joined_again(spark, monkeypatch):
+    write, frame, joined = Writer(5), type(spark.range(0)), []
+    join = frame.join
+
+    def counted(left, right, on, *how):
+        if isinstance(on, str):
+            joined.extend(side.count() for side in (left, right) if "words" in side.columns)
+        return join(left, right, on, *how)
+
+    monkeypatch.setattr(frame, "join", counted)
+    original, singles = write.text(80), [write.text(40) for _ in range(50)]
+    crowd = [write.edited(original, write.randrange(1, 7)) for _ in range(30)]
+    texts = [*crowd, *singles, *(f"{text} more" for text in singles)]
+    expected = smallest_linked(dict(enumerate(texts)), is_near)
+    docs = documents(spark, [*texts, None, "", crowd[0], crowd[0]], [*expected, 200, 201, 0, None])
+    assert_rows(
+        near_duplicates(docs, block_texts=4).select("doc_id", "class_id"),
+        [*expected.items(), (200, 200), (201, 200), (0, 0), (None, None)],
+    )
+    first, *later = joined
+    assert first > 2 * len(singles)
+    assert later and all(0 < count <= len(crowd) for count in later)
+
+
 def test_odd_rows_have_a_defined_class(spark):
     write = Writer(4)
     long = write.text(60_000)
